@@ -1,0 +1,92 @@
+"""Pixels of 8-bit gray, RGB and RGBA PNG files that are held in a table column.
+
+Spark's own image source decodes only files in a file system. The work is split in two so that checking a file
+stays cheap: :func:`inflate` validates one file, and :func:`unfilter` finishes many of one shape at once.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+Shape = tuple[int, int, int]
+
+# From the PNG specification: the signature with the start of the header chunk, the channels of each
+# colour type, and the numbers of the row filters.
+_OPENING = b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR"
+_CHANNELS = {0: 1, 2: 3, 6: 4}
+_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+
+
+def inflate(content: bytes | None) -> tuple[Shape, bytes] | None:
+    """The ``(height, width, channels)`` and filtered rows of a whole, undamaged picture; otherwise None."""
+    if content is None or not content.startswith(_OPENING):
+        return None
+    try:
+        width, height, depth, colour, *methods = struct.unpack_from(">IIBBBBB", content, len(_OPENING))
+        if depth != 8 or colour not in _CHANNELS or any(methods) or not width * height:
+            return None
+        stride = 1 + width * _CHANNELS[colour]
+        inflater = zlib.decompressobj()
+        rows = inflater.decompress(_compressed_rows(content), height * stride + 1)
+    except (struct.error, zlib.error, ValueError, OverflowError):
+        return None
+    if not inflater.eof or len(rows) != height * stride or max(rows[::stride]) > _PAETH:
+        return None
+    return (height, width, _CHANNELS[colour]), rows
+
+
+def _compressed_rows(content: bytes) -> bytes:
+    """Join the data chunks, checking every chunk up to the closing one."""
+    pieces, start, kind = [], 8, b""
+    while kind != b"IEND":
+        length, kind = struct.unpack_from(">I4s", content, start)
+        end = start + 8 + length
+        if struct.unpack_from(">I", content, end)[0] != zlib.crc32(content[start + 4 : end]):
+            raise ValueError("damaged chunk")
+        if kind == b"IDAT":
+            pieces.append(content[start + 8 : end])
+        start = end + 4
+    return b"".join(pieces)
+
+
+def unfilter(rows: bytes, shape: Shape) -> np.ndarray:
+    """Turn the joined rows of equally shaped pictures into ``uint8[n, height, width, channels]``, as BGR(A)."""
+    height, width, channels = shape
+    lines = np.frombuffer(rows, np.uint8).reshape(-1, height, 1 + width * channels)
+    filters = lines[:, :, 0]
+    pixels = lines[:, :, 1:].reshape(-1, *shape).copy()
+
+    diagonal = (filters >= _AVERAGE).any(axis=1)
+    for chosen, undo in ((diagonal, _undo_by_diagonals), (~diagonal, _undo_by_rows)):
+        if chosen.any():
+            pixels[chosen] = undo(pixels[chosen], filters[chosen])
+    return pixels if channels == 1 else pixels[..., [2, 1, 0, 3][:channels]]
+
+
+def _undo_by_rows(pixels: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """Filters that look in one direction only are running sums."""
+    from_left = filters == _SUB
+    pixels[from_left] = pixels[from_left].cumsum(axis=1, dtype=np.uint8)
+    from_above = (filters == _UP)[:, :, None, None]
+    for y in range(1, pixels.shape[1]):
+        pixels[:, y] += pixels[:, y - 1] * from_above[:, y]
+    return pixels
+
+
+def _undo_by_diagonals(residuals: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """Any filter needs only the pixels left and above, so one anti-diagonal can be restored at a time."""
+    count, height, width, channels = residuals.shape
+    padded = np.zeros((count, height + 1, width + 1, channels), np.int16)
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, above, corner = padded[:, y + 1, x], padded[:, y, x + 1], padded[:, y, x]
+        off_left, off_above, off_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
+        closest = np.where(off_above <= off_corner, above, corner)
+        closest = np.where(off_left <= np.minimum(off_above, off_corner), left, closest)
+        predicted = np.choose(filters[:, y, None], (0, left, above, (left + above) >> 1, closest))
+        padded[:, y + 1, x + 1] = (residuals[:, y, x] + predicted) & 0xFF
+    return padded[:, 1:, 1:]

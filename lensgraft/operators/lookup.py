@@ -1,0 +1,34 @@
+"""Joining a large table with one that is usually small, but has no fixed size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lensgraft.session import materialize
+
+MAX_BROADCAST_BYTES = 64 << 20
+SALTS = 32
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salt_by: str | None = None
+) -> DataFrame:
+    """Join ``rows`` with a ``lookup`` of one row per key, without shuffling ``rows`` where that is safe.
+
+    The lookup is computed once and measured. It is broadcast up to ``MAX_BROADCAST_BYTES``; beyond that both
+    sides are shuffled. If one key may hold much of ``rows``, name in ``salt_by`` a column that varies within a
+    key, and the shuffle spreads each key over ``SALTS`` tasks.
+    """
+    lookup = materialize(lookup)
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    if salt_by is None:
+        return rows.join(lookup.hint("merge"), list(on), how)
+
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
