@@ -44,9 +44,9 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def dot(vector: Column, weights: Sequence[float]) -> Column:
-    """The dot product of an array column with fixed weights, in double precision."""
-    return array_sum(F.zip_with(vector, constant_array(weights, "double"), lambda value, weight: value * weight))
+def computed_once(value: Column) -> Column:
+    """The value itself, behind a generator, so that the optimizer cannot copy its expression into later filters."""
+    return F.explode(F.array(value))
 
 
 def seeded_uniform(key: Column, seed: int | str) -> Column:

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import classification as ml
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,10 +77,15 @@ def with_features_of(examples: DataFrame, featurizer: str) -> DataFrame:
     return examples.withColumn("features", F.col("feature_sets")[featurizer]).drop("feature_sets")
 
 
+def feature_vector(rows: DataFrame) -> Column:
+    """``features`` as MLlib's vector type, whether it is one already or an array."""
+    return F.col("features") if rows.schema["features"].dataType == VectorUDT() else array_to_vector("features")
+
+
 def fit_classifier(
     examples: DataFrame, family: str, /, n_classes: int = 2, seed: int = DEFAULT_SEED, **params: object
 ) -> ml.ClassificationModel:
-    """Fit one classifier on the ``features`` array and the class number in ``label``.
+    """Fit one classifier on ``features`` and the class number in ``label``.
 
     ``params`` are the tuned parameters, or any other of the estimator's under MLlib's name. The rest keep MLlib's
     defaults: linear models standardize and fit an intercept; trees use Gini impurity, depth 5 and 32 bins.
@@ -90,7 +96,7 @@ def fit_classifier(
     # Declaring the classes saves MLlib a pass, and keeps the number of a class that has no examples.
     classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
     label = F.col("label").cast("double").alias("label", metadata=classes)
-    return estimator.fit(examples.select(label, array_to_vector("features").alias("features")))
+    return estimator.fit(examples.select(label, feature_vector(examples).alias("features")))
 
 
 def classify(model: ml.ClassificationModel, rows: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def classify(model: ml.ClassificationModel, rows: DataFrame) -> DataFrame:
     if model.hasParam("probabilityCol"):
         columns[model.probabilityCol] = "_probability"
         probability = vector_to_array("_probability")
-    scored = model.transform(rows.withColumn("_vector", array_to_vector("features")), columns)
+    scored = model.transform(rows.withColumn("_vector", feature_vector(rows)), columns)
     return scored.select(
         *rows.columns, vector_to_array("_raw").alias("raw_prediction"), probability.alias("probability"), "prediction"
     )

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lensgraft.functions.numeric import constant_array, is_finite, ratio
-from lensgraft.operators import ordering
 from lensgraft.operators.lookup import join_lookup
+from lensgraft.operators.ordering import OrderedGroups, with_rank_among
 
 # Approximate areas rest on this many quantiles of the positive scores, and on the gaps around them.
 APPROXIMATE_CUTS = 999
@@ -25,13 +25,13 @@ def score_label_pairs(predictions: DataFrame, positive: int = 0) -> DataFrame:
     """The usable predictions with the ``score`` and ``target`` that make class 0 or class 1 the positive one."""
     label = F.col("label").cast("double")
     pairs = {"score": F.get("probability", positive), "target": label if positive else 1 - label}
-    return predictions.withColumns(pairs).where(_counts())
+    return predictions.withColumns(pairs).where(_is_usable())
 
 
 def curve_points(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """One point per group and distinct score, from the highest down, for calling all rows that reach it positive."""
-    counts = _counts_by_score(pairs.where(_counts()), by).withColumn("points", F.lit(1))
-    summed = ordering.with_running_sums(counts, by, "score", ["points", "positives", "negatives"], descending=True)
+    counts = _counts_by_score(pairs.where(_is_usable()), by)
+    summed = counts.with_running_sums(["points", "positives", "negatives"], descending=True)
     tp, fp = F.col("running_positives"), F.col("running_negatives")
     return summed.select(
         *by,
@@ -52,25 +52,20 @@ def area_under_roc(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     curve that :func:`curve_areas` needs.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
-    beaten_inside = F.sum(negatives).over(ordering.within_slice(by, "score")) - negatives / 2
-    slices = (
-        _counts_by_score(pairs, by)
-        .withColumn("wins", positives * beaten_inside)
-        .groupBy(*by, ordering.SLICE)
-        .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins")))
-    )
-    beaten_below = F.coalesce(F.sum(negatives).over(ordering.earlier_slices(by)), F.lit(0.0))
-    return (
-        slices.withColumn("wins", F.col("wins") + positives * beaten_below)
-        .groupBy(*by)
-        .agg(*_class_sizes(), _roc_area(F.sum("wins")).alias("auroc"))
-    )
+    counts = _counts_by_score(pairs, by)
+    beaten_inside = F.sum(negatives).over(counts.within_part()) - negatives / 2
+    rows = counts.rows.withColumn("wins", positives * beaten_inside)
+    if counts.is_cut:
+        slices = rows.groupBy(*counts.parts).agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins")))
+        beaten_below = F.coalesce(F.sum(negatives).over(counts.earlier_slices()), F.lit(0.0))
+        rows = slices.withColumn("wins", F.col("wins") + positives * beaten_below)
+    return rows.groupBy(*by).agg(*_class_sizes(), _roc_area(F.sum("wins")).alias("auroc"))
 
 
 def curve_areas(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n_positive``, ``n_negative``, ``n_thresholds`` and the exact ``auroc`` and ``aupr`` of each group."""
     counts = _counts_by_score(pairs, by)
-    return _trapezoids(ordering.with_running_sums(counts, by, "score", ["positives", "negatives"], True), by)
+    return _trapezoids(counts.with_running_sums(["positives", "negatives"], descending=True), by)
 
 
 def approximate_curve_areas(pairs: DataFrame, by: Sequence[str], key: str) -> DataFrame:
@@ -82,7 +77,7 @@ def approximate_curve_areas(pairs: DataFrame, by: Sequence[str], key: str) -> Da
     exact. ``key`` tells the rows of a group apart.
     """
     score, positive = F.col("score"), F.col("target") > 0.5
-    pairs = pairs.where(_counts()).select(*by, key, "score", "target")
+    pairs = pairs.where(_is_usable()).select(*by, key, "score", "target")
 
     fractions = constant_array([cut / (APPROXIMATE_CUTS - 1) for cut in range(APPROXIMATE_CUTS)], "double")
     quantiles = F.percentile_approx(F.when(positive, score), fractions, 5 * APPROXIMATE_CUTS)
@@ -93,9 +88,8 @@ def approximate_curve_areas(pairs: DataFrame, by: Sequence[str], key: str) -> Da
         .agg(F.coalesce(quantiles, F.array(F.max(score))).alias("_cuts"))
     )
 
-    ranked = ordering.with_rank_among(
-        join_lookup(pairs, cuts, by, "left", salt_by=key), "score", "_cuts", APPROXIMATE_CUTS.bit_length(), "_rank"
-    )
+    with_cuts = join_lookup(pairs, cuts, by, "left", salt_by=key)
+    ranked = with_rank_among(with_cuts, "score", "_cuts", APPROXIMATE_CUTS, "_rank")
     on_cut = F.get("_cuts", F.col("_rank") - 1).eqNullSafe(score)
     bin_number = 2 * F.col("_rank") - on_cut.cast("int")
     counts = ranked.groupBy(*by, F.coalesce(bin_number, score).alias("score")).agg(*_counts_of(positive))
@@ -105,8 +99,7 @@ def approximate_curve_areas(pairs: DataFrame, by: Sequence[str], key: str) -> Da
     return _trapezoids(counts.withColumns(running), by)
 
 
-def _counts() -> Column:
-    """Whether a pair counts."""
+def _is_usable() -> Column:
     return F.col("target").isNotNull() & is_finite(F.col("score"))
 
 
@@ -114,15 +107,14 @@ def _counts_of(positive: Column) -> list[Column]:
     return [F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")]
 
 
-def _counts_by_score(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One sliced row per group and distinct score. Ties are added up before anything is sorted."""
+def _counts_by_score(pairs: DataFrame, by: Sequence[str]) -> OrderedGroups:
+    """One row per group and distinct score. Ties are added up before anything is sorted."""
     cleaned = pairs.select(
         *by,
-        F.when(_counts(), F.col("score")).otherwise(0.0).alias("score"),
-        F.when(_counts(), F.col("target") > 0.5).alias("positive"),
+        F.when(_is_usable(), F.col("score")).otherwise(0.0).alias("score"),
+        F.when(_is_usable(), F.col("target") > 0.5).alias("positive"),
     )
-    sliced = ordering.with_slices(cleaned, by, "score")
-    return sliced.groupBy(*by, ordering.SLICE, "score").agg(*_counts_of(F.col("positive")))
+    return OrderedGroups.cut(cleaned, by, "score").merge_ties(F.lit(1).alias("points"), *_counts_of(F.col("positive")))
 
 
 def _class_sizes() -> list[Column]:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lensgraft.functions.matrices import to_lists
 from lensgraft.functions.pixels import InputSpec
 from lensgraft.operators.images import PixelFunction, map_pictures, picture_column
 
@@ -75,8 +76,13 @@ Featurizer = Network | Pooling
 POOLINGS = {pooling.name: pooling for pooling in (Pooling("row_means", 1, 8), Pooling("block_means", 2, 2))}
 
 
-def with_feature_sets(rows: DataFrame, featurizers: Sequence[Featurizer]) -> DataFrame:
-    """Add ``feature_sets``, a struct of one vector per featurizer name, null where the row holds no picture.
+def map_features(
+    rows: DataFrame,
+    featurizers: Sequence[Featurizer],
+    finish: Callable[[Mapping[str, np.ndarray]], pa.Array],
+    result: pa.DataType,
+) -> Column:
+    """A column that ``finish`` makes from one matrix of features per featurizer name; null without a picture.
 
     Each picture is decoded once, and resized once for all featurizers that take the same input.
     """
@@ -89,14 +95,22 @@ def with_feature_sets(rows: DataFrame, featurizers: Sequence[Featurizer]) -> Dat
 
         def featurize(stacks: list[np.ndarray]) -> pa.Array:
             inputs = {spec: spec.resized(stacks) for spec in {featurizer.input for featurizer in featurizers}}
-            vectors = [_rows_as_lists(run(inputs[each.input]), each.value_type) for each, run in runners]
-            return pa.StructArray.from_arrays(vectors, names)
+            return finish({featurizer.name: run(inputs[featurizer.input]) for featurizer, run in runners})
 
         return featurize
 
+    return map_pictures(rows, start, result, 4 * max(featurizer.input.n_values for featurizer in featurizers))
+
+
+def with_feature_sets(rows: DataFrame, featurizers: Sequence[Featurizer]) -> DataFrame:
+    """Add ``feature_sets``, a struct of one vector per featurizer name, null where the row holds no picture."""
     result = pa.struct([(featurizer.name, pa.list_(featurizer.value_type)) for featurizer in featurizers])
-    working_bytes = 4 * max(featurizer.input.n_values for featurizer in featurizers)
-    return rows.withColumn("feature_sets", map_pictures(rows, start, result, working_bytes))
+
+    def pack(features: Mapping[str, np.ndarray]) -> pa.Array:
+        vectors = [to_lists(features[entry.name], entry.type.value_type) for entry in result]
+        return pa.StructArray.from_arrays(vectors, fields=list(result))
+
+    return rows.withColumn("feature_sets", map_features(rows, featurizers, pack, result))
 
 
 def featurize_images(rows: DataFrame, featurizer: Featurizer, keep_invalid: bool = False) -> DataFrame:
@@ -114,8 +128,3 @@ def featurize_with_each(rows: DataFrame, featurizers: Sequence[Featurizer]) -> D
     entries = [F.struct(F.lit(each.name).alias("network"), sets[each.name].alias("features")) for each in featurizers]
     featurized = with_feature_sets(rows, featurizers).where(sets.isNotNull())
     return featurized.select("*", F.inline(F.array(*entries))).drop("feature_sets", picture_column(rows))
-
-
-def _rows_as_lists(matrix: np.ndarray, value_type: pa.DataType) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), value_type))

@@ -15,7 +15,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lensgraft.functions.numeric import is_finite
 from lensgraft.operators.classifiers import FAMILIES, PARAMETER_TYPES, family_named
 from lensgraft.sources.networks import BACKBONES
 
@@ -88,49 +87,45 @@ def with_grid(experiments: DataFrame) -> DataFrame:
     Submitted settings are read leniently: unknown words are ignored, repeated words repeat, and a family with a
     missing or broken range has no candidates. ``family_sizes`` holds the candidates per classifier word.
     """
-    backbones = {word: F.lit(backbone.name) for word, backbone in BACKBONES.items()}
-    families = {family.word: F.lit(name) for name, family in FAMILIES.items()}
-    named = experiments.withColumns(
-        {
-            "featurizers": _known_words(F.col("featurizer_names"), backbones),
-            "classifiers": _known_words(F.col("classifier_names"), families),
-            **{axis: F.col(axis).withField("size", _axis_size(F.col(axis), name)) for name, axis in _axes()},
-        }
-    )
+    backbones = {word: backbone.name for word, backbone in BACKBONES.items()}
+    families = {family.word: name for name, family in FAMILIES.items()}
+    sized_axes = {
+        axis: F.expr(f"struct({axis}.min, {axis}.max, {axis}.num, {_axis_size(axis, name)} as size)")
+        for family in FAMILIES.values()
+        for name, axis in family.axes.items()
+    }
     grid_sizes = {
-        name: math.prod((F.col(axis)["size"] for axis in family.axes.values()), start=F.size("featurizers"))
+        name: " * ".join(["size(featurizers)", *(f"{axis}.size" for axis in family.axes.values())])
         for name, family in FAMILIES.items()
     }
-    sized = named.withColumn("family_sizes", F.transform("classifiers", lambda name: _choose(name, grid_sizes)))
-    return sized.withColumn("n_candidates", _total(F.col("family_sizes")))
+    return experiments.withColumns(sized_axes).selectExpr(
+        "*",
+        f"{_known_words('featurizer_names', backbones)} as featurizers",
+        f"{_known_words('classifier_names', families)} as classifiers",
+        f"transform(classifiers, name -> {_choose('name', grid_sizes)}) as family_sizes",
+        f"{_total('family_sizes')} as n_candidates",
+    )
 
 
 def searched_values() -> Column:
     """For rows of :func:`with_grid`: a map from each range of the run's own families to its values."""
-
-    def values(name: str, axis: Column) -> Column:
-        steps = F.sequence(F.lit(0), axis["size"] - 1)
-        listed = F.transform(steps, lambda step: _axis_value(axis, name, step).cast("double"))
-        return F.when(axis["size"] > 0, listed).otherwise(F.array())
-
-    entries = [
-        part
-        for family_name, family in FAMILIES.items()
-        for name, axis in family.axes.items()
-        for part in (F.lit(axis), F.when(F.array_contains("classifiers", family_name), values(name, F.col(axis))))
-    ]
-    return F.map_filter(F.create_map(*entries), lambda _, listed: listed.isNotNull())
+    entries = []
+    for family_name, family in FAMILIES.items():
+        for name, axis in family.axes.items():
+            values = f"transform(array_repeat(0, int({axis}.size)), (_, step) -> double({_axis_value(axis, name, 'step')}))"
+            entries.append(f"'{axis}', if(array_contains(classifiers, '{family_name}'), {values}, null)")
+    return F.expr(f"map_filter(map({', '.join(entries)}), (name, searched) -> searched is not null)")
 
 
 def expand_grids(experiments: DataFrame) -> DataFrame:
     """One row per run and ``candidate``, with its featurizer, family and parameters."""
-    first, last, start = F.col("_first"), F.col("_last"), F.col("_start")
-    stretches = _family_blocks(experiments).withColumn(
-        "_start", F.explode(F.sequence(first, last, F.lit(CANDIDATES_PER_STRETCH)))
+    numbered = (
+        _family_blocks(experiments)
+        .selectExpr("*", f"explode(sequence(_first, _last, {CANDIDATES_PER_STRETCH})) as _start")
+        .repartition("run_id", "_start")
+        .selectExpr("*", f"explode(sequence(_start, least(_start + {CANDIDATES_PER_STRETCH - 1}, _last))) as candidate")
     )
-    numbers = F.sequence(start, F.least(start + (CANDIDATES_PER_STRETCH - 1), last))
-    numbered = stretches.repartition("run_id", "_start").withColumn("candidate", F.explode(numbers))
-    return numbered.select("run_id", F.col("candidate").cast("int").alias("candidate"), *_description())
+    return _describe(numbered, ["run_id", "int(candidate) as candidate"])
 
 
 def describe_candidates(rows: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -139,78 +134,76 @@ def describe_candidates(rows: DataFrame, experiments: DataFrame) -> DataFrame:
     A candidate is worked out from its number, so no grid is expanded.
     """
     blocks = _family_blocks(experiments).withColumnRenamed("run_id", "_run_id")
-    in_block = (F.col("run_id") == F.col("_run_id")) & F.col("candidate").between(F.col("_first"), F.col("_last"))
-    return rows.join(blocks, in_block, "left").select(*rows.columns, *_description())
+    joined = rows.join(blocks, F.expr("run_id = _run_id and candidate between _first and _last"), "left")
+    return _describe(joined, rows.columns)
 
 
 def _family_blocks(experiments: DataFrame) -> DataFrame:
     """One row per run and classifier word with candidates: their first and last number, and the family's ranges."""
-    family, place = F.col("_family"), F.col("_place")
-    words = with_grid(experiments).select("*", F.posexplode("classifiers").alias("_place", "_family"))
-    first, size = _total(F.slice("family_sizes", 1, place)), F.get("family_sizes", place)
-    ranges = (
-        _choose(family, {key: F.col(each.axes[name]) for key, each in FAMILIES.items() if name in each.axes})
+    ranges = {
+        name: _choose("_family", {key: family.axes[name] for key, family in FAMILIES.items() if name in family.axes})
         for name in PARAMETER_TYPES
-    )
-    return words.where(size > 0).select(
-        "run_id",
-        family,
-        F.col("featurizers").alias("_featurizers"),
-        first.alias("_first"),
-        (first + size - 1).alias("_last"),
-        *(axis.alias(f"_{name}") for name, axis in zip(PARAMETER_TYPES, ranges)),
+    }
+    return (
+        with_grid(experiments)
+        .selectExpr("*", "posexplode_outer(classifiers) as (_place, _family)")
+        .where("family_sizes[_place] > 0")
+        .selectExpr(
+            "run_id",
+            "_family",
+            "featurizers as _featurizers",
+            f"{_total('slice(family_sizes, 1, _place)')} as _first",
+            "_first + family_sizes[_place] - 1 as _last",
+            *(f"{axis} as _{name}" for name, axis in ranges.items()),
+        )
     )
 
 
-def _description() -> list[Column]:
-    """Read ``candidate``, within its block, as a number whose digits are the positions on the axes."""
-    rest, parameters = F.col("candidate") - F.col("_first"), []
+def _describe(blocks: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Read ``candidate``, counted within its block, as a number whose digits are the positions on the axes."""
+    rest, digits = "(candidate - _first)", []
     for name in reversed(PARAMETER_TYPES):
-        axis = F.col(f"_{name}")
-        base = F.coalesce(axis["size"], F.lit(1))
-        parameters.insert(0, _axis_value(axis, name, rest % base).try_cast(PARAMETER_TYPES[name]).alias(name))
-        rest = F.call_function("div", rest, base)
-    return [F.get("_featurizers", rest.cast("int")).alias("featurizer"), F.col("_family").alias("family"), *parameters]
+        digits.append(f"{rest} % _{name}.size as _{name}_step")
+        rest = f"({rest} div nvl(_{name}.size, 1))"
+    parameters = (
+        f"try_cast({_axis_value(f'_{name}', name, f'_{name}_step')} as {kind}) as {name}"
+        for name, kind in PARAMETER_TYPES.items()
+    )
+    names = (f"_featurizers[int({rest})] as featurizer", "_family as family")
+    return blocks.selectExpr("*", *digits).selectExpr(*kept, *names, *parameters)
 
 
-def _axis_size(axis: Column, name: str) -> Column:
-    """The number of distinct values. A range cannot give more whole values than lie between its ends."""
-    count = F.floor(axis["num"])
+def _axis_size(axis: str, name: str) -> str:
+    """SQL for the number of distinct values. A range cannot give more whole values than lie between its ends."""
     if PARAMETER_TYPES[name] == "int":
-        distinct = F.least(count, F.abs(F.floor(axis["max"]) - F.floor(axis["min"])) + 1)
+        distinct = f"least(floor({axis}.num), abs(floor({axis}.max) - floor({axis}.min)) + 1)"
     else:
-        distinct = F.when(axis["min"] == axis["max"], 1).otherwise(count)
-    usable = is_finite(axis["min"]) & is_finite(axis["max"]) & is_finite(axis["num"]) & (axis["num"] >= 1)
-    return F.when(usable, distinct).otherwise(0)
+        distinct = f"if({axis}.min = {axis}.max, 1, floor({axis}.num))"
+    usable = f"{axis}.num >= 1 and abs({axis}.min) + abs({axis}.max) + {axis}.num < double('inf')"
+    return f"if({usable}, {distinct}, 0)"
 
 
-def _axis_value(axis: Column, name: str, step: Column) -> Column:
-    """The distinct value at position ``step``."""
-    gaps = F.greatest(F.floor(axis["num"]) - 1, F.lit(1))
+def _axis_value(axis: str, name: str, step: str) -> str:
+    """SQL for the distinct value at position ``step``."""
+    first, last, gaps = f"{axis}.min", f"{axis}.max", f"greatest(floor({axis}.num) - 1, 1)"
     if PARAMETER_TYPES[name] != "int":
-        return F.when(step == gaps, axis["max"]).otherwise(axis["min"] + step * (axis["max"] - axis["min"]) / gaps)
+        return f"if({step} = {gaps}, {last}, {first} + {step} * ({last} - {first}) / {gaps})"
 
+    # Values that coincide lie closer together than 1, and so pass through every whole number between the ends.
+    consecutive = f"floor({first}) + if({last} < {first}, -{step}, {step})"
     # Decimals keep a value that is exactly whole from being rounded down to the number below it.
-    first, last = (axis[end].try_cast("decimal(22, 12)") for end in ("min", "max"))
-    scaled = first * (gaps - step).cast("int") + last * step.cast("int")
-    spaced = F.call_function("div", scaled - F.pmod(scaled, gaps), gaps)
-    # Where values coincide, they are closer together than 1 and so pass through every whole number.
-    consecutive = F.floor(axis["min"]) + F.when(axis["max"] < axis["min"], -step).otherwise(step)
-    return F.when(axis["size"] <= gaps, consecutive).otherwise(spaced)
-
-
-def _axes() -> list[tuple[str, str]]:
-    return [pair for family in FAMILIES.values() for pair in family.axes.items()]
+    weighted = f"cast({first} as decimal(22, 12)) * int({gaps} - {step}) + cast({last} as decimal(22, 12)) * int({step})"
+    return f"if({axis}.size <= {gaps}, {consecutive}, bigint(floor(({weighted}) / int({gaps}))))"
 
 
-def _choose(key: Column, options: Mapping[str, Column]) -> Column:
-    return F.coalesce(*(F.when(key == option, value) for option, value in options.items()))
+def _choose(key: str, options: Mapping[str, str]) -> str:
+    return f"case {key} " + " ".join(f"when '{option}' then {value}" for option, value in options.items()) + " end"
 
 
-def _known_words(text: Column, names: Mapping[str, Column]) -> Column:
-    words = F.split(F.coalesce(text, F.lit("")), " ")
-    return F.array_compact(F.transform(words, lambda word: _choose(word, names)))
+def _known_words(text: str, names: Mapping[str, str]) -> str:
+    proper_name = _choose("word", {word: f"'{name}'" for word, name in names.items()})
+    return f"array_compact(transform(split(nvl({text}, ''), ' '), word -> {proper_name}))"
 
 
-def _total(sizes: Column) -> Column:
-    return F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + F.coalesce(size, F.lit(0)))
+def _total(sizes: str) -> str:
+    return f"aggregate({sizes}, 0L, (total, size) -> total + size)"

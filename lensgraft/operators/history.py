@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lensgraft.operators import ordering
+from lensgraft.operators.ordering import OrderedGroups
 from lensgraft.session import materialize
 
 
@@ -23,10 +23,8 @@ def time_by_size(records: DataFrame) -> DataFrame:
     runs = materialize(_comparable(records).withColumns(breadth).select(*by, "train_seconds", "accuracy"))
 
     seconds, ties = F.col("train_seconds"), F.col("runs")
-    counted = (
-        ordering.with_slices(runs, by, "train_seconds")
-        .groupBy(*by, ordering.SLICE, "train_seconds")
-        .agg(F.count("*").alias("runs"), F.sum("accuracy").alias("accuracy"))
+    counted = OrderedGroups.cut(runs, by, "train_seconds").merge_ties(
+        F.count("*").alias("runs"), F.sum("accuracy").alias("accuracy")
     )
 
     def seconds_at(position: Column) -> Column:
@@ -35,7 +33,7 @@ def time_by_size(records: DataFrame) -> DataFrame:
 
     middle = (F.col("total_runs") + 1) / 2
     return (
-        ordering.with_running_sums(counted, by, "train_seconds", ["runs"])
+        counted.with_running_sums(["runs"])
         .groupBy(*by)
         .agg(
             F.sum(ties).alias("n_runs"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lensgraft.functions import paths
 from lensgraft.operators.lookup import join_lookup
-from lensgraft.operators.ordering import with_position
+from lensgraft.operators.ordering import OrderedGroups
 from lensgraft.session import materialize
 
 
@@ -45,8 +45,8 @@ def listed_class_names(entries: DataFrame) -> DataFrame:
 
 def number_classes(named: DataFrame) -> DataFrame:
     """One row per distinct ``class_name`` with its ``label``, counted from 0 in code-point order."""
-    names = materialize(named.select("class_name").distinct())
-    numbered = with_position(names, [], "class_name", "position")
+    names = materialize(named.select("class_name").distinct().withColumn("catalog", F.lit(0)))
+    numbered = OrderedGroups.cut(names, ["catalog"], "class_name").with_position("position")
     return numbered.select("class_name", (F.col("position") - 1).cast("int").alias("label"))
 
 

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import ClassificationModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lensgraft.functions.matrices import to_lists
 from lensgraft.functions.numeric import constant_array
 from lensgraft.operators import classifiers, curves, metrics
-from lensgraft.operators.featurize import Featurizer, featurize_images, with_feature_sets
-from lensgraft.operators.weights import LinearWeights, TreeWeights, outcome_columns
+from lensgraft.operators.featurize import Featurizer, featurize_images, map_features
+from lensgraft.operators.images import picture_column
+from lensgraft.operators.weights import Weights, decisions, prediction_of, probability_of
 from lensgraft.session import materialize
 
 
@@ -27,7 +31,7 @@ class Model:
     network: str
     family: str
     class_names: tuple[str, ...]
-    classifier: ClassificationModel | LinearWeights | TreeWeights
+    classifier: ClassificationModel | Weights
     featurizer: Featurizer | None = None
 
     @property
@@ -37,33 +41,40 @@ class Model:
 
     def label_of(self, class_name: Column) -> Column:
         """The model's number for a class name, or null if it does not know the class."""
-        place = F.array_position(constant_array(self.class_names, "string"), class_name)
-        return F.when(place > 0, place - 1).cast("int")
+        return _place_in(constant_array(self.class_names, "string"), class_name)
 
     def classify(self, vectors: DataFrame) -> DataFrame:
         """Replace ``features`` by ``probability1``, ``prediction`` and ``predicted_class``; null gives nulls."""
-        features, kept = F.col("features"), [name for name in vectors.columns if name != "features"]
-        if isinstance(self.classifier, ClassificationModel):
-            # MLlib rejects null vectors, so they pass through as zeros whose outcome is discarded.
-            blank = F.array_repeat(F.lit(0.0), self.classifier.numFeatures)
-            filled = vectors.withColumns({"_given": features.isNotNull(), "features": F.coalesce(features, blank)})
-            scored = classifiers.classify(self.classifier, filled).withColumns(
-                {
-                    "probability1": F.when(F.col("_given"), F.col("probability")[1]),
-                    "prediction": F.when(F.col("_given"), F.col("prediction")),
-                }
-            )
-        else:
-            decided = vectors.withColumn("_decision", F.when(features.isNotNull(), self.classifier.decision(features)))
-            scored = decided.withColumns(outcome_columns(F.lit(self.family), F.col("_decision")))
-        name = F.get(constant_array(self.class_names, "string"), F.col("prediction").cast("int"))
-        return scored.select(*kept, "probability1", "prediction", name.alias("predicted_class"))
+        features, kept = F.col("features"), vectors.drop("features").columns
+        if isinstance(self.classifier, Weights):
+            decided = decisions(F.lit(self.network), features, [(self.network, self.classifier)])
+            return self._from_decision(vectors.withColumn("_decision", decided[0]), kept)
+
+        # MLlib rejects null vectors, so they pass through as zeros whose outcome is discarded.
+        given, blank = F.col("_given"), F.array_repeat(F.lit(0.0), self.classifier.numFeatures)
+        filled = vectors.select(*kept, features.isNotNull().alias("_given"), F.coalesce(features, blank).alias("features"))
+        scored = classifiers.classify(self.classifier, filled)
+        return self._outcome(scored, kept, F.when(given, F.col("probability")[1]), F.when(given, F.col("prediction")))
 
     def predict(self, pictures: DataFrame, keep_invalid: bool = False) -> DataFrame:
         """Featurize and classify a table or stream. Rows without a picture are dropped, or kept with nulls."""
         if self.featurizer is None:
             raise ValueError(f"Model {self.name} came without its network, so it cannot read pictures")
-        return self.classify(featurize_images(pictures, self.featurizer, keep_invalid))
+        if not isinstance(self.classifier, Weights):
+            return self.classify(featurize_images(pictures, self.featurizer, keep_invalid))
+
+        decided = pictures.withColumn("_decision", _picture_decisions(pictures, [self])[0])
+        kept = pictures.drop(picture_column(pictures)).columns
+        return self._from_decision(decided if keep_invalid else decided.where("_decision is not null"), kept)
+
+    def _from_decision(self, decided: DataFrame, kept: Sequence[str]) -> DataFrame:
+        family, decision = F.lit(self.family), F.col("_decision")
+        return self._outcome(decided, kept, probability_of(family, decision), prediction_of(family, decision))
+
+    def _outcome(self, rows: DataFrame, kept: Sequence[str], probability: Column, prediction: Column) -> DataFrame:
+        name = F.get(constant_array(self.class_names, "string"), prediction.cast("int"))
+        outcome = {"probability1": probability, "prediction": prediction, "predicted_class": name}
+        return rows.select(*kept, *(value.alias(name) for name, value in outcome.items()))
 
 
 def classify_with_each(vectors: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -72,39 +83,37 @@ def classify_with_each(vectors: DataFrame, models: Sequence[Model]) -> DataFrame
     The result has one row per ``model_name`` and ``image_id``. Repeated vectors are dropped after scoring, so the
     shuffle moves a few numbers per row and not the vectors.
     """
-    network, number = F.col("network"), F.col("_model")
-    decisions = (F.when(network == model.network, model.classifier.decision(F.col("features"))) for model in models)
-    decided = (
-        vectors.select("image_id", "label", F.posexplode(F.array(*decisions)).alias("_model", "decision"))
-        .where(F.col("decision").isNotNull())
-        .distinct()
-        .withColumn("decision", F.col("decision").cast("double"))
+    decided = vectors.select("image_id", "label", F.posexplode(_vector_decisions(models)).alias("model", "decision"))
+    distinct = decided.where("decision is not null").dropDuplicates(["image_id", "model"])
+    family, decision = _of_model([model.family for model in models]), F.col("decision")
+    return distinct.select(
+        _of_model([model.name for model in models]).alias("model_name"),
+        *("image_id", "label", "decision"),
+        probability_of(family, decision).alias("probability1"),
+        prediction_of(family, decision).alias("prediction"),
     )
-    name = constant_array([model.name for model in models], "string")[number]
-    family = constant_array([model.family for model in models], "string")[number]
-    return decided.withColumns({"model_name": name, **outcome_columns(family, F.col("decision"))}).drop("_model")
 
 
 def evaluate_models(files: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Confusion counts, ratios and AUROC of every weights model on class files, which are decoded only once."""
-    sets = F.col("feature_sets")
-    entries = (
-        F.struct(
-            F.lit(model.name).alias("model_name"),
-            F.lit(model.family).alias("family"),
-            model.label_of(F.col("class_name")).alias("label"),
-            model.classifier.decision(sets[model.network]).alias("score"),
+    decided = files.withColumn("decisions", _picture_decisions(files, models))
+    # An undecodable file stays as unlabelled rows, so that every model is reported even if nothing decodes.
+    scores = F.coalesce("decisions", constant_array([None] * len(models), "double"))
+    known = _of_model([model.class_names for model in models], "array<string>")
+    scored = materialize(
+        decided.select("class_name", F.posexplode(scores).alias("model", "score")).select(
+            "model", "score", _place_in(known, F.col("class_name")).alias("label")
         )
-        for model in models
     )
-    featurized = with_feature_sets(files, list({model.network: model.featurizer for model in models}.values()))
-    decided = featurized.where(sets.isNotNull()).select(F.inline(F.array(*entries)))
-    prediction = outcome_columns(F.col("family"), F.col("score"))["prediction"].alias("prediction")
-    scored = materialize(decided.select("model_name", "label", "score", prediction))
 
-    areas = curves.area_under_roc(scored.withColumn("target", F.col("label")), ["model_name"])
-    measured = metrics.binary_metrics(scored, ["model_name"]).join(areas, "model_name")
-    return measured.select("model_name", F.col("n_counted").alias("n_images"), *metrics.COUNTS, *metrics.RATIOS, "auroc")
+    prediction = prediction_of(_of_model([model.family for model in models]), F.col("score"))
+    measured = metrics.binary_metrics(scored.withColumn("prediction", prediction), ["model"])
+    areas = curves.area_under_roc(scored.withColumnRenamed("label", "target"), ["model"])
+    return measured.join(areas, "model").select(
+        _of_model([model.name for model in models]).alias("model_name"),
+        F.col("n_counted").alias("n_images"),
+        *(*metrics.COUNTS, *metrics.RATIOS, "auroc"),
+    )
 
 
 def disagreements(vectors: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -114,20 +123,15 @@ def disagreements(vectors: DataFrame, models: Sequence[Model]) -> DataFrame:
     compared once per pattern and no table is joined with itself.
     """
     models = sorted(models, key=lambda model: model.name)
-
-    def prediction(model: Model) -> Column:
-        predicted = outcome_columns(F.lit(model.family), model.classifier.decision(F.col("features")))["prediction"]
-        return F.when(F.col("network") == model.network, predicted.cast("tinyint"))
-
-    names = [f"_predicted{number}" for number in range(len(models))]
-    predicted = vectors.select("image_id", "label", *(prediction(model).alias(name) for model, name in zip(models, names)))
+    decided = vectors.select("image_id", "label", _vector_decisions(models).alias("decisions"))
+    predictions = [prediction_of(F.lit(model.family), decided["decisions"][n]) for n, model in enumerate(models)]
     patterns = (
-        predicted.groupBy("image_id")
+        decided.groupBy("image_id")
         .agg(
-            F.array(*map(F.max, names)).alias("predicted"),
-            F.array(*(F.max(F.col(name) == F.col("label")) for name in names)).alias("right"),
+            F.array(*(F.max(each == 1) for each in predictions)).alias("predicted"),
+            F.array(*(F.max(each == decided["label"]) for each in predictions)).alias("correct"),
         )
-        .groupBy("predicted", "right")
+        .groupBy("predicted", "correct")
         .count()
     )
 
@@ -135,19 +139,39 @@ def disagreements(vectors: DataFrame, models: Sequence[Model]) -> DataFrame:
         {"a": a, "b": b, "model_a": models[a].name, "model_b": models[b].name}
         for a, b in itertools.combinations(range(len(models)), 2)
     ]
-    differ = F.get("predicted", "a") != F.get("predicted", "b")
-
-    def images_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     return (
         patterns.select("*", F.inline(constant_array(couples, "struct<a int, b int, model_a string, model_b string>")))
-        .where(differ.isNotNull())
+        .selectExpr("*", "predicted[a] != predicted[b] as differ")
+        .where("differ is not null")
         .groupBy("model_a", "model_b")
         .agg(
-            F.sum("count").alias("n_both"),
-            images_where(differ).alias("n_differ"),
-            images_where(differ & F.get("right", "a")).alias("a_right"),
-            images_where(differ & F.get("right", "b")).alias("b_right"),
+            F.expr("sum(count) as n_both"),
+            F.expr("sum(if(differ, count, 0)) as n_differ"),
+            F.expr("sum(if(differ and correct[a], count, 0)) as a_right"),
+            F.expr("sum(if(differ and correct[b], count, 0)) as b_right"),
         )
     )
+
+
+def _vector_decisions(models: Sequence[Model]) -> Column:
+    return decisions(F.col("network"), F.col("features"), [(model.network, model.classifier) for model in models])
+
+
+def _picture_decisions(pictures: DataFrame, models: Sequence[Model]) -> Column:
+    """An array of each weights model's decision, made in the same pass as the features."""
+    weights = [(model.network, model.classifier) for model in models]
+
+    def decide(features: Mapping[str, np.ndarray]) -> pa.Array:
+        return to_lists(np.column_stack([each.decide(features[network]) for network, each in weights]), pa.float64())
+
+    featurizers = {model.network: model.featurizer for model in models}
+    return map_features(pictures, list(featurizers.values()), decide, pa.list_(pa.float64()))
+
+
+def _of_model(values: Sequence, kind: str = "string") -> Column:
+    """The value that belongs to the row's ``model`` number."""
+    return constant_array(values, kind)[F.col("model")]
+
+
+def _place_in(names: Column, name: Column) -> Column:
+    return F.nullif(F.array_position(names, name) - 1, F.lit(-1)).cast("int")

@@ -1,156 +1,167 @@
 """Positions, running sums and forward fills over ordered groups of any size.
 
 A plain window sorts each group in one task, which fails when one class, run or log holds a large share of all
-rows. Here large groups are first cut into *slices*, ranges of the ordering key. Windows then run per slice,
-and a short summary of the earlier slices is added to each. The results are exact: the sample behind the cuts
+rows. Here a sample finds the large groups and cuts them into *slices*, ranges of the ordering key. Windows then
+run per slice, and a short summary of the earlier slices is added to each. The results are exact: the sample
 decides only how the work is divided.
-
-The input is read more than once, so materialize it first if it is costly to compute.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lensgraft.functions.numeric import computed_once
+from lensgraft.session import small_frame
+
 SLICE = "_slice"
 
-# One key in this many is a candidate cut, so that small groups mostly stay whole.
-KEYS_PER_CUT = 2048
-CUTS_PER_PARTITION = 16
-# There are at most 2 ** MAX_CUT_BITS cuts in all groups together. This bounds everything broadcast here.
+# One distinct key in this many may become a cut, and a group with fewer than MIN_CUTS stays whole.
+KEYS_PER_CUT = 4096
+MIN_CUTS = 4
+# The cuts of all groups together grow with the shuffle partitions, up to 2 ** MAX_CUT_BITS. That bounds
+# everything that is collected or broadcast here, whatever the size of the data.
+CUTS_PER_PARTITION = 128
 MAX_CUT_BITS = 16
 
 
-def with_slices(rows: DataFrame, by: Sequence[str], key: str) -> DataFrame:
-    """Add ``SLICE``, which rises with ``key`` inside a group that was cut and is null in the other groups.
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows in groups ``by``, ordered by a non-null ``key``. Make it with :meth:`cut`.
 
-    Equal keys share a slice. Aggregate them before using a window if they may be many.
+    If any group is large, the rows have a column ``SLICE`` that rises with the key inside the large groups and is
+    null in the others. The rows are read more than once, so materialize them first if they are costly to compute.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min((partitions * CUTS_PER_PARTITION - 1).bit_length(), MAX_CUT_BITS)
-
-    # The candidates are dealt into 2 ** bits slots and the lowest hash of each slot becomes a cut. That gives an
-    # even sample of bounded size, without a count and without a task that sees all candidates.
-    draw = F.xxhash64(*by, key)
-    cuts = (
-        rows.where(draw < 2**64 // KEYS_PER_CUT - 2**63 - 1)
-        .groupBy(draw.bitwiseAND(2**bits - 1))
-        .agg(F.min(F.struct(draw.alias("_draw"), *by, key)).alias("_cut"))
-        .select("_cut.*")
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(key)).alias("_cuts"))
-    )
-    return with_rank_among(_attach(rows, cuts, by), key, "_cuts", bits, SLICE).drop("_cuts")
 
-
-def with_rank_among(rows: DataFrame, key: str, ascending: str, bits: int, name: str) -> DataFrame:
-    """Add how many of the first ``2 ** bits - 1`` values of a sorted array column are at most ``key``.
+    rows: DataFrame
+    by: Sequence[str]
+    key: str
+
+    @classmethod
+    def cut(cls, rows: DataFrame, by: Sequence[str], key: str) -> OrderedGroups:
+        """Find the large groups and slice them. Equal keys share a slice; see :meth:`merge_ties`."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slots = 2 ** min((partitions * CUTS_PER_PARTITION - 1).bit_length(), MAX_CUT_BITS)
+        cuts = {group: keys for group, keys in _sample_keys(rows, by, key, slots).items() if len(keys) >= MIN_CUTS}
+        if not cuts:
+            return cls(rows, by, key)
+
+        schema = rows.select(*by, F.array(key).alias("_cuts")).schema.toDDL()
+        records = ({**dict(zip(by, group)), "_cuts": keys} for group, keys in cuts.items())
+        lookup = small_frame(rows.sparkSession, records, schema).withColumn("_cuts", F.sort_array("_cuts"))
+        longest = max(map(len, cuts.values()))
+        return cls(with_rank_among(_attach(rows, lookup, by), key, "_cuts", longest, SLICE).drop("_cuts"), by, key)
+
+    @property
+    def is_cut(self) -> bool:
+        """Whether any group was large enough to be sliced."""
+        return SLICE in self.rows.columns
+
+    @property
+    def parts(self) -> list[str]:
+        """The columns that divide the rows into parts which one task can sort."""
+        return [*self.by, SLICE] if self.is_cut else list(self.by)
+
+    def within_part(self, descending: bool = False) -> WindowSpec:
+        """The rows of the same part, up to and including the current one."""
+        order = F.desc(self.key) if descending else F.asc(self.key)
+        return Window.partitionBy(*self.parts).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+
+    def earlier_slices(self, descending: bool = False) -> WindowSpec:
+        """Over one row per part: the slices of the same group before the current one."""
+        order = F.desc(SLICE) if descending else F.asc(SLICE)
+        return Window.partitionBy(*self.by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def merge_ties(self, *aggregates: Column) -> OrderedGroups:
+        """One row per group and key. Ties are reduced on the map side, so even a dominant key is no burden."""
+        return replace(self, rows=self.rows.groupBy(*self.parts, self.key).agg(*aggregates))
+
+    def with_position(self, name: str, last: int | Column | None = None) -> DataFrame:
+        """Number the rows of each group from 1; keys must be unique within a group.
+
+        With ``last``, only the positions up to it are kept, and slices beyond it are never shuffled or sorted.
+        """
+        before = {"_before": F.sum("_size").over(self.earlier_slices())}
+        placed = self._carry_into(self.rows, [F.count("*").alias("_size")], before)
+        offset = F.coalesce("_before", F.lit(0).cast("bigint"))
+        if last is not None and self.is_cut:
+            placed = placed.where(offset < last)
+        numbered = placed.withColumn(name, offset + F.row_number().over(self.within_part())).drop(SLICE, "_before")
+        return numbered if last is None else numbered.where(F.col(name) <= last)
+
+    def with_running_sums(self, columns: Sequence[str], descending: bool = False) -> DataFrame:
+        """Add ``running_<column>``, up to and including the row, and its group's ``total_<column>``."""
+        within, earlier = self.within_part(descending), self.earlier_slices(descending)
+        local, carried, combined = {}, {}, {}
+        for name in columns:
+            running, total, summed = f"running_{name}", f"total_{name}", F.sum(name)
+            local |= {running: summed.over(within), total: summed.over(_whole(within))}
+            carried |= {f"_{running}": summed.over(earlier), f"_{total}": summed.over(_whole(earlier))}
+            combined |= {running: F.expr(f"{running} + nvl(_{running}, 0)"), total: F.coalesce(f"_{total}", total)}
+        sums = [F.sum(name).alias(name) for name in columns]
+        return self._carry_into(self.rows.withColumns(local), sums, carried).withColumns(combined).drop(SLICE, *carried)
+
+    def fill_forward(self, name: str) -> DataFrame:
+        """Replace the nulls of a column of fixed-size values by the latest value before them in their group."""
+        latest = F.last(name, ignorenulls=True)
+        closing = F.max_by(name, F.when(F.col(name).isNotNull(), F.col(self.key))).alias(name)
+        filled = self.rows.withColumn(name, latest.over(self.within_part()))
+        large = replace(self, rows=self.rows.where(F.col(SLICE).isNotNull())) if self.is_cut else self
+        joined = large._carry_into(filled, [closing], {"_before": latest.over(self.earlier_slices())})
+        return joined.withColumn(name, F.coalesce(name, "_before")).drop(SLICE, "_before")
+
+    def _carry_into(self, rows: DataFrame, summaries: Sequence[Column], carried: Mapping[str, Column]) -> DataFrame:
+        """Add ``carried``, windows over one row of ``summaries`` per slice. They are null in groups left whole."""
+        if not self.is_cut:
+            return rows.withColumns(dict.fromkeys(carried, F.lit(None)))
+        # Filtering on an aggregate leaves the plan below it as it is, so that Spark can reuse its shuffles.
+        parts = self.rows.groupBy(*self.parts).agg(F.count(SLICE).alias("_sliced"), *summaries)
+        slices = parts.where(F.col("_sliced") > 0).withColumns(dict(carried)).select(*self.parts, *carried)
+        return _attach(rows, slices, self.parts)
+
+
+def with_rank_among(rows: DataFrame, key: str, ascending: str, max_length: int, name: str) -> DataFrame:
+    """Add how many values of the sorted array column ``ascending`` are at most ``key``; null for a null array.
 
     The binary search is unrolled so that it stays in generated code, where a joined array is not copied per row.
     """
+    bits = max_length.bit_length()
     steps = [f"if(`{ascending}` is null, null, 0) as _rank{bits}"]
     for bit in reversed(range(bits)):
         found = f"_rank{bit + 1}"
         probe = f"get(`{ascending}`, {found} + {2**bit - 1})"
         steps.append(f"if({probe} <= `{key}`, {found} + {2**bit}, {found}) as _rank{bit}")
-    return rows.selectExpr("*", *steps).select(*rows.columns, F.col("_rank0").alias(name))
+    return rows.selectExpr("*", *steps).select(*rows.columns, computed_once(F.col("_rank0")).alias(name))
 
 
-def with_position(
-    rows: DataFrame, by: Sequence[str], key: str, name: str, last: int | Column | None = None
-) -> DataFrame:
-    """Number the rows of each group from 1 by ``key``, which must be unique within the group.
+def _sample_keys(rows: DataFrame, by: Sequence[str], key: str, slots: int) -> dict[tuple, list]:
+    """An even sample of at most ``slots`` distinct keys, by group.
 
-    With ``last``, only the positions up to it are kept, and slices beyond it are never sorted.
-    """
-    if not by:
-        # Cuts are joined by group, so the whole table is treated as the group of rows that have a key.
-        grouped = rows.withColumn("_keyed", F.col(key).isNotNull())
-        return with_position(grouped, ["_keyed"], key, name, last).drop("_keyed")
-
-    sliced = with_slices(rows, by, key)
-    sizes = _slice_summaries(sliced, by, F.count("*").alias("_size"))
-    offsets = sizes.select(*by, SLICE, F.sum("_size").over(earlier_slices(by)).alias("_offset"))
-    offset = F.coalesce("_offset", F.lit(0))
-
-    placed = _attach(sliced, offsets, [*by, SLICE])
-    if last is not None:
-        placed = placed.where(offset < last)
-    position = offset + F.row_number().over(within_slice(by, key))
-    numbered = placed.select(*rows.columns, position.alias(name))
-    return numbered if last is None else numbered.where(F.col(name) <= last)
-
-
-def with_running_sums(
-    sliced: DataFrame, by: Sequence[str], key: str, columns: Sequence[str], descending: bool = False
-) -> DataFrame:
-    """Add ``running_<column>``, up to and including the row, and the group's ``total_<column>``.
-
-    ``sliced`` comes from :func:`with_slices` and has one row per group and key.
+    Hashed keys are dealt into the slots and each slot keeps its lowest, so there is no need for a count, and no
+    task sees all the candidates.
     """
-    earlier = earlier_slices(by, descending)
-    within = within_slice(by, key, descending)
-    carried = _slice_summaries(sliced, by, *(F.sum(name).alias(name) for name in columns)).select(
-        *by,
-        SLICE,
-        *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in columns),
-        *(F.sum(name).over(_whole(earlier)).alias(f"_group_{name}") for name in columns),
-    )
-    summed = sliced.select(
-        "*",
-        *(F.sum(name).over(within).alias(f"_within_{name}") for name in columns),
-        *(F.sum(name).over(_whole(within)).alias(f"_slice_{name}") for name in columns),
-    )
-
-    def running(name: str) -> Column:
-        return F.coalesce(f"_before_{name}", F.lit(0)) + F.col(f"_within_{name}")
-
-    return _attach(summed, carried, [*by, SLICE]).select(
-        *(name for name in sliced.columns if name != SLICE),
-        *(running(name).alias(f"running_{name}") for name in columns),
-        *(F.coalesce(f"_group_{name}", f"_slice_{name}").alias(f"total_{name}") for name in columns),
-    )
-
-
-def fill_forward(rows: DataFrame, by: Sequence[str], key: str, name: str) -> DataFrame:
-    """Replace the nulls of a column of fixed-size values by the latest value before them in their group."""
-    sliced = with_slices(rows, by, key)
-    marks = sliced.where(F.col(SLICE).isNotNull()).withColumn("_marked", F.when(F.col(name).isNotNull(), F.col(key)))
-    carried = _slice_summaries(marks, by, F.max_by(name, "_marked").alias(name)).select(
-        *by, SLICE, F.last(name, ignorenulls=True).over(earlier_slices(by)).alias("_carried")
+    draw = F.xxhash64(*by, key)
+    drawn = (
+        rows.where(draw < 2**64 // KEYS_PER_CUT - 2**63 - 1)
+        .groupBy(draw.bitwiseAND(slots - 1))
+        .agg(F.min(F.struct(draw.alias("_draw"), *by, key)))
     )
-    filled = sliced.withColumn(name, F.last(name, ignorenulls=True).over(within_slice(by, key)))
-    return _attach(filled, carried, [*by, SLICE]).withColumn(name, F.coalesce(name, "_carried")).select(rows.columns)
-
-
-def within_slice(by: Sequence[str], key: str, descending: bool = False) -> WindowSpec:
-    """The rows of the same slice up to and including the current one."""
-    order = F.desc(key) if descending else F.asc(key)
-    return Window.partitionBy(*by, SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-
-
-def earlier_slices(by: Sequence[str], descending: bool = False) -> WindowSpec:
-    """Over one row per slice: the slices of the same group before the current one."""
-    order = F.desc(SLICE) if descending else F.asc(SLICE)
-    return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    sample = defaultdict(list)
+    for _, (_, *group, value) in drawn.collect():
+        sample[tuple(group)].append(value)
+    return sample
 
 
 def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _slice_summaries(sliced: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per slice of the groups that were cut, so at most two rows per cut."""
-    # Filtering on an aggregate leaves the plan of ``sliced`` as it is, so that Spark can reuse its shuffles.
-    summaries = sliced.groupBy(*by, SLICE).agg(F.count(SLICE).alias("_cut_rows"), *aggregates)
-    return summaries.where(F.col("_cut_rows") > 0)
-
-
 def _attach(rows: DataFrame, bounded: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a table whose size the number of cuts bounds. Null keys match each other."""
+    """Left-join a table of at most two rows per cut. Null keys match each other."""
     aliases = {name: f"_on_{name}" for name in on}
-    condition = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    condition = F.expr(" and ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
     return rows.join(F.broadcast(bounded.withColumnsRenamed(aliases)), condition, "left").drop(*aliases.values())

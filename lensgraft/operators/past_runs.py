@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +14,19 @@ from lensgraft.operators.search import TIE_TOLERANCE
 from lensgraft.session import materialize
 
 
-def probability_areas(scored: DataFrame) -> DataFrame:
-    """Per run: ``auroc`` and ``aupr_class0`` with class 0 positive, over ``n_scored`` rows, and ``aupr_class1``."""
-    label = F.col("label")
-    pairs = _pairs_per_curve(scored, {number: (F.get("probability", number), label == number) for number in (0, 1)})
+def reported_areas(scored: DataFrame) -> DataFrame:
+    """Per run: the ``auroc`` and ``aupr`` that its record reports, those of the class 0 probability."""
+    return curves.curve_areas(_pairs_per_curve(scored, [_by_probability(0)]), ["run_id"])
+
+
+def pr_areas(scored: DataFrame) -> DataFrame:
+    """Per run: ``aupr_class0``, which rests on ``n_scored`` rows, and ``aupr_class1``."""
+    pairs = _pairs_per_curve(scored, [_by_probability(0), _by_probability(1)])
     return (
         curves.curve_areas(pairs, ["run_id", "curve"])
         .groupBy("run_id")
         .agg(
             _of_curve(0, F.col("n_positive") + F.col("n_negative")).alias("n_scored"),
-            _of_curve(0, F.col("auroc")).alias("auroc"),
             _of_curve(0, F.col("aupr")).alias("aupr_class0"),
             _of_curve(1, F.col("aupr")).alias("aupr_class1"),
         )
@@ -32,10 +35,10 @@ def probability_areas(scored: DataFrame) -> DataFrame:
 
 def roc_areas(scored: DataFrame) -> DataFrame:
     """Per run: the ``auroc`` of the class 0 probability, as reported, and ``auroc_raw``, as used for ranking."""
-    label, used = F.col("label"), F.col("n_positive") + F.col("n_negative")
-    reported, raw = (F.get("probability", 0), label == 0), (F.get("raw_prediction", 1), label != 0)
+    pairs = _pairs_per_curve(scored, [_by_probability(0), (F.get("raw_prediction", 1), F.col("label") != 0)])
+    used = F.col("n_positive") + F.col("n_negative")
     return (
-        curves.area_under_roc(_pairs_per_curve(scored, {0: reported, 1: raw}), ["run_id", "curve"])
+        curves.area_under_roc(pairs, ["run_id", "curve"])
         .groupBy("run_id")
         .agg(
             _of_curve(0, used).alias("n_scored"),
@@ -96,11 +99,15 @@ def _candidate_means(folds: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_per_curve(scored: DataFrame, definitions: Mapping[int, tuple[Column, Column]]) -> DataFrame:
-    """The pairs of several curves, each defined by a score and a test for positives, from one scan."""
+def _by_probability(positive: int) -> tuple[Column, Column]:
+    return F.get("probability", positive), F.col("label") == positive
+
+
+def _pairs_per_curve(scored: DataFrame, definitions: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """The pairs of numbered curves, each defined by a score and a test for positives, from one scan."""
     entries = (
         F.struct(F.lit(curve).alias("curve"), score.alias("score"), positive.cast("double").alias("target"))
-        for curve, (score, positive) in definitions.items()
+        for curve, (score, positive) in enumerate(definitions)
     )
     return scored.select("run_id", F.inline(F.array(*entries)))
 

@@ -11,9 +11,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lensgraft.functions.numeric import dot
 from lensgraft.operators.classifiers import fit_classifier
 from lensgraft.operators.search import DEFAULT_PARALLELISM
+from lensgraft.operators.weights import LinearWeights, decisions
 from lensgraft.session import run_concurrently, small_frame
 
 _SCHEMA = (
@@ -58,12 +58,12 @@ def regularization_path(
     def fit(penalty: Mapping[str, float]) -> ClassificationModel:
         return fit_classifier(examples, family, **_CONVERGENCE[family], **penalty)
 
-    def mean_loss(model: ClassificationModel) -> Column:
-        margin = dot(F.col("features"), model.coefficients.toArray().tolist()) + model.intercept
-        return F.avg(_LOSSES[family]((2 * F.col("label") - 1) * margin))
-
     models = run_concurrently(examples.sparkSession, fit, penalties, parallelism)
-    spread, *losses = examples.agg(Summarizer.std(array_to_vector("features")), *map(mean_loss, models)).first()
+    planes = [(family, LinearWeights(model.coefficients.toArray(), model.intercept)) for model in models]
+    scored = examples.withColumn("margins", decisions(F.lit(family), F.col("features"), planes))
+    sign = 2 * F.col("label") - 1
+    mean_losses = (F.avg(_LOSSES[family](sign * scored["margins"][number])) for number in range(len(models)))
+    spread, *losses = scored.agg(Summarizer.std(array_to_vector("features")), *mean_losses).first()
 
     records = []
     for setting, (penalty, model, loss) in enumerate(zip(penalties, models, losses)):

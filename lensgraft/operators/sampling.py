@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lensgraft.functions.numeric import seeded_uniform
 from lensgraft.operators.lookup import join_lookup
-from lensgraft.operators.ordering import with_position
+from lensgraft.operators.ordering import OrderedGroups
 
 DEFAULT_SEED = 1234
 DEFAULT_WEIGHTS = (0.8, 0.2)
@@ -26,14 +26,14 @@ def limit_per_class(
 ) -> DataFrame:
     """The first ``count`` rows of each class by ``key``, with their ``class_position``. A count of 0 keeps all."""
     last = F.when(F.lit(count) == 0, _NO_LIMIT).otherwise(count)
-    return with_position(files, [class_col], key, "class_position", last)
+    return OrderedGroups.cut(files, [class_col], key).with_position("class_position", last)
 
 
 def holdout_per_class(
     files: DataFrame, offset: int | Column, count: int | Column, class_col: str = "class_name", key: str = "path"
 ) -> DataFrame:
     """The ``count`` rows of each class that follow its first ``offset``. A count of 0 keeps none."""
-    leading = with_position(files, [class_col], key, "class_position", F.lit(offset + count))
+    leading = OrderedGroups.cut(files, [class_col], key).with_position("class_position", offset + count)
     return leading.where(F.col("class_position") > offset)
 
 
@@ -102,7 +102,8 @@ def plan_dataset(
     path, position = F.col("path"), F.col("class_position")
     stage = F.when(position <= fit_count, "fit").when(position - fit_count <= score_count, "score")
     return (
-        with_position(files.select("path", "class_name"), ["class_name"], "path", "class_position")
+        OrderedGroups.cut(files.select("path", "class_name"), ["class_name"], "path")
+        .with_position("class_position")
         .select("path", "class_name", stage.otherwise("unused").alias("stage"))
         .withColumn("side", F.when(F.col("stage") == "fit", side_of(path, weights, seed)))
         .withColumn("fold", F.when(F.col("side") == "train", fold_of(path, folds, seed)))

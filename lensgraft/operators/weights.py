@@ -1,86 +1,95 @@
-"""Two-class classifiers that are kept as plain weights, applied as column expressions.
+"""Two-class classifiers that are kept as plain weights, for which MLlib has no constructors.
 
-Each gives one *decision* value per vector, higher for class 1: the margin of a linear model, or the class 1
-probability of a tree or forest.
+Each gives one *decision* per vector, higher for class 1: the margin of a linear model, or the class 1 probability
+of a tree or forest. They are applied to Arrow batches with NumPy, because column expressions over wide vectors
+either fall out of code generation or outgrow it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-from lensgraft.functions.numeric import constant_array, dot
+from lensgraft.functions.matrices import to_lists, to_matrix
 
 LINEAR_FAMILIES = ("LogisticRegression", "LinearSVC")
 TREE_FAMILIES = ("DecisionTree", "RandomForest")
 
 
-@dataclass(frozen=True)
 class LinearWeights:
     """A separating plane."""
 
-    coefficients: Sequence[float]
-    intercept: float
+    def __init__(self, coefficients: Sequence[float], intercept: float) -> None:
+        self.coefficients, self.intercept = np.array(coefficients, np.float64), intercept
 
-    def decision(self, features: Column) -> Column:
-        """The margin."""
-        return dot(features, self.coefficients) + self.intercept
+    def decide(self, vectors: np.ndarray) -> np.ndarray:
+        """The margins. Each row is summed on its own, so equal vectors get equal margins to the last bit."""
+        return (vectors * self.coefficients).sum(axis=1) + self.intercept
 
 
-@dataclass(frozen=True)
 class TreeWeights:
-    """The nodes of one or more trees. Each starts at node 0, and a leaf is a node without a feature."""
+    """One or more trees, from their nodes. A tree starts at node 0, and a leaf is a node without a feature."""
 
-    nodes: Sequence[Row]
+    def __init__(self, nodes: Sequence[Row]) -> None:
+        place = {(node.tree, node.node): index for index, node in enumerate(nodes)}
 
-    def decision(self, features: Column) -> Column:
-        """The mean over the trees of the class 1 share in the vector's leaf.
+        def children(node: Row) -> list[int]:
+            """A leaf leads back to itself, so that all vectors of a batch can take their steps together."""
+            numbers = (node.node, node.node) if node.feature is None else (node.left_child, node.right_child)
+            return [place[node.tree, number] for number in numbers]
 
-        The trees become lookup arrays, not nested conditions, so the plan keeps one size for any forest. A leaf
-        leads back to itself, which lets every walk take the same number of steps.
-        """
-        place = {(node.tree, node.node): index for index, node in enumerate(self.nodes)}
-        children = [
-            (index, index)
-            if node.feature is None
-            else (place[node.tree, node.left_child], place[node.tree, node.right_child])
-            for index, node in enumerate(self.nodes)
-        ]
-        roots = [place[key] for key in sorted(place) if key[1] == 0]
+        self.roots = [place[tree, 0] for tree in sorted({node.tree for node in nodes})]
+        self.left, self.right = np.array([children(node) for node in nodes]).T
+        self.feature = np.array([node.feature or 0 for node in nodes])
+        self.threshold = np.array([node.threshold or 0.0 for node in nodes])
+        self.share = np.array([node.count1 / (node.count0 + node.count1) if node.count1 else 0.0 for node in nodes])
 
-        left, right = (constant_array(side, "int") for side in zip(*children))
-        feature = constant_array([node.feature or 0 for node in self.nodes], "int")
-        threshold = constant_array([node.threshold or 0.0 for node in self.nodes], "double")
-        share = constant_array([node.count1 and node.count1 / (node.count0 + node.count1) for node in self.nodes], "double")
-        levels = constant_array(range(_height(roots, children)), "int")
+    def decide(self, vectors: np.ndarray) -> np.ndarray:
+        """The mean over the trees of the class 1 share in each vector's leaf."""
+        return sum(self.share[self._leaves(vectors, root)] for root in self.roots) / len(self.roots)
 
-        def descend(node: Column, _: Column) -> Column:
-            return F.when(features[feature[node]] <= threshold[node], left[node]).otherwise(right[node])
+    def _leaves(self, vectors: np.ndarray, root: int) -> np.ndarray:
+        rows, at = np.arange(len(vectors)), np.full(len(vectors), root)
+        for _ in self.feature:
+            below = np.where(vectors[rows, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
+            if np.array_equal(below, at):
+                return at
+            at = below
+        raise ValueError("The nodes form a cycle")
 
-        def add_leaf(total: Column, root: Column) -> Column:
-            return total + share[F.aggregate(levels, root, descend)]
 
-        return F.aggregate(constant_array(roots, "int"), F.lit(0.0), add_leaf) / len(roots)
+Weights = LinearWeights | TreeWeights
 
 
-def outcome_columns(family: Column, decision: Column) -> dict[str, Column]:
-    """``probability1``, null for LinearSVC, and ``prediction``, which is 0 on a tie."""
-    is_tree = family.isin(*TREE_FAMILIES)
+def decisions(network: Column, features: Column, weights: Sequence[tuple[str, Weights]]) -> Column:
+    """An array with the decision of each ``(network, weights)`` on a sound vector; null for other networks."""
+
+    @F.arrow_udf("array<double>")
+    def decide(networks: pa.Array, vectors: pa.Array) -> pa.Array:
+        decided = np.ma.masked_all((len(vectors), len(weights)))
+        for name in {name for name, _ in weights}:
+            rows = pc.indices_nonzero(pc.and_(pc.equal(networks, name), vectors.is_valid())).to_numpy()
+            if len(rows):
+                matrix = to_matrix(vectors.take(rows))
+                for number, (own, classifier) in enumerate(weights):
+                    if own == name:
+                        decided[rows, number] = classifier.decide(matrix)
+        return to_lists(decided, pa.float64())
+
+    return decide(network, features)
+
+
+def probability_of(family: Column, decision: Column) -> Column:
+    """The probability of class 1; null for LinearSVC."""
     logistic = 1 / (1 + F.exp(-decision))
-    return {
-        "probability1": F.when(is_tree, decision).when(family == "LogisticRegression", logistic),
-        "prediction": (decision > F.when(is_tree, 0.5).otherwise(0.0)).cast("double"),
-    }
-
-
-def _height(roots: Sequence[int], children: Sequence[tuple[int, int]]) -> int:
-    """The steps from a root to the deepest leaf."""
-    level = set(roots)
-    for height in range(len(children)):
-        level = {child for node in level if children[node] != (node, node) for child in children[node]}
-        if not level:
-            return height
-    raise ValueError("The nodes do not form trees")
+    return F.when(family.isin(*TREE_FAMILIES), decision).when(family == "LogisticRegression", logistic)
+
+
+def prediction_of(family: Column, decision: Column) -> Column:
+    """The predicted class number; a tie gives 0."""
+    return (decision > F.when(family.isin(*TREE_FAMILIES), 0.5).otherwise(0.0)).cast("double")

@@ -16,7 +16,7 @@ def run_records(experiments: DataFrame, scored: DataFrame, fold_predictions: Dat
     """The record of every run that has test predictions: its settings, test metrics and search winner."""
     settings = grid.with_grid(experiments).withColumn("search_space", grid.searched_values())
     ratios = metrics.binary_metrics(scored, ["run_id"]).withColumnRenamed("n_rows", "n_test")
-    areas = past_runs.probability_areas(scored).withColumnRenamed("aupr_class0", "aupr")
+    areas = past_runs.reported_areas(scored)
 
     parameters = F.create_map(*(part for name in PARAMETER_TYPES for part in (F.lit(name), F.col(name).cast("double"))))
     winners = past_runs.best_candidates(fold_predictions, experiments).select(

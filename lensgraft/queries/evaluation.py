@@ -82,7 +82,7 @@ FROM ({CONFUSION_COUNTS_SQL})
 
 def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under every run's precision-recall curve, for class 0 and for class 1."""
-    return past_runs.probability_areas(_scored(spark, data_dir)).drop("auroc")
+    return past_runs.pr_areas(_scored(spark, data_dir))
 
 
 AREA_UNDER_PR_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensgraft.operators import grid, past_runs
-from lensgraft.plans.reports import record_finished_runs
+from lensgraft.plans.reports import run_records
 from lensgraft.queries.evaluation import (
     AREA_UNDER_PR_SQL,
     AREA_UNDER_ROC_SQL,
@@ -16,8 +16,8 @@ from lensgraft.queries.evaluation import (
     CONFUSION_COUNTS_SQL,
     areas_sql,
 )
-from lensgraft.session import scratch_folder
-from lensgraft.sources.run_table import read_runs
+from lensgraft.session import materialize, scratch_folder
+from lensgraft.sources.run_table import append_runs, read_runs
 from lensgraft.sources.tables import read_table
 
 FIRST_REPORT_END = datetime(2025, 2, 15, tzinfo=UTC)
@@ -115,10 +115,10 @@ GROUP BY ALL
 
 def append_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run table after recording first the earlier runs and then all: settings, six test metrics and winner."""
-    experiments, *predictions = _tables(spark, data_dir, "experiments", "scored_images", "fold_predictions")
+    records = materialize(run_records(*_tables(spark, data_dir, "experiments", "scored_images", "fold_predictions")))
     path = scratch_folder(spark, "runs")
-    for offered in (experiments.where(F.col("submitted_at") < FIRST_REPORT_END), experiments):
-        record_finished_runs(offered, *predictions, path)
+    append_runs(records.where(F.col("submitted_at") < FIRST_REPORT_END), path)
+    append_runs(records, path)
     return read_runs(spark, path).select(
         *("run_id", "images_per_class", "train_ratio", "test_ratio", "n_candidates", "n_test"),
         *("accuracy", "precision", "recall", "f1", "aupr", "auroc", "best_featurizer", "best_family", "cv_auroc"),

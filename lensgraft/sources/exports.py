@@ -5,29 +5,31 @@ Each file is several CSV parts put together, so its header repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lensgraft.functions.csv_cells import CELL, unquote
-
 # The export format: its header, a line of a class name and a class number, and the name of a file.
 HEADER = "label,prediction"
-_DATA_LINE = rf'\A(?:{CELL}),("?)[0-9]++\.[0-9]++\1\z'
-_FILE_NAME = r"(?s)\Arun_(.+)_with([0-9]+)images\.csv\z"
+_DATA_LINE = r'\A(?:"(?:[^"]++|"")*+"|(?!")[^,]*+),("?)[0-9]++\.[0-9]++\1\z'
+_FILE_NAME = r"(?s)\Arun_.+_with[0-9]+images\.csv\z"
 
 
 def export_predictions(lines: DataFrame) -> DataFrame:
     """The data lines as ``label`` and ``prediction``, with the model and count if the file's name carries them."""
-    line = F.col("line")
-    number = F.substring_index(line, ",", -1)
-    label = line.substr(F.lit(1), F.length(line) - F.length(number) - 1)
-    return lines.where(line.rlike(_DATA_LINE)).select(
+    line, name, ending = F.col("line"), F.col("file_name"), F.col("ending")
+    cells = lines.where(line.rlike(_DATA_LINE)).withColumns(
+        {
+            "number": F.substring_index(line, ",", -1),
+            "ending": F.when(name.rlike(_FILE_NAME), F.substring_index(name, "_with", -1)),
+        }
+    )
+    return cells.withColumn("label", _inner(line, 0, F.length("number") + 1)).select(
         "export_id",
         "line_no",
-        F.nullif(F.regexp_extract("file_name", _FILE_NAME, 1), F.lit("")).alias("model_name"),
-        F.nullif(F.regexp_extract("file_name", _FILE_NAME, 2), F.lit("")).try_cast("bigint").alias("n_images"),
-        unquote(label).alias("label"),
-        unquote(number).cast("double").alias("prediction"),
+        _inner(name, len("run_"), F.length(ending) + len("_with")).alias("model_name"),
+        F.substring_index(ending, "images", 1).try_cast("bigint").alias("n_images"),
+        _unquote(F.col("label")).alias("label"),
+        _unquote(F.col("number")).cast("double").alias("prediction"),
     )
 
 
@@ -35,3 +37,13 @@ def rejected_export_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither data, nor a header, nor empty."""
     line = F.col("line")
     return lines.where(~line.isin("", HEADER) & ~line.rlike(_DATA_LINE))
+
+
+def _unquote(cell: Column) -> Column:
+    """The cell without its enclosing double quotes, and otherwise verbatim."""
+    return F.when(cell.startswith('"'), _inner(cell, 1, 1)).otherwise(cell)
+
+
+def _inner(text: Column, leading: int, trailing: int | Column) -> Column:
+    """The text without so many characters at either end."""
+    return F.substring(text, leading + 1, F.length(text) - leading - trailing)

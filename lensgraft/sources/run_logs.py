@@ -1,46 +1,49 @@
 """The CSV logs of earlier training runs, given as lines of ``(log_id, line_no, line)``.
 
-Each run appended a header and a line of values, with columns that depend on what it searched and what won.
-A line is a record if it has as many cells as the nearest header before it.
+Each run appended a header and a line of values, with columns that depend on what it searched and what won, so
+no CSV schema fits a log. A line is a record if it has as many cells as the nearest header before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lensgraft.functions.csv_cells import (
-    finite_number,
-    listed_numbers,
-    quoted_names,
-    split_cells,
-    unquote,
-    whole_number,
-)
-from lensgraft.operators.ordering import fill_forward
+from lensgraft.functions.numeric import computed_once
+from lensgraft.operators.ordering import OrderedGroups
 
 HEADER_START = "C1N,"
 
-# The log format. Per column of a record: how its cell is read, and the headings it may stand under.
+# A cell and its comma, with the text inside any quotes as group 2. A badly quoted cell takes the rest of the line.
+_CELL = r'(?s)\G(?:("?+)((?<=")(?:[^"]++|"")*+|[^,]*+)\1,|.+)'
+
+# How the text of a cell is read. What is not a finite number of the right kind gives null.
+_TEXT = "{0}"
+_REAL = "if(abs(try_cast({0} as double)) < double('inf'), try_cast({0} as double), null)"
+_WHOLE = "if(try_cast({0} as double) % 1 = 0, try_cast(try_cast({0} as double) as int), null)"
+_NAMES = r"regexp_extract_all({0}, '\'([^\']*)\'', 1)"
+_REALS = r"transform(regexp_extract_all({0}, r'[^\[\]\s,]+', 0), word -> " + _REAL.format("word") + ")"
+
+# The log format. Per column of a record: how its cell is read, and the headings that it may stand under.
 _FIELDS = {
-    "images_per_class": (whole_number, ["C1N"]),
-    "train_seconds": (finite_number, ["ExecutionTime(sec)"]),
-    "accuracy": (finite_number, ["Accuracy"]),
-    "precision": (finite_number, ["Precision"]),
-    "recall": (finite_number, ["Recall"]),
-    "f1": (finite_number, ["F1-measure"]),
-    "aupr": (finite_number, ["Aucpr"]),
-    "auroc": (finite_number, ["Auroc"]),
-    "train_ratio": (finite_number, ["TrainRatio"]),
-    "test_ratio": (finite_number, ["TestRatio"]),
-    "featurizers": (quoted_names, ["Featurizers"]),
-    "classifiers": (quoted_names, ["Classifiers"]),
-    "best_featurizer": (None, ["best_featurizer"]),
-    "best_classifier": (None, ["best_classifier"]),
-    "best_max_iter": (whole_number, ["best_logistic_maxIter", "best_lSVC_maxIter"]),
-    "best_reg_param": (finite_number, ["best_logistic_regParam", "best_lSVC_regParam"]),
-    "best_elastic_net": (finite_number, ["best_logistic_elasticNetParam"]),
-    "best_num_trees": (whole_number, ["best_randomForest_numTrees"]),
+    "images_per_class": (_WHOLE, ["C1N"]),
+    "train_seconds": (_REAL, ["ExecutionTime(sec)"]),
+    "accuracy": (_REAL, ["Accuracy"]),
+    "precision": (_REAL, ["Precision"]),
+    "recall": (_REAL, ["Recall"]),
+    "f1": (_REAL, ["F1-measure"]),
+    "aupr": (_REAL, ["Aucpr"]),
+    "auroc": (_REAL, ["Auroc"]),
+    "train_ratio": (_REAL, ["TrainRatio"]),
+    "test_ratio": (_REAL, ["TestRatio"]),
+    "featurizers": (_NAMES, ["Featurizers"]),
+    "classifiers": (_NAMES, ["Classifiers"]),
+    "best_featurizer": (_TEXT, ["best_featurizer"]),
+    "best_classifier": (_TEXT, ["best_classifier"]),
+    "best_max_iter": (_WHOLE, ["best_logistic_maxIter", "best_lSVC_maxIter"]),
+    "best_reg_param": (_REAL, ["best_logistic_regParam", "best_lSVC_regParam"]),
+    "best_elastic_net": (_REAL, ["best_logistic_elasticNetParam"]),
+    "best_num_trees": (_WHOLE, ["best_randomForest_numTrees"]),
 }
 # The headings of the searched ranges, by the names that the ranges have in run settings.
 _RANGES = {
@@ -60,47 +63,50 @@ def with_layout(lines: DataFrame) -> DataFrame:
     A layout is the header's width and the place of each known heading. It has a fixed size, so it can be carried
     across the slices of a long log, and no header text is shuffled.
     """
-    line, headings = F.col("line"), F.col("_headings")
-    is_header = line.startswith(HEADER_START)
-    places = F.array(*((F.array_position(headings, heading) - 1).cast("int") for heading in _HEADINGS))
-    layout = F.struct(F.size(headings).alias("width"), places.alias("places"))
+    is_header = f"startswith(line, '{HEADER_START}')"
+    # No known heading needs quotes, so quoted cells are only kept from adding their commas.
+    headings = """if(contains(line, '"'), regexp_replace(line, '"[^"]*"', ''), line)"""
+    places = ", ".join(f"find_in_set('{heading}', headings) - 1" for heading in _HEADINGS)
+    width = "1 + octet_length(headings) - octet_length(replace(headings, ',', ''))"
     marked = (
-        lines.where(line != "")
-        .withColumn("_headings", F.when(is_header, split_cells(line)))
-        .select("log_id", "line_no", F.when(~is_header, line).alias("line"), F.when(is_header, layout).alias("layout"))
+        lines.where("line != ''")
+        .selectExpr("*", f"if({is_header}, {headings}, null) as headings")
+        .selectExpr(
+            "log_id",
+            "line_no",
+            "if(headings is null, line, null) as line",
+            f"if(headings is null, null, struct({width} as width, array({places}) as places)) as layout",
+        )
     )
-    return fill_forward(marked, ["log_id"], "line_no", "layout").where(line.isNotNull())
+    return OrderedGroups.cut(marked, ["log_id"], "line_no").fill_forward("layout").where("line is not null")
 
 
 def log_records(governed: DataFrame) -> DataFrame:
     """The records among the lines of :func:`with_layout`. An absent or unreadable cell gives null."""
 
-    def cell(heading: str) -> Column:
-        return F.get("cells", F.col("layout.places")[_HEADINGS.index(heading)])
-
-    texts = {name: F.coalesce(*map(cell, headings)) for name, (_, headings) in _FIELDS.items()}
-    texts.update({name: cell(heading) for name, heading in _RANGES.items()})
-    named = _with_cells(governed).where(_fits_header()).withColumns(texts)
-
-    def parsed(name: str) -> Column:
-        read, text = _FIELDS[name][0], unquote(F.col(name))
-        return (read(text) if read else text).alias(name)
-
-    ranges = F.create_map(*(part for name in _RANGES for part in (F.lit(name), listed_numbers(unquote(F.col(name))))))
-    searched = F.map_filter(ranges, lambda _, values: values.isNotNull()).alias("search_space")
-    return named.select("log_id", "line_no", *map(parsed, _FIELDS), searched)
+    def read(kind: str, headings: list[str]) -> str:
+        cells = ", ".join(f"get(cells, layout.places[{_HEADINGS.index(heading)}])" for heading in headings)
+        return kind.format(f"coalesce({cells})")
+
+    ranges = ", ".join(f"'{name}', {read(_REALS, [heading])}" for name, heading in _RANGES.items())
+    return (
+        _with_cells(governed)
+        .where("size(cells) = layout.width")
+        .selectExpr(
+            "log_id",
+            "line_no",
+            *(f"{read(*source)} as {name}" for name, source in _FIELDS.items()),
+            f"map_filter(map({ranges}), (name, searched) -> searched is not null) as search_space",
+        )
+    )
 
 
 def rejected_log_lines(governed: DataFrame) -> DataFrame:
     """The other lines of :func:`with_layout`, with the ``reason``."""
-    reason = F.when(F.col("layout").isNull(), "no header").otherwise("wrong number of cells").alias("reason")
-    return _with_cells(governed).where(~_fits_header()).select("log_id", "line_no", "line", reason)
+    reason = "if(layout is null, 'no header', 'wrong number of cells') as reason"
+    return _with_cells(governed).where("not size(cells) <=> layout.width").selectExpr("log_id", "line_no", "line", reason)
 
 
 def _with_cells(governed: DataFrame) -> DataFrame:
-    # Filters are not pushed through a generator, so a line is split once and not again for every condition.
-    return governed.withColumn("cells", F.explode(F.array(split_cells(F.col("line")))))
-
-
-def _fits_header() -> Column:
-    return F.size("cells").eqNullSafe(F.col("layout.width"))
+    cells = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_CELL), 2)
+    return governed.withColumn("cells", computed_once(cells))
