@@ -44,6 +44,11 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def place_in(values: Column, value: Column) -> Column:
+    """The position from 0 of a value in an array, or null if it is not there."""
+    return F.nullif(F.array_position(values, value) - 1, F.lit(-1)).cast("int")
+
+
 def computed_once(value: Column) -> Column:
     """The value itself, behind a generator, so that the optimizer cannot copy its expression into later filters."""
     return F.explode(F.array(value))

@@ -1,34 +1,42 @@
-"""What a path below a corpus root says about a file. Names are never trimmed, folded or unescaped."""
+"""What a path below a corpus root says about a file. Names are compared verbatim."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SEGMENT = "[^/]++"
-_VISIBLE_SEGMENT = "[^/._][^/]*+"
 
+def class_name(path: Column) -> Column:
+    """The first segment."""
+    return F.substring_index(path, "/", 1)
 
-def has_two_segments(path: Column) -> Column:
-    """True for ``folder/name``, hidden or not."""
-    return path.rlike(rf"\A{_SEGMENT}/{_SEGMENT}\z")
 
+def file_name(path: Column) -> Column:
+    """The last segment."""
+    return F.substring_index(path, "/", -1)
 
-def is_class_file(path: Column) -> Column:
-    """True for ``class/name`` where neither segment is empty or starts with ``.`` or ``_``."""
-    return path.rlike(rf"\A{_VISIBLE_SEGMENT}/{_VISIBLE_SEGMENT}\z")
 
+def from_uri(escaped: Column) -> Column:
+    """The real name behind a path that Spark's file metadata gives with percent escapes. A plus sign stays one."""
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
-def is_class_folder(path: Column) -> Column:
-    """True for a single visible segment."""
-    return path.rlike(rf"\A{_VISIBLE_SEGMENT}\z")
 
+def has_two_segments(path: Column) -> Column:
+    """True for ``folder/name``, hidden or not, where neither segment is empty."""
+    one_slash = path.contains("/") & (F.substring_index(path, "/", 2) == path)
+    return one_slash & ~path.startswith("/") & ~path.endswith("/")
 
-def class_name(path: Column) -> Column:
-    """The first segment."""
-    return F.substring_index(path, "/", 1)
 
+def is_hidden(path: Column) -> Column:
+    """True if any segment starts with ``.`` or ``_``."""
+    return path.startswith(".") | path.startswith("_") | path.contains("/.") | path.contains("/_")
 
-def file_name(path: Column) -> Column:
-    """The last segment."""
-    return F.substring_index(path, "/", -1)
+
+def is_class_file(path: Column) -> Column:
+    """True for a file that lies directly inside a class folder, unless either of them is hidden."""
+    return has_two_segments(path) & ~is_hidden(path)
+
+
+def is_class_folder(path: Column) -> Column:
+    """True for a folder directly below the root that is not hidden."""
+    return (path != "") & ~path.contains("/") & ~is_hidden(path)

@@ -1,10 +1,10 @@
-"""Batches of pictures as NumPy stacks, and bringing them to a network's input."""
+"""Arrow batches of pictures as NumPy stacks, so that all pictures of one shape are worked on together."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,114 +12,58 @@ import pyarrow as pa
 from lensgraft.functions import png
 
 # A task works on about this many bytes of pixels at a time, however well its batch was compressed.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 32 << 20
 
-RESIZE_METHODS = ("nearest", "bilinear")
-CHANNEL_ORDERS = ("RGB", "BGR")
+_Entry = tuple[png.Shape, bytes] | None
 
 
-def picture_chunks(pictures: pa.Array, working_bytes: int = 0) -> Iterator[tuple[list[np.ndarray], pa.Array]]:
-    """Cut a batch into consecutive chunks of bounded memory, each as ``(stacks, order)``.
+class Chunk(NamedTuple):
+    """Consecutive rows of a batch.
 
-    ``pictures`` holds either PNG contents or structs of height, width, channels and data. A stack is the
-    chunk's pictures of one shape, as ``uint8[n, height, width, channels]`` in gray or BGR(A). ``order`` gives
-    each row's place in the joined stacks, or null if it is no picture. ``working_bytes`` is what the caller will
-    need per picture on top of its pixels.
+    Attributes:
+        stacks: the pictures of each shape, as ``uint8[n, height, width, channels]`` in gray or BGR(A).
+        order: each row's place in the joined stacks, or null if the row holds no picture.
+    """
+
+    stacks: list[np.ndarray]
+    order: pa.Array
+
+
+def picture_chunks(pictures: pa.Array, working_bytes: int = 0) -> Iterator[Chunk]:
+    """Cut a batch of PNG contents, or of structs of height, width, channels and data, into chunks of bounded memory.
+
+    ``working_bytes`` is what the caller will need per picture on top of its pixels.
     """
     encoded = not pa.types.is_struct(pictures.type)
-    if encoded:
-        entries = map(png.inflate, pictures.to_numpy(zero_copy_only=False))
-    else:
-        *sizes, contents = pictures.flatten()
-        shapes = zip(*(size.fill_null(0).to_numpy().tolist() for size in sizes))
-        entries = (data and (shape, data) for shape, data in zip(shapes, contents.to_numpy(zero_copy_only=False)))
-
-    chunk, held = [], 0
-    for entry in entries:
-        chunk.append(entry)
-        held += len(entry[1]) + working_bytes if entry else 0
+    entries, held = [], 0
+    for entry in map(png.inflate, pictures.to_numpy(zero_copy_only=False)) if encoded else _unpack(pictures):
+        entries.append(entry)
+        if entry:
+            held += len(entry[1]) + working_bytes
         if held >= CHUNK_BYTES:
-            yield _stack_by_shape(chunk, encoded)
-            chunk, held = [], 0
-    if chunk:
-        yield _stack_by_shape(chunk, encoded)
+            yield _stack_by_shape(entries, encoded)
+            entries, held = [], 0
+    if entries:
+        yield _stack_by_shape(entries, encoded)
+
+
+def _unpack(images: pa.StructArray) -> Iterator[_Entry]:
+    *sizes, contents = images.flatten()
+    shapes = zip(*(size.fill_null(0).to_numpy().tolist() for size in sizes))
+    for shape, data in zip(shapes, contents.to_numpy(zero_copy_only=False)):
+        yield (shape, data) if data else None
 
 
-def _stack_by_shape(
-    chunk: list[tuple[png.Shape, bytes] | None], encoded: bool
-) -> tuple[list[np.ndarray], pa.Array]:
+def _stack_by_shape(entries: list[_Entry], encoded: bool) -> Chunk:
     rows_by_shape = defaultdict(list)
-    for row, entry in enumerate(chunk):
+    for row, entry in enumerate(entries):
         if entry:
             rows_by_shape[entry[0]].append(row)
 
-    stacks, order, placed = [], np.full(len(chunk), -1), 0
+    stacks, order, placed = [], np.full(len(entries), -1), 0
     for shape, rows in rows_by_shape.items():
-        data = b"".join([chunk[row][1] for row in rows])
+        data = b"".join([entries[row][1] for row in rows])
         stacks.append(png.unfilter(data, shape) if encoded else np.frombuffer(data, np.uint8).reshape(-1, *shape))
         order[rows] = np.arange(placed, placed + len(rows))
         placed += len(rows)
-    return stacks, pa.array(order, mask=order < 0)
-
-
-@dataclass(frozen=True)
-class InputSpec:
-    """What a network expects: square pictures of three channels, shifted by a mean and then scaled."""
-
-    size: int
-    resize: str = "bilinear"
-    channel_order: str = "RGB"
-    pixel_mean: tuple[float, float, float] = (0.0, 0.0, 0.0)
-    pixel_scale: float = 1.0
-
-    def __post_init__(self) -> None:
-        if self.size < 1 or len(self.pixel_mean) != 3:
-            raise ValueError("A network input needs a positive size and one mean per colour channel")
-        if self.resize not in RESIZE_METHODS:
-            raise ValueError(f"Unknown resize method {self.resize!r}; choose from {RESIZE_METHODS}")
-        if self.channel_order not in CHANNEL_ORDERS:
-            raise ValueError(f"Unknown channel order {self.channel_order!r}; choose from {CHANNEL_ORDERS}")
-
-    @property
-    def n_values(self) -> int:
-        """The number of values in one picture's input."""
-        return 3 * self.size * self.size
-
-    def resized(self, stacks: list[np.ndarray]) -> np.ndarray:
-        """Drop alpha, resize and order the channels of all stacks, giving one ``uint8[n, 3, size, size]``."""
-        return np.concatenate([self._resized(stack) for stack in stacks])
-
-    def _resized(self, stack: np.ndarray) -> np.ndarray:
-        planes = stack[..., :3].transpose(0, 3, 1, 2)
-        if self.channel_order == "RGB":
-            planes = planes[:, ::-1]
-        if planes.shape[2:] != (self.size, self.size):
-            planes = (_nearest if self.resize == "nearest" else _bilinear)(planes, self.size)
-        return np.broadcast_to(planes, (len(planes), 3, self.size, self.size))
-
-    def scaled(self, resized: np.ndarray, dtype: type = np.float32) -> np.ndarray:
-        """The values that the network reads."""
-        values = resized.astype(dtype, order="C")
-        values -= np.array(self.pixel_mean, dtype)[:, None, None]
-        values *= dtype(self.pixel_scale)
-        return values
-
-
-def _nearest(planes: np.ndarray, size: int) -> np.ndarray:
-    centres = 2 * np.arange(size) + 1
-    rows, columns = (centres * length // (2 * size) for length in planes.shape[2:])
-    return planes[:, :, rows].take(columns, axis=3)
-
-
-def _bilinear(planes: np.ndarray, size: int) -> np.ndarray:
-    """Interpolate in whole multiples of ``1 / (2 * size)``, so that the one final rounding is exact."""
-    unit = 2 * size
-    integer = np.promote_types(np.min_scalar_type(256 * unit * unit), np.uint32)
-    for axis in (2, 3):
-        length = planes.shape[axis]
-        positions = np.clip((2 * np.arange(size) + 1) * length - size, 0, (length - 1) * unit)
-        low, weight = np.divmod(positions, unit)
-        weight = weight.astype(integer).reshape((-1, 1) if axis == 2 else -1)
-        high = np.minimum(low + 1, length - 1)
-        planes = planes.take(low, axis) * (unit - weight) + planes.take(high, axis) * weight
-    return ((planes + unit * unit // 2) // (unit * unit)).astype(np.uint8)
+    return Chunk(stacks, pa.array(order, mask=order < 0))

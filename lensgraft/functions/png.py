@@ -17,7 +17,7 @@ Shape = tuple[int, int, int]
 # colour type, and the numbers of the row filters.
 _OPENING = b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR"
 _CHANNELS = {0: 1, 2: 3, 6: 4}
-_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+_SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
 
 
 def inflate(content: bytes | None) -> tuple[Shape, bytes] | None:
@@ -77,16 +77,28 @@ def _undo_by_rows(pixels: np.ndarray, filters: np.ndarray) -> np.ndarray:
 
 
 def _undo_by_diagonals(residuals: np.ndarray, filters: np.ndarray) -> np.ndarray:
-    """Any filter needs only the pixels left and above, so one anti-diagonal can be restored at a time."""
+    """Any filter needs only the pixels left and above, so one anti-diagonal can be restored at a time.
+
+    With a border of zeros and the pictures on the last axis, a diagonal and its neighbours are plain slices.
+    """
     count, height, width, channels = residuals.shape
-    padded = np.zeros((count, height + 1, width + 1, channels), np.int16)
+    grid = np.zeros((height + 1, width + 1, channels, count), np.int16)
+    grid[1:, 1:] = residuals.transpose(1, 2, 3, 0)
+    cells = grid.reshape(-1, channels, count)
+    uses = np.array([filters.T[:, None] == kind for kind in (_SUB, _UP, _AVERAGE, _PAETH)], np.int16)
+
     for diagonal in range(height + width - 1):
-        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
-        x = diagonal - y
-        left, above, corner = padded[:, y + 1, x], padded[:, y, x + 1], padded[:, y, x]
-        off_left, off_above, off_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
-        closest = np.where(off_above <= off_corner, above, corner)
-        closest = np.where(off_left <= np.minimum(off_above, off_corner), left, closest)
-        predicted = np.choose(filters[:, y, None], (0, left, above, (left + above) >> 1, closest))
-        padded[:, y + 1, x + 1] = (residuals[:, y, x] + predicted) & 0xFF
-    return padded[:, 1:, 1:]
+        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        starts = (top * width + diagonal + shift for shift in (0, 1, width + 1, width + 2))
+        corner, above, left, current = (cells[start::width][: bottom - top] for start in starts)
+        sub, up, average, paeth = uses[:, top:bottom]
+        current += sub * left + up * above + average * ((left + above) >> 1) + paeth * _closest(left, above, corner)
+        current &= 0xFF
+    return grid[1:, 1:].transpose(3, 0, 1, 2)
+
+
+def _closest(left: np.ndarray, above: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    """The first of the three neighbours that is nearest to ``left + above - corner``."""
+    off_left, off_above, off_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
+    other = np.where(off_above <= off_corner, above, corner)
+    return np.where(off_left <= np.minimum(off_above, off_corner), left, other)

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.ml import classification as ml
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -72,11 +71,6 @@ def stage_examples(examples: DataFrame, key: str) -> DataFrame:
     return materialize(examples.repartition(key).sortWithinPartitions(key))
 
 
-def with_features_of(examples: DataFrame, featurizer: str) -> DataFrame:
-    """Replace ``feature_sets`` by the ``features`` of one featurizer."""
-    return examples.withColumn("features", F.col("feature_sets")[featurizer]).drop("feature_sets")
-
-
 def feature_vector(rows: DataFrame) -> Column:
     """``features`` as MLlib's vector type, whether it is one already or an array."""
     return F.col("features") if rows.schema["features"].dataType == VectorUDT() else array_to_vector("features")
@@ -110,12 +104,5 @@ def classify(model: ml.ClassificationModel, rows: DataFrame) -> DataFrame:
         columns[model.probabilityCol] = "_probability"
         probability = vector_to_array("_probability")
     scored = model.transform(rows.withColumn("_vector", feature_vector(rows)), columns)
-    return scored.select(
-        *rows.columns, vector_to_array("_raw").alias("raw_prediction"), probability.alias("probability"), "prediction"
-    )
-
-
-def curve_area(rows: DataFrame, score: Column, positive: Column, metric: str = "areaUnderROC") -> float:
-    """The exact ``areaUnderROC`` or ``areaUnderPR`` of one non-empty table, by a distributed sort of its scores."""
-    pairs = rows.select(score.alias("rawPrediction"), positive.cast("double").alias("label"))
-    return BinaryClassificationEvaluator(metricName=metric, numBins=0).evaluate(pairs)
+    raw = vector_to_array("_raw")
+    return scored.select(*rows.columns, raw.alias("raw_prediction"), probability.alias("probability"), "prediction")

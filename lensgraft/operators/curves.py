@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lensgraft.functions.numeric import constant_array, is_finite, ratio
-from lensgraft.operators.lookup import join_lookup
-from lensgraft.operators.ordering import OrderedGroups, with_rank_among
+from lensgraft.operators.ordering import OrderedGroups
+from lensgraft.operators.sizing import join_lookup
+from lensgraft.operators.slices import with_rank_among
 
 # Approximate areas rest on this many quantiles of the positive scores, and on the gaps around them.
 APPROXIMATE_CUTS = 999
@@ -45,21 +46,21 @@ def curve_points(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def area_under_roc(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+def area_under_roc(pairs: DataFrame, by: Sequence[str], n_rows: int | None = None) -> DataFrame:
     """``n_positive``, ``n_negative`` and the exact ``auroc``: how often a positive outscores a negative.
 
     Wins are counted inside each slice of a group and then between its slices, which is cheaper than the whole
-    curve that :func:`curve_areas` needs.
+    curve that :func:`curve_areas` needs. Give ``n_rows`` if the number of pairs is known.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
-    counts = _counts_by_score(pairs, by)
+    counts = _counts_by_score(pairs, by, n_rows)
     beaten_inside = F.sum(negatives).over(counts.within_part()) - negatives / 2
     rows = counts.rows.withColumn("wins", positives * beaten_inside)
     if counts.is_cut:
-        slices = rows.groupBy(*counts.parts).agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins")))
+        totals = (F.sum(name).alias(name) for name in ("positives", "negatives", "wins"))
         beaten_below = F.coalesce(F.sum(negatives).over(counts.earlier_slices()), F.lit(0.0))
-        rows = slices.withColumn("wins", F.col("wins") + positives * beaten_below)
-    return rows.groupBy(*by).agg(*_class_sizes(), _roc_area(F.sum("wins")).alias("auroc"))
+        rows = rows.groupBy(*counts.parts).agg(*totals).withColumn("wins", F.col("wins") + positives * beaten_below)
+    return rows.groupBy(*by).agg(*_class_sizes(), _roc_area(F.sum("wins")))
 
 
 def curve_areas(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -107,14 +108,16 @@ def _counts_of(positive: Column) -> list[Column]:
     return [F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")]
 
 
-def _counts_by_score(pairs: DataFrame, by: Sequence[str]) -> OrderedGroups:
+def _counts_by_score(pairs: DataFrame, by: Sequence[str], n_rows: int | None = None) -> OrderedGroups:
     """One row per group and distinct score. Ties are added up before anything is sorted."""
+    usable = _is_usable()
     cleaned = pairs.select(
         *by,
-        F.when(_is_usable(), F.col("score")).otherwise(0.0).alias("score"),
-        F.when(_is_usable(), F.col("target") > 0.5).alias("positive"),
+        F.when(usable, F.col("score")).otherwise(0.0).alias("score"),
+        F.when(usable, F.col("target") > 0.5).alias("positive"),
     )
-    return OrderedGroups.cut(cleaned, by, "score").merge_ties(F.lit(1).alias("points"), *_counts_of(F.col("positive")))
+    groups = OrderedGroups.cut(cleaned, by, "score", n_rows)
+    return groups.merge_ties(F.lit(1).alias("points"), *_counts_of(F.col("positive")))
 
 
 def _class_sizes() -> list[Column]:
@@ -123,7 +126,7 @@ def _class_sizes() -> list[Column]:
 
 def _roc_area(wins: Column) -> Column:
     positives, negatives = F.sum("positives"), F.sum("negatives")
-    return F.when(positives == 0, 0.0).when(negatives == 0, 1.0).otherwise(wins / positives / negatives)
+    return F.when(positives == 0, 0.0).when(negatives == 0, 1.0).otherwise(wins / positives / negatives).alias("auroc")
 
 
 def _trapezoids(points: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -136,6 +139,6 @@ def _trapezoids(points: DataFrame, by: Sequence[str]) -> DataFrame:
     return points.groupBy(*by).agg(
         *_class_sizes(),
         F.count_if(positives + negatives > 0).alias("n_thresholds"),
-        _roc_area(F.sum(negatives * (tp - positives / 2))).alias("auroc"),
+        _roc_area(F.sum(negatives * (tp - positives / 2))),
         ratio(F.sum(positives * (precision + precision_before) / 2), F.sum(positives)).alias("aupr"),
     )

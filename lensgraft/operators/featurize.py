@@ -8,16 +8,20 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lensgraft.functions.matrices import to_lists
-from lensgraft.functions.pixels import InputSpec
-from lensgraft.operators.images import PixelFunction, map_pictures, picture_column
+from lensgraft.functions.network_input import InputSpec
+from lensgraft.operators.images import PixelFunction, map_pictures
+from lensgraft.operators.sizing import spread
 
 # An ONNX file cannot be larger. Spark broadcasts the file to the executors with the function that uses it.
 MAX_MODEL_BYTES = 2**31 - 1
-INFERENCE_BATCH = 64
+# A model gets about this many input values at a time, and at least one picture, which bounds its activations.
+INFERENCE_VALUES = 1 << 15
+# Stored bytes times input values per picture that make a task worth starting.
+_WORK_PER_TASK = 1 << 31
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,7 @@ class Network:
         entry, output = session.get_inputs()[0], session.get_outputs()[0]
         # Exported models differ in where they want the channels, and some take only one picture at a time.
         axes = (0, 2, 3, 1) if entry.shape[1] != 3 and entry.shape[3] == 3 else (0, 1, 2, 3)
-        step = 1 if entry.shape[0] == 1 else INFERENCE_BATCH
+        step = 1 if entry.shape[0] == 1 else max(1, INFERENCE_VALUES // self.input.n_values)
 
         def infer(batch: np.ndarray) -> np.ndarray:
             values = np.ascontiguousarray(self.input.scaled(batch).transpose(axes))
@@ -80,46 +84,51 @@ def map_features(
     rows: DataFrame,
     featurizers: Sequence[Featurizer],
     finish: Callable[[Mapping[str, np.ndarray]], pa.Array],
-    result: pa.DataType,
-) -> Column:
-    """A column that ``finish`` makes from one matrix of features per featurizer name; null without a picture.
+    result: pa.Field,
+) -> DataFrame:
+    """Replace each picture by the ``result`` that ``finish`` makes from one matrix of features per featurizer name.
 
-    Each picture is decoded once, and resized once for all featurizers that take the same input.
+    Each picture is decoded once, and resized once for all featurizers that take the same input. A row without a
+    picture gets null.
     """
     names = [featurizer.name for featurizer in featurizers]
     if not names or len({name.lower() for name in names}) < len(names):
         raise ValueError(f"Expected at least one featurizer and no name twice, but got {names}")
+    specs = {featurizer.input for featurizer in featurizers}
 
     def start() -> PixelFunction:
         runners = [(featurizer, featurizer.start()) for featurizer in featurizers]
 
         def featurize(stacks: list[np.ndarray]) -> pa.Array:
-            inputs = {spec: spec.resized(stacks) for spec in {featurizer.input for featurizer in featurizers}}
+            inputs = {spec: spec.resized(stacks) for spec in specs}
             return finish({featurizer.name: run(inputs[featurizer.input]) for featurizer, run in runners})
 
         return featurize
 
-    return map_pictures(rows, start, result, 4 * max(featurizer.input.n_values for featurizer in featurizers))
+    n_values = sum(spec.n_values for spec in specs)
+    return map_pictures(spread(rows, _WORK_PER_TASK / n_values), start, result, working_bytes=n_values)
 
 
 def with_feature_sets(rows: DataFrame, featurizers: Sequence[Featurizer]) -> DataFrame:
-    """Add ``feature_sets``, a struct of one vector per featurizer name, null where the row holds no picture."""
-    result = pa.struct([(featurizer.name, pa.list_(featurizer.value_type)) for featurizer in featurizers])
+    """Replace each picture by ``feature_sets``, a struct of one vector per featurizer name; null without a picture."""
+    fields = [pa.field(featurizer.name, pa.list_(featurizer.value_type)) for featurizer in featurizers]
 
     def pack(features: Mapping[str, np.ndarray]) -> pa.Array:
-        vectors = [to_lists(features[entry.name], entry.type.value_type) for entry in result]
-        return pa.StructArray.from_arrays(vectors, fields=list(result))
+        vectors = [to_lists(features[each.name], each.type.value_type) for each in fields]
+        return pa.StructArray.from_arrays(vectors, fields=fields)
 
-    return rows.withColumn("feature_sets", map_features(rows, featurizers, pack, result))
+    return map_features(rows, featurizers, pack, pa.field("feature_sets", pa.struct(fields)))
+
+
+def with_features_of(rows: DataFrame, featurizer: str) -> DataFrame:
+    """Replace ``feature_sets`` by the ``features`` of one featurizer."""
+    return rows.withColumn("features", F.col("feature_sets")[featurizer]).drop("feature_sets")
 
 
 def featurize_images(rows: DataFrame, featurizer: Featurizer, keep_invalid: bool = False) -> DataFrame:
     """Replace each picture by its ``features``. Rows without a picture are dropped, or kept with a null."""
-    featurized = with_feature_sets(rows, [featurizer])
-    if not keep_invalid:
-        featurized = featurized.where(F.col("feature_sets").isNotNull())
-    features = F.col("feature_sets")[featurizer.name]
-    return featurized.withColumn("features", features).drop("feature_sets", picture_column(rows))
+    featurized = with_features_of(with_feature_sets(rows, [featurizer]), featurizer.name)
+    return featurized if keep_invalid else featurized.where(F.col("features").isNotNull())
 
 
 def featurize_with_each(rows: DataFrame, featurizers: Sequence[Featurizer]) -> DataFrame:
@@ -127,4 +136,4 @@ def featurize_with_each(rows: DataFrame, featurizers: Sequence[Featurizer]) -> D
     sets = F.col("feature_sets")
     entries = [F.struct(F.lit(each.name).alias("network"), sets[each.name].alias("features")) for each in featurizers]
     featurized = with_feature_sets(rows, featurizers).where(sets.isNotNull())
-    return featurized.select("*", F.inline(F.array(*entries))).drop("feature_sets", picture_column(rows))
+    return featurized.select("*", F.inline(F.array(*entries))).drop("feature_sets")

@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lensgraft.operators.classifiers import FAMILIES, PARAMETER_TYPES, family_named
+from lensgraft.operators.sizing import spread
 from lensgraft.sources.networks import BACKBONES
 
 # A run's candidates are dealt out to tasks in stretches of this length, so one huge grid is no straggler.
 CANDIDATES_PER_STRETCH = 8192
+# Settings repeat so much that this many stored bytes hold thousands of runs.
+_BYTES_PER_TASK = 64 << 10
 
 
 class Range(NamedTuple):
@@ -98,7 +101,8 @@ def with_grid(experiments: DataFrame) -> DataFrame:
         name: " * ".join(["size(featurizers)", *(f"{axis}.size" for axis in family.axes.values())])
         for name, family in FAMILIES.items()
     }
-    return experiments.withColumns(sized_axes).selectExpr(
+    sized = spread(experiments, _BYTES_PER_TASK).withColumns(sized_axes)
+    return sized.selectExpr(
         "*",
         f"{_known_words('featurizer_names', backbones)} as featurizers",
         f"{_known_words('classifier_names', families)} as classifiers",
@@ -112,7 +116,8 @@ def searched_values() -> Column:
     entries = []
     for family_name, family in FAMILIES.items():
         for name, axis in family.axes.items():
-            values = f"transform(array_repeat(0, int({axis}.size)), (_, step) -> double({_axis_value(axis, name, 'step')}))"
+            value = f"double({_axis_value(axis, name, 'step')})"
+            values = f"transform(array_repeat(0, int({axis}.size)), (_, step) -> {value})"
             entries.append(f"'{axis}', if(array_contains(classifiers, '{family_name}'), {values}, null)")
     return F.expr(f"map_filter(map({', '.join(entries)}), (name, searched) -> searched is not null)")
 
@@ -192,7 +197,8 @@ def _axis_value(axis: str, name: str, step: str) -> str:
     # Values that coincide lie closer together than 1, and so pass through every whole number between the ends.
     consecutive = f"floor({first}) + if({last} < {first}, -{step}, {step})"
     # Decimals keep a value that is exactly whole from being rounded down to the number below it.
-    weighted = f"cast({first} as decimal(22, 12)) * int({gaps} - {step}) + cast({last} as decimal(22, 12)) * int({step})"
+    exact_first, exact_last = (f"cast({end} as decimal(22, 12))" for end in (first, last))
+    weighted = f"{exact_first} * int({gaps} - {step}) + {exact_last} * int({step})"
     return f"if({axis}.size <= {gaps}, {consecutive}, bigint(floor(({weighted}) / int({gaps}))))"
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lensgraft.functions import paths, png
-from lensgraft.functions.pixels import InputSpec, picture_chunks
+from lensgraft.functions.network_input import InputSpec
+from lensgraft.functions.pixels import picture_chunks
 
 PixelFunction = Callable[[list[np.ndarray]], pa.Array]
 
@@ -42,26 +43,28 @@ def is_sound_image(image: Column) -> Column:
 
 
 def map_pictures(
-    rows: DataFrame, start: Callable[[], PixelFunction], result: pa.DataType, working_bytes: int = 0
-) -> Column:
-    """A column computed from each row's pixels, null where the row holds no picture.
+    rows: DataFrame, start: Callable[[], PixelFunction], result: pa.Field, working_bytes: int = 0
+) -> DataFrame:
+    """Replace each picture by a ``result`` computed from its pixels, which is null where the row holds no picture.
 
-    ``start`` runs once per task. The function it returns gets stacks of pictures and gives one value per picture.
+    ``start`` runs once per task. The function it returns gets stacks of pictures and gives one value per picture,
+    for which it needs ``working_bytes`` of memory.
     """
 
-    @F.arrow_udf(from_arrow_type(result))
+    @F.arrow_udf(from_arrow_type(result.type))
     def from_pixels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()
         for batch in batches:
             for stacks, order in picture_chunks(batch, working_bytes):
-                yield compute(stacks).take(order) if stacks else pa.nulls(len(order), result)
+                yield compute(stacks).take(order) if stacks else pa.nulls(len(order), result.type)
 
-    picture = F.col(picture_column(rows))
-    if "image" in rows.columns:
+    source = picture_column(rows)
+    picture = F.col(source)
+    if source == "image":
         fields = (picture[name].alias(name) for name in ("height", "width", "nchannels", "data"))
         picture = F.when(is_sound_image(picture), F.struct(*fields))
     # The result is repeatable; the mark only keeps the optimizer from copying this costly call into filters.
-    return from_pixels.asNondeterministic()(picture)
+    return rows.withColumn(result.name, from_pixels.asNondeterministic()(picture)).drop(source)
 
 
 def picture_shape(rows: DataFrame) -> Column:
@@ -95,11 +98,15 @@ def decode_images(files: DataFrame) -> DataFrame:
 
     As in Spark's image source, a file that does not decode has -1 for every size.
     """
-    result = pa.struct([*_SHAPE, ("data", pa.binary()), ("total", pa.int64())])
+    result = pa.field("_pixels", pa.struct([*_SHAPE, ("data", pa.binary()), ("total", pa.int64())]))
 
     def describe(stacks: list[np.ndarray]) -> pa.Array:
-        summed = (zip(stack, stack.sum(axis=(1, 2, 3)).tolist()) for stack in stacks)
-        return pa.array([(*picture.shape, picture.tobytes(), total) for each in summed for picture, total in each], result)
+        records = [
+            (*picture.shape, picture.tobytes(), total)
+            for stack in map(np.ascontiguousarray, stacks)
+            for picture, total in zip(stack, stack.sum(axis=(1, 2, 3)).tolist())
+        ]
+        return pa.array(records, result.type)
 
     def or_failed(value: Column) -> Column:
         return F.coalesce(value, F.lit(-1))
@@ -114,8 +121,8 @@ def decode_images(files: DataFrame) -> DataFrame:
         or_failed(F.try_element_at(modes, pixels["nchannels"])).alias("mode"),
         F.coalesce(pixels["data"], F.lit(b"")).alias("data"),
     )
-    decoded = files.withColumn("_pixels", map_pictures(files, lambda: describe, result))
-    return decoded.withColumns({"image": image, "pixel_sum": pixels["total"]}).drop("content", "_pixels")
+    decoded = map_pictures(files, lambda: describe, result)
+    return decoded.withColumns({"image": image, "pixel_sum": pixels["total"]}).drop("_pixels")
 
 
 def prepare_images(rows: DataFrame, spec: InputSpec) -> DataFrame:
@@ -133,8 +140,8 @@ def prepare_images(rows: DataFrame, spec: InputSpec) -> DataFrame:
         summaries = (pa.array(summarize(values, axis=1)) for summarize in _SUMMARIES.values())
         return pa.StructArray.from_arrays([pixels, *summaries], fields=fields)
 
-    prepared = rows.withColumn("_input", map_pictures(rows, lambda: prepare, pa.struct(fields), 8 * spec.n_values))
-    return prepared.where(F.col("_input").isNotNull()).select("*", "_input.*").drop("_input", picture_column(rows))
+    prepared = map_pictures(rows, lambda: prepare, pa.field("_input", pa.struct(fields)), 8 * spec.n_values)
+    return prepared.where(F.col("_input").isNotNull()).select("*", "_input.*").drop("_input")
 
 
 def file_statuses(files: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lensgraft.functions import paths
-from lensgraft.operators.lookup import join_lookup
 from lensgraft.operators.ordering import OrderedGroups
+from lensgraft.operators.sizing import join_lookup
 from lensgraft.session import materialize
 
 
@@ -36,29 +36,29 @@ def listed_class_files(entries: DataFrame) -> DataFrame:
     )
 
 
-def listed_class_names(entries: DataFrame) -> DataFrame:
-    """The ``class_name`` of every class folder and class file of a raw listing, with repeats."""
-    path = F.col("path")
-    names_a_class = F.when(F.col("is_dir"), paths.is_class_folder(path)).otherwise(paths.is_class_file(path))
-    return entries.where(names_a_class).select(paths.class_name(path).alias("class_name"))
+def listed_classes(entries: DataFrame) -> DataFrame:
+    """The distinct ``class_name`` of the class folders and class files of a raw listing."""
+    return _class_entries(entries).select(paths.class_name(F.col("path")).alias("class_name")).distinct()
 
 
-def number_classes(named: DataFrame) -> DataFrame:
-    """One row per distinct ``class_name`` with its ``label``, counted from 0 in code-point order."""
-    names = materialize(named.select("class_name").distinct().withColumn("catalog", F.lit(0)))
-    numbered = OrderedGroups.cut(names, ["catalog"], "class_name").with_position("position")
-    return numbered.select("class_name", (F.col("position") - 1).cast("int").alias("label"))
+def number_classes(classes: DataFrame) -> DataFrame:
+    """Add to one row per ``class_name`` its ``label``, counted from 0 in code-point order, however many there are."""
+    one_group = materialize(classes.withColumn("_catalog", F.lit(0)))
+    numbered = OrderedGroups.cut(one_group, ["_catalog"], "class_name").with_position("label")
+    return numbered.withColumn("label", (F.col("label") - 1).cast("int")).drop("_catalog")
 
 
 def class_catalog(entries: DataFrame) -> DataFrame:
     """The classes of a raw listing with label, file count and bytes. An empty class folder keeps its number."""
-    sizes = (
-        listed_class_files(entries)
-        .groupBy("class_name")
-        .agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("total_bytes"))
+    is_file = F.col("path").contains("/")
+    classes = (
+        _class_entries(entries)
+        .groupBy("path")
+        .agg(F.max("size_bytes").alias("size_bytes"))
+        .groupBy(paths.class_name(F.col("path")).alias("class_name"))
+        .agg(F.count_if(is_file).alias("n_files"), F.sum(F.when(is_file, F.col("size_bytes"))).alias("total_bytes"))
     )
-    catalog = number_classes(listed_class_names(entries)).join(sizes, "class_name", "left")
-    return catalog.fillna(0, ["n_files", "total_bytes"])
+    return number_classes(classes).select("class_name", "label", "n_files", "total_bytes").fillna(0, "total_bytes")
 
 
 def label_by_index(files: DataFrame, catalog: DataFrame, key: str = "path") -> DataFrame:
@@ -74,3 +74,8 @@ def union_classes(classes: Mapping[str, DataFrame]) -> DataFrame:
         for label, name in enumerate(sorted(classes))
     )
     return reduce(DataFrame.unionByName, labelled)
+
+
+def _class_entries(entries: DataFrame) -> DataFrame:
+    path = F.col("path")
+    return entries.where(F.when(F.col("is_dir"), paths.is_class_folder(path)).otherwise(paths.is_class_file(path)))

@@ -1,8 +1,7 @@
-"""Trained models, and applying and comparing them."""
+"""A trained model, and applying it to pictures and to vectors."""
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,12 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lensgraft.functions.matrices import to_lists
-from lensgraft.functions.numeric import constant_array
-from lensgraft.operators import classifiers, curves, metrics
+from lensgraft.functions.numeric import constant_array, place_in
+from lensgraft.operators import classifiers
 from lensgraft.operators.featurize import Featurizer, featurize_images, map_features
-from lensgraft.operators.images import picture_column
 from lensgraft.operators.weights import Weights, decisions, prediction_of, probability_of
-from lensgraft.session import materialize
 
 
 @dataclass(frozen=True)
@@ -41,20 +38,21 @@ class Model:
 
     def label_of(self, class_name: Column) -> Column:
         """The model's number for a class name, or null if it does not know the class."""
-        return _place_in(constant_array(self.class_names, "string"), class_name)
+        return place_in(constant_array(self.class_names, "string"), class_name)
 
     def classify(self, vectors: DataFrame) -> DataFrame:
         """Replace ``features`` by ``probability1``, ``prediction`` and ``predicted_class``; null gives nulls."""
-        features, kept = F.col("features"), vectors.drop("features").columns
+        features = F.col("features")
         if isinstance(self.classifier, Weights):
             decided = decisions(F.lit(self.network), features, [(self.network, self.classifier)])
-            return self._from_decision(vectors.withColumn("_decision", decided[0]), kept)
+            return self._from_decisions(vectors.withColumn("decisions", decided).drop("features"))
 
         # MLlib rejects null vectors, so they pass through as zeros whose outcome is discarded.
-        given, blank = F.col("_given"), F.array_repeat(F.lit(0.0), self.classifier.numFeatures)
-        filled = vectors.select(*kept, features.isNotNull().alias("_given"), F.coalesce(features, blank).alias("features"))
+        blank = F.array_repeat(F.lit(0).cast("float"), self.classifier.numFeatures)
+        filled = vectors.withColumns({"_given": features.isNotNull(), "features": F.coalesce(features, blank)})
         scored = classifiers.classify(self.classifier, filled)
-        return self._outcome(scored, kept, F.when(given, F.col("probability")[1]), F.when(given, F.col("prediction")))
+        outcome = (F.when(F.col("_given"), value) for value in (F.col("probability")[1], F.col("prediction")))
+        return self._with_outcome(scored, *outcome).drop("features", "_given", "raw_prediction", "probability")
 
     def predict(self, pictures: DataFrame, keep_invalid: bool = False) -> DataFrame:
         """Featurize and classify a table or stream. Rows without a picture are dropped, or kept with nulls."""
@@ -63,115 +61,29 @@ class Model:
         if not isinstance(self.classifier, Weights):
             return self.classify(featurize_images(pictures, self.featurizer, keep_invalid))
 
-        decided = pictures.withColumn("_decision", _picture_decisions(pictures, [self])[0])
-        kept = pictures.drop(picture_column(pictures)).columns
-        return self._from_decision(decided if keep_invalid else decided.where("_decision is not null"), kept)
+        decided = decide_pictures(pictures, [self])
+        return self._from_decisions(decided if keep_invalid else decided.where(F.col("decisions").isNotNull()))
 
-    def _from_decision(self, decided: DataFrame, kept: Sequence[str]) -> DataFrame:
-        family, decision = F.lit(self.family), F.col("_decision")
-        return self._outcome(decided, kept, probability_of(family, decision), prediction_of(family, decision))
+    def _from_decisions(self, decided: DataFrame) -> DataFrame:
+        family, decision = F.lit(self.family), F.col("decisions")[0]
+        scored = self._with_outcome(decided, probability_of(family, decision), prediction_of(family, decision))
+        return scored.drop("decisions")
 
-    def _outcome(self, rows: DataFrame, kept: Sequence[str], probability: Column, prediction: Column) -> DataFrame:
-        name = F.get(constant_array(self.class_names, "string"), prediction.cast("int"))
-        outcome = {"probability1": probability, "prediction": prediction, "predicted_class": name}
-        return rows.select(*kept, *(value.alias(name) for name, value in outcome.items()))
-
-
-def classify_with_each(vectors: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Apply every weights model to the sound vectors of its network, in one scan.
-
-    The result has one row per ``model_name`` and ``image_id``. Repeated vectors are dropped after scoring, so the
-    shuffle moves a few numbers per row and not the vectors.
-    """
-    decided = vectors.select("image_id", "label", F.posexplode(_vector_decisions(models)).alias("model", "decision"))
-    distinct = decided.where("decision is not null").dropDuplicates(["image_id", "model"])
-    family, decision = _of_model([model.family for model in models]), F.col("decision")
-    return distinct.select(
-        _of_model([model.name for model in models]).alias("model_name"),
-        *("image_id", "label", "decision"),
-        probability_of(family, decision).alias("probability1"),
-        prediction_of(family, decision).alias("prediction"),
-    )
-
-
-def evaluate_models(files: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Confusion counts, ratios and AUROC of every weights model on class files, which are decoded only once."""
-    decided = files.withColumn("decisions", _picture_decisions(files, models))
-    # An undecodable file stays as unlabelled rows, so that every model is reported even if nothing decodes.
-    scores = F.coalesce("decisions", constant_array([None] * len(models), "double"))
-    known = _of_model([model.class_names for model in models], "array<string>")
-    scored = materialize(
-        decided.select("class_name", F.posexplode(scores).alias("model", "score")).select(
-            "model", "score", _place_in(known, F.col("class_name")).alias("label")
+    def _with_outcome(self, rows: DataFrame, probability: Column, prediction: Column) -> DataFrame:
+        return rows.select(
+            *(name for name in rows.columns if name != "prediction"),
+            probability.alias("probability1"),
+            prediction.alias("prediction"),
+            F.get(constant_array(self.class_names, "string"), prediction.cast("int")).alias("predicted_class"),
         )
-    )
-
-    prediction = prediction_of(_of_model([model.family for model in models]), F.col("score"))
-    measured = metrics.binary_metrics(scored.withColumn("prediction", prediction), ["model"])
-    areas = curves.area_under_roc(scored.withColumnRenamed("label", "target"), ["model"])
-    return measured.join(areas, "model").select(
-        _of_model([model.name for model in models]).alias("model_name"),
-        F.col("n_counted").alias("n_images"),
-        *(*metrics.COUNTS, *metrics.RATIOS, "auroc"),
-    )
 
 
-def disagreements(vectors: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """For every two weights models: the images both predict, those they differ on, and who is right there.
-
-    Each image is reduced to one pattern of outcomes and equal patterns are counted, so that the models are
-    compared once per pattern and no table is joined with itself.
-    """
-    models = sorted(models, key=lambda model: model.name)
-    decided = vectors.select("image_id", "label", _vector_decisions(models).alias("decisions"))
-    predictions = [prediction_of(F.lit(model.family), decided["decisions"][n]) for n, model in enumerate(models)]
-    patterns = (
-        decided.groupBy("image_id")
-        .agg(
-            F.array(*(F.max(each == 1) for each in predictions)).alias("predicted"),
-            F.array(*(F.max(each == decided["label"]) for each in predictions)).alias("correct"),
-        )
-        .groupBy("predicted", "correct")
-        .count()
-    )
-
-    couples = [
-        {"a": a, "b": b, "model_a": models[a].name, "model_b": models[b].name}
-        for a, b in itertools.combinations(range(len(models)), 2)
-    ]
-    return (
-        patterns.select("*", F.inline(constant_array(couples, "struct<a int, b int, model_a string, model_b string>")))
-        .selectExpr("*", "predicted[a] != predicted[b] as differ")
-        .where("differ is not null")
-        .groupBy("model_a", "model_b")
-        .agg(
-            F.expr("sum(count) as n_both"),
-            F.expr("sum(if(differ, count, 0)) as n_differ"),
-            F.expr("sum(if(differ and correct[a], count, 0)) as a_right"),
-            F.expr("sum(if(differ and correct[b], count, 0)) as b_right"),
-        )
-    )
-
-
-def _vector_decisions(models: Sequence[Model]) -> Column:
-    return decisions(F.col("network"), F.col("features"), [(model.network, model.classifier) for model in models])
-
-
-def _picture_decisions(pictures: DataFrame, models: Sequence[Model]) -> Column:
-    """An array of each weights model's decision, made in the same pass as the features."""
+def decide_pictures(pictures: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Replace each picture by ``decisions``, one per weights model, made in the same pass as the features."""
     weights = [(model.network, model.classifier) for model in models]
 
     def decide(features: Mapping[str, np.ndarray]) -> pa.Array:
         return to_lists(np.column_stack([each.decide(features[network]) for network, each in weights]), pa.float64())
 
     featurizers = {model.network: model.featurizer for model in models}
-    return map_features(pictures, list(featurizers.values()), decide, pa.list_(pa.float64()))
-
-
-def _of_model(values: Sequence, kind: str = "string") -> Column:
-    """The value that belongs to the row's ``model`` number."""
-    return constant_array(values, kind)[F.col("model")]
-
-
-def _place_in(names: Column, name: Column) -> Column:
-    return F.nullif(F.array_position(names, name) - 1, F.lit(-1)).cast("int")
+    return map_features(pictures, list(featurizers.values()), decide, pa.field("decisions", pa.list_(pa.float64())))

@@ -1,40 +1,28 @@
 """Positions, running sums and forward fills over ordered groups of any size.
 
 A plain window sorts each group in one task, which fails when one class, run or log holds a large share of all
-rows. Here a sample finds the large groups and cuts them into *slices*, ranges of the ordering key. Windows then
-run per slice, and a short summary of the earlier slices is added to each. The results are exact: the sample
-decides only how the work is divided.
+rows. Here windows run over the slices of :mod:`lensgraft.operators.slices`, and each slice then takes over a
+one-row summary of the slices before it. The results are exactly those of the plain window.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lensgraft.functions.numeric import computed_once
-from lensgraft.session import small_frame
-
-SLICE = "_slice"
-
-# One distinct key in this many may become a cut, and a group with fewer than MIN_CUTS stays whole.
-KEYS_PER_CUT = 4096
-MIN_CUTS = 4
-# The cuts of all groups together grow with the shuffle partitions, up to 2 ** MAX_CUT_BITS. That bounds
-# everything that is collected or broadcast here, whatever the size of the data.
-CUTS_PER_PARTITION = 128
-MAX_CUT_BITS = 16
+from lensgraft.operators import slices
+from lensgraft.operators.sizing import is_tiny
+from lensgraft.operators.slices import PART
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups ``by``, ordered by a non-null ``key``. Make it with :meth:`cut`.
 
-    If any group is large, the rows have a column ``SLICE`` that rises with the key inside the large groups and is
-    null in the others. The rows are read more than once, so materialize them first if they are costly to compute.
+    The rows are read more than once, so materialize them first if they are costly to compute.
     """
 
     rows: DataFrame
@@ -42,29 +30,22 @@ class OrderedGroups:
     key: str
 
     @classmethod
-    def cut(cls, rows: DataFrame, by: Sequence[str], key: str) -> OrderedGroups:
-        """Find the large groups and slice them. Equal keys share a slice; see :meth:`merge_ties`."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slots = 2 ** min((partitions * CUTS_PER_PARTITION - 1).bit_length(), MAX_CUT_BITS)
-        cuts = {group: keys for group, keys in _sample_keys(rows, by, key, slots).items() if len(keys) >= MIN_CUTS}
-        if not cuts:
-            return cls(rows, by, key)
-
-        schema = rows.select(*by, F.array(key).alias("_cuts")).schema.toDDL()
-        records = ({**dict(zip(by, group)), "_cuts": keys} for group, keys in cuts.items())
-        lookup = small_frame(rows.sparkSession, records, schema).withColumn("_cuts", F.sort_array("_cuts"))
-        longest = max(map(len, cuts.values()))
-        return cls(with_rank_among(_attach(rows, lookup, by), key, "_cuts", longest, SLICE).drop("_cuts"), by, key)
+    def cut(cls, rows: DataFrame, by: Sequence[str], key: str, n_rows: int | None = None) -> OrderedGroups:
+        """Find the large groups and slice them. Giving ``n_rows``, if it is known, saves that job for a small table."""
+        if not by:
+            raise ValueError("Name at least one group column; for a single group, add a constant one")
+        few = is_tiny(rows) if n_rows is None else n_rows < slices.KEYS_PER_CUT * slices.MIN_CUTS
+        return cls(rows if few else slices.with_parts(rows, by, key), by, key)
 
     @property
     def is_cut(self) -> bool:
         """Whether any group was large enough to be sliced."""
-        return SLICE in self.rows.columns
+        return PART in self.rows.columns
 
     @property
     def parts(self) -> list[str]:
         """The columns that divide the rows into parts which one task can sort."""
-        return [*self.by, SLICE] if self.is_cut else list(self.by)
+        return [PART, *self.by] if self.is_cut else list(self.by)
 
     def within_part(self, descending: bool = False) -> WindowSpec:
         """The rows of the same part, up to and including the current one."""
@@ -73,7 +54,7 @@ class OrderedGroups:
 
     def earlier_slices(self, descending: bool = False) -> WindowSpec:
         """Over one row per part: the slices of the same group before the current one."""
-        order = F.desc(SLICE) if descending else F.asc(SLICE)
+        order = F.desc(PART) if descending else F.asc(PART)
         return Window.partitionBy(*self.by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
     def merge_ties(self, *aggregates: Column) -> OrderedGroups:
@@ -85,83 +66,52 @@ class OrderedGroups:
 
         With ``last``, only the positions up to it are kept, and slices beyond it are never shuffled or sorted.
         """
-        before = {"_before": F.sum("_size").over(self.earlier_slices())}
-        placed = self._carry_into(self.rows, [F.count("*").alias("_size")], before)
-        offset = F.coalesce("_before", F.lit(0).cast("bigint"))
-        if last is not None and self.is_cut:
-            placed = placed.where(offset < last)
-        numbered = placed.withColumn(name, offset + F.row_number().over(self.within_part())).drop(SLICE, "_before")
+        rows, position = self.rows, F.row_number().over(self.within_part()).cast("bigint")
+        if self.is_cut:
+            before = {"_before": F.sum("_size").over(self.earlier_slices())}
+            rows = rows.join(F.broadcast(self._per_slice([F.count("*").alias("_size")], before)), PART, "left")
+            offset = F.coalesce("_before", F.lit(0))
+            position += offset
+            if last is not None:
+                rows = rows.where(offset < last)
+        numbered = rows.withColumn(name, position).drop(PART, "_before")
         return numbered if last is None else numbered.where(F.col(name) <= last)
 
     def with_running_sums(self, columns: Sequence[str], descending: bool = False) -> DataFrame:
         """Add ``running_<column>``, up to and including the row, and its group's ``total_<column>``."""
-        within, earlier = self.within_part(descending), self.earlier_slices(descending)
-        local, carried, combined = {}, {}, {}
+        summed = self.rows.withColumns(_sums_over(self.within_part(descending), columns))
+        if not self.is_cut:
+            return summed
+
+        carried = _sums_over(self.earlier_slices(descending), columns, prefix="_")
+        summaries = self._per_slice([F.sum(name).alias(name) for name in columns], carried)
+        combined = {}
         for name in columns:
-            running, total, summed = f"running_{name}", f"total_{name}", F.sum(name)
-            local |= {running: summed.over(within), total: summed.over(_whole(within))}
-            carried |= {f"_{running}": summed.over(earlier), f"_{total}": summed.over(_whole(earlier))}
-            combined |= {running: F.expr(f"{running} + nvl(_{running}, 0)"), total: F.coalesce(f"_{total}", total)}
-        sums = [F.sum(name).alias(name) for name in columns]
-        return self._carry_into(self.rows.withColumns(local), sums, carried).withColumns(combined).drop(SLICE, *carried)
+            combined[f"running_{name}"] = F.col(f"running_{name}") + F.coalesce(f"_running_{name}", F.lit(0))
+            combined[f"total_{name}"] = F.coalesce(f"_total_{name}", f"total_{name}")
+        return summed.join(F.broadcast(summaries), PART, "left").withColumns(combined).drop(PART, *carried)
 
     def fill_forward(self, name: str) -> DataFrame:
-        """Replace the nulls of a column of fixed-size values by the latest value before them in their group."""
+        """Replace the nulls of a column by the latest value before them in their group."""
         latest = F.last(name, ignorenulls=True)
-        closing = F.max_by(name, F.when(F.col(name).isNotNull(), F.col(self.key))).alias(name)
-        filled = self.rows.withColumn(name, latest.over(self.within_part()))
-        large = replace(self, rows=self.rows.where(F.col(SLICE).isNotNull())) if self.is_cut else self
-        joined = large._carry_into(filled, [closing], {"_before": latest.over(self.earlier_slices())})
-        return joined.withColumn(name, F.coalesce(name, "_before")).drop(SLICE, "_before")
-
-    def _carry_into(self, rows: DataFrame, summaries: Sequence[Column], carried: Mapping[str, Column]) -> DataFrame:
-        """Add ``carried``, windows over one row of ``summaries`` per slice. They are null in groups left whole."""
         if not self.is_cut:
-            return rows.withColumns(dict.fromkeys(carried, F.lit(None)))
-        # Filtering on an aggregate leaves the plan below it as it is, so that Spark can reuse its shuffles.
-        parts = self.rows.groupBy(*self.parts).agg(F.count(SLICE).alias("_sliced"), *summaries)
-        slices = parts.where(F.col("_sliced") > 0).withColumns(dict(carried)).select(*self.parts, *carried)
-        return _attach(rows, slices, self.parts)
-
-
-def with_rank_among(rows: DataFrame, key: str, ascending: str, max_length: int, name: str) -> DataFrame:
-    """Add how many values of the sorted array column ``ascending`` are at most ``key``; null for a null array.
-
-    The binary search is unrolled so that it stays in generated code, where a joined array is not copied per row.
-    """
-    bits = max_length.bit_length()
-    steps = [f"if(`{ascending}` is null, null, 0) as _rank{bits}"]
-    for bit in reversed(range(bits)):
-        found = f"_rank{bit + 1}"
-        probe = f"get(`{ascending}`, {found} + {2**bit - 1})"
-        steps.append(f"if({probe} <= `{key}`, {found} + {2**bit}, {found}) as _rank{bit}")
-    return rows.selectExpr("*", *steps).select(*rows.columns, computed_once(F.col("_rank0")).alias(name))
+            return self.rows.withColumn(name, latest.over(self.within_part()))
 
+        closing = F.max_by(name, F.when(F.col(name).isNotNull(), F.col(self.key))).alias(name)
+        summaries = self._per_slice([closing], {"_before": latest.over(self.earlier_slices())})
+        # The values may be of any length, so they are joined on the window's own partitioning and not broadcast.
+        filled = self.rows.repartition(PART).withColumn(name, latest.over(self.within_part()))
+        joined = filled.join(summaries.hint("merge"), PART, "left")
+        return joined.withColumn(name, F.coalesce(name, "_before")).drop(PART, "_before")
+
+    def _per_slice(self, aggregates: Sequence[Column], carried: Mapping[str, Column]) -> DataFrame:
+        """One row per slice, so fewer than two per cut: the ``carried`` windows over the slices' ``aggregates``."""
+        # Filtering on an aggregate leaves the plan below it as it is, so that Spark can reuse its shuffles.
+        parts = self.rows.groupBy(*self.parts).agg(F.bool_or(F.col(PART) >= 0).alias("_is_slice"), *aggregates)
+        return parts.where("_is_slice").withColumns(dict(carried)).select(PART, *carried)
 
-def _sample_keys(rows: DataFrame, by: Sequence[str], key: str, slots: int) -> dict[tuple, list]:
-    """An even sample of at most ``slots`` distinct keys, by group.
 
-    Hashed keys are dealt into the slots and each slot keeps its lowest, so there is no need for a count, and no
-    task sees all the candidates.
-    """
-    draw = F.xxhash64(*by, key)
-    drawn = (
-        rows.where(draw < 2**64 // KEYS_PER_CUT - 2**63 - 1)
-        .groupBy(draw.bitwiseAND(slots - 1))
-        .agg(F.min(F.struct(draw.alias("_draw"), *by, key)))
-    )
-    sample = defaultdict(list)
-    for _, (_, *group, value) in drawn.collect():
-        sample[tuple(group)].append(value)
-    return sample
-
-
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _attach(rows: DataFrame, bounded: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a table of at most two rows per cut. Null keys match each other."""
-    aliases = {name: f"_on_{name}" for name in on}
-    condition = F.expr(" and ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
-    return rows.join(F.broadcast(bounded.withColumnsRenamed(aliases)), condition, "left").drop(*aliases.values())
+def _sums_over(window: WindowSpec, columns: Sequence[str], prefix: str = "") -> dict[str, Column]:
+    """Each column's sum over the window's frame, and over its whole partition."""
+    frames = {"running": window, "total": window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)}
+    return {f"{prefix}{kind}_{name}": F.sum(name).over(frame) for name in columns for kind, frame in frames.items()}

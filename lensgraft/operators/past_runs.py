@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lensgraft.functions.numeric import is_finite
 from lensgraft.operators import curves
 from lensgraft.operators.grid import describe_candidates
 from lensgraft.operators.search import TIE_TOLERANCE
-from lensgraft.session import materialize
 
 
 def reported_areas(scored: DataFrame) -> DataFrame:
@@ -59,29 +58,34 @@ def fold_areas(fold_predictions: DataFrame) -> DataFrame:
 def best_candidates(fold_predictions: DataFrame, experiments: DataFrame) -> DataFrame:
     """Each run's winner by mean fold AUROC, described by the run's settings.
 
-    A stopped search favours nobody: only candidates that were scored on all of their run's folds compete.
+    A stopped search favours nobody: only candidates that were scored on all of their run's folds compete. The
+    windows see one row per fit of a run, however many images it scored.
     """
-    folds = materialize(fold_areas(fold_predictions).select("run_id", "candidate", "fold", "auroc"))
-    run_folds = folds.groupBy("run_id").agg(F.count_distinct("fold").cast("int").alias("n_folds"))
-    competing = _candidate_means(folds).join(run_folds, ["run_id", "n_folds"])
-    field = competing.groupBy("run_id").agg(
-        F.max("mean_auroc").alias("_highest"), F.count("*").cast("int").alias("n_competing")
+    run = Window.partitionBy("run_id")
+    candidates = (
+        fold_areas(fold_predictions)
+        .withColumn("_fold_place", F.dense_rank().over(run.orderBy("fold")))
+        .groupBy("run_id", "candidate")
+        .agg(F.avg("auroc").alias("mean_auroc"), F.count("*").alias("n_folds"), F.max("_fold_place").alias("_reached"))
+        .withColumn("_run_folds", F.max("_reached").over(run))
     )
     winners = (
-        competing.join(field, "run_id")
+        candidates.where("n_folds = _run_folds")
+        .withColumns({"_highest": F.max("mean_auroc").over(run), "n_competing": F.count("*").over(run)})
         .where(F.col("mean_auroc") >= F.col("_highest") - TIE_TOLERANCE)
         .groupBy("run_id", "n_folds", "n_competing")
         .agg(F.min("candidate").alias("candidate"), F.min_by("mean_auroc", "candidate").alias("mean_auroc"))
-        .select("run_id", "candidate", "mean_auroc", "n_folds", "n_competing")
+        .select("run_id", "candidate", "mean_auroc", F.col("n_folds").cast("int"), F.col("n_competing").cast("int"))
     )
     return describe_candidates(winners, experiments)
 
 
 def results_by_family(fold_predictions: DataFrame, experiments: DataFrame) -> DataFrame:
     """How the candidates of each featurizer and family did over all searches, every candidate weighing the same."""
-    candidates = describe_candidates(_candidate_means(fold_areas(fold_predictions)), experiments)
+    means = fold_areas(fold_predictions).groupBy("run_id", "candidate").agg(F.avg("auroc").alias("mean_auroc"))
     return (
-        candidates.where(F.col("family").isNotNull())
+        describe_candidates(means, experiments)
+        .where(F.col("family").isNotNull())
         .groupBy("featurizer", "family")
         .agg(
             F.count_distinct("run_id").alias("n_runs"),
@@ -93,12 +97,6 @@ def results_by_family(fold_predictions: DataFrame, experiments: DataFrame) -> Da
     )
 
 
-def _candidate_means(folds: DataFrame) -> DataFrame:
-    return folds.groupBy("run_id", "candidate").agg(
-        F.avg("auroc").alias("mean_auroc"), F.count("*").cast("int").alias("n_folds")
-    )
-
-
 def _by_probability(positive: int) -> tuple[Column, Column]:
     return F.get("probability", positive), F.col("label") == positive
 

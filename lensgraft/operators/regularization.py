@@ -30,11 +30,12 @@ def _hinge_loss(agreement: Column) -> Column:
     return F.greatest(1 - agreement, F.lit(0.0))
 
 
-# Per family: its loss as a function of the margin towards the true class, and when its solver may stop.
+# Per family: its loss as a function of the margin towards the true class.
 _LOSSES = {"LogisticRegression": _logistic_loss, "LinearSVC": _hinge_loss}
+# When each solver may stop. The hinge loss has corners, around which a tighter tolerance only adds passes.
 _CONVERGENCE = {
-    "LogisticRegression": {"max_iter": 2000, "tol": 1e-10},
-    "LinearSVC": {"max_iter": 1000, "tol": 1e-6},
+    "LogisticRegression": {"max_iter": 2000, "tol": 1e-7},
+    "LinearSVC": {"max_iter": 1000, "tol": 1e-4},
 }
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lensgraft.functions.numeric import seeded_uniform
-from lensgraft.operators.lookup import join_lookup
 from lensgraft.operators.ordering import OrderedGroups
+from lensgraft.operators.sizing import join_lookup
 
 DEFAULT_SEED = 1234
 DEFAULT_WEIGHTS = (0.8, 0.2)

@@ -42,4 +42,5 @@ def refresh_live_features(table: KeyedTable, uploads: DataFrame, featurizer: Fea
 def _featurized(changes: DataFrame, featurizer: Featurizer) -> DataFrame:
     """A version that does not decode counts as a removal, so that no older picture takes its place."""
     vectors = featurize_images(changes, featurizer, keep_invalid=True)
-    return vectors.withColumns({"deleted": F.col("features").isNull(), "features": F.col("features").cast("array<float>")})
+    features = F.col("features")
+    return vectors.withColumns({"deleted": features.isNull(), "features": features.cast("array<float>")})

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lensgraft.operators import grid, metrics, past_runs
 from lensgraft.operators.classifiers import PARAMETER_TYPES
-from lensgraft.operators.lookup import join_lookup
-from lensgraft.session import materialize
+from lensgraft.operators.sizing import join_lookup
+from lensgraft.session import materialize, run_concurrently
 from lensgraft.sources import exports, run_logs, run_table, storage
 
 
@@ -16,9 +16,10 @@ def run_records(experiments: DataFrame, scored: DataFrame, fold_predictions: Dat
     """The record of every run that has test predictions: its settings, test metrics and search winner."""
     settings = grid.with_grid(experiments).withColumn("search_space", grid.searched_values())
     ratios = metrics.binary_metrics(scored, ["run_id"]).withColumnRenamed("n_rows", "n_test")
-    areas = past_runs.reported_areas(scored)
+    # The join would infer this filter for only one of the curve's two passes, which then could not share a shuffle.
+    areas = past_runs.reported_areas(scored.where(F.col("run_id").isNotNull()))
 
-    parameters = F.create_map(*(part for name in PARAMETER_TYPES for part in (F.lit(name), F.col(name).cast("double"))))
+    parameters = F.map_from_arrays(F.lit(list(PARAMETER_TYPES)), F.array(*PARAMETER_TYPES))
     winners = past_runs.best_candidates(fold_predictions, experiments).select(
         "run_id",
         F.col("featurizer").alias("best_featurizer"),
@@ -26,7 +27,7 @@ def run_records(experiments: DataFrame, scored: DataFrame, fold_predictions: Dat
         F.map_filter(parameters, lambda _, value: value.isNotNull()).alias("best_params"),
         F.col("mean_auroc").alias("cv_auroc"),
     )
-    return settings.join(ratios, "run_id").join(areas, "run_id").join(winners, "run_id", "left")
+    return settings.join(ratios, "run_id").join(areas, "run_id", "left").join(winners, "run_id", "left")
 
 
 def record_finished_runs(experiments: DataFrame, scored: DataFrame, fold_predictions: DataFrame, path: str) -> None:
@@ -41,12 +42,17 @@ def record_finished_runs(experiments: DataFrame, scored: DataFrame, fold_predict
 
 def import_run_logs(lines: DataFrame, records_path: str, rejects_path: str) -> DataFrame:
     """Store the records of CSV run logs as one table, and return it. Lines that are no record are set aside."""
-    governed = materialize(run_logs.with_layout(lines))
-    storage.replace_table(run_logs.rejected_log_lines(governed), rejects_path)
-    return storage.replace_table(run_logs.log_records(governed), records_path)
+    headed = materialize(run_logs.with_header(lines))
+    return _store_both(run_logs.log_records(headed), records_path, run_logs.rejected_log_lines(headed), rejects_path)
 
 
 def import_exports(lines: DataFrame, predictions_path: str, rejects_path: str) -> DataFrame:
     """Store the predictions of exported files as one table, and return it. Lines that hold none are set aside."""
-    storage.replace_table(exports.rejected_export_lines(lines), rejects_path)
-    return storage.replace_table(exports.export_predictions(lines), predictions_path)
+    predictions, rejected = exports.export_predictions(lines), exports.rejected_export_lines(lines)
+    return _store_both(predictions, predictions_path, rejected, rejects_path)
+
+
+def _store_both(accepted: DataFrame, accepted_path: str, rejected: DataFrame, rejected_path: str) -> DataFrame:
+    """Write both tables side by side, and return the first as read back."""
+    writes = [(accepted, accepted_path), (rejected, rejected_path)]
+    return run_concurrently(accepted.sparkSession, lambda write: storage.replace_table(*write), writes, len(writes))[0]

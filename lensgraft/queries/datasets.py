@@ -60,7 +60,7 @@ GROUP BY ALL
 
 def label_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every class file with the number of its class, as training needs it."""
-    classes = manifest.number_classes(manifest.listed_class_names(read_table(spark, data_dir, "folder_entries")))
+    classes = manifest.number_classes(manifest.listed_classes(read_table(spark, data_dir, "folder_entries")))
     return manifest.label_by_index(_files(spark, data_dir), classes)
 
 

@@ -6,13 +6,12 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml.classification import ClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensgraft.operators import holdout
-from lensgraft.operators.classifiers import classify, fit_classifier, stage_examples, with_features_of
-from lensgraft.operators.featurize import featurize_images
+from lensgraft.operators.classifiers import classify, fit_classifier, stage_examples
+from lensgraft.operators.featurize import Network, featurize_images, with_features_of
 from lensgraft.operators.models import Model
 from lensgraft.operators.regularization import regularization_path
 from lensgraft.operators.sampling import stratified_split
@@ -24,6 +23,8 @@ from lensgraft.sources.tables import has_table, read_table
 
 KEY = "image_id"
 FEATURE_WIDTHS = {"edgenet": 12, "grainnet": 24, "ridgenet": 32}
+# Ready-made vectors come with class numbers only, which so have to serve as names.
+CLASS_NUMBERS = ("0", "1")
 # Enough to rank linear models and to use them, though not to converge.
 QUICK_LINEAR = {"max_iter": 20, "reg_param": 0.01}
 
@@ -78,13 +79,15 @@ def learning_curve_by_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = stage_examples(stratified_split(_examples_of(spark, data_dir, "ridgenet"), key=KEY), KEY)
     total = examples.count()
     caps = [math.ceil(total / 16), math.ceil(total / 4), 0]
-    return holdout.learning_curve(examples, KEY, caps, "LogisticRegression", **QUICK_LINEAR)
+    curve = holdout.learning_curve(examples, KEY, caps, "LogisticRegression", **QUICK_LINEAR)
+    sizes = ("images_per_class", "n_class0", "n_class1", "n_test")
+    return curve.select("step", *sizes, "accuracy", "auroc", "train_seconds")
 
 
 def save_and_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of each family, load it from its folder alone, and count the images that it scores otherwise."""
     examples = stage_examples(_examples_of(spark, data_dir, "edgenet"), KEY)
-    folder = scratch_folder(spark, "models")
+    folder, featurizer = scratch_folder(spark, "models"), optional_network(spark, data_dir, "edgenet")
     settings = {
         "LogisticRegression": QUICK_LINEAR,
         "RandomForest": {"num_trees": 5},
@@ -94,7 +97,8 @@ def save_and_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def round_trip(family: str) -> DataFrame:
         fitted = fit_classifier(examples, family, **settings[family])
-        loaded = load_model(spark, save_vector_model(spark, data_dir, "edgenet", family, fitted, folder))
+        path = save_model(spark, Model("edgenet", family, CLASS_NUMBERS, fitted, featurizer), folder)
+        loaded = load_model(spark, path)
         raw, prediction = F.col("raw_prediction")[1], F.col("prediction")
         before = classify(fitted, examples).select("label", "features", raw.alias("old_raw"), prediction.alias("old"))
         changed = (prediction != F.col("old")) | (raw > F.col("old_raw") + 1e-9) | (raw < F.col("old_raw") - 1e-9)
@@ -116,14 +120,11 @@ def read_examples(spark: SparkSession, data_dir: str, networks: Sequence[str]) -
     return binary_examples(read_table(spark, data_dir, "feature_vectors"), widths)
 
 
-def save_vector_model(
-    spark: SparkSession, data_dir: str, network: str, family: str, classifier: ClassificationModel, folder: str
-) -> str:
-    """Save a classifier of ready-made vectors, along with their network if the data folder holds it."""
-    featurizer = None
-    if has_table(spark, data_dir, "networks"):
-        (featurizer,) = read_networks(read_table(spark, data_dir, "networks"), [network])
-    return save_model(spark, Model(network, family, ("0", "1"), classifier, featurizer), folder)
+def optional_network(spark: SparkSession, data_dir: str, name: str) -> Network | None:
+    """The network behind ready-made vectors, if the folder has a table of networks, to be saved with a model."""
+    if not has_table(spark, data_dir, "networks"):
+        return None
+    return read_networks(read_table(spark, data_dir, "networks"), [name])[0]
 
 
 def _examples_of(spark: SparkSession, data_dir: str, network: str) -> DataFrame:

@@ -18,7 +18,7 @@ def import_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "run_log_lines")
     stored = reports.import_run_logs(lines, f"{folder}/records", f"{folder}/rejected")
     words = {name: F.array_join(name, " ") for name in ("featurizers", "classifiers")}
-    return stored.withColumns(words).drop("search_space")
+    return stored.withColumns(words).drop(*run_logs.SEARCHED_RANGES)
 
 
 _LOG_RECORDS_SQL = """
@@ -138,4 +138,4 @@ FROM counted
 
 
 def _log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_logs.log_records(run_logs.with_layout(read_table(spark, data_dir, "run_log_lines")))
+    return run_logs.log_records(run_logs.with_header(read_table(spark, data_dir, "run_log_lines")))

@@ -12,12 +12,14 @@ from lensgraft.operators.classifiers import stage_examples
 from lensgraft.operators.featurize import Featurizer
 from lensgraft.operators.grid import Range, SearchSpace, list_candidates
 from lensgraft.operators.manifest import label_by_name
+from lensgraft.operators.models import Model
 from lensgraft.operators.sampling import assign_folds
 from lensgraft.operators.search import CrossValidation, SearchResult
 from lensgraft.plans.scoring import ScoringOutputs, score_holdout
 from lensgraft.plans.training import TrainingOutputs, TrainingSettings, run_experiment
-from lensgraft.queries.fitting import KEY, QUICK_LINEAR, read_examples, save_vector_model
+from lensgraft.queries.fitting import CLASS_NUMBERS, KEY, QUICK_LINEAR, optional_network, read_examples
 from lensgraft.session import scratch_folder
+from lensgraft.sources.model_store import save_model
 from lensgraft.sources.networks import read_networks
 from lensgraft.sources.tables import read_table
 
@@ -117,8 +119,9 @@ def _search(
 
 
 def _save_winner(spark: SparkSession, data_dir: str, result: SearchResult) -> None:
-    winner, folder = result.winner, scratch_folder(spark, "models")
-    save_vector_model(spark, data_dir, winner.featurizer, winner.family, result.refit(), folder)
+    network, family = result.winner.featurizer, result.winner.family
+    model = Model(network, family, CLASS_NUMBERS, result.refit(), optional_network(spark, data_dir, network))
+    save_model(spark, model, scratch_folder(spark, "models"))
 
 
 def _per_candidate(result: SearchResult, *settings: str) -> DataFrame:

@@ -8,42 +8,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lensgraft.functions.csv_cells import unquote
+from lensgraft.operators.sizing import spread
+
 # The export format: its header, a line of a class name and a class number, and the name of a file.
 HEADER = "label,prediction"
 _DATA_LINE = r'\A(?:"(?:[^"]++|"")*+"|(?!")[^,]*+),("?)[0-9]++\.[0-9]++\1\z'
-_FILE_NAME = r"(?s)\Arun_.+_with[0-9]+images\.csv\z"
+_FILE_NAME = r"(?s)\Arun_(.+?)_with[0-9]++images\.csv\z"
+
+# Such lines repeat so much that this many stored bytes hold about a hundred thousand of them.
+_BYTES_PER_TASK = 128 << 10
 
 
 def export_predictions(lines: DataFrame) -> DataFrame:
     """The data lines as ``label`` and ``prediction``, with the model and count if the file's name carries them."""
-    line, name, ending = F.col("line"), F.col("file_name"), F.col("ending")
-    cells = lines.where(line.rlike(_DATA_LINE)).withColumns(
-        {
-            "number": F.substring_index(line, ",", -1),
-            "ending": F.when(name.rlike(_FILE_NAME), F.substring_index(name, "_with", -1)),
-        }
-    )
-    return cells.withColumn("label", _inner(line, 0, F.length("number") + 1)).select(
+    line, number, model = F.col("line"), F.col("number"), F.col("model")
+    pieces = {"number": F.substring_index(line, ",", -1), "model": F.regexp_extract("file_name", _FILE_NAME, 1)}
+    cells = spread(lines, _BYTES_PER_TASK).where(_is_data(line)).withColumns(pieces)
+    cells = cells.withColumn("label", F.left(line, F.length(line) - F.length(number) - 1))
+    count = F.substring_index(F.substring_index("file_name", "_with", -1), "images", 1)
+    return cells.select(
         "export_id",
         "line_no",
-        _inner(name, len("run_"), F.length(ending) + len("_with")).alias("model_name"),
-        F.substring_index(ending, "images", 1).try_cast("bigint").alias("n_images"),
-        _unquote(F.col("label")).alias("label"),
-        _unquote(F.col("number")).cast("double").alias("prediction"),
+        F.when(model != "", model).alias("model_name"),
+        F.when(model != "", count.try_cast("bigint")).alias("n_images"),
+        unquote(F.col("label")).alias("label"),
+        unquote(number).cast("double").alias("prediction"),
     )
 
 
 def rejected_export_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither data, nor a header, nor empty."""
     line = F.col("line")
-    return lines.where(~line.isin("", HEADER) & ~line.rlike(_DATA_LINE))
-
-
-def _unquote(cell: Column) -> Column:
-    """The cell without its enclosing double quotes, and otherwise verbatim."""
-    return F.when(cell.startswith('"'), _inner(cell, 1, 1)).otherwise(cell)
+    return lines.where(~line.isin("", HEADER) & ~_is_data(line))
 
 
-def _inner(text: Column, leading: int, trailing: int | Column) -> Column:
-    """The text without so many characters at either end."""
-    return F.substring(text, leading + 1, F.length(text) - leading - trailing)
+def _is_data(line: Column) -> Column:
+    return line.rlike(_DATA_LINE)

@@ -13,13 +13,13 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from lensgraft.functions.pixels import InputSpec
-from lensgraft.operators.classifiers import family_named
-from lensgraft.operators.featurize import Network, Pooling
+from lensgraft.functions.network_input import InputSpec
+from lensgraft.operators.classifiers import FAMILIES, family_named
+from lensgraft.operators.featurize import Featurizer, Network, Pooling
 from lensgraft.operators.models import Model
-from lensgraft.operators.weights import TREE_FAMILIES, LinearWeights, TreeWeights
+from lensgraft.operators.weights import LINEAR_FAMILIES, TREE_FAMILIES, LinearWeights, TreeWeights, Weights
 from lensgraft.sources import storage
 from lensgraft.sources.networks import catalog_rows, read_networks
 
@@ -44,14 +44,24 @@ def save_model(spark: SparkSession, model: Model, models_path: str, used_files:
 def load_model(spark: SparkSession, path: str) -> Model:
     """Restore a model from its folder alone. What it is comes from the files, never from a folder's name."""
     description = json.loads(storage.read_bytes(spark, f"{path}/model.json"))
-    featurizer = None
+    network, family, featurizer = description["network"], description["family"], None
     if "input" in description:
         spec = InputSpec(**{**description["input"], "pixel_mean": tuple(description["input"]["pixel_mean"])})
-        featurizer = Network(description["network"], spec, storage.read_bytes(spark, f"{path}/network.onnx"))
+        featurizer = Network(network, spec, storage.read_bytes(spark, f"{path}/network.onnx"))
     elif "pooling" in description:
         featurizer = Pooling(**description["pooling"])
-    classifier = family_named(description["family"]).model.load(storage.escape_glob(path))
-    return Model(description["network"], description["family"], tuple(description["class_names"]), classifier, featurizer)
+    classifier = family_named(family).model.load(storage.escape_glob(path))
+    return Model(network, family, tuple(description["class_names"]), classifier, featurizer)
+
+
+def adopt_classifier(spark: SparkSession, path: str, featurizer: Featurizer, class_names: Sequence[str]) -> Model:
+    """Complete a bare MLlib classifier that other tools saved. Its family is read from MLlib's own metadata."""
+    saved_class = spark.read.json(f"{storage.escape_glob(path)}/metadata").first()["class"]
+    for name, family in FAMILIES.items():
+        if saved_class.endswith(f".{family.model.__name__}"):
+            classifier = family.model.load(storage.escape_glob(path))
+            return Model(featurizer.name, name, tuple(class_names), classifier, featurizer)
+    raise ValueError(f"{path} holds a {saved_class}, which is none of {list(FAMILIES)}")
 
 
 def read_used_files(spark: SparkSession, path: str) -> DataFrame | None:
@@ -67,10 +77,15 @@ def read_saved_models(
     rows = catalog_rows(saved_models, "model_name", names)
     needed = sorted({row.network for row in rows})
     featurizers = {} if networks is None else dict(zip(needed, read_networks(networks, needed)))
-
-    models = []
-    for row in rows:
-        family_named(row.family)
-        weights = TreeWeights(row.nodes) if row.family in TREE_FAMILIES else LinearWeights(row.coefficients, row.intercept)
-        models.append(Model(row.network, row.family, tuple(row.class_names), weights, featurizers.get(row.network)))
-    return models
+    return [
+        Model(row.network, row.family, tuple(row.class_names), _weights(row), featurizers.get(row.network))
+        for row in rows
+    ]
+
+
+def _weights(row: Row) -> Weights:
+    if row.family in TREE_FAMILIES:
+        return TreeWeights(row.nodes)
+    if row.family in LINEAR_FAMILIES:
+        return LinearWeights(row.coefficients, row.intercept)
+    raise ValueError(f"Model {row.model_name!r} has the unknown family {row.family!r}")

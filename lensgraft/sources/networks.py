@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lensgraft.functions.pixels import InputSpec
+from lensgraft.functions.network_input import InputSpec
 from lensgraft.operators.featurize import Network
 from lensgraft.sources import storage
 

@@ -9,23 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lensgraft.functions.csv_cells import split_cells
 from lensgraft.functions.numeric import computed_once
 from lensgraft.operators.ordering import OrderedGroups
 
 HEADER_START = "C1N,"
 
-# A cell and its comma, with the text inside any quotes as group 2. A badly quoted cell takes the rest of the line.
-_CELL = r'(?s)\G(?:("?+)((?<=")(?:[^"]++|"")*+|[^,]*+)\1,|.+)'
-
-# How the text of a cell is read. What is not a finite number of the right kind gives null.
+# How the text of a cell is read, in SQL. A single number that is not finite, or not of the right kind, gives null.
 _TEXT = "{0}"
 _REAL = "if(abs(try_cast({0} as double)) < double('inf'), try_cast({0} as double), null)"
 _WHOLE = "if(try_cast({0} as double) % 1 = 0, try_cast(try_cast({0} as double) as int), null)"
-_NAMES = r"regexp_extract_all({0}, '\'([^\']*)\'', 1)"
-_REALS = r"transform(regexp_extract_all({0}, r'[^\[\]\s,]+', 0), word -> " + _REAL.format("word") + ")"
+_NAMES = """regexp_extract_all({0}, "'([^']*)'", 1)"""
+_REALS = r"try_cast(regexp_extract_all({0}, r'[^\[\]\s,]+', 0) as array<double>)"
 
 # The log format. Per column of a record: how its cell is read, and the headings that it may stand under.
-_FIELDS = {
+_RESULTS = {
     "images_per_class": (_WHOLE, ["C1N"]),
     "train_seconds": (_REAL, ["ExecutionTime(sec)"]),
     "accuracy": (_REAL, ["Accuracy"]),
@@ -45,68 +43,47 @@ _FIELDS = {
     "best_elastic_net": (_REAL, ["best_logistic_elasticNetParam"]),
     "best_num_trees": (_WHOLE, ["best_randomForest_numTrees"]),
 }
-# The headings of the searched ranges, by the names that the ranges have in run settings.
-_RANGES = {
-    "logistic_max_iter": "logistic_maxIters",
-    "logistic_reg_param": "logistic_regParams",
-    "logistic_elastic_net": "logistic_elasticNetParams",
-    "forest_num_trees": "randomForest_numTreess",
-    "svc_max_iter": "linearSVC_maxIters",
-    "svc_reg_param": "linearSVC_regParams",
+SEARCHED_RANGES = {
+    "logistic_max_iter": (_REALS, ["logistic_maxIters"]),
+    "logistic_reg_param": (_REALS, ["logistic_regParams"]),
+    "logistic_elastic_net": (_REALS, ["logistic_elasticNetParams"]),
+    "forest_num_trees": (_REALS, ["randomForest_numTreess"]),
+    "svc_max_iter": (_REALS, ["linearSVC_maxIters"]),
+    "svc_reg_param": (_REALS, ["linearSVC_regParams"]),
 }
-_HEADINGS = [*(heading for _, headings in _FIELDS.values() for heading in headings), *_RANGES.values()]
-
-
-def with_layout(lines: DataFrame) -> DataFrame:
-    """The lines that are neither empty nor headers, each with the ``layout`` of the header that governs it.
-
-    A layout is the header's width and the place of each known heading. It has a fixed size, so it can be carried
-    across the slices of a long log, and no header text is shuffled.
-    """
-    is_header = f"startswith(line, '{HEADER_START}')"
-    # No known heading needs quotes, so quoted cells are only kept from adding their commas.
-    headings = """if(contains(line, '"'), regexp_replace(line, '"[^"]*"', ''), line)"""
-    places = ", ".join(f"find_in_set('{heading}', headings) - 1" for heading in _HEADINGS)
-    width = "1 + octet_length(headings) - octet_length(replace(headings, ',', ''))"
-    marked = (
-        lines.where("line != ''")
-        .selectExpr("*", f"if({is_header}, {headings}, null) as headings")
-        .selectExpr(
-            "log_id",
-            "line_no",
-            "if(headings is null, line, null) as line",
-            f"if(headings is null, null, struct({width} as width, array({places}) as places)) as layout",
-        )
-    )
-    return OrderedGroups.cut(marked, ["log_id"], "line_no").fill_forward("layout").where("line is not null")
-
-
-def log_records(governed: DataFrame) -> DataFrame:
-    """The records among the lines of :func:`with_layout`. An absent or unreadable cell gives null."""
-
-    def read(kind: str, headings: list[str]) -> str:
-        cells = ", ".join(f"get(cells, layout.places[{_HEADINGS.index(heading)}])" for heading in headings)
-        return kind.format(f"coalesce({cells})")
-
-    ranges = ", ".join(f"'{name}', {read(_REALS, [heading])}" for name, heading in _RANGES.items())
-    return (
-        _with_cells(governed)
-        .where("size(cells) = layout.width")
-        .selectExpr(
-            "log_id",
-            "line_no",
-            *(f"{read(*source)} as {name}" for name, source in _FIELDS.items()),
-            f"map_filter(map({ranges}), (name, searched) -> searched is not null) as search_space",
-        )
+
+
+def with_header(lines: DataFrame) -> DataFrame:
+    """The lines that are neither empty nor headers, each with the nearest ``header`` before it in its log."""
+    line = F.col("line")
+    is_header = line.startswith(HEADER_START)
+    marked = lines.where(line != "").select(
+        "log_id", "line_no", F.when(~is_header, line).alias("line"), F.when(is_header, line).alias("header")
     )
+    return OrderedGroups.cut(marked, ["log_id"], "line_no").fill_forward("header").where(line.isNotNull())
+
+
+def log_records(headed: DataFrame) -> DataFrame:
+    """The records among the lines of :func:`with_header`. An absent or unreadable cell gives null."""
+
+    def cell_under(headings: list[str]) -> str:
+        places = ", ".join(f"get(cells, int(array_position(headings, '{heading}')) - 1)" for heading in headings)
+        return f"coalesce({places})"
+
+    fields = {**_RESULTS, **SEARCHED_RANGES}
+    texts = [f"{cell_under(headings)} as {name}" for name, (_, headings) in fields.items()]
+    values = [f"{reading.format(name)} as {name}" for name, (reading, _) in fields.items()]
+    records = _with_cells(headed).where("size(cells) = size(headings)")
+    return records.selectExpr("log_id", "line_no", *texts).selectExpr("log_id", "line_no", *values)
 
 
-def rejected_log_lines(governed: DataFrame) -> DataFrame:
-    """The other lines of :func:`with_layout`, with the ``reason``."""
-    reason = "if(layout is null, 'no header', 'wrong number of cells') as reason"
-    return _with_cells(governed).where("not size(cells) <=> layout.width").selectExpr("log_id", "line_no", "line", reason)
+def rejected_log_lines(headed: DataFrame) -> DataFrame:
+    """The other lines of :func:`with_header`, with the ``reason``."""
+    rejected = _with_cells(headed).where("header is null or size(cells) != size(headings)")
+    reason = F.when(F.col("header").isNull(), "no header").otherwise("wrong number of cells")
+    return rejected.select("log_id", "line_no", "line", reason.alias("reason"))
 
 
-def _with_cells(governed: DataFrame) -> DataFrame:
-    cells = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_CELL), 2)
-    return governed.withColumn("cells", computed_once(cells))
+def _with_cells(headed: DataFrame) -> DataFrame:
+    split = headed.withColumn("cells", computed_once(split_cells(F.col("line"))))
+    return split.withColumn("headings", computed_once(split_cells(F.col("header"))))

@@ -1,21 +1,50 @@
-"""Small file system operations, through the same Hadoop connectors and credentials that Spark's readers use."""
+"""Parquet tables and small files, through the same Hadoop connectors and credentials that Spark's readers use."""
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lensgraft.session import small_frame
+
+APPEND_COLUMN = "append_id"
+
 _TRANSFER_BYTES = 16 << 20
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """The Hadoop file system and path object for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a Parquet table. The declared schema also keeps folder names such as ``class_name=007`` as text."""
+    return spark.read.schema(schema).parquet(escape_glob(path))
+
+
+def replace_table(
+    rows: DataFrame, path: str, *partition_by: str, options: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Store ``rows`` as the whole Parquet table at ``path`` and return it as read back."""
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **(options or {}))
+    writer.partitionBy(*partition_by).parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema).select(rows.columns)
+
+
+def append_table(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to the Parquet table at ``path``, as a partition of their own.
+
+    Writes to one folder share its staging area, so the next one would publish what a crashed one left there, and
+    two at once would break each other.
+    """
+    rows.write.mode("append").parquet(f"{path}/{APPEND_COLUMN}={uuid.uuid4()}")
+
+
+def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Everything that :func:`append_table` has added at ``path``; no rows if that is nothing yet."""
+    if not exists(spark, path):
+        return small_frame(spark, [], schema)
+    return read_parquet(spark, path, schema).drop(APPEND_COLUMN)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -26,8 +55,19 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def depth(spark: SparkSession, path: str) -> int:
     """The number of segments of ``path`` once it is made absolute."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).depth()
+    return _locate(spark, path)[1].depth()
+
+
+def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
+    """Reject outputs that would replace ``source``, or be taken for a part of it by the next run."""
+
+    def as_prefix(path: str) -> str:
+        return _locate(spark, path)[1].toString().rstrip("/") + "/"
+
+    for target in targets:
+        shorter, longer = sorted((as_prefix(source), as_prefix(target)), key=len)
+        if longer.startswith(shorter):
+            raise ValueError(f"The output {target} overlaps the input {source}")
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
@@ -38,8 +78,10 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files and of bytes below ``path``."""
+    """The number of files and of bytes below ``path``; zeros if it does not exist."""
     system, location = _locate(spark, path)
+    if not system.exists(location):
+        return 0, 0
     summary = system.getContentSummary(location)
     return summary.getFileCount(), summary.getLength()
 
@@ -77,15 +119,8 @@ def escape_segment(name: str) -> str:
     return re.sub(r"[^\w.\-\x80-\U0010ffff]", lambda match: f"%{ord(match[0]):02X}", name)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a Parquet table. The declared schema also keeps folder names such as ``class_name=007`` as text."""
-    return spark.read.schema(schema).parquet(escape_glob(path))
-
-
-def replace_table(
-    rows: DataFrame, path: str, *partition_by: str, options: Mapping[str, Any] | None = None
-) -> DataFrame:
-    """Store ``rows`` as the whole Parquet table at ``path`` and return it as read back."""
-    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **(options or {}))
-    writer.partitionBy(*partition_by).parquet(path)
-    return read_parquet(rows.sparkSession, path, rows.schema).select(rows.columns)
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and the absolute path object for ``path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system, system.makeQualified(location)

@@ -48,11 +48,16 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one file or as a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return storage.read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    """Read a table with its declared schema."""
+    return storage.read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the folder holds the table."""
-    return storage.exists(spark, f"{data_dir}/{name}.parquet")
+    return storage.exists(spark, table_path(data_dir, name))

@@ -1,9 +1,9 @@
 """Streaming jobs over the feed of added, replaced and removed files.
 
 An upload may be delivered again, and arbitrarily late. The jobs that count each upload once therefore remember
-every ``upload_id`` by default; use the RocksDB state store for a long-lived feed. If the feed promises that no row
-is later than some interval, pass that as ``horizon``: ids are then forgotten, and later rows dropped, once
-``received_at`` has moved on that far.
+every ``upload_id``, which the session of :func:`lensgraft.session.build_session` keeps on disk. If the feed promises
+that no row is later than some interval, pass that as ``horizon``: ids are then forgotten, and later rows dropped,
+once ``received_at`` has moved on that far.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lensgraft.functions.numeric import utc_day
-from lensgraft.operators.changes import CHANGE_SCHEMA, VERSION, uploads_as_changes
+from lensgraft.operators.changes import uploads_as_changes
 from lensgraft.operators.manifest import label_by_name
 from lensgraft.operators.models import Model
 from lensgraft.sources import storage
@@ -54,13 +54,8 @@ def read_scored_uploads(spark: SparkSession, path: str, decoded: bool = True) ->
     return storage.read_parquet(spark, path, _SCORED_SCHEMA).where(F.col("decoded") == decoded).drop("decoded")
 
 
-def live_corpus(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored corpus: the latest version of each class file."""
-    return KeyedTable(spark, path, CHANGE_SCHEMA, ["path"], VERSION)
-
-
 def upsert_corpus(uploads: DataFrame, corpus: KeyedTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """After each batch, insert, replace and delete files in a :func:`live_corpus`. Its versions make state needless."""
+    """After each batch, insert, replace and delete files in a live corpus. Its versions make state needless."""
 
     def apply(batch: DataFrame, _: int) -> None:
         corpus.merge(corpus.latest(batch))

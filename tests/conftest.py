@@ -5,19 +5,18 @@ from pathlib import Path
 
 import pytest
 
+from lensgraft.operators import sampling, sizing, slices
 from lensgraft.session import build_session
 from tests.support.awkward import write_awkward_tables
 from tests.support.tables import Tables
 
 
-def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder below TEST_DATA_DIR to test the queries on")
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # Tasks get a second attempt, as on a cluster, so that tests can make the first one fail.
+        "spark.master": "local[*,2]",
+        "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
@@ -30,9 +29,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample(request):
-    """The sample tables, on which models can be learned."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables", "sf0.01"))
+def sample():
+    """The sample tables, on which models can be learned. TEST_TABLES may name another folder of them."""
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_TABLES", "sf0.01"))
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +46,20 @@ def awkward(sample, tmp_path_factory):
 def tables(request):
     """Each of the two sets of tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Lower the size limits, so that a few rows take the paths meant for large and skewed tables."""
+    monkeypatch.setattr(sizing, "SMALLEST_PARTITION_BYTES", -1)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(sampling, "MAX_PUSHED_RANGES", 0)
+    monkeypatch.setattr(slices, "KEYS_PER_CUT", 3)
+    monkeypatch.setattr(slices, "MIN_CUTS", 2)
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request):
+    """Run a test once with the usual size limits and once with the lowered ones."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -1,10 +1,12 @@
 """Queries whose result plain SQL can state return the same columns, types and rows as DuckDB."""
 
+import re
+
 import pytest
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lensgraft.queries import datasets, evaluation, features, history, images, scoring, searches, streams
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 
 STATED_IN_SQL = {
     datasets.list_class_files: datasets.LIST_CLASS_FILES_SQL,
@@ -51,4 +53,22 @@ def test_query_matches_sql(spark, tables, query):
 
     assert result.dtypes == [(field.name, from_arrow_type(field.type).simpleString()) for field in expected.schema]
     assert expected.num_rows > 0
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert_same_rows(result, (row.values() for row in expected.to_pylist()))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        datasets.class_catalog,
+        datasets.label_by_index,
+        datasets.holdout_per_class,
+        evaluation.curve_points,
+        history.training_time_by_size,
+        images.snapshot_selection,
+        searches.append_run_reports,
+    ],
+)
+def test_sliced_and_salted_plans_match_sql(spark, sample, as_if_large, query):
+    expected = sample.sql(STATED_IN_SQL[query]).to_pylist()
+    assert_same_rows(query(spark, sample.folder), (row.values() for row in expected))

@@ -1,5 +1,7 @@
 """Comparing results regardless of row order."""
 
+import contextlib
+import io
 import math
 
 import pytest
@@ -10,6 +12,13 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame):
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(frame, expected, tolerance=1e-9):
     """Both hold the same rows equally often. ``expected`` has tuples in the order of the frame's columns."""
     actual = sorted((tuple(row.values()) for row in rows_of(frame)), key=_order)
