@@ -12,7 +12,7 @@ from lensgraft.functions.numeric import constant_array, place_in
 from lensgraft.operators import curves, metrics
 from lensgraft.operators.models import Model, decide_pictures
 from lensgraft.operators.weights import decisions, prediction_of, probability_of
-from lensgraft.session import materialize
+from lensgraft.session import materialize, small_frame
 
 
 def classify_with_each(vectors: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -35,18 +35,24 @@ def classify_with_each(vectors: DataFrame, models: Sequence[Model]) -> DataFrame
 
 
 def evaluate_models(files: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Confusion counts, ratios and AUROC of every model on class files, which are decoded only once."""
+    """Confusion counts, ratios and AUROC of every model on class files, which are decoded only once.
+
+    A model is judged on the pictures whose class it knows, and gets zeros if there are none.
+    """
     decided = materialize(decide_pictures(files, models).select("class_name", "decisions"))
-    # An undecodable file stays as rows without a score, so that every model is reported even if nothing decodes.
-    scores = F.coalesce("decisions", constant_array([None] * len(models), "double"))
     label = place_in(_of_model([model.class_names for model in models], "array<string>"), F.col("class_name"))
     prediction = prediction_of(_of_model([model.family for model in models]), F.col("score"))
-    scored = decided.select("class_name", F.posexplode(scores).alias("model", "score"))
+    scored = decided.select("class_name", F.posexplode("decisions").alias("model", "score"))
     scored = scored.withColumns({"label": label, "target": label, "prediction": prediction})
 
-    measured = metrics.binary_metrics(scored, ["model"]).join(curves.area_under_roc(scored, ["model"]), "model")
-    name = _of_model([model.name for model in models]).alias("model_name")
-    return measured.select(name, F.col("n_counted").alias("n_images"), *metrics.COUNTS, *metrics.RATIOS, "auroc")
+    names = ({"model": number, "model_name": model.name} for number, model in enumerate(models))
+    return (
+        small_frame(files.sparkSession, names, "model int, model_name string")
+        .join(metrics.binary_metrics(scored, ["model"]), "model", "left")
+        .join(curves.area_under_roc(scored, ["model"]), "model", "left")
+        .select("model_name", F.col("n_counted").alias("n_images"), *metrics.COUNTS, *metrics.RATIOS, "auroc")
+        .fillna(0)
+    )
 
 
 def disagreements(vectors: DataFrame, models: Sequence[Model]) -> DataFrame:

@@ -101,7 +101,7 @@ def with_grid(experiments: DataFrame) -> DataFrame:
         name: " * ".join(["size(featurizers)", *(f"{axis}.size" for axis in family.axes.values())])
         for name, family in FAMILIES.items()
     }
-    sized = spread(experiments, _BYTES_PER_TASK).withColumns(sized_axes)
+    sized = spread(experiments, _BYTES_PER_TASK, "run_id").withColumns(sized_axes)
     return sized.selectExpr(
         "*",
         f"{_known_words('featurizer_names', backbones)} as featurizers",

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from lensgraft.functions.numeric import is_finite
 from lensgraft.operators import curves
 from lensgraft.operators.grid import describe_candidates
-from lensgraft.operators.search import TIE_TOLERANCE
+
+# Spark adds up a mean in no fixed order, so means closer together than this count as tied.
+TIE_TOLERANCE = 1e-9
 
 
 def reported_areas(scored: DataFrame) -> DataFrame:

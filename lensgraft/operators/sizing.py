@@ -30,16 +30,17 @@ def is_tiny(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= SMALLEST_PARTITION_BYTES
 
 
-def spread(rows: DataFrame, bytes_per_task: float) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_task: float, *unique_key: str) -> DataFrame:
     """Ahead of costly work per row, deal a table that gives too few tasks out to more cores.
 
     A table with a file split for every core is left as it is, so only a few megabytes per core are ever shuffled.
+    Dealing by a ``unique_key`` saves the sort that Spark otherwise needs to make the shuffle repeatable.
     """
     if rows.isStreaming:
         return rows
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // math.ceil(bytes_per_task))
-    return rows.repartition(tasks) if tasks >= 2 * (size // SMALLEST_SPLIT_BYTES + 1) else rows
+    return rows.repartition(tasks, *unique_key) if tasks >= 2 * (size // SMALLEST_SPLIT_BYTES + 1) else rows
 
 
 def join_lookup(

@@ -1,7 +1,7 @@
 """Dividing groups into parts that one task can sort, however uneven the groups are.
 
-A sample of the keys finds the large groups and cuts them into *slices*, ranges of the ordering key. Every other
-group is one part. The sample decides only how the work is divided, never a result.
+A sample of the keys finds the groups that would outgrow a shuffle partition, and cuts them into *slices*, ranges of
+the ordering key. Every other group is one part. The sample decides only how the work is divided, never a result.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from lensgraft.session import shuffle_partitions, small_frame
 
 PART = "_part"
 
-# One distinct key in this many may become a cut, and a group with fewer than MIN_CUTS stays whole.
+# One distinct key in this many may become a cut.
 KEYS_PER_CUT = 4096
+# A group is large if it gets this many cuts, and also fills this many shuffle partitions of average size.
 MIN_CUTS = 4
+MIN_PARTITIONS = 1
 # The cuts of all groups together grow with the shuffle partitions, up to MAX_CUTS. That bounds everything that is
 # collected or broadcast about slices, whatever the size of the data.
 CUTS_PER_PARTITION = 64
@@ -34,7 +36,10 @@ def with_parts(rows: DataFrame, by: Sequence[str], key: str) -> DataFrame:
     Slices are numbered from 0 across all groups, and within a group the numbers rise with the key. Equal keys
     share a slice. A group that stays whole has a negative number, which it may share with others.
     """
-    large = {group: keys for group, keys in _sample_keys(rows, by, key).items() if len(keys) >= MIN_CUTS}
+    partitions = shuffle_partitions(rows.sparkSession)
+    sample = _sample_keys(rows, by, key, slots=min(partitions * CUTS_PER_PARTITION, MAX_CUTS))
+    enough = max(MIN_CUTS, MIN_PARTITIONS * sum(map(len, sample.values())) / partitions)
+    large = {group: keys for group, keys in sample.items() if len(keys) >= enough}
     if not large:
         return rows
 
@@ -66,13 +71,12 @@ def with_rank_among(rows: DataFrame, key: str, ascending: str, max_length: int,
     return rows.selectExpr("*", *steps).select(*rows.columns, computed_once(F.col("_rank0")).alias(name))
 
 
-def _sample_keys(rows: DataFrame, by: Sequence[str], key: str) -> dict[tuple, list]:
-    """An even sample of at most ``MAX_CUTS`` distinct keys, by group.
+def _sample_keys(rows: DataFrame, by: Sequence[str], key: str, slots: int) -> dict[tuple, list]:
+    """An even sample of at most ``slots`` distinct keys, by group.
 
-    Hashed keys are dealt into slots and each slot keeps its lowest, so there is no need for a count, and no task
-    sees all the candidates.
+    Hashed keys are dealt into the slots and each slot keeps its lowest, so there is no need for a count, and no
+    task sees all the candidates.
     """
-    slots = min(shuffle_partitions(rows.sparkSession) * CUTS_PER_PARTITION, MAX_CUTS)
     draw = F.xxhash64(*by, key)
     drawn = (
         rows.where(draw <= _LOWEST_HASH + (2**64 - 1) // KEYS_PER_CUT)

@@ -24,7 +24,7 @@ def export_predictions(lines: DataFrame) -> DataFrame:
     """The data lines as ``label`` and ``prediction``, with the model and count if the file's name carries them."""
     line, number, model = F.col("line"), F.col("number"), F.col("model")
     pieces = {"number": F.substring_index(line, ",", -1), "model": F.regexp_extract("file_name", _FILE_NAME, 1)}
-    cells = spread(lines, _BYTES_PER_TASK).where(_is_data(line)).withColumns(pieces)
+    cells = spread(lines, _BYTES_PER_TASK, "export_id", "line_no").where(_is_data(line)).withColumns(pieces)
     cells = cells.withColumn("label", F.left(line, F.length(line) - F.length(number) - 1))
     count = F.substring_index(F.substring_index("file_name", "_with", -1), "images", 1)
     return cells.select(

@@ -15,12 +15,13 @@ from lensgraft.operators.ordering import OrderedGroups
 
 HEADER_START = "C1N,"
 
-# How the text of a cell is read, in SQL. A single number that is not finite, or not of the right kind, gives null.
+# How the text of a cell is read, in SQL. What is not a finite number of the right kind gives null.
 _TEXT = "{0}"
 _REAL = "if(abs(try_cast({0} as double)) < double('inf'), try_cast({0} as double), null)"
 _WHOLE = "if(try_cast({0} as double) % 1 = 0, try_cast(try_cast({0} as double) as int), null)"
 _NAMES = """regexp_extract_all({0}, "'([^']*)'", 1)"""
-_REALS = r"try_cast(regexp_extract_all({0}, r'[^\[\]\s,]+', 0) as array<double>)"
+# The lambda also makes Spark split a whole record's generated code, which as one method is too long to be compiled.
+_REALS = r"transform(regexp_extract_all({0}, r'[^\[\]\s,]+', 0), word -> " + _REAL.format("word") + ")"
 
 # The log format. Per column of a record: how its cell is read, and the headings that it may stand under.
 _RESULTS = {

@@ -56,6 +56,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(sampling, "MAX_PUSHED_RANGES", 0)
     monkeypatch.setattr(slices, "KEYS_PER_CUT", 3)
     monkeypatch.setattr(slices, "MIN_CUTS", 2)
+    monkeypatch.setattr(slices, "MIN_PARTITIONS", 0)
 
 
 @pytest.fixture(params=["small", "large"])
