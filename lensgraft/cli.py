@@ -3,29 +3,32 @@
 from __future__ import annotations
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lensgraft.operators.backbones import BACKBONES
+from lensgraft.operators.candidates import Range
 from lensgraft.operators.changes import files_as_changes
 from lensgraft.operators.classifiers import FAMILIES
 from lensgraft.operators.featurize import POOLINGS, Featurizer
-from lensgraft.operators.grid import Range
+from lensgraft.operators.manifest import class_catalog, listed_class_files
 from lensgraft.operators.models import Model
-from lensgraft.operators.sampling import DEFAULT_SEED, DEFAULT_WEIGHTS
+from lensgraft.operators.sampling import DEFAULT_SEED, DEFAULT_WEIGHTS, plan_dataset
 from lensgraft.operators.search import DEFAULT_PARALLELISM, RANKING_SCORES
 from lensgraft.plans import reports
-from lensgraft.plans.corpus import ingest_folders
-from lensgraft.plans.features import build_feature_table
+from lensgraft.plans.corpus import ingest_folders, ingest_listed
+from lensgraft.plans.features import build_feature_table, read_feature_table
 from lensgraft.plans.scoring import ScoringOutputs, score_holdout, score_remaining
-from lensgraft.plans.training import TrainingOutputs, TrainingSettings, run_experiment
+from lensgraft.plans.training import TrainingOutputs, TrainingSettings, run_experiment, run_experiment_on_features
 from lensgraft.session import build_session
 from lensgraft.sources import storage
-from lensgraft.sources.corpus import LAYOUTS, live_corpus, read_corpus
+from lensgraft.sources.corpus import LAYOUTS, list_entries, live_corpus, read_corpus
 from lensgraft.sources.model_store import adopt_classifier, load_model, read_saved_models, save_model
-from lensgraft.sources.networks import BACKBONES, read_backbones, read_networks
+from lensgraft.sources.networks import read_backbones, read_networks
 from lensgraft.sources.run_table import read_runs
 from lensgraft.sources.tables import SCHEMAS, read_table
 from lensgraft.sources.text_lines import read_lines
@@ -47,14 +50,32 @@ _FOLLOWED_TABLES = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print a summary of it as a line of JSON."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("lensgraft").setLevel(logging.INFO)
     spark = build_session(f"lensgraft {args.command}", dict(setting.split("=", 1) for setting in args.conf))
     storage.require_apart(spark, args.source, args.output)
     print(json.dumps(args.run(spark, args), default=str))
 
 
+def plan(spark: SparkSession, args: Namespace) -> Summary:
+    """Without opening a file, write a tree's class catalog and what training and scoring would use each file for."""
+    entries = list_entries(spark, args.source)
+    catalog = storage.replace_table(class_catalog(entries), f"{args.output}/classes")
+    uses = plan_dataset(
+        listed_class_files(entries), args.images_per_class, args.count, tuple(args.weights), args.folds, args.seed
+    )
+    manifest = storage.replace_table(uses, f"{args.output}/manifest")
+    return {"n_classes": catalog.count(), **dict(manifest.groupBy("stage").count().collect())}
+
+
 def ingest(spark: SparkSession, args: Namespace) -> Summary:
     """Check the pictures of a tree of class folders and pack them into one table."""
-    return {"n_pictures": ingest_folders(spark, args.source, args.output, args.on_invalid, args.layout).count()}
+    if args.listing:
+        entries = storage.read_parquet(spark, args.listing, SCHEMAS["folder_entries"])
+        packed = ingest_listed(entries, args.source, args.output, args.on_invalid)
+    else:
+        packed = ingest_folders(spark, args.source, args.output, args.on_invalid, args.layout)
+    return {"n_pictures": packed.count()}
 
 
 def featurize(spark: SparkSession, args: Namespace) -> Summary:
@@ -82,7 +103,10 @@ def train(spark: SparkSession, args: Namespace) -> Summary:
     )
     featurizers = [_featurizer(spark, args, name) for name in args.featurizers]
     outputs = TrainingOutputs.under(args.output, resumable=True)
-    result = run_experiment(spark, _corpus(spark, args), featurizers, settings, outputs)
+    if args.from_features:
+        result = run_experiment_on_features(read_feature_table(spark, args.source), featurizers, settings, outputs)
+    else:
+        result = run_experiment(spark, _corpus(spark, args), featurizers, settings, outputs)
     return {"model_path": result.model_path, **result.record.first().asDict()}
 
 
@@ -185,16 +209,19 @@ def _parser() -> ArgumentParser:
     corpus, feed = "the corpus", "the folder that Parquet files arrive in"
     names = f"any of {', '.join([*BACKBONES, *POOLINGS])}, or a network of --tables"
 
+    option = add(plan, "a tree of class folders", _split_options)
+    option("--count", type=int, default=0, help="how many further files of each class are to be scored")
+
     option = add(ingest, corpus, _corpus_options)
     option("--on-invalid", choices=("error", "drop"), default="error", help="what to do with undecodable files")
+    option("--listing", metavar="TABLE", help="path, is_dir and size_bytes of a tree of PNG files too large to list")
 
     option = add(featurize, corpus, _corpus_options, _featurizer_options)
     option("--featurizers", nargs="+", required=True, metavar="NAME", help=names)
 
-    option = add(train, corpus, _corpus_options, _featurizer_options, _search_options)
+    option = add(train, corpus, _corpus_options, _featurizer_options, _split_options, _search_options)
     option("--featurizers", nargs="+", required=True, metavar="NAME", help=names)
-    option("--images-per-class", type=int, default=0, metavar="N", help="take the first N of each class; 0 takes all")
-    option("--weights", type=float, nargs=2, default=DEFAULT_WEIGHTS, metavar=("TRAIN", "TEST"), help="of the split")
+    option("--from-features", action="store_true", help="the source is the output of the command featurize")
     option("--areas-from-margin", action="store_true", help="give a LinearSVC winner test areas other than 0")
 
     option = add(score, corpus, _corpus_options, _model_options)
@@ -235,13 +262,19 @@ def _model_options(command: ArgumentParser) -> None:
     command.add_argument("--tables", metavar="FOLDER", help="a folder with the tables saved_models and networks")
 
 
+def _split_options(command: ArgumentParser) -> None:
+    option = command.add_argument_group("split").add_argument
+    option("--images-per-class", type=int, default=0, metavar="N", help="take the first N of each class; 0 takes all")
+    option("--weights", type=float, nargs=2, default=DEFAULT_WEIGHTS, metavar=("TRAIN", "TEST"))
+    option("--folds", type=int, default=3)
+    option("--seed", type=int, default=DEFAULT_SEED)
+
+
 def _search_options(command: ArgumentParser) -> None:
     option = command.add_argument_group("search", "A parameter without a range keeps MLlib's default.").add_argument
     option("--classifiers", nargs="+", required=True, choices=_FAMILY_BY_WORD)
     for axis in _range_names():
         option(f"--{axis.replace('_', '-')}", type=float, nargs=3, metavar=("MIN", "MAX", "NUM"))
-    option("--folds", type=int, default=3)
-    option("--seed", type=int, default=DEFAULT_SEED)
     option("--rank-by", choices=RANKING_SCORES, default="raw_prediction", help="the score whose AUROC decides")
     option("--parallelism", type=int, default=DEFAULT_PARALLELISM, help="how many fits share the cluster")
 

@@ -19,6 +19,9 @@ _OPENING = b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR"
 _CHANNELS = {0: 1, 2: 3, 6: 4}
 _SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
 
+# Spark cannot hold a larger value, and a small file must not be able to claim any amount of memory.
+_MAX_BYTES = 2**31 - 1
+
 
 def inflate(content: bytes | None) -> tuple[Shape, bytes] | None:
     """The ``(height, width, channels)`` and filtered rows of a whole, undamaged picture; otherwise None."""
@@ -29,9 +32,11 @@ def inflate(content: bytes | None) -> tuple[Shape, bytes] | None:
         if depth != 8 or colour not in _CHANNELS or any(methods) or not width * height:
             return None
         stride = 1 + width * _CHANNELS[colour]
+        if height * stride > _MAX_BYTES:
+            return None
         inflater = zlib.decompressobj()
         rows = inflater.decompress(_compressed_rows(content), height * stride + 1)
-    except (struct.error, zlib.error, ValueError, OverflowError):
+    except (struct.error, zlib.error, ValueError):
         return None
     if not inflater.eof or len(rows) != height * stride or max(rows[::stride]) > _PAETH:
         return None

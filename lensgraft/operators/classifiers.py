@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import classification as ml
@@ -62,13 +62,13 @@ def family_named(name: str) -> Family:
     return FAMILIES[name]
 
 
-def stage_examples(examples: DataFrame, key: str) -> DataFrame:
+def stage_examples(examples: DataFrame, key: str, first_by: Sequence[str] = ()) -> DataFrame:
     """Compute the examples once, in an order fixed by ``key``, ahead of the many passes that fitting makes.
 
     Bootstrap samples depend on row order. With the order fixed and the rows in the shared folder, a partition
     that is rebuilt after losing an executor is the same as before, and nothing is featurized again.
     """
-    return materialize(examples.repartition(key).sortWithinPartitions(key))
+    return materialize(examples.repartition(key).sortWithinPartitions(*first_by, key))
 
 
 def feature_vector(rows: DataFrame) -> Column:

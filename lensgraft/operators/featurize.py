@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensgraft.functions.matrices import to_lists
 from lensgraft.functions.network_input import InputSpec
 from lensgraft.operators.images import PixelFunction, map_pictures
 from lensgraft.operators.sizing import spread
+from lensgraft.session import shared_folder
+from lensgraft.sources import storage
 
-# An ONNX file cannot be larger. Spark broadcasts the file to the executors with the function that uses it.
+# From resized pictures to one row of features each.
+FeatureFunction = Callable[[np.ndarray], np.ndarray]
+
+# An ONNX file cannot be larger.
 MAX_MODEL_BYTES = 2**31 - 1
+# A model up to this size travels with the tasks. A larger one is fetched as a file, once per executor.
+MAX_INLINE_MODEL_BYTES = 1 << 20
 # A model gets about this many input values at a time, and at least one picture, which bounds its activations.
 INFERENCE_VALUES = 1 << 15
 # Stored bytes times input values per picture that make a task worth starting.
@@ -38,23 +47,38 @@ class Network:
         if not 0 < len(self.model_file) <= MAX_MODEL_BYTES:
             raise ValueError(f"The model file of network {self.name!r} is empty or larger than 2 GB")
 
-    def start(self) -> Callable[[np.ndarray], np.ndarray]:
-        """Inside a task: open the model on the task's own cores, and return a function of resized pictures."""
-        import onnxruntime
+    def for_tasks(self, spark: SparkSession) -> Callable[[], FeatureFunction]:
+        """Make the model available to the executors, and return what a task calls to open it."""
+        spec = self.input
+        if len(self.model_file) <= MAX_INLINE_MODEL_BYTES:
+            return partial(_open_model, self.model_file, spec)
+
+        context = spark.sparkContext
+        name = f"network-{context.applicationId}-{hashlib.sha256(self.model_file).hexdigest()}.onnx"
+        if not any(added.endswith(name) for added in context.listFiles):
+            path = storage.qualified(spark, f"{shared_folder(spark)}/{name}")
+            storage.write_bytes(spark, path, self.model_file)
+            context.addFile(path)
+        return lambda: _open_model(SparkFiles.get(name), spec)
+
+
+def _open_model(model: bytes | str, spec: InputSpec) -> FeatureFunction:
+    """Inside a task: load an ONNX model, given as its content or its path, onto the task's own cores."""
+    import onnxruntime
 
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = TaskContext.get().cpus()
-        session = onnxruntime.InferenceSession(self.model_file, options, providers=["CPUExecutionProvider"])
-        entry, output = session.get_inputs()[0], session.get_outputs()[0]
-        # Exported models differ in where they want the channels, and some take only one picture at a time.
-        axes = (0, 2, 3, 1) if entry.shape[1] != 3 and entry.shape[3] == 3 else (0, 1, 2, 3)
-        step = 1 if entry.shape[0] == 1 else max(1, INFERENCE_VALUES // self.input.n_values)
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = TaskContext.get().cpus()
+    session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
+    entry, output = session.get_inputs()[0], session.get_outputs()[0]
+    # Exported models differ in where they want the channels, and some take only one picture at a time.
+    axes = (0, 2, 3, 1) if entry.shape[1] != 3 and entry.shape[3] == 3 else (0, 1, 2, 3)
+    step = 1 if entry.shape[0] == 1 else max(1, INFERENCE_VALUES // spec.n_values)
 
-        def infer(batch: np.ndarray) -> np.ndarray:
-            values = np.ascontiguousarray(self.input.scaled(batch).transpose(axes))
-            return session.run([output.name], {entry.name: values})[0].reshape(len(batch), -1)
+    def infer(batch: np.ndarray) -> np.ndarray:
+        values = np.ascontiguousarray(spec.scaled(batch).transpose(axes))
+        return session.run([output.name], {entry.name: values})[0].reshape(len(batch), -1)
 
-        return lambda resized: np.concatenate([infer(resized[i : i + step]) for i in range(0, len(resized), step)])
+    return lambda resized: np.concatenate([infer(resized[i : i + step]) for i in range(0, len(resized), step)])
 
 
 @dataclass(frozen=True)
@@ -68,11 +92,14 @@ class Pooling:
     input = InputSpec(size=8, resize="nearest")
     value_type = pa.float64()
 
-    def start(self) -> Callable[[np.ndarray], np.ndarray]:
-        """Return a function of resized pictures."""
+    def for_tasks(self, spark: SparkSession) -> Callable[[], FeatureFunction]:
+        """As for a :class:`Network`, but there is nothing to ship or to open."""
+        return lambda: self._block_means
+
+    def _block_means(self, resized: np.ndarray) -> np.ndarray:
         size = self.input.size
         blocks = (3, size // self.block_height, self.block_height, size // self.block_width, self.block_width)
-        return lambda resized: resized.reshape(-1, *blocks).mean(axis=(1, 3, 5)).reshape(len(resized), -1)
+        return resized.reshape(-1, *blocks).mean(axis=(1, 3, 5)).reshape(len(resized), -1)
 
 
 Featurizer = Network | Pooling
@@ -80,6 +107,13 @@ Featurizer = Network | Pooling
 POOLINGS = {pooling.name: pooling for pooling in (Pooling("row_means", 1, 8), Pooling("block_means", 2, 2))}
 
 
+def check_featurizers(featurizers: Sequence[Featurizer]) -> None:
+    """Require at least one featurizer, and names that Spark can tell apart as the fields of a struct."""
+    names = [featurizer.name for featurizer in featurizers]
+    if not names or len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"Expected at least one featurizer and no name twice, but got {names}")
+
+
 def map_features(
     rows: DataFrame,
     featurizers: Sequence[Featurizer],
@@ -91,17 +125,16 @@ def map_features(
     Each picture is decoded once, and resized once for all featurizers that take the same input. A row without a
     picture gets null.
     """
-    names = [featurizer.name for featurizer in featurizers]
-    if not names or len({name.lower() for name in names}) < len(names):
-        raise ValueError(f"Expected at least one featurizer and no name twice, but got {names}")
+    check_featurizers(featurizers)
     specs = {featurizer.input for featurizer in featurizers}
+    shipped = [(each.name, each.input, each.for_tasks(rows.sparkSession)) for each in featurizers]
 
     def start() -> PixelFunction:
-        runners = [(featurizer, featurizer.start()) for featurizer in featurizers]
+        opened = [(name, spec, open_in_task()) for name, spec, open_in_task in shipped]
 
         def featurize(stacks: list[np.ndarray]) -> pa.Array:
             inputs = {spec: spec.resized(stacks) for spec in specs}
-            return finish({featurizer.name: run(inputs[featurizer.input]) for featurizer, run in runners})
+            return finish({name: run(inputs[spec]) for name, spec, run in opened})
 
         return featurize
 

@@ -1,186 +1,129 @@
-"""Search grids: for one run as a list of candidates, and for a whole table of run settings as rows.
+"""The search grids of a whole table of submitted run settings.
 
-Candidates are numbered by classifier, then featurizer, then the family's parameters, the last varying fastest.
+Candidates are numbered by classifier word, then featurizer word, then the family's parameters, the last varying
+fastest. So each classifier word owns a *block* of consecutive numbers, and within it a number's digits, in a mixed
+radix of the sizes of the ranges, are the candidate's positions on them. Every candidate is worked out from its
+number in this way, which needs neither a product of the ranges nor a window to number its rows.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from fractions import Fraction
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lensgraft.operators.classifiers import FAMILIES, PARAMETER_TYPES, family_named
+from lensgraft.operators.backbones import BACKBONES
+from lensgraft.operators.classifiers import FAMILIES, PARAMETER_TYPES
 from lensgraft.operators.sizing import spread
-from lensgraft.sources.networks import BACKBONES
 
 # A run's candidates are dealt out to tasks in stretches of this length, so one huge grid is no straggler.
 CANDIDATES_PER_STRETCH = 8192
 # Settings repeat so much that this many stored bytes hold thousands of runs.
 _BYTES_PER_TASK = 64 << 10
 
-
-class Range(NamedTuple):
-    """``num`` evenly spaced values from ``min`` to ``max``, both included. A single value is ``min``."""
-
-    min: float
-    max: float
-    num: float
-
-    def values(self, whole: bool) -> list[float]:
-        """The distinct values in order, rounded down in exact arithmetic if they must be ``whole``."""
-        if not all(map(math.isfinite, self)) or self.num < 1:
-            raise ValueError(f"{self} must be finite and have at least one value")
-        first, last, count = Fraction(str(self.min)), Fraction(str(self.max)), math.floor(self.num)
-        exact = (first + (last - first) * step / max(count - 1, 1) for step in range(count))
-        return list(dict.fromkeys(map(math.floor if whole else float, exact)))
-
-
-@dataclass(frozen=True)
-class Candidate:
-    """One point of a search: a featurizer, a classifier family and its parameters."""
-
-    featurizer: str
-    family: str
-    params: Mapping[str, float] = field(default_factory=dict)
-
-
-# Per family, the parameters to tune: each a Range, a list of values or one value.
-SearchSpace = Mapping[str, Mapping[str, Range | list[float] | float]]
-
-
-def family_axes(family: str, settings: Mapping[str, Range | list[float] | float]) -> dict[str, list[float]]:
-    """The values of each given parameter, in the family's order. Parameters left out keep MLlib's default."""
-    tunable = family_named(family).axes
-    unknown = [name for name in settings if name not in tunable]
-    if unknown:
-        raise ValueError(f"{family} is tuned over {list(tunable)}, not {unknown}")
-
-    axes = {}
-    for name in (name for name in tunable if name in settings):
-        given, whole = settings[name], PARAMETER_TYPES[name] == "int"
-        if isinstance(given, tuple):
-            axes[name] = Range(*given).values(whole)
-        else:
-            axes[name] = list(map(math.floor if whole else float, given if isinstance(given, list) else [given]))
-        lowest, highest = (1 if name == "num_trees" else 0), (1 if name == "elastic_net" else math.inf)
-        if not axes[name] or not all(lowest <= value <= highest for value in axes[name]):
-            raise ValueError(f"{family} needs values of {name} from {lowest} to {highest}, not {axes[name]}")
-    return axes
-
-
-def list_candidates(featurizers: Sequence[str], space: SearchSpace) -> list[Candidate]:
-    """Every combination of a family, a featurizer and the family's parameter values."""
-    candidates = []
-    for family, settings in space.items():
-        axes = family_axes(family, settings)
-        for featurizer, *values in itertools.product(featurizers, *axes.values()):
-            candidates.append(Candidate(featurizer, family, dict(zip(axes, values))))
-    return candidates
+# Every column of a range, with the family and the parameter that it belongs to.
+_AXES = [(axis, name, parameter) for name, family in FAMILIES.items() for parameter, axis in family.axes.items()]
 
 
 def with_grid(experiments: DataFrame) -> DataFrame:
     """Add each run's ``featurizers`` and ``classifiers`` by proper name, and its ``n_candidates``.
 
     Submitted settings are read leniently: unknown words are ignored, repeated words repeat, and a family with a
-    missing or broken range has no candidates. ``family_sizes`` holds the candidates per classifier word.
+    missing or broken range has no candidates. Each range gains its ``size``, and ``block_sizes`` holds the number
+    of candidates per classifier word.
     """
+    sized_ranges = {
+        axis: F.expr(f"struct({axis}.min, {axis}.max, {axis}.num, {_range_size(axis, parameter)} as size)")
+        for axis, _, parameter in _AXES
+    }
     backbones = {word: backbone.name for word, backbone in BACKBONES.items()}
     families = {family.word: name for name, family in FAMILIES.items()}
-    sized_axes = {
-        axis: F.expr(f"struct({axis}.min, {axis}.max, {axis}.num, {_axis_size(axis, name)} as size)")
-        for family in FAMILIES.values()
-        for name, axis in family.axes.items()
-    }
-    grid_sizes = {
+    block_size = {
         name: " * ".join(["size(featurizers)", *(f"{axis}.size" for axis in family.axes.values())])
         for name, family in FAMILIES.items()
     }
-    sized = spread(experiments, _BYTES_PER_TASK, "run_id").withColumns(sized_axes)
+    sized = spread(experiments, _BYTES_PER_TASK, "run_id").withColumns(sized_ranges)
     return sized.selectExpr(
         "*",
         f"{_known_words('featurizer_names', backbones)} as featurizers",
         f"{_known_words('classifier_names', families)} as classifiers",
-        f"transform(classifiers, name -> {_choose('name', grid_sizes)}) as family_sizes",
-        f"{_total('family_sizes')} as n_candidates",
+        f"transform(classifiers, family -> {_choose('family', block_size)}) as block_sizes",
+        f"{_total('block_sizes')} as n_candidates",
     )
 
 
 def searched_values() -> Column:
     """For rows of :func:`with_grid`: a map from each range of the run's own families to its values."""
     entries = []
-    for family_name, family in FAMILIES.items():
-        for name, axis in family.axes.items():
-            value = f"double({_axis_value(axis, name, 'step')})"
-            values = f"transform(array_repeat(0, int({axis}.size)), (_, step) -> {value})"
-            entries.append(f"'{axis}', if(array_contains(classifiers, '{family_name}'), {values}, null)")
+    for axis, family, parameter in _AXES:
+        value = _range_value(axis, parameter, "step")
+        values = f"transform(array_repeat(0, int({axis}.size)), (_, step) -> double({value}))"
+        entries.append(f"'{axis}', if(array_contains(classifiers, '{family}'), {values}, null)")
     return F.expr(f"map_filter(map({', '.join(entries)}), (name, searched) -> searched is not null)")
 
 
 def expand_grids(experiments: DataFrame) -> DataFrame:
     """One row per run and ``candidate``, with its featurizer, family and parameters."""
+    start = F.col("_start")
     numbered = (
-        _family_blocks(experiments)
-        .selectExpr("*", f"explode(sequence(_first, _last, {CANDIDATES_PER_STRETCH})) as _start")
-        .repartition("run_id", "_start")
-        .selectExpr("*", f"explode(sequence(_start, least(_start + {CANDIDATES_PER_STRETCH - 1}, _last))) as candidate")
+        _blocks(experiments)
+        .withColumn("_start", F.explode(F.sequence("_first", "_last", F.lit(CANDIDATES_PER_STRETCH))))
+        .repartition("run_id", start)
+        .withColumn("candidate", F.explode(F.sequence(start, F.least(start + CANDIDATES_PER_STRETCH - 1, "_last"))))
     )
     return _describe(numbered, ["run_id", "int(candidate) as candidate"])
 
 
 def describe_candidates(rows: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Add featurizer, family and parameters to rows of ``(run_id, candidate)``; null where settings lack them.
+    """Add featurizer, family and parameters to rows of ``(run_id, candidate)``, without expanding any grid.
 
-    A candidate is worked out from its number, so no grid is expanded.
+    They are null where the settings have no such run or candidate.
     """
-    blocks = _family_blocks(experiments).withColumnRenamed("run_id", "_run_id")
+    blocks = _blocks(experiments).withColumnRenamed("run_id", "_run_id")
     joined = rows.join(blocks, F.expr("run_id = _run_id and candidate between _first and _last"), "left")
     return _describe(joined, rows.columns)
 
 
-def _family_blocks(experiments: DataFrame) -> DataFrame:
-    """One row per run and classifier word with candidates: their first and last number, and the family's ranges."""
-    ranges = {
-        name: _choose("_family", {key: family.axes[name] for key, family in FAMILIES.items() if name in family.axes})
-        for name in PARAMETER_TYPES
-    }
+def _blocks(experiments: DataFrame) -> DataFrame:
+    """One row per block that has candidates: its first and last number, and its range for each parameter."""
+    own_ranges = (
+        _choose("_family", {family: axis for axis, family, tuned in _AXES if tuned == parameter}) + f" as _{parameter}"
+        for parameter in PARAMETER_TYPES
+    )
     return (
         with_grid(experiments)
         .selectExpr("*", "posexplode_outer(classifiers) as (_place, _family)")
-        .where("family_sizes[_place] > 0")
+        .where("block_sizes[_place] > 0")
         .selectExpr(
             "run_id",
             "_family",
             "featurizers as _featurizers",
-            f"{_total('slice(family_sizes, 1, _place)')} as _first",
-            "_first + family_sizes[_place] - 1 as _last",
-            *(f"{axis} as _{name}" for name, axis in ranges.items()),
+            f"{_total('slice(block_sizes, 1, _place)')} as _first",
+            "_first + block_sizes[_place] - 1 as _last",
+            *own_ranges,
         )
     )
 
 
 def _describe(blocks: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """Read ``candidate``, counted within its block, as a number whose digits are the positions on the axes."""
-    rest, digits = "(candidate - _first)", []
-    for name in reversed(PARAMETER_TYPES):
-        digits.append(f"{rest} % _{name}.size as _{name}_step")
-        rest = f"({rest} div nvl(_{name}.size, 1))"
-    parameters = (
-        f"try_cast({_axis_value(f'_{name}', name, f'_{name}_step')} as {kind}) as {name}"
-        for name, kind in PARAMETER_TYPES.items()
+    """Split ``candidate`` into its digits, the fastest first. What is left of it then picks the featurizer."""
+    rest = "(candidate - _first)"
+    digits = []
+    for parameter in reversed(PARAMETER_TYPES):
+        digits.append(f"{rest} % _{parameter}.size as _{parameter}_step")
+        rest = f"({rest} div nvl(_{parameter}.size, 1))"
+    values = (
+        f"try_cast({_range_value(f'_{parameter}', parameter, f'_{parameter}_step')} as {kind}) as {parameter}"
+        for parameter, kind in PARAMETER_TYPES.items()
     )
     names = (f"_featurizers[int({rest})] as featurizer", "_family as family")
-    return blocks.selectExpr("*", *digits).selectExpr(*kept, *names, *parameters)
+    return blocks.selectExpr("*", *digits).selectExpr(*kept, *names, *values)
 
 
-def _axis_size(axis: str, name: str) -> str:
+def _range_size(axis: str, parameter: str) -> str:
     """SQL for the number of distinct values. A range cannot give more whole values than lie between its ends."""
-    if PARAMETER_TYPES[name] == "int":
+    if PARAMETER_TYPES[parameter] == "int":
         distinct = f"least(floor({axis}.num), abs(floor({axis}.max) - floor({axis}.min)) + 1)"
     else:
         distinct = f"if({axis}.min = {axis}.max, 1, floor({axis}.num))"
@@ -188,10 +131,10 @@ def _axis_size(axis: str, name: str) -> str:
     return f"if({usable}, {distinct}, 0)"
 
 
-def _axis_value(axis: str, name: str, step: str) -> str:
+def _range_value(axis: str, parameter: str, step: str) -> str:
     """SQL for the distinct value at position ``step``."""
     first, last, gaps = f"{axis}.min", f"{axis}.max", f"greatest(floor({axis}.num) - 1, 1)"
-    if PARAMETER_TYPES[name] != "int":
+    if PARAMETER_TYPES[parameter] != "int":
         return f"if({step} = {gaps}, {last}, {first} + {step} * ({last} - {first}) / {gaps})"
 
     # Values that coincide lie closer together than 1, and so pass through every whole number between the ends.

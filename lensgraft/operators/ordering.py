@@ -13,9 +13,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lensgraft.operators import slices
 from lensgraft.operators.sizing import is_tiny
-from lensgraft.operators.slices import PART
+from lensgraft.operators.slices import PART, with_parts
+
+# One task sorts this many rows sooner than a job can sample them.
+FEW_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,8 @@ class OrderedGroups:
         """Find the large groups and slice them. Giving ``n_rows``, if it is known, saves that job for a small table."""
         if not by:
             raise ValueError("Name at least one group column; for a single group, add a constant one")
-        few = is_tiny(rows) if n_rows is None else n_rows < slices.KEYS_PER_CUT * slices.MIN_CUTS
-        return cls(rows if few else slices.with_parts(rows, by, key), by, key)
+        few = is_tiny(rows) if n_rows is None else n_rows <= FEW_ROWS
+        return cls(rows if few else with_parts(rows, by, key), by, key)
 
     @property
     def is_cut(self) -> bool:

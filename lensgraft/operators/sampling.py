@@ -25,8 +25,7 @@ def limit_per_class(
     files: DataFrame, count: int | Column, class_col: str = "class_name", key: str = "path"
 ) -> DataFrame:
     """The first ``count`` rows of each class by ``key``, with their ``class_position``. A count of 0 keeps all."""
-    last = F.when(F.lit(count) == 0, _NO_LIMIT).otherwise(count)
-    return OrderedGroups.cut(files, [class_col], key).with_position("class_position", last)
+    return OrderedGroups.cut(files, [class_col], key).with_position("class_position", _zero_as_all(count))
 
 
 def holdout_per_class(
@@ -37,18 +36,22 @@ def holdout_per_class(
     return leading.where(F.col("class_position") > offset)
 
 
-def select_files(files: DataFrame, offset: int = 0, count: int | None = None) -> DataFrame:
+def select_files(
+    files: DataFrame, offset: int = 0, count: int | None = None, listing: DataFrame | None = None
+) -> DataFrame:
     """Positions ``offset + 1`` to ``offset + count`` of each class, for class files that carry their contents.
 
     Only the paths are ranked. The contents are then filtered by each class's first and last chosen path, so they
-    are not shuffled. Without a count, the rest of each class is taken.
+    are not shuffled. Without a count, the rest of each class is taken. If ``files`` has several rows per path, give
+    a ``listing`` that has one.
     """
     if offset < 0 or (count is not None and count < 0):
         raise ValueError("The offset and the count of a selection cannot be negative")
     if offset == 0 and count is None:
         return files
 
-    chosen = holdout_per_class(files.select("class_name", "path"), offset, _NO_LIMIT if count is None else count)
+    names = (files if listing is None else listing).select("class_name", "path")
+    chosen = holdout_per_class(names, offset, _NO_LIMIT if count is None else count)
     ranges = chosen.groupBy("class_name").agg(F.min("path").alias("_first"), F.max("path").alias("_last"))
     few = ranges.take(MAX_PUSHED_RANGES + 1)
     if len(few) <= MAX_PUSHED_RANGES:
@@ -98,9 +101,14 @@ def plan_dataset(
     folds: int,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Give each class file its ``stage`` (fit, score or unused) and, where they apply, its ``side`` and ``fold``."""
-    path, position = F.col("path"), F.col("class_position")
-    stage = F.when(position <= fit_count, "fit").when(position - fit_count <= score_count, "score")
+    """Give each class file its ``stage`` and, where they apply, the ``side`` and ``fold`` that training gives it.
+
+    The first ``fit_count`` files of a class, or all if that is 0, are in the stage ``fit``, the next
+    ``score_count`` in ``score``, and the rest are ``unused``.
+    """
+    path = F.col("path")
+    beyond_fit = F.col("class_position") - _zero_as_all(fit_count)
+    stage = F.when(beyond_fit <= 0, "fit").when(beyond_fit <= score_count, "score")
     return (
         OrderedGroups.cut(files.select("path", "class_name"), ["class_name"], "path")
         .with_position("class_position")
@@ -108,3 +116,7 @@ def plan_dataset(
         .withColumn("side", F.when(F.col("stage") == "fit", side_of(path, weights, seed)))
         .withColumn("fold", F.when(F.col("side") == "train", fold_of(path, folds, seed)))
     )
+
+
+def _zero_as_all(count: int | Column) -> Column:
+    return F.when(F.lit(count) == 0, _NO_LIMIT).otherwise(count)

@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lensgraft.session import materialize
+from lensgraft.operators.slices import large_groups
+from lensgraft.session import materialize, small_frame
 
 # Spark's defaults for the smallest shuffle partition and for the smallest piece of a file that gets a task.
 SMALLEST_PARTITION_BYTES = 1 << 20
 SMALLEST_SPLIT_BYTES = 4 << 20
 
 MAX_BROADCAST_BYTES = 64 << 20
-SALTS = 64
 # What a row of a broadcast hash table takes on top of its values.
 _ROW_OVERHEAD_BYTES = 48
 
@@ -50,7 +50,7 @@ def join_lookup(
 
     The lookup is computed once and measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast, so that ``rows`` stay
     where they are; beyond that both sides are shuffled. If one key may hold much of ``rows``, name in ``salt_by``
-    a column that varies within a key, and the shuffle spreads each key over ``SALTS`` tasks.
+    a column that varies within a key, and each such key is spread over a number of tasks that fits its size.
     """
     if is_tiny(lookup):
         return rows.join(lookup, list(on), how)
@@ -59,9 +59,14 @@ def join_lookup(
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
-    if salt_by is None:
+    hot_keys = large_groups(rows, on, salt_by) if salt_by else {}
+    if not hot_keys:
         return rows.join(lookup.hint("merge"), list(on), how)
 
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    # The rows of a hot key are dealt into shares, each of which gets its own copy of the lookup's row.
+    records = ({**dict(zip(on, key)), "_shares": len(sample)} for key, sample in hot_keys.items())
+    hot = F.broadcast(small_frame(rows.sparkSession, records, rows.select(*on, F.lit(1).alias("_shares")).schema))
+    shares = F.coalesce("_shares", F.lit(1))
+    dealt = rows.join(hot, list(on), "left").withColumn("_salt", F.pmod(F.hash(salt_by), shares))
+    copies = lookup.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copies.drop("_shares").hint("merge"), [*on, "_salt"], how).drop("_shares", "_salt")

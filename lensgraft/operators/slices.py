@@ -30,16 +30,21 @@ MAX_CUTS = 1 << 16
 _LOWEST_HASH = -(2**63)
 
 
+def large_groups(rows: DataFrame, by: Sequence[str], key: str) -> dict[tuple, list]:
+    """The large groups, each with an even sample of its distinct keys. Together these are at most ``MAX_CUTS``."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    sample = _sample_keys(rows, by, key, slots=min(partitions * CUTS_PER_PARTITION, MAX_CUTS))
+    enough = max(MIN_CUTS, MIN_PARTITIONS * sum(map(len, sample.values())) / partitions)
+    return {group: keys for group, keys in sample.items() if len(keys) >= enough}
+
+
 def with_parts(rows: DataFrame, by: Sequence[str], key: str) -> DataFrame:
     """Add ``PART`` if any group is large; otherwise return the rows as they are.
 
     Slices are numbered from 0 across all groups, and within a group the numbers rise with the key. Equal keys
     share a slice. A group that stays whole has a negative number, which it may share with others.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    sample = _sample_keys(rows, by, key, slots=min(partitions * CUTS_PER_PARTITION, MAX_CUTS))
-    enough = max(MIN_CUTS, MIN_PARTITIONS * sum(map(len, sample.values())) / partitions)
-    large = {group: keys for group, keys in sample.items() if len(keys) >= enough}
+    large = large_groups(rows, by, key)
     if not large:
         return rows
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lensgraft.functions.numeric import constant_array, is_sound_vector
@@ -27,17 +27,23 @@ def distinct_vectors(vectors: DataFrame, widths: Mapping[str, int]) -> DataFrame
 def binary_examples(vectors: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     """One row per image that has a sound vector and the same label, 0 or 1, for every given network.
 
-    The vectors are the fields of ``feature_sets``. One aggregation both drops repeats and lines the networks up.
+    The vectors are the fields of ``feature_sets``.
     """
-    network, label = F.col("network"), F.col("label")
-    fields = (F.first(F.when(network == name, F.col("features")), ignorenulls=True).alias(name) for name in widths)
-    images = (
-        sound_vectors(vectors.where(label.isin(0, 1)), widths)
-        .groupBy("image_id")
-        .agg(F.min(label).alias("label"), F.max(label).alias("_highest"), F.struct(*fields).alias("feature_sets"))
-    )
-    complete = reduce(operator.and_, (F.col("feature_sets")[name].isNotNull() for name in widths))
-    return images.where(complete & (label == F.col("_highest"))).drop("_highest")
+    label = F.col("label")
+    agreed = F.when(F.min(label) == F.max(label), F.min(label)).alias("label")
+    usable = sound_vectors(vectors.where(label.isin(0, 1)), widths)
+    return gather_feature_sets(usable, "image_id", list(widths), agreed).where(label.isNotNull())
+
+
+def gather_feature_sets(vectors: DataFrame, key: str, networks: Sequence[str], *others: Column) -> DataFrame:
+    """One row per key that has a vector for each of the networks, with the aggregates ``others`` and ``feature_sets``.
+
+    One aggregation both drops repeats and lines the networks up.
+    """
+    network, features = F.col("network"), F.col("features")
+    fields = (F.first(F.when(network == name, features), ignorenulls=True).alias(name) for name in networks)
+    gathered = vectors.groupBy(key).agg(*others, F.struct(*fields).alias("feature_sets"))
+    return gathered.where(reduce(operator.and_, (F.col("feature_sets")[name].isNotNull() for name in networks)))
 
 
 def scaling_stats(vectors: DataFrame) -> DataFrame:

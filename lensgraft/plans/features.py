@@ -13,7 +13,8 @@ from lensgraft.operators.manifest import label_by_name
 from lensgraft.sources import storage
 from lensgraft.sources.keyed_table import KeyedTable
 
-_SCHEMA = (
+_TABLE_SCHEMA = "path string, network string, class_name string, features array<float>"
+_LIVE_SCHEMA = (
     "path string, class_name string, changed_at timestamp, upload_id bigint, deleted boolean, features array<float>"
 )
 
@@ -21,12 +22,18 @@ _SCHEMA = (
 def build_feature_table(files: DataFrame, featurizers: Sequence[Featurizer], path: str) -> DataFrame:
     """Store one vector per picture and featurizer, grouped by ``network``, and return the table as read back."""
     vectors = featurize_with_each(label_by_name(files), featurizers)
-    return storage.replace_table(vectors.select("path", "network", "class_name", "features"), path, "network")
+    stored = vectors.select("path", "network", "class_name", F.col("features").cast("array<float>"))
+    return storage.replace_table(stored, path, "network")
+
+
+def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`build_feature_table` stored. A filter on ``network`` reads only the matching files."""
+    return storage.read_parquet(spark, path, _TABLE_SCHEMA)
 
 
 def live_features(spark: SparkSession, path: str) -> KeyedTable:
     """The vectors of one featurizer by path, each with the version of the file that it was made from."""
-    return KeyedTable(spark, path, _SCHEMA, ["path"], VERSION)
+    return KeyedTable(spark, path, _LIVE_SCHEMA, ["path"], VERSION)
 
 
 def start_live_features(table: KeyedTable, files: DataFrame, featurizer: Featurizer) -> None:

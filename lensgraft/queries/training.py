@@ -8,15 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensgraft.operators.classifiers import stage_examples
+from lensgraft.operators.candidates import Range, SearchSpace, list_candidates
 from lensgraft.operators.featurize import Featurizer
-from lensgraft.operators.grid import Range, SearchSpace, list_candidates
 from lensgraft.operators.manifest import label_by_name
 from lensgraft.operators.models import Model
-from lensgraft.operators.sampling import assign_folds
-from lensgraft.operators.search import CrossValidation, SearchResult
+from lensgraft.operators.search import CrossValidation, SearchResult, stage_folds
+from lensgraft.plans.features import build_feature_table
 from lensgraft.plans.scoring import ScoringOutputs, score_holdout
-from lensgraft.plans.training import TrainingOutputs, TrainingSettings, run_experiment
+from lensgraft.plans.training import TrainingOutputs, TrainingSettings, run_experiment, run_experiment_on_features
 from lensgraft.queries.fitting import CLASS_NUMBERS, KEY, QUICK_LINEAR, optional_network, read_examples
 from lensgraft.session import scratch_folder
 from lensgraft.sources.model_store import save_model
@@ -42,13 +41,16 @@ def training_summary(files: DataFrame, featurizers: Sequence[Featurizer], settin
     """Run the training job and give the main figures of the record that it stored."""
     spark = files.sparkSession
     outputs = TrainingOutputs.under(scratch_folder(spark, "training"))
-    by_number = F.sort_array(F.map_entries("class_counts"))
-    return run_experiment(spark, files, featurizers, settings, outputs).record.select(
-        *(by_number[number]["value"].alias(f"n_class{number}") for number in (0, 1)),
-        *("n_rejected", "n_candidates", "n_test"),
-        F.col("best_featurizer").alias("best_network"),
-        *("best_family", "cv_auroc", "accuracy", "precision", "recall", "f1", "aupr", "auroc"),
-    )
+    return _main_figures(run_experiment(spark, files, featurizers, settings, outputs).record)
+
+
+def train_from_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every network's vectors once, then find the best network for logistic regression without the pixels."""
+    networks = read_networks(read_table(spark, data_dir, "networks"))
+    folder = scratch_folder(spark, "training")
+    vectors = build_feature_table(read_table(spark, data_dir, "image_files"), networks, f"{folder}/features")
+    settings = TrainingSettings({"LogisticRegression": QUICK_LINEAR}, folds=2)
+    return _main_figures(run_experiment_on_features(vectors, networks, settings, TrainingOutputs.under(folder)).record)
 
 
 def train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +113,20 @@ def tune_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_candidate(search.run(), "network", "max_iter", "reg_param")
 
 
+def _main_figures(record: DataFrame) -> DataFrame:
+    by_number = F.sort_array(F.map_entries("class_counts"))
+    return record.select(
+        *(by_number[number]["value"].alias(f"n_class{number}") for number in (0, 1)),
+        *("n_rejected", "n_candidates", "n_test"),
+        F.col("best_featurizer").alias("best_network"),
+        *("best_family", "cv_auroc", "accuracy", "precision", "recall", "f1", "aupr", "auroc"),
+    )
+
+
 def _search(
     spark: SparkSession, data_dir: str, networks: Sequence[str], space: SearchSpace, folds: int
 ) -> CrossValidation:
-    examples = stage_examples(assign_folds(read_examples(spark, data_dir, networks), folds, key=KEY), KEY)
+    examples = stage_folds(read_examples(spark, data_dir, networks), KEY, folds)
     return CrossValidation(examples, KEY, list_candidates(networks, space), folds)
 
 

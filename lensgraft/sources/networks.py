@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lensgraft.functions.network_input import InputSpec
+from lensgraft.operators.backbones import BACKBONES
 from lensgraft.operators.featurize import Network
 from lensgraft.sources import storage
 
@@ -16,27 +16,6 @@ from lensgraft.sources import storage
 MAX_CATALOG_ROWS = 256
 
 
-class Backbone(NamedTuple):
-    """A pretrained architecture's proper name and the input that its published weights expect."""
-
-    name: str
-    input: InputSpec
-
-
-# The two ImageNet conventions: RGB scaled to [-1, 1], and BGR less the mean of each channel.
-_UNIT_RANGE = InputSpec(299, "bilinear", "RGB", (127.5, 127.5, 127.5), 1 / 127.5)
-_MEAN_SHIFTED = InputSpec(224, "bilinear", "BGR", (103.939, 116.779, 123.68), 1.0)
-
-# The backbones by the words that name them in run settings.
-BACKBONES = {
-    "inception_v3": Backbone("InceptionV3", _UNIT_RANGE),
-    "vgg16": Backbone("VGG16", _MEAN_SHIFTED),
-    "vgg19": Backbone("VGG19", _MEAN_SHIFTED),
-    "xception": Backbone("Xception", _UNIT_RANGE),
-    "resnet50": Backbone("ResNet50", _MEAN_SHIFTED),
-}
-
-
 def read_backbones(spark: SparkSession, folder: str, words: Sequence[str] = tuple(BACKBONES)) -> list[Network]:
     """Load ``<folder>/<word>.onnx`` for each word: the backbone exported up to its last hidden layer."""
     unknown = [word for word in words if word not in BACKBONES]

@@ -53,6 +53,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with its scheme."""
+    return _locate(spark, path)[1].toString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of segments of ``path`` once it is made absolute."""
     return _locate(spark, path)[1].depth()
@@ -60,12 +65,8 @@ def depth(spark: SparkSession, path: str) -> int:
 
 def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
     """Reject outputs that would replace ``source``, or be taken for a part of it by the next run."""
-
-    def as_prefix(path: str) -> str:
-        return _locate(spark, path)[1].toString().rstrip("/") + "/"
-
     for target in targets:
-        shorter, longer = sorted((as_prefix(source), as_prefix(target)), key=len)
+        shorter, longer = sorted((qualified(spark, path).rstrip("/") + "/" for path in (source, target)), key=len)
         if longer.startswith(shorter):
             raise ValueError(f"The output {target} overlaps the input {source}")
 

@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
+from lensgraft.operators import featurize
+from lensgraft.operators.backbones import BACKBONES
 from lensgraft.operators.featurize import POOLINGS, featurize_images, featurize_with_each
 from lensgraft.operators.images import decode_images
-from lensgraft.sources.networks import BACKBONES, read_backbones, read_networks
+from lensgraft.sources.networks import read_backbones, read_networks
 from lensgraft.sources.tables import read_table
 from tests.support import plain
 from tests.support.compare import plan_of
@@ -35,6 +38,16 @@ def test_all_networks_share_one_pass_without_a_shuffle(spark, awkward, networks)
     assert plan.count(") ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_a_large_model_is_shipped_as_a_file_and_only_once(spark, networks, monkeypatch):
+    files, network = as_table(spark, {"a": encode(noise(9, 9, 3))}), networks[0]
+    expected = featurize_images(files, network).collect()
+
+    monkeypatch.setattr(featurize, "MAX_INLINE_MODEL_BYTES", 0)
+    assert network.model_file not in cloudpickle.dumps(network.for_tasks(spark))
+    assert featurize_images(files, network).collect() == expected
+    assert len(spark.sparkContext.listFiles) == 1
+
+
 def test_backbones_get_their_own_input_in_either_export_layout(spark, tmp_path):
     for number, (word, backbone) in enumerate(BACKBONES.items()):
         size = backbone.input.size

@@ -1,5 +1,7 @@
 """Joins and task counts follow the size of their input."""
 
+import re
+
 import pytest
 
 from lensgraft.operators import sizing
@@ -19,7 +21,9 @@ def lookup(spark):
 @pytest.mark.parametrize("how, salt_by", [("inner", "id"), ("left", "id"), ("left_anti", "id"), ("left_semi", None)])
 def test_a_large_lookup_is_not_broadcast(rows, lookup, as_if_large, how, salt_by):
     joined = sizing.join_lookup(rows, lookup, ["key"], how, salt_by)
-    assert "Broadcast" not in plan_of(joined)
+    plan = plan_of(joined)
+    assert "SortMergeJoin" in plan and ("_salt" in plan) == bool(salt_by)
+    assert all("_shares" in columns for columns in re.findall(r"\) BroadcastExchange\n(.*)", plan))
     assert_same_rows(joined, rows.join(lookup, "key", how).collect())
 
 

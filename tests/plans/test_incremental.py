@@ -1,5 +1,8 @@
 """Jobs that go on from what is stored do only the missing work."""
 
+import itertools
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,9 +16,23 @@ from tests.support.compare import assert_same_rows
 from tests.support.corpora import as_table, failing_once, two_classes
 
 
-def test_scoring_goes_on_after_a_stop_and_after_lost_tasks(spark, sample, tmp_path, monkeypatch):
+@pytest.fixture(scope="module")
+def model(spark, sample):
     tables = (read_table(spark, sample.folder, name) for name in ("saved_models", "networks"))
-    (model,) = read_saved_models(*tables, ["edgenet_DecisionTree"])
+    return read_saved_models(*tables, ["edgenet_DecisionTree"])[0]
+
+
+def test_scoring_fills_scattered_gaps_and_keeps_models_apart(spark, model, tmp_path):
+    files, results = as_table(spark, two_classes(10)).coalesce(1), str(tmp_path)
+    growing = (files.where("path like '%5.png'"), files.where("path not like '%7.png'"), files)
+    assert [scoring.score_remaining(spark, corpus, model, results) for corpus in growing] == [2, 18, 2]
+    assert scoring.score_remaining(spark, files, replace(model, family="RandomForest"), results) == 22
+
+    stored = scoring.read_results(spark, results, keep_invalid=True).select("model_name", "path")
+    assert_same_rows(stored, itertools.product([model.name, "edgenet_RandomForest"], two_classes(10)))
+
+
+def test_scoring_goes_on_after_a_stop_and_after_lost_tasks(spark, model, tmp_path, monkeypatch):
     files, results, append = as_table(spark, two_classes(14)).coalesce(2), str(tmp_path / "r"), storage.append_table
 
     def stop_after_one(rows, path):

@@ -95,8 +95,15 @@ def test_resume_model_search(spark, sample):
     assert min(row["auroc"] for row in rows[:6]) >= 0.85
 
 
-def test_train_best_model(spark, sample):
-    result = training.train_best_model(spark, sample.folder)
+@pytest.mark.parametrize(
+    "query, networks, n_candidates",
+    [
+        (training.train_best_model, ("edgenet", "grainnet"), 10),
+        (training.train_from_feature_table, ("edgenet", "grainnet", "ridgenet"), 3),
+    ],
+)
+def test_the_training_job(spark, sample, query, networks, n_candidates):
+    result = query(spark, sample.folder)
     assert_columns(
         result,
         """n_class0 bigint, n_class1 bigint, n_rejected bigint, n_candidates int, n_test bigint,
@@ -106,9 +113,10 @@ def test_train_best_model(spark, sample):
     (run,) = result.collect()
     sizes = Counter(map(plain.class_of, sample.pictures))
     assert [run.n_class0, run.n_class1] == [sizes[name] for name in sorted(sizes)]
-    assert (run.n_rejected, run.n_candidates) == (len(sample.class_files) - sizes.total(), 10)
+    rejected = len(sample.class_files) - sizes.total() if query is training.train_best_model else None
+    assert (run.n_rejected, run.n_candidates) == (rejected, n_candidates)
     assert abs(run.n_test - 0.2 * sizes.total()) <= 2 * math.sqrt(sizes.total())
-    assert run.best_network in ("edgenet", "grainnet") and run.best_family in FAMILIES
+    assert run.best_network in networks and run.best_family in FAMILIES
     assert run.accuracy >= (0.84 if sizes.total() >= 5000 else 0.75) and run.cv_auroc >= 0.85
     assert run.f1 == pytest.approx(2 * run.precision * run.recall / (run.precision + run.recall))
     assert (run.aupr, run.auroc) == (0, 0) if run.best_family == "LinearSVC" else min(run.aupr, run.auroc) > 0.8
