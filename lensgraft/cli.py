@@ -125,7 +125,8 @@ def score_all(spark: SparkSession, args: Namespace) -> Summary:
 
 def score_uploads(spark: SparkSession, args: Namespace) -> Summary:
     """Classify the pictures of a feed of uploads as they arrive."""
-    feed, table = read_feed(spark, args.source, SCHEMAS["image_uploads"]), f"{args.output}/table"
+    feed = read_feed(spark, args.source, SCHEMAS["image_uploads"])
+    table = f"{args.output}/table"
     uploads.score_uploads(feed, _model(spark, args), table, f"{args.output}/checkpoint", args.every).awaitTermination()
     return {"n_rows": uploads.read_scored_uploads(spark, table).count()}
 

@@ -60,7 +60,9 @@ def _stack_by_shape(entries: list[_Entry], encoded: bool) -> Chunk:
         if entry:
             rows_by_shape[entry[0]].append(row)
 
-    stacks, order, placed = [], np.full(len(entries), -1), 0
+    stacks = []
+    order = np.full(len(entries), -1)
+    placed = 0
     for shape, rows in rows_by_shape.items():
         data = b"".join([entries[row][1] for row in rows])
         stacks.append(png.unfilter(data, shape) if encoded else np.frombuffer(data, np.uint8).reshape(-1, *shape))

@@ -93,7 +93,8 @@ def _undo_by_diagonals(residuals: np.ndarray, filters: np.ndarray) -> np.ndarray
     uses = np.array([filters.T[:, None] == kind for kind in (_SUB, _UP, _AVERAGE, _PAETH)], np.int16)
 
     for diagonal in range(height + width - 1):
-        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        top = max(0, diagonal - width + 1)
+        bottom = min(height, diagonal + 1)
         starts = (top * width + diagonal + shift for shift in (0, 1, width + 1, width + 2))
         corner, above, left, current = (cells[start::width][: bottom - top] for start in starts)
         sub, up, average, paeth = uses[:, top:bottom]

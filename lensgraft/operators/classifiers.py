@@ -106,3 +106,17 @@ def classify(model: ml.ClassificationModel, rows: DataFrame) -> DataFrame:
     scored = model.transform(rows.withColumn("_vector", feature_vector(rows)), columns)
     raw = vector_to_array("_raw")
     return scored.select(*rows.columns, raw.alias("raw_prediction"), probability.alias("probability"), "prediction")
+
+
+def compare_classifiers(
+    old: ml.ClassificationModel, new: ml.ClassificationModel, examples: DataFrame, tolerance: float = 1e-9
+) -> DataFrame:
+    """One row of ``n_images``, the ``n_changed`` whose prediction or raw score differs, and the new ``accuracy``."""
+    raw, old_raw, prediction = F.col("raw_prediction")[1], F.col("old_raw"), F.col("prediction")
+    before = classify(old, examples).select("label", "features", raw.alias("old_raw"), prediction.alias("old"))
+    changed = (prediction != F.col("old")) | ~raw.between(old_raw - tolerance, old_raw + tolerance)
+    return classify(new, before).agg(
+        F.count("*").alias("n_images"),
+        F.count_if(changed).alias("n_changed"),
+        F.avg((prediction == F.col("label")).cast("double")).alias("accuracy"),
+    )

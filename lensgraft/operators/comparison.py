@@ -23,7 +23,8 @@ def classify_with_each(vectors: DataFrame, models: Sequence[Model]) -> DataFrame
     """
     decided = vectors.select("image_id", "label", F.posexplode(_vector_decisions(models)).alias("model", "decision"))
     distinct = decided.where(F.col("decision").isNotNull()).dropDuplicates(["image_id", "model"])
-    family, decision = _of_model([model.family for model in models]), F.col("decision")
+    family = _of_model([model.family for model in models])
+    decision = F.col("decision")
     return distinct.select(
         _of_model([model.name for model in models]).alias("model_name"),
         "image_id",

@@ -133,7 +133,9 @@ def _range_size(axis: str, parameter: str) -> str:
 
 def _range_value(axis: str, parameter: str, step: str) -> str:
     """SQL for the distinct value at position ``step``."""
-    first, last, gaps = f"{axis}.min", f"{axis}.max", f"greatest(floor({axis}.num) - 1, 1)"
+    first = f"{axis}.min"
+    last = f"{axis}.max"
+    gaps = f"greatest(floor({axis}.num) - 1, 1)"
     if PARAMETER_TYPES[parameter] != "int":
         return f"if({step} = {gaps}, {last}, {first} + {step} * ({last} - {first}) / {gaps})"
 

@@ -45,13 +45,16 @@ def time_by_size(records: DataFrame) -> DataFrame:
     )
 
 
-def recover_accuracy(predictions: DataFrame) -> DataFrame:
-    """The accuracy of each two-class export, numbering its class names in the way that makes more lines right."""
-    prediction = F.col("prediction")
-    names = predictions.groupBy("export_id", "label").agg(
-        F.count("*").alias("lines"),
-        F.count_if(prediction == 0).alias("as0"),
-        F.count_if(prediction == 1).alias("as1"),
+def recover_accuracy(counted: DataFrame) -> DataFrame:
+    """The accuracy of each two-class export, numbering its class names in the way that makes more lines right.
+
+    ``counted`` gives each export's ``n_lines`` per ``label`` and ``prediction``. On a tie the first name gets 0.
+    """
+    lines, prediction = F.col("n_lines"), F.col("prediction")
+    names = counted.groupBy("export_id", "label").agg(
+        F.sum(lines).alias("lines"),
+        F.sum(F.when(prediction == 0, lines).otherwise(0)).alias("as0"),
+        F.sum(F.when(prediction == 1, lines).otherwise(0)).alias("as1"),
     )
     exports = names.groupBy("export_id").agg(
         F.count("*").alias("n_names"),
@@ -62,7 +65,8 @@ def recover_accuracy(predictions: DataFrame) -> DataFrame:
         (F.min_by("as0", "label") + F.max_by("as1", "label")).alias("right_in_order"),
     )
     rows, right = F.col("n_rows"), F.col("right_in_order")
-    in_order, correct = 2 * right >= rows, F.greatest(right, rows - right)
+    in_order = 2 * right >= rows
+    correct = F.greatest(right, rows - right)
     return exports.where((F.col("n_names") == 2) & (F.col("n_binary") == rows)).select(
         "export_id",
         F.when(in_order, F.col("first")).otherwise(F.col("second")).alias("class0"),

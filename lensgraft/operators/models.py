@@ -65,7 +65,8 @@ class Model:
         return self._from_decisions(decided if keep_invalid else decided.where(F.col("decisions").isNotNull()))
 
     def _from_decisions(self, decided: DataFrame) -> DataFrame:
-        family, decision = F.lit(self.family), F.col("decisions")[0]
+        family = F.lit(self.family)
+        decision = F.col("decisions")[0]
         scored = self._with_outcome(decided, probability_of(family, decision), prediction_of(family, decision))
         return scored.drop("decisions")
 

@@ -68,7 +68,8 @@ class OrderedGroups:
 
         With ``last``, only the positions up to it are kept, and slices beyond it are never shuffled or sorted.
         """
-        rows, position = self.rows, F.row_number().over(self.within_part()).cast("bigint")
+        rows = self.rows
+        position = F.row_number().over(self.within_part()).cast("bigint")
         if self.is_cut:
             before = {"_before": F.sum("_size").over(self.earlier_slices())}
             rows = rows.join(F.broadcast(self._per_slice([F.count("*").alias("_size")], before)), PART, "left")

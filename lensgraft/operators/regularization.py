@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.ml.classification import ClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -56,22 +55,35 @@ def regularization_path(
     if (lowest, highest) != (0, 1):
         raise ValueError("A regularization path needs examples of both class 0 and class 1")
 
-    def fit(penalty: Mapping[str, float]) -> ClassificationModel:
-        return fit_classifier(examples, family, **_CONVERGENCE[family], **penalty)
+    def fit(penalty: Mapping[str, float]) -> LinearWeights:
+        model = fit_classifier(examples, family, **_CONVERGENCE[family], **penalty)
+        return LinearWeights(model.coefficients.toArray(), model.intercept)
 
-    models = run_concurrently(examples.sparkSession, fit, penalties, parallelism)
-    planes = [(family, LinearWeights(model.coefficients.toArray(), model.intercept)) for model in models]
-    scored = examples.withColumn("margins", decisions(F.lit(family), F.col("features"), planes))
-    sign = 2 * F.col("label") - 1
-    mean_losses = (F.avg(_LOSSES[family](sign * scored["margins"][number])) for number in range(len(models)))
-    spread, *losses = scored.agg(Summarizer.std(array_to_vector("features")), *mean_losses).first()
+    planes = run_concurrently(examples.sparkSession, fit, penalties, parallelism)
+    spreads, losses = _spreads_and_losses(examples, family, planes)
 
     records = []
-    for setting, (penalty, model, loss) in enumerate(zip(penalties, models, losses)):
-        coefficients, mix = model.coefficients.toArray(), penalty.get("elastic_net", 0.0)
-        standardized = coefficients * spread.toArray()
-        size = mix * np.abs(standardized).sum() + (1 - mix) / 2 * np.square(standardized).sum()
-        shared = {"setting": setting, "n_images": n_images, "objective": loss + penalty["reg_param"] * size}
-        for feature, coefficient in enumerate([model.intercept, *coefficients], start=-1):
-            records.append({**shared, **penalty, "feature": feature, "coefficient": coefficient})
+    for setting, (penalty, plane, loss) in enumerate(zip(penalties, planes, losses)):
+        objective = loss + _penalty_on(plane.coefficients * spreads, **penalty)
+        shared = {"setting": setting, **penalty, "n_images": n_images, "objective": objective}
+        for feature, coefficient in enumerate([plane.intercept, *plane.coefficients], start=-1):
+            records.append({**shared, "feature": feature, "coefficient": coefficient})
     return small_frame(examples.sparkSession, records, _SCHEMA)
+
+
+def _spreads_and_losses(
+    examples: DataFrame, family: str, planes: Sequence[LinearWeights]
+) -> tuple[np.ndarray, list[float]]:
+    """Each feature's standard deviation and each plane's mean loss, from one pass."""
+    margins = decisions(F.lit(family), F.col("features"), [(family, plane) for plane in planes])
+    sign = 2 * F.col("label") - 1
+    mean_losses = (F.avg(_LOSSES[family](sign * F.col("margins")[number])) for number in range(len(planes)))
+    scored = examples.withColumn("margins", margins)
+    spreads, *losses = scored.agg(Summarizer.std(array_to_vector("features")), *mean_losses).first()
+    return spreads.toArray(), losses
+
+
+def _penalty_on(standardized: np.ndarray, reg_param: float, elastic_net: float = 0.0) -> float:
+    lasso = np.abs(standardized).sum()
+    ridge = np.square(standardized).sum() / 2
+    return reg_param * (elastic_net * lasso + (1 - elastic_net) * ridge)

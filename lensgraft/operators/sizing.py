@@ -48,17 +48,18 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` with a ``lookup`` of one row per key, which is usually small but has no fixed size.
 
-    The lookup is computed once and measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast, so that ``rows`` stay
-    where they are; beyond that both sides are shuffled. If one key may hold much of ``rows``, name in ``salt_by``
-    a column that varies within a key, and each such key is spread over a number of tasks that fits its size.
+    Unless it comes from a tiny table, the lookup is computed once and measured. Up to ``MAX_BROADCAST_BYTES`` it is
+    broadcast, so that ``rows`` stay where they are; beyond that both sides are shuffled. If one key may hold much
+    of ``rows``, name in ``salt_by`` a column that varies within a key, and each such key is spread over a number of
+    tasks that fits its size.
     """
-    if is_tiny(lookup):
-        return rows.join(lookup, list(on), how)
-
-    lookup = materialize(lookup)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+    fits = is_tiny(lookup)
+    if not fits:
+        lookup = materialize(lookup)
+        fits = _measured_bytes(lookup) <= MAX_BROADCAST_BYTES
+    if fits:
         return rows.join(F.broadcast(lookup), list(on), how)
+
     hot_keys = large_groups(rows, on, salt_by) if salt_by else {}
     if not hot_keys:
         return rows.join(lookup.hint("merge"), list(on), how)
@@ -70,3 +71,8 @@ def join_lookup(
     dealt = rows.join(hot, list(on), "left").withColumn("_salt", F.pmod(F.hash(salt_by), shares))
     copies = lookup.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(copies.drop("_shares").hint("merge"), [*on, "_salt"], how).drop("_shares", "_salt")
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0

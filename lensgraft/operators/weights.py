@@ -25,7 +25,8 @@ class LinearWeights:
     """A separating plane."""
 
     def __init__(self, coefficients: Sequence[float], intercept: float) -> None:
-        self.coefficients, self.intercept = np.array(coefficients, np.float64), intercept
+        self.coefficients = np.array(coefficients, np.float64)
+        self.intercept = intercept
 
     def decide(self, vectors: np.ndarray) -> np.ndarray:
         """The margins. Each row is summed on its own, so equal vectors get equal margins to the last bit."""
@@ -54,7 +55,8 @@ class TreeWeights:
         return sum(self.share[self._leaves(vectors, root)] for root in self.roots) / len(self.roots)
 
     def _leaves(self, vectors: np.ndarray, root: int) -> np.ndarray:
-        rows, at = np.arange(len(vectors)), np.full(len(vectors), root)
+        rows = np.arange(len(vectors))
+        at = np.full(len(vectors), root)
         for _ in self.feature:
             below = np.where(vectors[rows, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
             if np.array_equal(below, at):

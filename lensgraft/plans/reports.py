@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from lensgraft.operators import grid, metrics, past_runs
 from lensgraft.operators.classifiers import PARAMETER_TYPES
-from lensgraft.operators.sizing import join_lookup
+from lensgraft.operators.sizing import join_lookup, spread
 from lensgraft.session import materialize, run_concurrently
 from lensgraft.sources import exports, run_logs, run_table, storage
 
+# Exported lines repeat so much that this many stored bytes hold about a hundred thousand of them.
+_EXPORT_BYTES_PER_TASK = 128 << 10
+
 
 def run_records(experiments: DataFrame, scored: DataFrame, fold_predictions: DataFrame) -> DataFrame:
     """The record of every run that has test predictions: its settings, test metrics and search winner."""
@@ -48,8 +51,8 @@ def import_run_logs(lines: DataFrame, records_path: str, rejects_path: str) -> D
 
 def import_exports(lines: DataFrame, predictions_path: str, rejects_path: str) -> DataFrame:
     """Store the predictions of exported files as one table, and return it. Lines that hold none are set aside."""
-    predictions, rejected = exports.export_predictions(lines), exports.rejected_export_lines(lines)
-    return _store_both(predictions, predictions_path, rejected, rejects_path)
+    predictions = exports.export_predictions(spread(lines, _EXPORT_BYTES_PER_TASK, "export_id", "line_no"))
+    return _store_both(predictions, predictions_path, exports.rejected_export_lines(lines), rejects_path)
 
 
 def _store_both(accepted: DataFrame, accepted_path: str, rejected: DataFrame, rejected_path: str) -> DataFrame:

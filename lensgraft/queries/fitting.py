@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensgraft.operators import holdout
-from lensgraft.operators.classifiers import classify, fit_classifier, stage_examples
+from lensgraft.operators.classifiers import compare_classifiers, fit_classifier, stage_examples
 from lensgraft.operators.featurize import Network, featurize_images, with_features_of
 from lensgraft.operators.models import Model
 from lensgraft.operators.regularization import regularization_path
@@ -87,7 +87,8 @@ def learning_curve_by_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_and_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of each family, load it from its folder alone, and count the images that it scores otherwise."""
     examples = stage_examples(_examples_of(spark, data_dir, "edgenet"), KEY)
-    folder, featurizer = scratch_folder(spark, "models"), optional_network(spark, data_dir, "edgenet")
+    folder = scratch_folder(spark, "models")
+    featurizer = optional_network(spark, data_dir, "edgenet")
     settings = {
         "LogisticRegression": QUICK_LINEAR,
         "RandomForest": {"num_trees": 5},
@@ -99,17 +100,9 @@ def save_and_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
         fitted = fit_classifier(examples, family, **settings[family])
         path = save_model(spark, Model("edgenet", family, CLASS_NUMBERS, fitted, featurizer), folder)
         loaded = load_model(spark, path)
-        raw, prediction = F.col("raw_prediction")[1], F.col("prediction")
-        before = classify(fitted, examples).select("label", "features", raw.alias("old_raw"), prediction.alias("old"))
-        changed = (prediction != F.col("old")) | (raw > F.col("old_raw") + 1e-9) | (raw < F.col("old_raw") - 1e-9)
-        return classify(loaded.classifier, before).agg(
-            F.lit(loaded.name).alias("model_name"),
-            F.lit(loaded.network).alias("network"),
-            F.lit(loaded.family).alias("family"),
-            F.count("*").alias("n_images"),
-            F.count_if(changed).alias("n_changed"),
-            F.avg((prediction == F.col("label")).cast("double")).alias("accuracy"),
-        )
+        identity = {"model_name": loaded.name, "network": loaded.network, "family": loaded.family}
+        compared = compare_classifiers(fitted, loaded.classifier, examples)
+        return compared.select(*(F.lit(value).alias(name) for name, value in identity.items()), "*")
 
     return reduce(DataFrame.unionByName, run_concurrently(spark, round_trip, settings, len(settings)))
 

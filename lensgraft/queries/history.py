@@ -67,10 +67,9 @@ FROM records
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most accurate logged runs for each number of pictures per class."""
-    return history.leaderboard(_log_records(spark, data_dir)).select(
-        *("images_per_class", "place", "log_id", "line_no"),
-        *("accuracy", "train_seconds", "best_featurizer", "best_classifier"),
-    )
+    leaders = history.leaderboard(_log_records(spark, data_dir))
+    outcome = ("accuracy", "train_seconds", "best_featurizer", "best_classifier")
+    return leaders.select("images_per_class", "place", "log_id", "line_no", *outcome)
 
 
 RUN_LEADERBOARD_SQL = f"""
@@ -119,7 +118,7 @@ WHERE cells.number <> ''
 
 def recover_export_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of each two-class export, although no file says which number stands for which name."""
-    return history.recover_accuracy(exports.export_predictions(read_table(spark, data_dir, "export_lines")))
+    return history.recover_accuracy(exports.counted_predictions(read_table(spark, data_dir, "export_lines")))
 
 
 RECOVER_EXPORT_ACCURACY_SQL = f"""

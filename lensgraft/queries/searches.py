@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensgraft.operators import grid, past_runs
+from lensgraft.operators import grid, metrics, past_runs
 from lensgraft.plans.reports import run_records
 from lensgraft.queries.evaluation import (
     AREA_UNDER_PR_SQL,
@@ -119,10 +119,9 @@ def append_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark, "runs")
     append_runs(records.where(F.col("submitted_at") < FIRST_REPORT_END), path)
     append_runs(records, path)
-    return read_runs(spark, path).select(
-        *("run_id", "images_per_class", "train_ratio", "test_ratio", "n_candidates", "n_test"),
-        *("accuracy", "precision", "recall", "f1", "aupr", "auroc", "best_featurizer", "best_family", "cv_auroc"),
-    )
+    settings = ("images_per_class", "train_ratio", "test_ratio", "n_candidates")
+    tested = ("n_test", *metrics.RATIOS, "aupr", "auroc")
+    return read_runs(spark, path).select("run_id", *settings, *tested, "best_featurizer", "best_family", "cv_auroc")
 
 
 APPEND_RUN_REPORTS_SQL = f"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lensgraft.operators.candidates import Range, SearchSpace, list_candidates
 from lensgraft.operators.featurize import Featurizer
 from lensgraft.operators.manifest import label_by_name
+from lensgraft.operators.metrics import RATIOS
 from lensgraft.operators.models import Model
 from lensgraft.operators.search import CrossValidation, SearchResult, stage_folds
 from lensgraft.plans.features import build_feature_table
@@ -55,7 +56,8 @@ def train_from_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the first files of each class, then score all the others from the saved model's folder alone."""
-    files, folder = read_table(spark, data_dir, "image_files"), scratch_folder(spark, "train-then-score")
+    files = read_table(spark, data_dir, "image_files")
+    folder = scratch_folder(spark, "train-then-score")
     total = label_by_name(files).count()
     cap = math.ceil(total / 4)
 
@@ -115,12 +117,9 @@ def tune_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _main_figures(record: DataFrame) -> DataFrame:
     by_number = F.sort_array(F.map_entries("class_counts"))
-    return record.select(
-        *(by_number[number]["value"].alias(f"n_class{number}") for number in (0, 1)),
-        *("n_rejected", "n_candidates", "n_test"),
-        F.col("best_featurizer").alias("best_network"),
-        *("best_family", "cv_auroc", "accuracy", "precision", "recall", "f1", "aupr", "auroc"),
-    )
+    sizes = [by_number[number]["value"].alias(f"n_class{number}") for number in (0, 1)]
+    winner = (F.col("best_featurizer").alias("best_network"), "best_family", "cv_auroc")
+    return record.select(*sizes, "n_rejected", "n_candidates", "n_test", *winner, *RATIOS, "aupr", "auroc")
 
 
 def _search(

@@ -5,43 +5,55 @@ Each file is several CSV parts put together, so its header repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lensgraft.functions.csv_cells import unquote
-from lensgraft.operators.sizing import spread
 
 # The export format: its header, a line of a class name and a class number, and the name of a file.
 HEADER = "label,prediction"
 _DATA_LINE = r'\A(?:"(?:[^"]++|"")*+"|(?!")[^,]*+),("?)[0-9]++\.[0-9]++\1\z'
-_FILE_NAME = r"(?s)\Arun_(.+?)_with[0-9]++images\.csv\z"
-
-# Such lines repeat so much that this many stored bytes hold about a hundred thousand of them.
-_BYTES_PER_TASK = 128 << 10
+_FILE_NAME = r"(?s)\Arun_(.+)_with[0-9]++images\.csv\z"
 
 
 def export_predictions(lines: DataFrame) -> DataFrame:
     """The data lines as ``label`` and ``prediction``, with the model and count if the file's name carries them."""
-    line, number, model = F.col("line"), F.col("number"), F.col("model")
-    pieces = {"number": F.substring_index(line, ",", -1), "model": F.regexp_extract("file_name", _FILE_NAME, 1)}
-    cells = spread(lines, _BYTES_PER_TASK, "export_id", "line_no").where(_is_data(line)).withColumns(pieces)
-    cells = cells.withColumn("label", F.left(line, F.length(line) - F.length(number) - 1))
+    data = lines.where(F.col("line").rlike(_DATA_LINE))
+    named = data.withColumn("model", F.regexp_extract("file_name", _FILE_NAME, 1))
+    well_named = F.col("model") != ""
     count = F.substring_index(F.substring_index("file_name", "_with", -1), "images", 1)
-    return cells.select(
+    return _with_cells(named).select(
         "export_id",
         "line_no",
-        F.when(model != "", model).alias("model_name"),
-        F.when(model != "", count.try_cast("bigint")).alias("n_images"),
-        unquote(F.col("label")).alias("label"),
-        unquote(number).cast("double").alias("prediction"),
+        F.when(well_named, F.col("model")).alias("model_name"),
+        F.when(well_named, count.try_cast("bigint")).alias("n_images"),
+        "label",
+        "prediction",
     )
 
 
+def counted_predictions(lines: DataFrame) -> DataFrame:
+    """The distinct data lines of each export as ``label``, ``prediction`` and ``n_lines``.
+
+    A file has only a handful of different lines, so they are counted first and then parsed once each.
+    """
+    # As a plain filter on the line, the pattern would be moved ahead of the counting.
+    n_lines = F.when(F.col("line").rlike(_DATA_LINE), F.count("*")).alias("n_lines")
+    counted = lines.groupBy("export_id", "line").agg(n_lines).where(F.col("n_lines").isNotNull())
+    return _with_cells(counted).select("export_id", "label", "prediction", "n_lines")
+
+
 def rejected_export_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither data, nor a header, nor empty."""
     line = F.col("line")
-    return lines.where(~line.isin("", HEADER) & ~_is_data(line))
+    return lines.where(~line.isin("", HEADER) & ~line.rlike(_DATA_LINE))
 
 
-def _is_data(line: Column) -> Column:
-    return line.rlike(_DATA_LINE)
+def _with_cells(data_lines: DataFrame) -> DataFrame:
+    """A number holds no comma, so the last one divides the two cells."""
+    line, number = F.col("line"), F.col("number")
+    return (
+        data_lines.withColumn("number", F.substring_index(line, ",", -1))
+        .withColumn("name", F.left(line, F.length(line) - F.length(number) - 1))
+        .withColumns({"label": unquote(F.col("name")), "prediction": unquote(number).cast("double")})
+    )

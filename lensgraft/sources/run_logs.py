@@ -72,10 +72,8 @@ def log_records(headed: DataFrame) -> DataFrame:
         return f"coalesce({places})"
 
     fields = {**_RESULTS, **SEARCHED_RANGES}
-    texts = [f"{cell_under(headings)} as {name}" for name, (_, headings) in fields.items()]
-    values = [f"{reading.format(name)} as {name}" for name, (reading, _) in fields.items()]
-    records = _with_cells(headed).where("size(cells) = size(headings)")
-    return records.selectExpr("log_id", "line_no", *texts).selectExpr("log_id", "line_no", *values)
+    values = (f"{reading.format(cell_under(headings))} as {name}" for name, (reading, headings) in fields.items())
+    return _with_cells(headed).where("size(cells) = size(headings)").selectExpr("log_id", "line_no", *values)
 
 
 def rejected_log_lines(headed: DataFrame) -> DataFrame:
