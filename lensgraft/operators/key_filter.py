@@ -1,0 +1,39 @@
+"""Sparing wide rows, such as pictures and vectors, a shuffle that only a few of them need."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most this many words of 64 bits, whatever the number of keys. That bounds its broadcast, and
+# with ten million keys it lets about one other row in forty through.
+FILTER_WORDS = 1 << 21
+
+
+class Split(NamedTuple):
+    """The rows whose key may be among the given keys, and those whose key is certainly not."""
+
+    maybe: DataFrame
+    others: DataFrame
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Split:
+    """Divide ``rows`` where they lie, by a Bloom filter of ``keys`` that sets two bits of one word for each.
+
+    Rows with equal keys fall on the same side. The key columns must have the same types in both tables.
+    """
+    hashed = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(FILTER_WORDS)).alias("_word")
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, skip).bitwiseAND(63).cast("int"))
+        for skip in (0, 6)
+    )
+    own_bits = first.bitwiseOR(second)
+
+    words = keys.groupBy(word).agg(F.bit_or(own_bits).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(own_bits) == own_bits
+    return Split(marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns))

@@ -41,7 +41,7 @@ def append_table(rows: DataFrame, path: str) -> None:
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Everything that :func:`append_table` has added at ``path``; no rows if that is nothing yet."""
+    """Everything that has been written or appended at ``path``; no rows if that is nothing yet."""
     if not exists(spark, path):
         return small_frame(spark, [], schema)
     return read_parquet(spark, path, schema).drop(APPEND_COLUMN)

@@ -8,6 +8,10 @@ once ``received_at`` has moved on that far.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,12 +43,12 @@ def score_uploads(
 ) -> StreamingQuery:
     """Classify arriving pictures and append each upload's prediction to ``path`` exactly once.
 
-    Uploads that do not decode go to the partition ``decoded=false`` in the same commit. Repeats are dropped after
-    scoring, so the shuffle carries predictions and not pictures.
+    Uploads that do not decode go to the partition ``decoded=false`` in the same commit. Repeats that do not arrive
+    together are dropped after scoring, so the shuffle carries predictions and not pictures.
     """
     arrived = label_by_name(uploads.where(~F.col("deleted")))
     pictures = arrived.select("upload_id", "received_at", "path", F.col("class_name").alias("label"), "content")
-    scored = _first_deliveries(model.predict(pictures, keep_invalid=True), horizon)
+    scored = _first_deliveries(model.predict(_thin_out_repeats(pictures), keep_invalid=True), horizon)
     writer = scored.withColumn("decoded", F.col("prediction").isNotNull()).writeStream
     return feeds.start(writer.format("parquet").partitionBy("decoded").option("path", path), checkpoint, every)
 
@@ -82,7 +86,7 @@ def count_class_changes(
     )
     removed = F.col("deleted")
     daily = (
-        _first_deliveries(changes, horizon)
+        _first_deliveries(_thin_out_repeats(changes), horizon)
         .groupBy("change_day", "class_name")
         .agg(
             F.count_if(~removed).alias("n_stored"),
@@ -93,6 +97,20 @@ def count_class_changes(
     return feeds.keep_current(daily, counts, checkpoint, every)
 
 
+def _thin_out_repeats(rows: DataFrame) -> DataFrame:
+    """Keep one row per upload of each Arrow batch, without a shuffle or any state.
+
+    A stream's ``dropDuplicates`` has no map-side step, so a flood of copies of one upload would all reach one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["upload_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def _first_deliveries(rows: DataFrame, horizon: str | None) -> DataFrame:
     if horizon is None:
         return rows.dropDuplicates(["upload_id"]).drop("received_at")

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from lensgraft.operators import ordering, sampling, search, sizing, slices
+from lensgraft.operators import key_filter, ordering, sampling, search, sizing, slices
 from lensgraft.session import build_session
 from tests.support.awkward import write_awkward_tables
 from tests.support.tables import Tables
@@ -54,6 +54,7 @@ def as_if_large(monkeypatch):
     """Lower the size limits, so that a few rows take the paths meant for large and skewed tables."""
     monkeypatch.setattr(sizing, "SMALLEST_PARTITION_BYTES", -1)
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", 1)
     monkeypatch.setattr(ordering, "FEW_ROWS", 0)
     monkeypatch.setattr(search, "FEW_ROWS", 0)
     monkeypatch.setattr(sampling, "MAX_PUSHED_RANGES", 0)

@@ -1,0 +1,16 @@
+"""The key filter may let too many rows through, but never too few."""
+
+import pytest
+
+from lensgraft.operators import key_filter
+
+
+@pytest.mark.parametrize("words, most_others", [(1, 9000), (210, 450)])
+def test_every_given_key_passes_however_crowded_the_filter_is(spark, monkeypatch, words, most_others):
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", words)
+    rows = spark.range(10_000).selectExpr("id", "string(nullif(id, 0)) as key")
+    split = key_filter.split_by_keys(rows, rows.where("id % 10 = 0"), ["key"])
+    maybe, others = ([row.id for row in side.collect()] for side in split)
+
+    assert sorted(maybe + others) == list(range(10_000))
+    assert set(range(0, 10_000, 10)) <= set(maybe) and len(maybe) <= 1000 + most_others
