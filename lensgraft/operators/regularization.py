@@ -48,6 +48,9 @@ def regularization_path(
 
     The result has one row per penalty and feature, with feature -1 for the intercept. Coefficients are on the
     features' own scale. ``objective`` is the mean loss plus the penalty on the standardized coefficients.
+
+    With only about a hundred examples or fewer, MLlib's LinearSVC can stall in a corner of the hinge loss, more than
+    a percent above the minimum. With a thousand it comes within a tenth of a percent.
     """
     if family not in _LOSSES:
         raise ValueError(f"Only {list(_LOSSES)} have a regularization path, not {family!r}")

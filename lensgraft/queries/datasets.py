@@ -35,7 +35,10 @@ _FOLD_DRAW_SQL = "('0x' || md5('fold:1234:' || path)[1:8])::BIGINT / 4294967296"
 
 
 def list_class_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that lie directly inside class folders, each once, with its folder's name as its class."""
+    """The files that lie directly inside class folders, each once, with its folder's name as its class.
+
+    A path that is listed twice gives one row. Neither extension nor size matters, so empty files stay.
+    """
     return manifest.listed_class_files(read_table(spark, data_dir, "folder_entries"))
 
 
@@ -46,7 +49,10 @@ SELECT path, class_name, split_part(path, '/', 2) AS file_name, size_bytes FROM
 
 
 def class_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every class with its number, file count and bytes, empty class folders included."""
+    """Every class with its number, file count and bytes, empty class folders included.
+
+    Numbers follow the code-point order of the verbatim names, so they do not depend on how the listing was made.
+    """
     return manifest.class_catalog(read_table(spark, data_dir, "folder_entries"))
 
 
@@ -71,7 +77,10 @@ SELECT path, class_name, label FROM files JOIN classes USING (class_name)
 
 
 def limit_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first files of every class by path, up to a hundredth of all files per class."""
+    """The first files of every class by path, up to a hundredth of all files per class.
+
+    The cap evens out uneven classes. With under a hundred files it comes to 0, which keeps all of them.
+    """
     files = _files(spark, data_dir)
     return sampling.limit_per_class(files, F.floor(_count(files) / 100))
 
@@ -83,7 +92,10 @@ SELECT path, class_name, class_position FROM files WHERE total < 100 OR class_po
 
 
 def holdout_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In every class, the files that follow those of :func:`limit_per_class`, up to a 25th of all files."""
+    """In every class, the files that follow those of :func:`limit_per_class`, up to a 25th of all files.
+
+    ``class_position`` still counts from the start of the class. A short class gives fewer rows, or none.
+    """
     files = _files(spark, data_dir)
     return sampling.holdout_per_class(files, F.floor(_count(files) / 100), F.floor(_count(files) / 25))
 
@@ -117,7 +129,11 @@ SELECT path, class_name, floor({_FOLD_DRAW_SQL} * 5)::INT AS fold FROM files
 
 
 def plan_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored manifest of what each file is used for: training with its fold, testing, scoring or nothing."""
+    """The stored manifest of what each file is used for: training with its fold, testing, scoring or nothing.
+
+    Each class gives up to a hundredth of all files to fitting, split 7 to 3 with three folds, and as many again to
+    later scoring.
+    """
     files = _files(spark, data_dir)
     per_class = F.ceil(_count(files) / 100)
     plan = sampling.plan_dataset(files, per_class, per_class, weights=(0.7, 0.3), folds=3)

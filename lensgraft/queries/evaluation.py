@@ -41,7 +41,10 @@ def areas_sql(table: str, by: str, score: str, positive: str) -> str:
 
 
 def score_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score and target of every usable prediction, with class 0 as the positive class."""
+    """The score and target of every usable prediction, with class 0 as the positive class.
+
+    A prediction is usable if it has a label and a finite probability of class 0. The target is one minus the label.
+    """
     return curves.score_label_pairs(_scored(spark, data_dir)).select("run_id", "image_id", "score", "target")
 
 
@@ -52,7 +55,10 @@ FROM scored_images WHERE label IS NOT NULL AND isfinite(probability[1])
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run's true and false positives and negatives, and the rows that are none of these."""
+    """Every run's true and false positives and negatives, and the rows that are none of these.
+
+    Repeated rows count each time. A row without a label, or with a prediction other than 0 and 1, is uncounted.
+    """
     measured = metrics.binary_metrics(_scored(spark, data_dir), ["run_id"])
     uncounted = (F.col("n_rows") - F.col("n_counted")).alias("n_uncounted")
     return measured.select("run_id", "n_rows", *metrics.COUNTS, uncounted)
@@ -81,7 +87,10 @@ FROM ({CONFUSION_COUNTS_SQL})
 
 
 def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under every run's precision-recall curve, for class 0 and for class 1."""
+    """The exact area under every run's precision-recall curve, for class 0 and for class 1.
+
+    Each class is scored by its own probability against all other labels. A run without probabilities gets zeros.
+    """
     return past_runs.pr_areas(_scored(spark, data_dir))
 
 
@@ -95,7 +104,11 @@ LEFT JOIN ({areas_sql("scored_images", "run_id", "probability[2]", "label = 1")}
 
 
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under every run's ROC curve, from its probabilities and from its raw scores."""
+    """The exact area under every run's ROC curve, from its probabilities and from its raw scores.
+
+    The first is what a run reports and the second what searches rank by. They differ for a decision tree, whose raw
+    scores are counts.
+    """
     return past_runs.roc_areas(_scored(spark, data_dir))
 
 
@@ -109,7 +122,10 @@ LEFT JOIN ({areas_sql("scored_images", "run_id", "raw_prediction[2]", "label <>
 
 
 def curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run's full ROC and precision-recall curves, for plotting and for choosing a threshold."""
+    """Every run's full ROC and precision-recall curves, for plotting and for choosing a threshold.
+
+    There is one row per distinct probability of class 0, which is the positive class; no end points are added.
+    """
     return curves.curve_points(score_label_pairs(spark, data_dir), ["run_id"])
 
 
@@ -117,7 +133,10 @@ CURVE_POINTS_SQL = curve_sql("scored_images", "run_id", "probability[1]", "label
 
 
 def approximate_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both areas of every run from under two thousand thresholds, so that very large runs need no sort."""
+    """Both areas of every run from under two thousand thresholds, so that very large runs need no sort.
+
+    Class 0 is positive. The class sizes are exact, ``auroc`` is within 0.005 and ``aupr`` within 0.01.
+    """
     areas = curves.approximate_curve_areas(score_label_pairs(spark, data_dir), ["run_id"], key="image_id")
     return areas.withColumn("n_thresholds", F.col("n_thresholds").cast("int"))
 

@@ -59,7 +59,11 @@ def stored_feature_summary(files: DataFrame, networks: Sequence[featurize.Networ
 
 
 def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the corpus's edgenet vectors, merge the uploads into them, and give checksums of the result."""
+    """Store the corpus's edgenet vectors, merge the uploads into them, and give checksums of the result.
+
+    For each path the latest change wins, and only winning uploads are featurized. A path whose winner is a removal,
+    or does not decode, has no vector.
+    """
     (network,) = read_networks(read_table(spark, data_dir, "networks"), ["edgenet"])
     table = features.live_features(spark, scratch_folder(spark, "live-features"))
     features.start_live_features(table, read_table(spark, data_dir, "image_files"), network)
@@ -71,7 +75,10 @@ def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's mean, spread and range, which linear classifiers standardize by and which show dead features."""
+    """Each feature's mean, spread and range, which linear classifiers standardize by and which show dead features.
+
+    Only vectors of their network's full width with finite values count, each image once.
+    """
     return vectors.scaling_stats(_distinct_vectors(spark, data_dir))
 
 
@@ -85,7 +92,10 @@ GROUP BY ALL
 
 
 def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate cut points that divide each feature into 32 equally filled bins, as trees use them."""
+    """Approximate cut points that divide each feature into 32 equally filled bins, as trees use them.
+
+    Every cut is a value that the feature really takes, and its rank is off by at most a thousandth of the images.
+    """
     return vectors.quantile_cuts(_distinct_vectors(spark, data_dir))
 
 

@@ -52,7 +52,10 @@ def fit_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_many_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the pixels of a many-class corpus to a predicted class name for every labelled image."""
+    """From the pixels of a many-class corpus to a predicted class name for every labelled image.
+
+    One multinomial logistic regression is fitted on the ridgenet features of four fifths of the images.
+    """
     (network,) = read_networks(read_table(spark, data_dir, "networks"), ["ridgenet"])
     images = read_table(spark, data_dir, "decoded_images").where(F.col("class_name").isNotNull())
     examples = stage_examples(stratified_split(featurize_images(images, network), key=KEY), KEY)
@@ -75,7 +78,11 @@ def linear_svc_regularization_path(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def learning_curve_by_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What more pictures per class gain in quality and cost in time, at two caps and with all of them."""
+    """What more pictures per class gain in quality and cost in time, at two caps and with all of them.
+
+    The caps are a sixteenth and a quarter of all ridgenet examples. Each step fits a logistic regression on four
+    fifths of what it takes, and tests it on the rest.
+    """
     examples = stage_examples(stratified_split(_examples_of(spark, data_dir, "ridgenet"), key=KEY), KEY)
     total = examples.count()
     caps = [math.ceil(total / 16), math.ceil(total / 4), 0]

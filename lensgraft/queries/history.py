@@ -13,7 +13,10 @@ from lensgraft.sources.tables import read_table
 
 
 def import_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the appended run logs, whose headers repeat and vary, as read back from one table."""
+    """The records of the appended run logs, whose headers repeat and vary, as read back from one table.
+
+    The table also keeps each searched range as a list of numbers. Lines that fit no header are stored beside it.
+    """
     folder = scratch_folder(spark, "run-log")
     lines = read_table(spark, data_dir, "run_log_lines")
     stored = reports.import_run_logs(lines, f"{folder}/records", f"{folder}/rejected")
@@ -66,7 +69,10 @@ FROM records
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most accurate logged runs for each number of pictures per class."""
+    """The ten most accurate logged runs for each number of pictures per class.
+
+    The faster run is ahead on equal accuracy. Records without a readable cap, accuracy or time do not take part.
+    """
     leaders = history.leaderboard(_log_records(spark, data_dir))
     outcome = ("accuracy", "train_seconds", "best_featurizer", "best_classifier")
     return leaders.select("images_per_class", "place", "log_id", "line_no", *outcome)
@@ -83,7 +89,11 @@ QUALIFY place <= 10
 
 
 def training_time_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How logged training time and accuracy grow with the pictures per class and the breadth of the search."""
+    """How logged training time and accuracy grow with the pictures per class and the breadth of the search.
+
+    Breadth is the number of featurizers and of classifiers that a run named. A run that was logged twice counts
+    twice.
+    """
     return history.time_by_size(_log_records(spark, data_dir))
 
 
@@ -98,7 +108,11 @@ FROM comparable GROUP BY ALL
 
 
 def import_prediction_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions of all exported files with their model and count, as read back from one table."""
+    """The predictions of all exported files with their model and count, as read back from one table.
+
+    Repeated headers and empty lines are skipped, and broken lines stored beside the table. Model and count are null
+    for a file that has been renamed.
+    """
     folder = scratch_folder(spark, "exports")
     lines = read_table(spark, data_dir, "export_lines")
     return reports.import_exports(lines, f"{folder}/predictions", f"{folder}/rejected")
@@ -117,7 +131,10 @@ WHERE cells.number <> ''
 
 
 def recover_export_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accuracy of each two-class export, although no file says which number stands for which name."""
+    """The accuracy of each two-class export, although no file says which number stands for which name.
+
+    The names are numbered in whichever way makes more lines right, so the result is never below a half.
+    """
     return history.recover_accuracy(exports.counted_predictions(read_table(spark, data_dir, "export_lines")))
 
 

@@ -24,7 +24,10 @@ FIRST_REPORT_END = datetime(2025, 2, 15, tzinfo=UTC)
 
 
 def expand_search_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's ordered candidates: backbone, classifier family and parameters."""
+    """Each run's ordered candidates: backbone, classifier family and parameters.
+
+    Parameters that a family lacks are null. Iterations and trees are rounded down, and equal values count once.
+    """
     return grid.expand_grids(read_table(spark, data_dir, "experiments"))
 
 
@@ -70,7 +73,10 @@ WHERE featurizer IS NOT NULL
 
 
 def fold_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact AUROC of every candidate of every search on each of its validation folds."""
+    """The exact AUROC of every candidate of every search on each of its validation folds.
+
+    Rows without a label or a finite score are left out, and so is a fold that has no others.
+    """
     return past_runs.fold_areas(read_table(spark, data_dir, "fold_predictions"))
 
 
@@ -80,7 +86,11 @@ SELECT * EXCLUDE (aupr) FROM ({areas_sql("fold_predictions", "run_id, candidate,
 
 
 def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each search's winner by mean fold AUROC, with its backbone, family and tuned parameters."""
+    """Each search's winner by mean fold AUROC, with its backbone, family and tuned parameters.
+
+    Only candidates scored on all of their run's folds compete, and the lowest number wins a tie. The description is
+    null if the run's settings do not account for the winner.
+    """
     return past_runs.best_candidates(*_tables(spark, data_dir, "fold_predictions", "experiments"))
 
 
@@ -100,7 +110,10 @@ LEFT JOIN ({EXPAND_SEARCH_GRID_SQL}) USING (run_id, candidate)
 
 
 def search_results_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each backbone and family did over all past searches, to narrow the next one."""
+    """How each backbone and family did over all past searches, to narrow the next one.
+
+    A candidate's result is its mean over the folds that it reached, even in a search that was stopped.
+    """
     return past_runs.results_by_family(*_tables(spark, data_dir, "fold_predictions", "experiments"))
 
 
@@ -114,7 +127,10 @@ GROUP BY ALL
 
 
 def append_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run table after recording first the earlier runs and then all: settings, six test metrics and winner."""
+    """The run table after recording first the earlier runs and then all: settings, six test metrics and winner.
+
+    A run is finished once it has test predictions. The second append skips the runs that the first one recorded.
+    """
     records = materialize(run_records(*_tables(spark, data_dir, "experiments", "scored_images", "fold_predictions")))
     path = scratch_folder(spark, "runs")
     append_runs(records.where(F.col("submitted_at") < FIRST_REPORT_END), path)

@@ -27,7 +27,11 @@ _LINEAR_RANGES = {"max_iter": Range(10, 20, 2), "reg_param": Range(0.01, 0.1, 2)
 
 
 def train_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training job over two networks and all four families: one row of sizes, winner and test metrics."""
+    """The training job over two networks and all four families: one row of sizes, winner and test metrics.
+
+    Ten candidates are ranked over three folds of the training side. The winner is refitted, saved and recorded, and
+    only then sees the test side.
+    """
     networks = read_networks(read_table(spark, data_dir, "networks"), ["edgenet", "grainnet"])
     space = {
         "LogisticRegression": {"max_iter": 20, "reg_param": Range(0.01, 0.1, 2)},
@@ -55,7 +59,11 @@ def train_from_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the first files of each class, then score all the others from the saved model's folder alone."""
+    """Train on the first files of each class, then score all the others from the saved model's folder alone.
+
+    Training takes up to a quarter of the corpus's file count from each class, and picks between logistic regression
+    and a decision tree on ridgenet.
+    """
     files = read_table(spark, data_dir, "image_files")
     folder = scratch_folder(spark, "train-then-score")
     total = label_by_name(files).count()
@@ -71,7 +79,10 @@ def train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One search over two networks and all four families: every fold's score, with the winner refitted and saved."""
+    """One search over two networks and all four families: every fold's score, with the winner refitted and saved.
+
+    All candidates see the same folds of the same images: those with an equally labelled vector for both networks.
+    """
     space = {
         "LogisticRegression": QUICK_LINEAR,
         "RandomForest": {"num_trees": 10},

@@ -101,18 +101,47 @@ def penalty(weights, strength, mix):
     return strength * (mix * np.abs(weights).sum() + (1 - mix) / 2 * np.square(weights).sum())
 
 
-def lowest_objective(examples, loss, slope, curvature, strength, mix):
+def logistic_loss(agreement):
+    return np.logaddexp(0, -agreement)
+
+
+def hinge_loss(agreement):
+    return np.maximum(1 - agreement, 0)
+
+
+def lowest_logistic_objective(examples, strength, mix):
     """The objective after many steps of accelerated proximal gradient descent."""
     signs, _, _, design = standardized(examples)
     signed = design * signs[:, None]
-    step = 1 / (curvature * np.linalg.norm(design, 2) ** 2 / len(signs))
+    step = 4 * len(signs) / np.linalg.norm(design, 2) ** 2
     weights = ahead = np.zeros(design.shape[1])
     for number in range(4000):
-        moved = ahead - step * signed.T @ slope(signed @ ahead) / len(signs)
+        slopes = (np.tanh(signed @ ahead / 2) - 1) / 2
+        moved = ahead - step * signed.T @ slopes / len(signs)
         shrunk = np.sign(moved[1:]) * np.maximum(np.abs(moved[1:]) - step * strength * mix, 0)
         moved[1:] = shrunk / (1 + step * strength * (1 - mix))
         weights, ahead = moved, moved + number / (number + 3) * (moved - weights)
-    return loss(signed @ weights).mean() + penalty(weights[1:], strength, mix)
+    return logistic_loss(signed @ weights).mean() + penalty(weights[1:], strength, mix)
+
+
+def lowest_hinge_objective(examples, strength):
+    """The value of the dual problem, which no coefficients can get below, by improving two multipliers at a time."""
+    signs, _, _, design = standardized(examples)
+    vectors, cap = design[:, 1:], signs / (strength * len(signs))
+    low, high = np.minimum(cap, 0), np.maximum(cap, 0)
+    multipliers, weights = np.zeros(len(signs)), np.zeros(vectors.shape[1])
+    for _ in range(200_000):
+        errors = signs - vectors @ weights
+        up = np.where(multipliers < high - 1e-12, errors, -np.inf).argmax()
+        down = np.where(multipliers > low + 1e-12, errors, np.inf).argmin()
+        if errors[up] - errors[down] < 1e-4:
+            break
+        direction = vectors[up] - vectors[down]
+        best = (errors[up] - errors[down]) / max(direction @ direction, 1e-12)
+        step = min(best, high[up] - multipliers[up], multipliers[down] - low[down])
+        multipliers[[up, down]] += [step, -step]
+        weights += step * direction
+    return strength * (multipliers @ signs - weights @ weights / 2)
 
 
 def checked_objectives(result, examples, loss, penalties):
@@ -133,12 +162,6 @@ def checked_objectives(result, examples, loss, penalties):
 
 
 def test_logistic_regularization_path(spark, sample):
-    def loss(agreement):
-        return np.logaddexp(0, -agreement)
-
-    def slope(agreement):
-        return (np.tanh(agreement / 2) - 1) / 2
-
     result = fitting.logistic_regularization_path(spark, sample.folder)
     assert_columns(
         result,
@@ -146,24 +169,18 @@ def test_logistic_regularization_path(spark, sample):
         objective double""",
     )
     examples, penalties = sample.examples("grainnet"), [(0.01, 0), (0.01, 0.5), (0.1, 0), (0.1, 0.5)]
-    lowest = [lowest_objective(examples, loss, slope, 0.25, *each) for each in penalties]
-    assert checked_objectives(result, examples, loss, penalties) == pytest.approx(lowest, rel=1e-7)
+    lowest = [lowest_logistic_objective(examples, *each) for each in penalties]
+    assert checked_objectives(result, examples, logistic_loss, penalties) == pytest.approx(lowest, rel=1e-7)
 
 
 def test_linear_svc_regularization_path(spark, sample):
-    def loss(agreement):
-        return np.maximum(1 - agreement, 0)
-
-    def smoothed_slope(agreement):
-        return -np.clip(0.5 + 50 * (1 - agreement), 0, 1)
-
     result = fitting.linear_svc_regularization_path(spark, sample.folder)
     assert_columns(
         result, "setting int, feature int, reg_param double, n_images bigint, coefficient double, objective double"
     )
     examples, penalties = sample.examples("edgenet"), [(0.01, 0), (0.055, 0), (0.1, 0)]
-    lowest = [lowest_objective(examples, loss, smoothed_slope, 50, *each) for each in penalties]
-    assert checked_objectives(result, examples, loss, penalties) == pytest.approx(lowest, rel=0.002)
+    lowest = [lowest_hinge_objective(examples, strength) for strength, _ in penalties]
+    assert checked_objectives(result, examples, hinge_loss, penalties) == pytest.approx(lowest, rel=0.002)
 
 
 def test_learning_curve_by_cap(spark, sample):
