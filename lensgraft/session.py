@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -46,14 +46,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def fewer_shuffle_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
-    """Lower the session's shuffle partitions for a moment. A stream that starts meanwhile keeps the number."""
-    before = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_SETTING, min(before, at_most))
+def overridden(spark: SparkSession, setting: str, value: str | int | bool) -> Iterator[None]:
+    """Give one of the session's settings another value for a moment."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_SETTING, before)
+        spark.conf.set(setting, before)
+
+
+def fewer_shuffle_partitions(spark: SparkSession, at_most: int) -> AbstractContextManager[None]:
+    """Lower the session's shuffle partitions for a moment. A stream that starts meanwhile keeps the number."""
+    return overridden(spark, _SHUFFLE_SETTING, min(shuffle_partitions(spark), at_most))
 
 
 def shared_folder(spark: SparkSession) -> str:

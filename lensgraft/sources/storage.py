@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lensgraft.session import small_frame
+from lensgraft.session import scratch_folder, small_frame
 
 APPEND_COLUMN = "append_id"
 
@@ -47,6 +48,18 @@ def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> D
     return read_parquet(spark, path, schema).drop(APPEND_COLUMN)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Callable[[], str]]:
+    """Make a new folder in the shared scratch space, hand out unused paths in it, and remove it when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield lambda: f"{folder}/{uuid.uuid4().hex}"
+    finally:
+        system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
