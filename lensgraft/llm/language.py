@@ -28,16 +28,19 @@ from lensgraft.operators.sizing import spread
 UNDETERMINED = "und"
 
 # A dictionary holds at most so many excerpts of so many characters.
-N_EXCERPTS = 512
+N_EXCERPTS = 1024
 EXCERPT_CHARS = 512
 # The dictionaries go to every executor. With very many languages each gets fewer excerpts, to stay below this.
 MAX_MODEL_CHARS = 32 << 20
 MIN_MARGIN = 0.01
 
-# Every text is compressed at the quick level. Where that leaves a margin under CLEAR_MARGIN, the thorough one decides.
-QUICK_LEVEL, THOROUGH_LEVEL = 3, 19
-CLEAR_MARGIN = 0.08
+# Every text is compressed at the first of these levels. If that leaves a margin under CLEAR_MARGIN, the second decides.
+# Each level has a shortest match; the quick one does better without those that any language would offer.
+MIN_MATCH_BY_LEVEL = {6: 6, 19: 3}
+CLEAR_MARGIN = 0.05
 
+# A text is compressed as a sentence among others. The zeros keep zstandard from storing a very short one verbatim.
+_FRAME = bytes(64) + b". %b "
 _VERDICT = "lang_pred string, score double, rejected boolean"
 
 
@@ -52,8 +55,9 @@ class LanguageModel:
         languages = list(self.dictionaries)
         if len(languages) < 2:
             return (languages[0], 1.0) if languages else (UNDETERMINED, 0.0)
+        framed = _FRAME % text
         for compressors in self._compressors:
-            sizes = [len(compressor.compress(text)) for compressor in compressors]
+            sizes = [len(compressor.compress(framed)) for compressor in compressors]
             best, second = sorted(sizes)[:2]
             if 1 - best / second >= CLEAR_MARGIN:
                 break
@@ -61,13 +65,14 @@ class LanguageModel:
 
     @cached_property
     def _compressors(self) -> list[list[zstandard.ZstdCompressor]]:
-        return [
-            [
-                zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT))
-                for content in self.dictionaries.values()
-            ]
-            for level in (QUICK_LEVEL, THOROUGH_LEVEL)
-        ]
+        return [[_compressor(each, level) for each in self.dictionaries.values()] for level in MIN_MATCH_BY_LEVEL]
+
+
+def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
+    parameters = zstandard.ZstdCompressionParameters.from_level(level, min_match=MIN_MATCH_BY_LEVEL[level])
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 def learn_languages(
