@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from functools import reduce
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -87,6 +89,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def share(spark: SparkSession, value: Item) -> Broadcast[Item]:
+    """Broadcast a value with the code of its classes. A worker keeps it, and all that it caches, from task to task."""
+
+    class Carrier:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Carrier())
+
+
+def union_in_turn(parts: Iterable[DataFrame]) -> DataFrame | None:
+    """The rows of all parts, or None without any. Each part is materialized as soon as another follows it.
+
+    So whatever a part needs while it runs, such as a batch of models, can be let go before the later ones are made.
+    """
+    united: list[DataFrame] = []
+    for part in parts:
+        united[-1:] = [*map(materialize, united[-1:]), part]
+    return reduce(DataFrame.union, united) if united else None
+
+
 def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few summary records, such as fold scores. Fields that a record lacks are null."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
