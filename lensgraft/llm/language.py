@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from lensgraft.llm.documents import TEXT_BYTES_PER_TASK
 from lensgraft.operators.sizing import spread
+from lensgraft.session import share
 
 UNDETERMINED = "und"
 
@@ -121,8 +122,8 @@ def drop_unidentified(
 
 
 def _verdict(docs: DataFrame, model: LanguageModel, min_margin: float, text_col: str) -> Column:
-    # A worker keeps a broadcast between tasks, and with it the prepared dictionaries.
-    shared = docs.sparkSession.sparkContext.broadcast(LanguageModel(model.dictionaries))
+    # Shared, so that a worker prepares the dictionaries once for all its tasks.
+    shared = share(docs.sparkSession, LanguageModel(model.dictionaries))
 
     @F.arrow_udf(_VERDICT)
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

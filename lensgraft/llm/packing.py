@@ -21,6 +21,7 @@ from lensgraft.llm.documents import TEXT_BYTES_PER_TASK
 from lensgraft.llm.staging import store
 from lensgraft.llm.tokens import Encoder
 from lensgraft.operators.sizing import spread
+from lensgraft.session import share
 
 SEQUENCE_LENGTH = 4096
 
@@ -99,7 +100,7 @@ def assemble_sequences(
 
 
 def _encode(texts: DataFrame, tokenizer: str, separator_id: int) -> DataFrame:
-    encoder = texts.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
+    encoder = share(texts.sparkSession, Encoder(tokenizer))
 
     def encode(batches):
         part, n_before = TaskContext.get().partitionId(), 0
