@@ -122,6 +122,7 @@ def _quoted_parents(passages: DataFrame) -> DataFrame:
     """``conversation``, ``number`` and the ``original`` replied to, for the messages that quote an earlier one."""
     passages, same_passage = materialize(passages), ["conversation", "digest", "length"]
     originals = passages.where("level = 0").groupBy(same_passage).agg(F.min("number").alias("original"))
-    traced = passages.where("level > 0").join(originals, same_passage).where("original < number")
+    # With the aggregate behind it stored, Spark can split the join of a passage that very many messages quote.
+    traced = passages.where("level > 0").join(materialize(originals), same_passage).where("original < number")
     strength = F.struct(-F.col("level"), "length", "original")
     return traced.groupBy("conversation", "number").agg(F.max(strength)["original"].alias("original"))
