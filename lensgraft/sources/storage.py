@@ -27,11 +27,27 @@ def replace_table(
     rows: DataFrame, path: str, *partition_by: str, options: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Store ``rows`` as the whole Parquet table at ``path`` and return it as read back."""
-    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **(options or {}))
-    writer.partitionBy(*partition_by).parquet(path)
+    with computed_first(rows, path, options) as safe:
+        writer = safe.write.mode("overwrite").options(partitionOverwriteMode="static", **(options or {}))
+        writer.partitionBy(*partition_by).parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema).select(rows.columns)
 
 
+@contextmanager
+def computed_first(rows: DataFrame, path: str, options: Mapping[str, Any] | None = None) -> Iterator[DataFrame]:
+    """The rows with which to overwrite ``path``. If it exists, they are first written aside in full.
+
+    Spark clears a path before it computes what goes there, so a bad input would otherwise cost the last good output.
+    """
+    spark = rows.sparkSession
+    if not exists(spark, path):
+        yield rows
+        return
+    with temporary_folder(spark, "replacement") as new_path:
+        rows.write.options(**(options or {})).parquet(aside := new_path())
+        yield read_parquet(spark, aside, rows.schema)
+
+
 def append_table(rows: DataFrame, path: str) -> None:
     """Add ``rows`` to the Parquet table at ``path``, as a partition of their own.
 
@@ -123,6 +139,19 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path, which must be unused, on the same file system."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}")
+
+
+def has_parts(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds part files, as Spark's writers name them."""
+    system, pattern = _locate(spark, f"{escape_glob(path)}/part-*")
+    return bool(system.globStatus(pattern))
+
+
 def escape_glob(path: str) -> str:
     """Make Spark's readers, which take patterns, read exactly ``path``."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -62,7 +62,7 @@ def upsert_corpus(uploads: DataFrame, corpus: KeyedTable, checkpoint: str, every
     """After each batch, insert, replace and delete files in a live corpus. Its versions make state needless."""
 
     def apply(batch: DataFrame, _: int) -> None:
-        corpus.merge(corpus.latest(batch))
+        corpus.merge(batch)
 
     return feeds.start(uploads_as_changes(uploads).writeStream.foreachBatch(apply), checkpoint, every)
 

@@ -1,6 +1,7 @@
 """Appended, keyed, exported and archived tables, and text files as lines."""
 
 import random
+import re
 import shutil
 
 import pytest
@@ -9,7 +10,7 @@ from lensgraft.session import run_concurrently, small_frame
 from lensgraft.sources import keyed_table, predictions, storage
 from lensgraft.sources.keyed_table import KeyedTable
 from lensgraft.sources.text_lines import read_lines
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 
 SCHEMA = "key string, version int, deleted boolean, value string"
 
@@ -53,16 +54,41 @@ def test_changes_may_come_in_any_order_twice_and_across_a_compaction(spark, tmp_
 
 
 def test_a_table_compacts_itself_and_ignores_an_unfinished_base(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MIN_COMPACTION_BYTES", 0)
+    monkeypatch.setattr(keyed_table, "COMPACTION_BYTES", 0)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"])
     assert table.read().isEmpty() and not table.has_base()
 
     table.merge(frame(spark, [("a", 1, False, "old"), ("a", 2, False, "new")]))
-    frame(spark, [("b", 1, False, "half written")]).write.parquet(str(tmp_path / "generation-2" / "base"))
+    frame(spark, [("b", 1, False, "half written")]).write.parquet(str(tmp_path / "generation-2" / "bucket=0"))
     assert table.has_base()
     assert_same_rows(table.read(), [("a", 2, "new")])
 
 
+def test_a_read_scans_the_base_once_and_compaction_rewrites_only_touched_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 400)
+    table, rows = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"]), [(f"k{n}", 1, False, "old") for n in range(60)]
+    table.replace(frame(spark, rows))
+    monkeypatch.undo()
+    table.merge(frame(spark, [("k0", 2, False, "new"), ("k0", 0, False, "stale")]))
+    assert len(re.findall(r"ReadSchema: .*value", plan_of(table.read()))) == len(["base", "changes"])
+
+    table.compact()
+    (rewritten,) = (bucket.name for bucket in tmp_path.glob("generation-2/bucket=*"))
+    assert len(list(tmp_path.glob("generation-1/bucket=*"))) > 2
+    assert table.expired() == [f"{tmp_path}/generation-1/{name}" for name in (rewritten, "changes")]
+    assert not [file for file in table.read().inputFiles() for folder in table.expired() if folder in file]
+    assert_same_rows(table.read(), [("k0", 2, "new"), *((key, 1, "old") for key, *_ in rows[1:])])
+
+
+@pytest.mark.parametrize("write", [storage.replace_table, predictions.write_predictions])
+def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path, write):
+    rows, path = spark.range(3).selectExpr("id as label", "id as prediction"), str(tmp_path / "out")
+    earlier = write(rows, path)
+    with pytest.raises(Exception, match="made-up failure"):
+        write(rows.where("assert_true(label < 2, 'made-up failure') is null"), path)
+    assert_same_rows(earlier, rows.collect())
+
+
 def test_any_name_survives_the_csv_export(spark, tmp_path):
     names = ["label", "null", " padded ", "a, b", 'say "x"', "back\\slash\\", '\\"', "two\nlines", "#1", "é", ""]
     rows = [(name, 1.0, name, f"{name}/a.png", 1 / 3) for name in names]
