@@ -6,6 +6,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,13 @@ from lensgraft.operators.backbones import BACKBONES
 from lensgraft.operators.candidates import Range
 from lensgraft.operators.changes import files_as_changes
 from lensgraft.operators.classifiers import FAMILIES
-from lensgraft.operators.featurize import POOLINGS, Featurizer
+from lensgraft.operators.featurize import POOLINGS, Featurizer, Inference
 from lensgraft.operators.manifest import class_catalog, listed_class_files
 from lensgraft.operators.models import Model
 from lensgraft.operators.sampling import DEFAULT_SEED, DEFAULT_WEIGHTS, plan_dataset
 from lensgraft.operators.search import DEFAULT_PARALLELISM, RANKING_SCORES
-from lensgraft.plans import reports
-from lensgraft.plans.corpus import ingest_folders, ingest_listed
+from lensgraft.plans import adoption, reports
+from lensgraft.plans.corpus import ingest_folders, ingest_listed, pack_photos
 from lensgraft.plans.features import build_feature_table, read_feature_table
 from lensgraft.plans.scoring import ScoringOutputs, score_holdout, score_remaining
 from lensgraft.plans.training import TrainingOutputs, TrainingSettings, run_experiment, run_experiment_on_features
@@ -28,7 +29,7 @@ from lensgraft.session import build_session
 from lensgraft.sources import storage
 from lensgraft.sources.corpus import LAYOUTS, list_entries, live_corpus, read_corpus
 from lensgraft.sources.model_store import adopt_classifier, load_model, read_saved_models, save_model
-from lensgraft.sources.networks import read_backbones, read_networks
+from lensgraft.sources.networks import NetworkTable, read_backbones, read_networks
 from lensgraft.sources.run_table import read_runs
 from lensgraft.sources.tables import SCHEMAS, read_table
 from lensgraft.sources.text_lines import read_lines
@@ -78,10 +79,19 @@ def ingest(spark: SparkSession, args: Namespace) -> Summary:
     return {"n_pictures": packed.count()}
 
 
+def pack(spark: SparkSession, args: Namespace) -> Summary:
+    """Pack the photos of class folders, a table or a feed into one table, and report the files that are none."""
+    listing = storage.read_parquet(spark, args.listing, SCHEMAS["folder_entries"]) if args.listing else None
+    read = {"table": storage.read_parquet, "feed": read_feed}.get(args.layout)
+    source = read(spark, args.source, SCHEMAS["photo_files"]) if read and not listing else args.source
+    counts = dict(pack_photos(spark, source, args.output, listing).groupBy("decoded").count().collect())
+    return {"n_photos": counts.get(True, 0), "n_rejected": counts.get(False, 0)}
+
+
 def featurize(spark: SparkSession, args: Namespace) -> Summary:
     """Store every picture's vector under each of the featurizers."""
     featurizers = [_featurizer(spark, args, name) for name in args.featurizers]
-    return {"n_vectors": build_feature_table(_corpus(spark, args), featurizers, args.output).count()}
+    return {"n_vectors": build_feature_table(_corpus(spark, args), [featurizers], args.output).count()}
 
 
 def train(spark: SparkSession, args: Namespace) -> Summary:
@@ -104,7 +114,8 @@ def train(spark: SparkSession, args: Namespace) -> Summary:
     featurizers = [_featurizer(spark, args, name) for name in args.featurizers]
     outputs = TrainingOutputs.under(args.output, resumable=True)
     if args.from_features:
-        result = run_experiment_on_features(read_feature_table(spark, args.source), featurizers, settings, outputs)
+        by_name = {featurizer.name: featurizer for featurizer in featurizers}
+        result = run_experiment_on_features(read_feature_table(spark, args.source), by_name, settings, outputs)
     else:
         result = run_experiment(spark, _corpus(spark, args), featurizers, settings, outputs)
     return {"model_path": result.model_path, **result.record.first().asDict()}
@@ -113,8 +124,8 @@ def train(spark: SparkSession, args: Namespace) -> Summary:
 def score(spark: SparkSession, args: Namespace) -> Summary:
     """Classify a slice of each class with a saved model, export it as CSV and archive it."""
     model = _model(spark, args) if args.tables else args.model
-    outputs = ScoringOutputs.under(args.output)
-    result = score_holdout(spark, _corpus(spark, args), model, args.offset, args.count, outputs, not args.include_used)
+    files, outputs = _corpus(spark, args), ScoringOutputs.under(args.output)
+    result = score_holdout(spark, files, model, args.offset, args.count, outputs, not args.include_used, _inference(args))
     return {"model": result.model_name, "n_scored": result.predictions.count(), "seconds": result.elapsed_seconds}
 
 
@@ -138,7 +149,7 @@ def follow(spark: SparkSession, args: Namespace) -> Summary:
     if args.keep == "corpus" and args.start_from and not table.has_base():
         table.replace(files_as_changes(read_corpus(spark, args.start_from, "table")))
     job(read_feed(spark, args.source, columns), table, f"{args.output}/checkpoint", args.every).awaitTermination()
-    return {"n_rows": table.read().count()}
+    return {"n_rows": table.read().count(), "expired_folders": table.expired()}
 
 
 def record_runs(spark: SparkSession, args: Namespace) -> Summary:
@@ -154,10 +165,17 @@ def import_model(spark: SparkSession, args: Namespace) -> Summary:
     return {"model_path": save_model(spark, model, args.output)}
 
 
+def import_classifiers(spark: SparkSession, args: Namespace) -> Summary:
+    """Complete every bare MLlib classifier of a folder with its network, and score a corpus with each."""
+    networks, files = NetworkTable(read_table(spark, args.tables, "networks")), read_corpus(spark, args.corpus, args.layout)
+    outputs = adoption.AdoptionOutputs.under(args.output)
+    scored = adoption.import_classifiers(spark, args.source, networks, files, outputs, args.class_names)
+    return dict(scored.groupBy("model_name").count().collect())
+
+
 def import_logs(spark: SparkSession, args: Namespace) -> Summary:
     """Load the appended CSV logs of earlier training runs into one table."""
-    lines = read_lines(spark, args.source, "log_id")
-    return {"n_records": reports.import_run_logs(lines, f"{args.output}/records", f"{args.output}/rejected").count()}
+    return {"n_records": reports.import_log_files(spark, args.source, args.output).count()}
 
 
 def import_exports(spark: SparkSession, args: Namespace) -> Summary:
@@ -175,17 +193,22 @@ def _featurizer(spark: SparkSession, args: Namespace, name: str) -> Featurizer:
     if name in POOLINGS:
         return POOLINGS[name]
     if name in BACKBONES and args.backbones:
-        return read_backbones(spark, args.backbones, [name])[0]
+        return read_backbones(spark, args.backbones, [name], _inference(args))[0]
     if args.tables:
-        return read_networks(read_table(spark, args.tables, "networks"), [name])[0]
+        return replace(read_networks(read_table(spark, args.tables, "networks"), [name])[0], inference=_inference(args))
     raise ValueError(f"Featurizer {name!r} is not built in; say where it is with --backbones or --tables")
 
 
 def _model(spark: SparkSession, args: Namespace) -> Model:
     if not args.tables:
-        return load_model(spark, args.model)
+        return load_model(spark, args.model, _inference(args))
     tables = (read_table(spark, args.tables, name) for name in ("saved_models", "networks"))
-    return read_saved_models(*tables, [args.model])[0]
+    (model,) = read_saved_models(*tables, [args.model])
+    return replace(model, featurizer=replace(model.featurizer, inference=_inference(args)))
+
+
+def _inference(args: Namespace) -> Inference:
+    return Inference(args.batch_size, tuple(args.providers))
 
 
 def _range_names() -> list[str]:
@@ -209,13 +232,18 @@ def _parser() -> ArgumentParser:
 
     corpus, feed = "the corpus", "the folder that Parquet files arrive in"
     names = f"any of {', '.join([*BACKBONES, *POOLINGS])}, or a network of --tables"
+    listing = "path, is_dir and size_bytes of the files in the class folders, so that they need not be listed"
 
     option = add(plan, "a tree of class folders", _split_options)
     option("--count", type=int, default=0, help="how many further files of each class are to be scored")
 
     option = add(ingest, corpus, _corpus_options)
     option("--on-invalid", choices=("error", "drop"), default="error", help="what to do with undecodable files")
-    option("--listing", metavar="TABLE", help="path, is_dir and size_bytes of a tree of PNG files too large to list")
+    option("--listing", metavar="TABLE", help=listing)
+
+    option = add(pack, "class folders, or a table or feed of path and content")
+    option("--layout", choices=("folders", "table", "feed"), default="folders")
+    option("--listing", metavar="TABLE", help=listing)
 
     option = add(featurize, corpus, _corpus_options, _featurizer_options)
     option("--featurizers", nargs="+", required=True, metavar="NAME", help=names)
@@ -243,24 +271,37 @@ def _parser() -> ArgumentParser:
     option("--featurizer", required=True, metavar="NAME", help=names)
     option("--class-names", nargs=2, required=True, metavar=("CLASS0", "CLASS1"))
 
+    option = add(import_classifiers, "a folder of MLlib classifiers named <network>_<family>", _corpus_options)
+    option("--corpus", required=True, help="the corpus to score")
+    option("--tables", required=True, metavar="FOLDER", help="a folder with the table networks")
+    option("--class-names", nargs=2, default=("0", "1"), metavar=("CLASS0", "CLASS1"))
+
     add(import_logs, "a log file, a folder of them or a pattern")
     add(import_exports, "an exported file, a folder of them or a pattern")
     return parser
 
 
 def _corpus_options(command: ArgumentParser) -> None:
-    layouts = "class folders of PNG files; class folders of JPEG, PNG, BMP or GIF files; a packed table; a live corpus"
+    layouts = "class folders; class folders as raw pixels from Spark's image source; a packed table; a live corpus"
     command.add_argument("--layout", choices=LAYOUTS, default="folders", help=layouts)
 
 
 def _featurizer_options(command: ArgumentParser) -> None:
     command.add_argument("--backbones", metavar="FOLDER", help="a folder of model files such as vgg16.onnx")
     command.add_argument("--tables", metavar="FOLDER", help="a folder with the table networks")
+    _inference_options(command)
 
 
 def _model_options(command: ArgumentParser) -> None:
     command.add_argument("--model", required=True, help="a model's folder, or with --tables its name")
     command.add_argument("--tables", metavar="FOLDER", help="a folder with the tables saved_models and networks")
+    _inference_options(command)
+
+
+def _inference_options(command: ArgumentParser) -> None:
+    option = command.add_argument_group("inference").add_argument
+    option("--batch-size", type=int, default=Inference.batch_size, help="how many pictures a network gets at once")
+    option("--providers", nargs="+", default=Inference.providers, help="ONNX Runtime's execution providers, best first")
 
 
 def _split_options(command: ArgumentParser) -> None:

@@ -1,7 +1,7 @@
 """Pixels of 8-bit gray, RGB and RGBA PNG files that are held in a table column.
 
-Spark's own image source decodes only files in a file system. The work is split in two so that checking a file
-stays cheap: :func:`inflate` validates one file, and :func:`unfilter` finishes many of one shape at once.
+Small pictures are decoded fastest in batches; all other files go to :mod:`formats`. The work is split in two so that
+checking a file stays cheap: :func:`inflate` validates one file, and :func:`unfilter` finishes many of one shape.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ _OPENING = b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR"
 _CHANNELS = {0: 1, 2: 3, 6: 4}
 _SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
 
-# Spark cannot hold a larger value, and a small file must not be able to claim any amount of memory.
+# Spark cannot hold a larger value.
 _MAX_BYTES = 2**31 - 1
+# Deflate never compresses further, so a file that claims more rows is damaged.
+_MAX_RATIO = 1032
 
 
 def inflate(content: bytes | None) -> tuple[Shape, bytes] | None:
@@ -32,10 +34,13 @@ def inflate(content: bytes | None) -> tuple[Shape, bytes] | None:
         if depth != 8 or colour not in _CHANNELS or any(methods) or not width * height:
             return None
         stride = 1 + width * _CHANNELS[colour]
-        if height * stride > _MAX_BYTES:
+        compressed = _compressed_rows(content)
+        if height * stride > _MAX_RATIO * len(compressed):
             return None
+        if height * stride > _MAX_BYTES:
+            raise OverflowError(f"A picture is too large: {height * width} pixels")
         inflater = zlib.decompressobj()
-        rows = inflater.decompress(_compressed_rows(content), height * stride + 1)
+        rows = inflater.decompress(compressed, height * stride + 1)
     except (struct.error, zlib.error, ValueError):
         return None
     if not inflater.eof or len(rows) != height * stride or max(rows[::stride]) > _PAETH:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -14,6 +15,11 @@ from pyspark.sql import functions as F
 from lensgraft.operators.sampling import DEFAULT_SEED
 from lensgraft.session import materialize
 
+# A fit runs a job per solver step, so smaller partitions than the first of these numbers of feature values cost more than
+# they give. Once there are enough partitions to keep a cluster busy, they grow to the second.
+FEWEST_VALUES, MOST_VALUES = 1 << 20, 1 << 24
+ENOUGH_PARTITIONS = 256
+
 
 @dataclass(frozen=True)
 class Family:
@@ -62,13 +68,20 @@ def family_named(name: str) -> Family:
     return FAMILIES[name]
 
 
-def stage_examples(examples: DataFrame, key: str, first_by: Sequence[str] = ()) -> DataFrame:
-    """Compute the examples once, in an order fixed by ``key``, ahead of the many passes that fitting makes.
+def in_fixed_layout(examples: DataFrame, key: str, n_values: int, first_by: Sequence[str] = ()) -> DataFrame:
+    """The examples, which hold ``n_values`` feature values, in partitions and an order that the data alone decides.
 
-    Bootstrap samples depend on row order. With the order fixed and the rows in the shared folder, a partition
-    that is rebuilt after losing an executor is the same as before, and nothing is featurized again.
+    Bootstrap samples follow the partitions and the order of their rows. In this layout a forest is the same on any
+    cluster and under any setting, and so is a partition that is rebuilt after losing an executor.
     """
-    return materialize(examples.repartition(key).sortWithinPartitions(*first_by, key))
+    n_partitions = max(min(n_values / FEWEST_VALUES, ENOUGH_PARTITIONS), n_values / MOST_VALUES, 1)
+    return examples.repartition(math.ceil(n_partitions), key).sortWithinPartitions(*first_by, key)
+
+
+def stage_examples(examples: DataFrame, key: str) -> DataFrame:
+    """Compute examples with ``features`` once, in a fixed layout, ahead of the many passes that fitting makes."""
+    computed = materialize(examples)
+    return materialize(in_fixed_layout(computed, key, computed.agg(F.sum(F.size("features"))).first()[0] or 0))
 
 
 def feature_vector(rows: DataFrame) -> Column:

@@ -1,32 +1,40 @@
-"""Applying many models that are kept as weights in one scan, and comparing them."""
+"""Applying any number of models that are kept as weights, and comparing them.
+
+Models come in batches of a bounded size, and each batch takes one scan. Their names are joined as a table.
+"""
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lensgraft.functions.numeric import constant_array, place_in
+from lensgraft.functions.numeric import place_in
 from lensgraft.operators import curves, metrics
 from lensgraft.operators.models import Model, decide_pictures
+from lensgraft.operators.sizing import join_lookup
 from lensgraft.operators.weights import decisions, prediction_of, probability_of
-from lensgraft.session import materialize, small_frame
+from lensgraft.session import materialize, small_frame, union_in_turn
+
+Batches = Iterable[Sequence[Model]]
 
+_CATALOG_SCHEMA = (
+    "model int, batch int, place int, network string, place_in_network int, model_name string, family string,"
+    " class_names array<string>"
+)
 
-def classify_with_each(vectors: DataFrame, models: Sequence[Model]) -> DataFrame:
+
+def classify_with_each(vectors: DataFrame, batches: Batches) -> DataFrame:
     """Apply every model to the sound vectors of its network.
 
     The result has one row per ``model_name`` and ``image_id``. Repeated vectors are dropped after scoring, so the
     shuffle moves a few numbers per row and not the vectors.
     """
-    decided = vectors.select("image_id", "label", F.posexplode(_vector_decisions(models)).alias("model", "decision"))
-    distinct = decided.where(F.col("decision").isNotNull()).dropDuplicates(["image_id", "model"])
-    family = _of_model([model.family for model in models])
-    decision = F.col("decision")
-    return distinct.select(
-        _of_model([model.name for model in models]).alias("model_name"),
+    family, decision = F.col("family"), F.col("decision")
+    return _decide_vectors(vectors, batches)[0].select(
+        "model_name",
         "image_id",
         "label",
         "decision",
@@ -35,68 +43,85 @@ def classify_with_each(vectors: DataFrame, models: Sequence[Model]) -> DataFrame
     )
 
 
-def evaluate_models(files: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Confusion counts, ratios and AUROC of every model on class files, which are decoded only once.
+def evaluate_models(files: DataFrame, batches: Batches) -> DataFrame:
+    """Confusion counts, ratios and AUROC of every model on class files, which are decoded once per batch.
 
     A model is judged on the pictures whose class it knows, and gets zeros if there are none.
     """
-    decided = materialize(decide_pictures(files, models).select("class_name", "decisions"))
-    label = place_in(_of_model([model.class_names for model in models], "array<string>"), F.col("class_name"))
-    prediction = prediction_of(_of_model([model.family for model in models]), F.col("score"))
-    scored = decided.select("class_name", F.posexplode("decisions").alias("model", "score"))
+    decided, catalog = _per_batch(files, ["class_name"], batches, decide_pictures)
+    each = materialize(decided).select("batch", "class_name", F.posexplode("decisions").alias("place", "score"))
+    label = place_in(F.col("class_names"), F.col("class_name"))
+    prediction = prediction_of(F.col("family"), F.col("score"))
+    scored = join_lookup(each, catalog, ["batch", "place"])
     scored = scored.withColumns({"label": label, "target": label, "prediction": prediction})
-
-    names = ({"model": number, "model_name": model.name} for number, model in enumerate(models))
     return (
-        small_frame(files.sparkSession, names, "model int, model_name string")
-        .join(metrics.binary_metrics(scored, ["model"]), "model", "left")
+        catalog.join(metrics.binary_metrics(scored, ["model"]), "model", "left")
         .join(curves.area_under_roc(scored, ["model"]), "model", "left")
         .select("model_name", F.col("n_counted").alias("n_images"), *metrics.COUNTS, *metrics.RATIOS, "auroc")
         .fillna(0)
     )
 
 
-def disagreements(vectors: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """For every two models: the images both predict, those they differ on, and who is right there.
+def disagreements(vectors: DataFrame, batches: Batches) -> DataFrame:
+    """For every two models, given by name: the images both predict, those they differ on, and who is right there.
 
     Each image is reduced to one pattern of outcomes and equal patterns are counted, so that the models are
     compared once per pattern and no table is joined with itself.
     """
-    models = sorted(models, key=lambda model: model.name)
-    decided = vectors.select("image_id", "label", _vector_decisions(models).alias("decisions"))
-    predictions = [prediction_of(F.lit(model.family), decided["decisions"][n]) for n, model in enumerate(models)]
-    patterns = (
-        decided.groupBy("image_id")
-        .agg(
-            F.array(*(F.max(each == 1) for each in predictions)).alias("predicted"),
-            F.array(*(F.max(each == decided["label"]) for each in predictions)).alias("correct"),
-        )
-        .groupBy("predicted", "correct")
+    decided, catalog = _decide_vectors(vectors, batches)
+    prediction = prediction_of(F.col("family"), F.col("decision"))
+    outcome = F.struct("model", (prediction == 1).alias("predicted"), (prediction == F.col("label")).alias("correct"))
+    images = decided.groupBy("image_id").agg(F.sort_array(F.collect_list(outcome)).alias("pattern"))
+    compared = (
+        images.groupBy("pattern")
         .count()
-    )
-
-    couples = [
-        {"a": a, "b": b, "model_a": models[a].name, "model_b": models[b].name}
-        for a, b in itertools.combinations(range(len(models)), 2)
-    ]
-    return (
-        patterns.select("*", F.inline(constant_array(couples, "struct<a int, b int, model_a string, model_b string>")))
-        .selectExpr("*", "predicted[a] != predicted[b] as differ")
-        .where("differ is not null")
-        .groupBy("model_a", "model_b")
+        .selectExpr("*", "posexplode(pattern) as (place, a)")
+        .selectExpr("count", "a", "explode(slice(pattern, place + 2, size(pattern))) as b")
+        .selectExpr("*", "if(a.predicted != b.predicted, count, 0) as differing")
+        .groupBy(F.col("a.model").alias("first"), F.col("b.model").alias("second"))
         .agg(
             F.expr("sum(count) as n_both"),
-            F.expr("sum(if(differ, count, 0)) as n_differ"),
-            F.expr("sum(if(differ and correct[a], count, 0)) as a_right"),
-            F.expr("sum(if(differ and correct[b], count, 0)) as b_right"),
+            F.expr("sum(differing) as n_differ"),
+            F.expr("sum(if(a.correct, differing, 0)) as a_right"),
+            F.expr("sum(if(b.correct, differing, 0)) as b_right"),
         )
     )
-
-
-def _vector_decisions(models: Sequence[Model]) -> Column:
-    return decisions(F.col("network"), F.col("features"), [(model.network, model.classifier) for model in models])
-
-
-def _of_model(values: Sequence, kind: str = "string") -> Column:
-    """The value that belongs to the row's ``model`` number."""
-    return constant_array(values, kind)[F.col("model")]
+    for number, name in (("first", "model_a"), ("second", "model_b")):
+        compared = join_lookup(compared, catalog.select("model", "model_name").toDF(number, name), [number])
+    return compared.select("model_a", "model_b", "n_both", "n_differ", "a_right", "b_right")
+
+
+def _decide_vectors(vectors: DataFrame, batches: Batches) -> tuple[DataFrame, DataFrame]:
+    """One row per image and model of one of its networks, with the ``decision``; and the catalog of all models."""
+
+    def decide(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+        weights = [(model.network, model.classifier) for model in models]
+        own = rows.where(F.col("network").isin(sorted({model.network for model in models})))
+        return own.withColumn("decisions", decisions(rows.sparkSession, F.col("network"), F.col("features"), weights))
+
+    decided, catalog = _per_batch(vectors, ["image_id", "network", "label"], batches, decide)
+    distinct = decided.distinct()
+    each = distinct.select("*", F.posexplode("decisions").alias("place_in_network", "decision"))
+    return join_lookup(each, catalog, ["batch", "network", "place_in_network"]), catalog
+
+
+def _per_batch(
+    rows: DataFrame, kept: Sequence[str], batches: Batches, decide: Callable[[DataFrame, Sequence[Model]], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``kept`` columns with the ``decisions`` of each ``batch``, and a catalog that says whose those are."""
+    records = []
+
+    def parts() -> Iterator[DataFrame]:
+        for batch, models in enumerate(batches):
+            per_network = Counter()
+            for place, model in enumerate(models):
+                numbers = {"model": len(records), "batch": batch, "place": place}
+                names = {"model_name": model.name, "family": model.family, "class_names": model.class_names}
+                records.append({**numbers, **names, "network": model.network, "place_in_network": per_network[model.network]})
+                per_network[model.network] += 1
+            yield decide(rows, models).select(*kept, F.lit(batch).alias("batch"), "decisions")
+        if not records:
+            yield rows.limit(0).selectExpr(*kept, "0 as batch", "array(0d) as decisions")
+
+    decided = union_in_turn(parts())
+    return decided, small_frame(rows.sparkSession, records, _CATALOG_SCHEMA)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from lensgraft.functions.matrices import to_lists
 from lensgraft.functions.network_input import InputSpec
 from lensgraft.operators.images import PixelFunction, map_pictures
 from lensgraft.operators.sizing import spread
-from lensgraft.session import shared_folder
+from lensgraft.session import share, shared_folder
 from lensgraft.sources import storage
 
 # From resized pictures to one row of features each.
@@ -27,12 +28,22 @@ FeatureFunction = Callable[[np.ndarray], np.ndarray]
 MAX_MODEL_BYTES = 2**31 - 1
 # A model up to this size travels with the tasks. A larger one is fetched as a file, once per executor.
 MAX_INLINE_MODEL_BYTES = 1 << 20
-# A model gets about this many input values at a time, and at least one picture, which bounds its activations.
-INFERENCE_VALUES = 1 << 15
 # Stored bytes times input values per picture that make a task worth starting.
 _WORK_PER_TASK = 1 << 31
 
 
+@dataclass(frozen=True)
+class Inference:
+    """How networks are run: on how many pictures at once, and by which of ONNX Runtime's providers, best first."""
+
+    batch_size: int = 32
+    providers: tuple[str, ...] = ("CPUExecutionProvider",)
+
+    def __post_init__(self) -> None:
+        if self.batch_size < 1 or not self.providers:
+            raise ValueError("Inference needs a batch of at least one picture, and a provider")
+
+
 @dataclass(frozen=True)
 class Network:
     """A trained network as an ONNX file, whose first output, flattened, is a picture's feature vector."""
@@ -40,6 +51,7 @@ class Network:
     name: str
     input: InputSpec
     model_file: bytes = field(repr=False)
+    inference: Inference = field(default=Inference(), compare=False, repr=False)
 
     value_type = pa.float32()
 
@@ -47,11 +59,10 @@ class Network:
         if not 0 < len(self.model_file) <= MAX_MODEL_BYTES:
             raise ValueError(f"The model file of network {self.name!r} is empty or larger than 2 GB")
 
-    def for_tasks(self, spark: SparkSession) -> Callable[[], FeatureFunction]:
-        """Make the model available to the executors, and return what a task calls to open it."""
-        spec = self.input
+    def for_tasks(self, spark: SparkSession) -> FeatureFunction:
+        """Make the model available to the executors, and return what runs it there."""
         if len(self.model_file) <= MAX_INLINE_MODEL_BYTES:
-            return partial(_open_model, self.model_file, spec)
+            return _Runner(self.model_file, self.input, self.inference)
 
         context = spark.sparkContext
         name = f"network-{context.applicationId}-{hashlib.sha256(self.model_file).hexdigest()}.onnx"
@@ -59,26 +70,37 @@ class Network:
             path = storage.qualified(spark, f"{shared_folder(spark)}/{name}")
             storage.write_bytes(spark, path, self.model_file)
             context.addFile(path)
-        return lambda: _open_model(SparkFiles.get(name), spec)
+        return _Runner(name, self.input, self.inference)
 
 
-def _open_model(model: bytes | str, spec: InputSpec) -> FeatureFunction:
-    """Inside a task: load an ONNX model, given as its content or its path, onto the task's own cores."""
-    import onnxruntime
+@dataclass(frozen=True)
+class _Runner:
+    """Runs an ONNX model, given as its content or as the name of a fetched file, and opens it on the first call."""
+
+    model: bytes | str
+    spec: InputSpec
+    inference: Inference
+
+    def __call__(self, resized: np.ndarray) -> np.ndarray:
+        entry, output = self._session.get_inputs()[0], self._session.get_outputs()[0]
+        # Exported models differ in where they want the channels, and some take only one picture at a time.
+        axes = (0, 2, 3, 1) if entry.shape[1] != 3 and entry.shape[3] == 3 else (0, 1, 2, 3)
+        step = 1 if entry.shape[0] == 1 else self.inference.batch_size
 
-    options = onnxruntime.SessionOptions()
-    options.intra_op_num_threads = TaskContext.get().cpus()
-    session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
-    entry, output = session.get_inputs()[0], session.get_outputs()[0]
-    # Exported models differ in where they want the channels, and some take only one picture at a time.
-    axes = (0, 2, 3, 1) if entry.shape[1] != 3 and entry.shape[3] == 3 else (0, 1, 2, 3)
-    step = 1 if entry.shape[0] == 1 else max(1, INFERENCE_VALUES // spec.n_values)
+        def infer(batch: np.ndarray) -> np.ndarray:
+            values = np.ascontiguousarray(self.spec.scaled(batch).transpose(axes))
+            return self._session.run([output.name], {entry.name: values})[0].reshape(len(batch), -1)
 
-    def infer(batch: np.ndarray) -> np.ndarray:
-        values = np.ascontiguousarray(spec.scaled(batch).transpose(axes))
-        return session.run([output.name], {entry.name: values})[0].reshape(len(batch), -1)
+        return np.concatenate([infer(resized[i : i + step]) for i in range(0, len(resized), step)])
 
-    return lambda resized: np.concatenate([infer(resized[i : i + step]) for i in range(0, len(resized), step)])
+    @cached_property
+    def _session(self) -> Any:
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = TaskContext.get().cpus()
+        model = SparkFiles.get(self.model) if isinstance(self.model, str) else self.model
+        return onnxruntime.InferenceSession(model, options, providers=self.inference.providers)
 
 
 @dataclass(frozen=True)
@@ -92,9 +114,9 @@ class Pooling:
     input = InputSpec(size=8, resize="nearest")
     value_type = pa.float64()
 
-    def for_tasks(self, spark: SparkSession) -> Callable[[], FeatureFunction]:
+    def for_tasks(self, spark: SparkSession) -> FeatureFunction:
         """As for a :class:`Network`, but there is nothing to ship or to open."""
-        return lambda: self._block_means
+        return self._block_means
 
     def _block_means(self, resized: np.ndarray) -> np.ndarray:
         size = self.input.size
@@ -127,19 +149,16 @@ def map_features(
     """
     check_featurizers(featurizers)
     specs = {featurizer.input for featurizer in featurizers}
-    shipped = [(each.name, each.input, each.for_tasks(rows.sparkSession)) for each in featurizers]
-
-    def start() -> PixelFunction:
-        opened = [(name, spec, open_in_task()) for name, spec, open_in_task in shipped]
-
-        def featurize(stacks: list[np.ndarray]) -> pa.Array:
-            inputs = {spec: spec.resized(stacks) for spec in specs}
-            return finish({name: run(inputs[spec]) for name, spec, run in opened})
+    spark = rows.sparkSession
+    # Shared, so that a worker opens each model once for all its tasks.
+    shipped = share(spark, [(each.name, each.input, each.for_tasks(spark)) for each in featurizers])
 
-        return featurize
+    def featurize(stacks: list[np.ndarray]) -> pa.Array:
+        inputs = {spec: spec.resized(stacks) for spec in {spec for _, spec, _ in shipped.value}}
+        return finish({name: run(inputs[spec]) for name, spec, run in shipped.value})
 
     n_values = sum(spec.n_values for spec in specs)
-    return map_pictures(spread(rows, _WORK_PER_TASK / n_values), start, result, working_bytes=n_values)
+    return map_pictures(spread(rows, _WORK_PER_TASK / n_values), featurize, result, working_bytes=n_values)
 
 
 def with_feature_sets(rows: DataFrame, featurizers: Sequence[Featurizer]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Checking, decoding and resizing pictures where they lie, without a shuffle.
 
-A table holds its pictures either as PNG bytes in ``content`` or, already decoded, as Spark's image struct in
-``image``. Every operator here and in :mod:`lensgraft.operators.featurize` takes both.
+A table holds its pictures either as files of any format in ``content`` or, already decoded, as Spark's image struct
+in ``image``. Every operator here and in :mod:`lensgraft.operators.featurize` takes both.
 """
 
 from __future__ import annotations
@@ -10,11 +10,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lensgraft.functions import paths, png
+from lensgraft.functions import formats, paths, png
 from lensgraft.functions.network_input import InputSpec
 from lensgraft.functions.pixels import picture_chunks
 
@@ -42,29 +43,32 @@ def is_sound_image(image: Column) -> Column:
     return (height >= 1) & (width >= 1) & channels.isin(*MODES) & complete
 
 
-def map_pictures(
-    rows: DataFrame, start: Callable[[], PixelFunction], result: pa.Field, working_bytes: int = 0
-) -> DataFrame:
+def map_pictures(rows: DataFrame, compute: PixelFunction, result: pa.Field, working_bytes: int = 0) -> DataFrame:
     """Replace each picture by a ``result`` computed from its pixels, which is null where the row holds no picture.
 
-    ``start`` runs once per task. The function it returns gets stacks of pictures and gives one value per picture,
-    for which it needs ``working_bytes`` of memory.
+    ``compute`` gets stacks of pictures and gives one value per picture, for which it needs ``working_bytes`` of memory.
     """
 
     @F.arrow_udf(from_arrow_type(result.type))
-    def from_pixels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = start()
-        for batch in batches:
-            for stacks, order in picture_chunks(batch, working_bytes):
+    def from_pixels(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for stacks, order in picture_chunks(*columns, working_bytes=working_bytes):
                 yield compute(stacks).take(order) if stacks else pa.nulls(len(order), result.type)
 
-    source = picture_column(rows)
-    picture = F.col(source)
-    if source == "image":
-        fields = (picture[name].alias(name) for name in ("height", "width", "nchannels", "data"))
-        picture = F.when(is_sound_image(picture), F.struct(*fields))
     # The result is repeatable; the mark only keeps the optimizer from copying this costly call into filters.
-    return rows.withColumn(result.name, from_pixels.asNondeterministic()(picture)).drop(source)
+    computed = from_pixels.asNondeterministic()(*_plain_png_or_pixels(rows))
+    return rows.withColumn(result.name, computed).drop(picture_column(rows))
+
+
+def _plain_png_or_pixels(rows: DataFrame) -> tuple[Column, Column]:
+    """Each picture either as a plain PNG file, which the task decodes with others of its shape, or as its pixels."""
+    if picture_column(rows) == "image":
+        image = F.col("image")
+        fields = (image[name].alias(name) for name in ("height", "width", "nchannels", "data"))
+        return F.lit(None).cast("binary"), F.when(is_sound_image(image), F.struct(*fields))
+    content = F.col("content")
+    is_plain = formats.is_plain_png(content)
+    return F.when(is_plain, content), F.when(~is_plain, formats.read_picture(rows.sparkSession, content))
 
 
 def picture_shape(rows: DataFrame) -> Column:
@@ -74,11 +78,12 @@ def picture_shape(rows: DataFrame) -> Column:
         return F.when(is_sound_image(image), F.struct(*(image[name].alias(name) for name, _ in _SHAPE)))
 
     @F.arrow_udf(from_arrow_type(pa.struct(_SHAPE)))
-    def checked_shape(contents: pa.Array) -> pa.Array:
+    def checked_shape(contents: pa.Array, decoded: pa.Array) -> pa.Array:
         entries = map(png.inflate, contents.to_numpy(zero_copy_only=False))
-        return pa.array([entry and entry[0] for entry in entries], pa.struct(_SHAPE))
+        inflated = pa.array([entry and entry[0] for entry in entries], pa.struct(_SHAPE))
+        return pc.coalesce(inflated, decoded.cast(inflated.type))
 
-    return checked_shape.asNondeterministic()("content")
+    return checked_shape.asNondeterministic()(*_plain_png_or_pixels(rows))
 
 
 def keep_pictures(rows: DataFrame, on_invalid: str = "drop", key: str = "path") -> DataFrame:
@@ -121,7 +126,7 @@ def decode_images(files: DataFrame) -> DataFrame:
         or_failed(F.try_element_at(modes, pixels["nchannels"])).alias("mode"),
         F.coalesce(pixels["data"], F.lit(b"")).alias("data"),
     )
-    decoded = map_pictures(files, lambda: describe, result)
+    decoded = map_pictures(files, describe, result)
     return decoded.withColumns({"image": image, "pixel_sum": pixels["total"]}).drop("_pixels")
 
 
@@ -140,10 +145,30 @@ def prepare_images(rows: DataFrame, spec: InputSpec) -> DataFrame:
         summaries = (pa.array(summarize(values, axis=1)) for summarize in _SUMMARIES.values())
         return pa.StructArray.from_arrays([pixels, *summaries], fields=fields)
 
-    prepared = map_pictures(rows, lambda: prepare, pa.field("_input", pa.struct(fields)), 8 * spec.n_values)
+    prepared = map_pictures(rows, prepare, pa.field("_input", pa.struct(fields)), 8 * spec.n_values)
     return prepared.where(F.col("_input").isNotNull()).select("*", "_input.*").drop("_input")
 
 
+def measure_colours(rows: DataFrame) -> DataFrame:
+    """Replace each picture by ``mean_red``, ``mean_green``, ``mean_blue`` and ``corner_mean``; null without a picture.
+
+    The last covers all three colours of the top left quarter, and so shows a picture that was flipped or turned.
+    """
+    names = ("mean_red", "mean_green", "mean_blue", "corner_mean")
+    result = pa.field("_means", pa.struct([(name, pa.float64()) for name in names]))
+
+    def means(stack: np.ndarray) -> np.ndarray:
+        count, height, width, _ = stack.shape
+        totals = stack.sum(axis=1, dtype=np.int64).sum(axis=1)[:, 2::-1]
+        corner = stack[:, : (height + 1) // 2, : (width + 1) // 2, :3].mean(axis=(1, 2, 3))
+        return np.column_stack([np.broadcast_to(totals / (height * width), (count, 3)), corner])
+
+    def measure(stacks: list[np.ndarray]) -> pa.Array:
+        return pa.StructArray.from_arrays(list(np.concatenate(list(map(means, stacks))).T), names)
+
+    return map_pictures(rows, measure, result).select("*", "_means.*").drop("_means")
+
+
 def file_statuses(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``size_bytes`` and a ``status`` that says whether the jobs can use the file.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from lensgraft.functions.numeric import constant_array, place_in
 from lensgraft.operators import classifiers
 from lensgraft.operators.featurize import Featurizer, featurize_images, map_features
 from lensgraft.operators.weights import Weights, decisions, prediction_of, probability_of
+from lensgraft.session import share
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,16 @@ class Model:
         """The name that the model is saved under."""
         return f"{self.network}_{self.family}"
 
+    @property
+    def fingerprint(self) -> str:
+        """What tells this model from another of the same name, such as a retrained one. Saving does not change it."""
+        parts = [repr((self.name, self.class_names, self.featurizer)).encode(), getattr(self.featurizer, "model_file", b"")]
+        if isinstance(self.classifier, Weights):
+            parts += [np.asarray(values).tobytes() for values in vars(self.classifier).values()]
+        else:
+            parts.append(self.classifier.uid.encode())
+        return hashlib.sha256(b"".join(parts)).hexdigest()[:32]
+
     def label_of(self, class_name: Column) -> Column:
         """The model's number for a class name, or null if it does not know the class."""
         return place_in(constant_array(self.class_names, "string"), class_name)
@@ -44,7 +56,7 @@ class Model:
         """Replace ``features`` by ``probability1``, ``prediction`` and ``predicted_class``; null gives nulls."""
         features = F.col("features")
         if isinstance(self.classifier, Weights):
-            decided = decisions(F.lit(self.network), features, [(self.network, self.classifier)])
+            decided = decisions(vectors.sparkSession, F.lit(self.network), features, [(self.network, self.classifier)])
             return self._from_decisions(vectors.withColumn("decisions", decided).drop("features"))
 
         # MLlib rejects null vectors, so they pass through as zeros whose outcome is discarded.
@@ -81,10 +93,10 @@ class Model:
 
 def decide_pictures(pictures: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Replace each picture by ``decisions``, one per weights model, made in the same pass as the features."""
-    weights = [(model.network, model.classifier) for model in models]
+    shipped = share(pictures.sparkSession, [(model.network, model.classifier) for model in models])
 
     def decide(features: Mapping[str, np.ndarray]) -> pa.Array:
-        return to_lists(np.column_stack([each.decide(features[network]) for network, each in weights]), pa.float64())
+        return to_lists(np.column_stack([each.decide(features[name]) for name, each in shipped.value]), pa.float64())
 
     featurizers = {model.network: model.featurizer for model in models}
     return map_features(pictures, list(featurizers.values()), decide, pa.field("decisions", pa.list_(pa.float64())))

@@ -78,7 +78,7 @@ def _spreads_and_losses(
     examples: DataFrame, family: str, planes: Sequence[LinearWeights]
 ) -> tuple[np.ndarray, list[float]]:
     """Each feature's standard deviation and each plane's mean loss, from one pass."""
-    margins = decisions(F.lit(family), F.col("features"), [(family, plane) for plane in planes])
+    margins = decisions(examples.sparkSession, F.lit(family), F.col("features"), [(family, each) for each in planes])
     sign = 2 * F.col("label") - 1
     mean_losses = (F.avg(_LOSSES[family](sign * F.col("margins")[number])) for number in range(len(planes)))
     scored = examples.withColumn("margins", margins)

@@ -17,7 +17,7 @@ SMALLEST_SPLIT_BYTES = 4 << 20
 
 MAX_BROADCAST_BYTES = 64 << 20
 # What a row of a broadcast hash table takes on top of its values.
-_ROW_OVERHEAD_BYTES = 48
+ROW_OVERHEAD_BYTES = 48
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -74,5 +74,5 @@ def join_lookup(
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
     return rows.agg(F.sum(row_bytes)).first()[0] or 0

@@ -10,6 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lensgraft.functions.numeric import constant_array, is_sound_vector
+from lensgraft.operators.sizing import join_lookup
+from lensgraft.session import materialize, overridden
+
+# Past this many keys in a task, by default 128, Spark gives up its table of sketches and sorts all values instead.
+_SKETCHES_PER_TASK = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 
 def sound_vectors(vectors: DataFrame, widths: Mapping[str, int]) -> DataFrame:
@@ -19,9 +24,15 @@ def sound_vectors(vectors: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     return vectors.where(network.isin(list(widths)) & is_sound_vector(F.col("features"), width))
 
 
-def distinct_vectors(vectors: DataFrame, widths: Mapping[str, int]) -> DataFrame:
+def sound_under(vectors: DataFrame, networks: DataFrame) -> DataFrame:
+    """As :func:`sound_vectors`, for all the networks of a table."""
+    widths = networks.select("network", F.size("biases").alias("_width"))
+    return join_lookup(vectors, widths, ["network"]).where(is_sound_vector(F.col("features"), F.col("_width"))).drop("_width")
+
+
+def distinct_vectors(vectors: DataFrame, networks: DataFrame) -> DataFrame:
     """The sound vectors, each image and network once."""
-    return sound_vectors(vectors, widths).dropDuplicates(["image_id", "network"])
+    return sound_under(vectors, networks).dropDuplicates(["image_id", "network"])
 
 
 def binary_examples(vectors: DataFrame, widths: Mapping[str, int]) -> DataFrame:
@@ -65,8 +76,11 @@ def scaling_stats(vectors: DataFrame) -> DataFrame:
     )
 
 
-def quantile_cuts(vectors: DataFrame, bins: int = 32, rank_error: float = 0.001) -> DataFrame:
-    """The ``bins - 1`` values that divide each feature into equally filled bins, from mergeable sketches."""
+def quantile_cuts(vectors: DataFrame, n_features: int, bins: int = 32, rank_error: float = 0.001) -> DataFrame:
+    """The ``bins - 1`` values that divide each feature into equally filled bins, from mergeable sketches.
+
+    ``n_features`` is their number over all networks. A task keeps a sketch for each, and so never sorts the values.
+    """
     fractions = constant_array([cut / bins for cut in range(1, bins)], "double")
     sketched = (
         _feature_values(vectors)
@@ -76,6 +90,8 @@ def quantile_cuts(vectors: DataFrame, bins: int = 32, rank_error: float = 0.001)
             F.percentile_approx("value", fractions, round(1 / rank_error)).alias("values"),
         )
     )
+    with overridden(vectors.sparkSession, _SKETCHES_PER_TASK, n_features + 1):
+        sketched = materialize(sketched)
     cuts = sketched.select("network", "feature", "n_images", F.posexplode("values").alias("index", "value"))
     return cuts.select("network", "feature", (F.col("index") + 1).alias("cut"), "n_images", "value")
 

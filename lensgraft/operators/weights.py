@@ -7,15 +7,17 @@ either fall out of code generation or outgrow it.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, Row
+from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lensgraft.functions.matrices import to_lists, to_matrix
+from lensgraft.session import share
 
 LINEAR_FAMILIES = ("LogisticRegression", "LinearSVC")
 TREE_FAMILIES = ("DecisionTree", "RandomForest")
@@ -68,22 +70,25 @@ class TreeWeights:
 Weights = LinearWeights | TreeWeights
 
 
-def decisions(network: Column, features: Column, weights: Sequence[tuple[str, Weights]]) -> Column:
-    """An array with the decision of each ``(network, weights)`` on a sound vector; null for other networks."""
+def decisions(spark: SparkSession, network: Column, features: Column, weights: Sequence[tuple[str, Weights]]) -> Column:
+    """An array with the decisions on a sound vector of those ``(network, weights)`` that are of its network, in order."""
+    by_network = defaultdict(list)
+    for name, classifier in weights:
+        by_network[name].append(classifier)
+    shipped = share(spark, by_network)
 
     @F.arrow_udf("array<double>")
     def decide(networks: pa.Array, vectors: pa.Array) -> pa.Array:
-        decided = np.ma.masked_all((len(vectors), len(weights)))
-        for name in {name for name, _ in weights}:
+        parts, places = [pa.nulls(1, pa.list_(pa.float64()))], np.zeros(len(vectors), int)
+        for name in shipped.value.keys() & pc.unique(networks.filter(vectors.is_valid())).to_pylist():
             rows = pc.indices_nonzero(pc.and_(pc.equal(networks, name), vectors.is_valid())).to_numpy()
-            if len(rows):
-                matrix = to_matrix(vectors.take(rows))
-                for number, (own, classifier) in enumerate(weights):
-                    if own == name:
-                        decided[rows, number] = classifier.decide(matrix)
-        return to_lists(decided, pa.float64())
-
-    return decide(network, features)
+            matrix = to_matrix(vectors.take(rows))
+            places[rows] = sum(map(len, parts)) + np.arange(len(rows))
+            parts.append(to_lists(np.column_stack([each.decide(matrix) for each in shipped.value[name]]), pa.float64()))
+        return pa.concat_arrays(parts).take(places)
+
+    # The mark keeps the optimizer from copying the call into filters that run before the vectors have been checked.
+    return decide.asNondeterministic()(network, features)
 
 
 def probability_of(family: Column, decision: Column) -> Column:

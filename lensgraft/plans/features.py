@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lensgraft.operators.changes import VERSION, files_as_changes, uploads_as_changes
 from lensgraft.operators.featurize import Featurizer, featurize_images, featurize_with_each
 from lensgraft.operators.manifest import label_by_name
+from lensgraft.session import union_in_turn
 from lensgraft.sources import storage
 from lensgraft.sources.keyed_table import KeyedTable
 
@@ -19,10 +20,15 @@ _LIVE_SCHEMA = (
 )
 
 
-def build_feature_table(files: DataFrame, featurizers: Sequence[Featurizer], path: str) -> DataFrame:
-    """Store one vector per picture and featurizer, grouped by ``network``, and return the table as read back."""
-    vectors = featurize_with_each(label_by_name(files), featurizers)
-    stored = vectors.select("path", "network", "class_name", F.col("features").cast("array<float>"))
+def build_feature_table(files: DataFrame, batches: Iterable[Sequence[Featurizer]], path: str) -> DataFrame:
+    """Store one vector per picture and featurizer, grouped by ``network``, and return the table as read back.
+
+    Each batch of featurizers takes one pass over the pictures.
+    """
+    columns = ("path", "network", "class_name", F.col("features").cast("array<float>"))
+    stored = union_in_turn(featurize_with_each(label_by_name(files), batch).select(*columns) for batch in batches)
+    if stored is None:
+        raise ValueError("A feature table needs at least one featurizer")
     return storage.replace_table(stored, path, "network")
 
 

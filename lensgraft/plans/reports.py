@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensgraft.operators import grid, metrics, past_runs
@@ -10,6 +10,7 @@ from lensgraft.operators.classifiers import PARAMETER_TYPES
 from lensgraft.operators.sizing import join_lookup, spread
 from lensgraft.session import materialize, run_concurrently
 from lensgraft.sources import exports, run_logs, run_table, storage
+from lensgraft.sources.text_lines import read_lines
 
 # Exported lines repeat so much that this many stored bytes hold about a hundred thousand of them.
 _EXPORT_BYTES_PER_TASK = 128 << 10
@@ -49,6 +50,19 @@ def import_run_logs(lines: DataFrame, records_path: str, rejects_path: str) -> D
     return _store_both(run_logs.log_records(headed), records_path, run_logs.rejected_log_lines(headed), rejects_path)
 
 
+def import_log_files(spark: SparkSession, pattern: str, output: str) -> DataFrame:
+    """Import real log files of any length into ``<output>/records`` and ``<output>/rejected``, and return the first.
+
+    A record may wrap over ``n_lines`` lines. Its ``log_id`` is the number that its file is named by, as in ``17.csv``, or
+    else a hash of the file's path.
+    """
+    headed = materialize(run_logs.with_header(materialize(run_logs.join_wrapped(read_lines(spark, pattern, "log_id")))))
+    number = F.regexp_extract("file_name", r"\A(-?\d+)\.csv\z", 1).try_cast("bigint")
+    named = headed.withColumn("log_id", F.coalesce(number, "log_id")).drop("file_name")
+    records, rejected = run_logs.log_records(named), run_logs.rejected_log_lines(named)
+    return _store_both(records, f"{output}/records", rejected, f"{output}/rejected")
+
+
 def import_exports(lines: DataFrame, predictions_path: str, rejects_path: str) -> DataFrame:
     """Store the predictions of exported files as one table, and return it. Lines that hold none are set aside."""
     predictions = exports.export_predictions(spread(lines, _EXPORT_BYTES_PER_TASK, "export_id", "line_no"))

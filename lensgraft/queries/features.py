@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from lensgraft.operators import featurize, vectors
 from lensgraft.operators.manifest import label_by_name
 from lensgraft.plans import features
 from lensgraft.session import scratch_folder
-from lensgraft.sources.networks import read_feature_widths, read_networks
+from lensgraft.sources.networks import NetworkTable, read_backbones, read_networks
 from lensgraft.sources.tables import read_table
 
 SOUND_VECTORS_SQL = """
@@ -39,13 +39,20 @@ def featurize_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every picture's vector under every network, and summarize each stored vector."""
-    networks = read_networks(read_table(spark, data_dir, "networks"))
-    return stored_feature_summary(read_table(spark, data_dir, "image_files"), networks)
+    return _stored_feature_summary(spark, data_dir, NetworkTable(read_table(spark, data_dir, "networks")).batches())
 
 
-def stored_feature_summary(files: DataFrame, networks: Sequence[featurize.Network]) -> DataFrame:
+def featurize_pretrained_backbones(
+    spark: SparkSession, data_dir: str, model_folder: str, inference: featurize.Inference = featurize.Inference()
+) -> DataFrame:
+    """As :func:`build_feature_table`, with the five backbones whose ONNX files lie in ``model_folder``."""
+    return _stored_feature_summary(spark, data_dir, [read_backbones(spark, model_folder, inference=inference)])
+
+
+def _stored_feature_summary(spark: SparkSession, data_dir: str, batches: Iterable[Sequence[featurize.Network]]) -> DataFrame:
     """Build a feature table with the given networks, and give each vector's length, maximum and checksums."""
-    stored = features.build_feature_table(files, networks, scratch_folder(files.sparkSession, "features"))
+    files = read_table(spark, data_dir, "image_files")
+    stored = features.build_feature_table(files, batches, scratch_folder(spark, "features"))
     values = F.col("features")
     return stored.select(
         "path",
@@ -96,12 +103,12 @@ def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every cut is a value that the feature really takes, and its rank is off by at most a thousandth of the images.
     """
-    return vectors.quantile_cuts(_distinct_vectors(spark, data_dir))
+    n_features = read_table(spark, data_dir, "networks").agg(F.sum(F.size("biases"))).first()[0]
+    return vectors.quantile_cuts(_distinct_vectors(spark, data_dir), n_features or 0)
 
 
 def _distinct_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    widths = read_feature_widths(read_table(spark, data_dir, "networks"))
-    return vectors.distinct_vectors(read_table(spark, data_dir, "feature_vectors"), widths)
+    return vectors.distinct_vectors(*(read_table(spark, data_dir, name) for name in ("feature_vectors", "networks")))
 
 
 def _each_value() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensgraft.operators.candidates import Range, SearchSpace, list_candidates
-from lensgraft.operators.featurize import Featurizer
+from lensgraft.operators.featurize import Featurizer, Inference
 from lensgraft.operators.manifest import label_by_name
 from lensgraft.operators.metrics import RATIOS
 from lensgraft.operators.models import Model
@@ -20,7 +20,7 @@ from lensgraft.plans.training import TrainingOutputs, TrainingSettings, run_expe
 from lensgraft.queries.fitting import CLASS_NUMBERS, KEY, QUICK_LINEAR, optional_network, read_examples
 from lensgraft.session import scratch_folder
 from lensgraft.sources.model_store import save_model
-from lensgraft.sources.networks import read_networks
+from lensgraft.sources.networks import NetworkTable, read_backbones, read_networks
 from lensgraft.sources.tables import read_table
 
 _LINEAR_RANGES = {"max_iter": Range(10, 20, 2), "reg_param": Range(0.01, 0.1, 2)}
@@ -39,10 +39,19 @@ def train_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "DecisionTree": {},
         "LinearSVC": QUICK_LINEAR,
     }
-    return training_summary(read_table(spark, data_dir, "image_files"), networks, TrainingSettings(space))
+    return _training_summary(read_table(spark, data_dir, "image_files"), networks, TrainingSettings(space))
 
 
-def training_summary(files: DataFrame, featurizers: Sequence[Featurizer], settings: TrainingSettings) -> DataFrame:
+def train_with_pretrained_backbones(
+    spark: SparkSession, data_dir: str, model_folder: str, inference: Inference = Inference()
+) -> DataFrame:
+    """The training job over a linear and a tree family, and the five backbones whose ONNX files lie in ``model_folder``."""
+    backbones = read_backbones(spark, model_folder, inference=inference)
+    settings = TrainingSettings({"LogisticRegression": QUICK_LINEAR, "RandomForest": {"num_trees": 10}}, folds=2)
+    return _training_summary(read_table(spark, data_dir, "image_files"), backbones, settings)
+
+
+def _training_summary(files: DataFrame, featurizers: Sequence[Featurizer], settings: TrainingSettings) -> DataFrame:
     """Run the training job and give the main figures of the record that it stored."""
     spark = files.sparkSession
     outputs = TrainingOutputs.under(scratch_folder(spark, "training"))
@@ -51,9 +60,9 @@ def training_summary(files: DataFrame, featurizers: Sequence[Featurizer], settin
 
 def train_from_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every network's vectors once, then find the best network for logistic regression without the pixels."""
-    networks = read_networks(read_table(spark, data_dir, "networks"))
+    networks = NetworkTable(read_table(spark, data_dir, "networks"))
     folder = scratch_folder(spark, "training")
-    vectors = build_feature_table(read_table(spark, data_dir, "image_files"), networks, f"{folder}/features")
+    vectors = build_feature_table(read_table(spark, data_dir, "image_files"), networks.batches(), f"{folder}/features")
     settings = TrainingSettings({"LogisticRegression": QUICK_LINEAR}, folds=2)
     return _main_figures(run_experiment_on_features(vectors, networks, settings, TrainingOutputs.under(folder)).record)
 
@@ -99,7 +108,7 @@ def resume_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """A search that stops after its first fold, and a second attempt that fits only what the stored scores lack."""
     space = {"LogisticRegression": {"max_iter": 20, "reg_param": Range(0.01, 0.1, 2)}, "DecisionTree": {}}
     progress = scratch_folder(spark, "searches")
-    _search(spark, data_dir, ["grainnet"], space, folds=3).score_folds([0], progress)
+    _search(spark, data_dir, ["grainnet"], space, folds=3).run(progress, folds=[0])
 
     result = _search(spark, data_dir, ["grainnet"], space, folds=3).run(progress)
     _save_winner(spark, data_dir, result)
@@ -144,6 +153,7 @@ def _save_winner(spark: SparkSession, data_dir: str, result: SearchResult) -> No
     network, family = result.winner.featurizer, result.winner.family
     model = Model(network, family, CLASS_NUMBERS, result.refit(), optional_network(spark, data_dir, network))
     save_model(spark, model, scratch_folder(spark, "models"))
+    result.close()
 
 
 def _per_candidate(result: SearchResult, *settings: str) -> DataFrame:

@@ -10,25 +10,38 @@ A model folder is an ordinary MLlib model with these additions::
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from lensgraft.functions.network_input import InputSpec
 from lensgraft.operators.classifiers import FAMILIES, family_named
-from lensgraft.operators.featurize import Featurizer, Network, Pooling
+from lensgraft.operators.featurize import Featurizer, Inference, Network, Pooling
 from lensgraft.operators.models import Model
 from lensgraft.operators.weights import LINEAR_FAMILIES, TREE_FAMILIES, LinearWeights, TreeWeights, Weights
 from lensgraft.sources import storage
-from lensgraft.sources.networks import catalog_rows, read_networks
+from lensgraft.sources.networks import SESSION_BYTES, named_rows, read_networks, row_batches
 
 
 def save_model(spark: SparkSession, model: Model, models_path: str, used_files: DataFrame | None = None) -> str:
-    """Save a fitted model as ``<models_path>/<network>_<family>``, replacing one of that name, and say where."""
+    """Save a fitted model as ``<models_path>/<network>_<family>``, replacing one of that name, and say where.
+
+    An earlier model is touched only once the new one has been written aside in full.
+    """
     path = f"{models_path}/{storage.escape_segment(model.name)}"
-    model.classifier.write().overwrite().save(path)
+    if not storage.exists(spark, path):
+        _write_model(spark, model, path, used_files)
+        return path
+    with storage.temporary_folder(spark, "model") as new_path:
+        _write_model(spark, model, aside := new_path(), used_files)
+        _write_model(spark, model, path, read_used_files(spark, aside))
+    return path
 
+
+def _write_model(spark: SparkSession, model: Model, path: str, used_files: DataFrame | None) -> None:
+    model.classifier.write().overwrite().save(path)
     description = {"network": model.network, "family": model.family, "class_names": model.class_names}
     if isinstance(model.featurizer, Network):
         description["input"] = asdict(model.featurizer.input)
@@ -38,22 +51,27 @@ def save_model(spark: SparkSession, model: Model, models_path: str, used_files:
     if used_files is not None:
         used_files.select("path").write.parquet(f"{path}/used_files")
     storage.write_bytes(spark, f"{path}/model.json", json.dumps(description, indent=2).encode())
-    return path
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
+def load_model(spark: SparkSession, path: str, inference: Inference = Inference()) -> Model:
     """Restore a model from its folder alone. What it is comes from the files, never from a folder's name."""
     description = json.loads(storage.read_bytes(spark, f"{path}/model.json"))
     network, family, featurizer = description["network"], description["family"], None
     if "input" in description:
         spec = InputSpec(**{**description["input"], "pixel_mean": tuple(description["input"]["pixel_mean"])})
-        featurizer = Network(network, spec, storage.read_bytes(spark, f"{path}/network.onnx"))
+        featurizer = Network(network, spec, storage.read_bytes(spark, f"{path}/network.onnx"), inference)
     elif "pooling" in description:
         featurizer = Pooling(**description["pooling"])
     classifier = family_named(family).model.load(storage.escape_glob(path))
     return Model(network, family, tuple(description["class_names"]), classifier, featurizer)
 
 
+def is_complete_classifier(spark: SparkSession, path: str, family: str) -> bool:
+    """Whether MLlib got as far as writing every part of a classifier's folder."""
+    parts = ["metadata", "data", *(["treesMetadata"] if family == "RandomForest" else [])]
+    return all(storage.has_parts(spark, f"{path}/{part}") for part in parts)
+
+
 def adopt_classifier(spark: SparkSession, path: str, featurizer: Featurizer, class_names: Sequence[str]) -> Model:
     """Complete a bare MLlib classifier that other tools saved. Its family is read from MLlib's own metadata."""
     saved_class = spark.read.json(f"{storage.escape_glob(path)}/metadata").first()["class"]
@@ -70,11 +88,22 @@ def read_used_files(spark: SparkSession, path: str) -> DataFrame | None:
     return storage.read_parquet(spark, listing, "path string") if storage.exists(spark, listing) else None
 
 
-def read_saved_models(
-    saved_models: DataFrame, networks: DataFrame | None = None, names: Sequence[str] | None = None
-) -> list[Model]:
-    """The named rows of a table of weights, or all. With ``networks``, the models can read pictures too."""
-    rows = catalog_rows(saved_models, "model_name", names)
+def read_saved_models(saved_models: DataFrame, networks: DataFrame | None, names: Sequence[str]) -> list[Model]:
+    """The named rows of a table of weights. With ``networks``, the models can read pictures too."""
+    return _models(named_rows(saved_models, "model_name", names), networks)
+
+
+def saved_model_batches(saved_models: DataFrame, networks: DataFrame | None = None) -> Iterator[list[Model]]:
+    """All rows of a table of weights by name, in batches whose weights and networks have a bounded size."""
+    n_values = F.coalesce(F.array_size("coefficients"), F.lit(0)) + 8 * F.coalesce(F.array_size("nodes"), F.lit(0))
+    size = 8 * n_values.cast("bigint")
+    if networks is not None:
+        files = networks.select("network", F.octet_length("model_file").alias("file_bytes"))
+        saved_models, size = saved_models.join(files, "network", "left"), size + F.greatest("file_bytes", F.lit(SESSION_BYTES))
+    return (_models(rows, networks) for rows in row_batches(saved_models, "model_name", size))
+
+
+def _models(rows: Sequence[Row], networks: DataFrame | None) -> list[Model]:
     needed = sorted({row.network for row in rows})
     featurizers = {} if networks is None else dict(zip(needed, read_networks(networks, needed)))
     return [

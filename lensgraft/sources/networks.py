@@ -2,54 +2,86 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lensgraft.functions.network_input import InputSpec
 from lensgraft.operators.backbones import BACKBONES
-from lensgraft.operators.featurize import Network
+from lensgraft.operators.featurize import Inference, Network
 from lensgraft.sources import storage
 
-# Networks and models become part of a query plan, so only this many are taken from a table at once.
-MAX_CATALOG_ROWS = 256
+# Networks and models are fetched, and sent to the executors, in batches of at most this size or a single row.
+BATCH_BYTES = 64 << 20
+# An open network costs a worker at least about this much, however small its file is.
+SESSION_BYTES = 1 << 20
 
+_NETWORK_COLUMNS = ("network", "input_size", "resize", "channel_order", "pixel_mean", "pixel_scale", "model_file")
 
-def read_backbones(spark: SparkSession, folder: str, words: Sequence[str] = tuple(BACKBONES)) -> list[Network]:
+
+def read_backbones(
+    spark: SparkSession, folder: str, words: Sequence[str] = tuple(BACKBONES), inference: Inference = Inference()
+) -> list[Network]:
     """Load ``<folder>/<word>.onnx`` for each word: the backbone exported up to its last hidden layer."""
     unknown = [word for word in words if word not in BACKBONES]
     if unknown:
         raise ValueError(f"Unknown backbones {unknown}; choose from {list(BACKBONES)}")
-    return [Network(*BACKBONES[word], storage.read_bytes(spark, f"{folder}/{word}.onnx")) for word in words]
-
-
-def read_networks(networks: DataFrame, names: Sequence[str] | None = None) -> list[Network]:
-    """The named rows of a networks table in the order given, or all of them by name."""
-    spec = ("input_size", "resize", "channel_order", "pixel_mean", "pixel_scale")
-    return [
-        Network(
-            row.network,
-            InputSpec(row.input_size, row.resize, row.channel_order, tuple(row.pixel_mean), row.pixel_scale),
-            bytes(row.model_file),
-        )
-        for row in catalog_rows(networks.select("network", *spec, "model_file"), "network", names)
-    ]
-
-
-def read_feature_widths(networks: DataFrame) -> dict[str, int]:
-    """The number of features of each network in a networks table."""
-    return dict(catalog_rows(networks.select("network", F.size("biases")), "network"))
-
-
-def catalog_rows(catalog: DataFrame, key: str, names: Sequence[str] | None = None) -> list[Row]:
-    """Fetch rows of a small table by name. A missing name, or more than ``MAX_CATALOG_ROWS`` rows, is an error."""
-    wanted = catalog if names is None else catalog.where(F.col(key).isin(list(names)))
-    rows = wanted.take(MAX_CATALOG_ROWS + 1)
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"More than {MAX_CATALOG_ROWS} values of {key}; name the ones to use")
-    found = {row[key]: row for row in rows}
-    missing = [name for name in names or () if name not in found]
+    return [Network(*BACKBONES[word], storage.read_bytes(spark, f"{folder}/{word}.onnx"), inference) for word in words]
+
+
+def read_networks(networks: DataFrame, names: Sequence[str]) -> list[Network]:
+    """The named rows of a networks table, in the order given."""
+    return [_network(row) for row in named_rows(networks.select(*_NETWORK_COLUMNS), "network", names)]
+
+
+class NetworkTable(Mapping[str, Network]):
+    """All networks of a table by name. Only the names are held; a model file is fetched when it is asked for."""
+
+    def __init__(self, networks: DataFrame) -> None:
+        self._table = networks.select(*_NETWORK_COLUMNS)
+        self._names = sorted(row.network for row in networks.select("network").collect())
+
+    def __getitem__(self, name: str) -> Network:
+        return read_networks(self._table, [name])[0]
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._names
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+    def batches(self) -> Iterator[list[Network]]:
+        """Every network, as many at a time as one pass over the pictures should run."""
+        size = F.greatest(F.octet_length("model_file"), F.lit(SESSION_BYTES))
+        return ([_network(row) for row in rows] for rows in row_batches(self._table, "network", size))
+
+
+def named_rows(catalog: DataFrame, key: str, names: Sequence[str]) -> list[Row]:
+    """Fetch rows by their unique ``key``. A missing name is an error."""
+    found = {row[key]: row for row in catalog.where(F.col(key).isin(list(names))).collect()}
+    missing = [name for name in names if name not in found]
     if missing:
         raise LookupError(f"No row has {key} {', '.join(map(repr, missing))}")
-    return [found[name] for name in (sorted(found) if names is None else names)]
+    return [found[name] for name in names]
+
+
+def row_batches(catalog: DataFrame, key: str, size: Column) -> Iterator[list[Row]]:
+    """All rows in the order of their unique ``key``, fetched in batches whose ``size`` is at most ``BATCH_BYTES``."""
+    names, held = [], 0
+    for name, n_bytes in sorted(catalog.select(key, size).collect()):
+        if names and held + n_bytes > BATCH_BYTES:
+            yield named_rows(catalog, key, names)
+            names, held = [], 0
+        names.append(name)
+        held += n_bytes
+    if names:
+        yield named_rows(catalog, key, names)
+
+
+def _network(row: Row) -> Network:
+    spec = InputSpec(row.input_size, row.resize, row.channel_order, tuple(row.pixel_mean), row.pixel_scale)
+    return Network(row.network, spec, bytes(row.model_file))

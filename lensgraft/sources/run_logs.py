@@ -54,13 +54,24 @@ SEARCHED_RANGES = {
 }
 
 
+def join_wrapped(lines: DataFrame) -> DataFrame:
+    """Join each line with those directly after it that start with a space, as long ranges wrap, and add ``n_lines``.
+
+    Any further column must be the same for all lines of a log.
+    """
+    line_no = F.col("line_no")
+    marked = lines.withColumn("first", F.when(~F.col("line").startswith(" ") | (line_no == 1), line_no))
+    filled = OrderedGroups.cut(marked, ["log_id"], "line_no").fill_forward("first")
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    entries = filled.groupBy(*lines.drop("line_no", "line").columns, F.col("first").alias("line_no"))
+    return entries.agg(F.count("*").cast("int").alias("n_lines"), whole.alias("line"))
+
+
 def with_header(lines: DataFrame) -> DataFrame:
     """The lines that are neither empty nor headers, each with the nearest ``header`` before it in its log."""
     line = F.col("line")
     is_header = line.startswith(HEADER_START)
-    marked = lines.where(line != "").select(
-        "log_id", "line_no", F.when(~is_header, line).alias("line"), F.when(is_header, line).alias("header")
-    )
+    marked = lines.where(line != "").withColumns({"line": F.when(~is_header, line), "header": F.when(is_header, line)})
     return OrderedGroups.cut(marked, ["log_id"], "line_no").fill_forward("header").where(line.isNotNull())
 
 
@@ -73,14 +84,15 @@ def log_records(headed: DataFrame) -> DataFrame:
 
     fields = {**_RESULTS, **SEARCHED_RANGES}
     values = (f"{reading.format(cell_under(headings))} as {name}" for name, (reading, headings) in fields.items())
-    return _with_cells(headed).where("size(cells) = size(headings)").selectExpr("log_id", "line_no", *values)
+    places = headed.drop("line", "header").columns
+    return _with_cells(headed).where("size(cells) = size(headings)").selectExpr(*places, *values)
 
 
 def rejected_log_lines(headed: DataFrame) -> DataFrame:
     """The other lines of :func:`with_header`, with the ``reason``."""
     rejected = _with_cells(headed).where("header is null or size(cells) != size(headings)")
     reason = F.when(F.col("header").isNull(), "no header").otherwise("wrong number of cells")
-    return rejected.select("log_id", "line_no", "line", reason.alias("reason"))
+    return rejected.select(*headed.drop("header").columns, reason.alias("reason"))
 
 
 def _with_cells(headed: DataFrame) -> DataFrame:

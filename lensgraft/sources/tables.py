@@ -45,6 +45,9 @@ SCHEMAS = {
     "fold_predictions": "run_id bigint, candidate int, fold int, image_id bigint, label int, score double",
     "run_log_lines": "log_id bigint, line_no bigint, line string",
     "export_lines": "export_id bigint, file_name string, line_no bigint, line string",
+    "run_log_files": "log_id bigint, content binary",
+    "photo_files": "path string, content binary",
+    "classifier_files": "path string, content binary",
 }
 
 

@@ -13,15 +13,15 @@ from lensgraft.session import materialize
 def read_lines(spark: SparkSession, pattern: str, id_column: str) -> DataFrame:
     """Each ``line`` of the files that match ``pattern``, with its ``line_no`` from 1 and its file's name and id.
 
-    The id is a hash of the file's path. A large file is read in pieces, so a line's place is the start of its
-    piece together with its order there.
+    The id is a hash of the file's path. Lines end at LF or CRLF. A
+    large file is read in pieces, so a line's place is the start of its piece together with its order there.
     """
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("order"))
-    lines = spark.read.text(pattern).select(
-        F.xxhash64("_metadata.file_path").alias(id_column),
+    lines = spark.read.text(pattern, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"),
         paths.from_uri(F.col("_metadata.file_name")).alias("file_name"),
         place.alias("place"),
-        F.col("value").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    numbered = OrderedGroups.cut(materialize(lines), [id_column], "place").with_position("line_no")
-    return numbered.select(id_column, "file_name", "line_no", "line")
+    numbered = OrderedGroups.cut(materialize(lines), ["file"], "place").with_position("line_no")
+    return numbered.select(F.col("file").alias(id_column), "file_name", "line_no", "line")

@@ -1,12 +1,16 @@
 """Running supplied networks over pictures."""
 
+from dataclasses import replace
+from types import SimpleNamespace
+
 import numpy as np
+import onnxruntime
 import pytest
 from pyspark import cloudpickle
 
 from lensgraft.operators import featurize
 from lensgraft.operators.backbones import BACKBONES
-from lensgraft.operators.featurize import POOLINGS, featurize_images, featurize_with_each
+from lensgraft.operators.featurize import POOLINGS, Inference, featurize_images, featurize_with_each
 from lensgraft.operators.images import decode_images
 from lensgraft.sources.networks import read_backbones, read_networks
 from lensgraft.sources.tables import read_table
@@ -19,7 +23,7 @@ from tests.support.png_files import encode, noise
 
 @pytest.fixture(scope="module")
 def networks(spark, sample):
-    return read_networks(read_table(spark, sample.folder, "networks"))
+    return read_networks(read_table(spark, sample.folder, "networks"), sorted(sample.networks))
 
 
 def test_features_depend_only_on_the_visible_pixels(spark, networks):
@@ -66,6 +70,21 @@ def test_backbones_get_their_own_input_in_either_export_layout(spark, tmp_path):
         assert row.features == pytest.approx(expected, rel=1e-3, abs=1e-3)
 
 
+def test_a_model_is_opened_once_and_given_whole_batches(spark, networks, monkeypatch):
+    calls = []
+
+    class Watched(onnxruntime.InferenceSession):
+        def run(self, outputs, inputs):
+            calls.append((self, len(inputs["input"])))
+            return super().run(outputs, inputs)
+
+    monkeypatch.setattr(onnxruntime, "InferenceSession", Watched)
+    monkeypatch.setattr(featurize.TaskContext, "get", lambda: SimpleNamespace(cpus=lambda: 1))
+    run, size = replace(networks[0], inference=Inference(batch_size=16)).for_tasks(spark), networks[0].input.size
+    assert [len(run(np.zeros((count, 3, size, size), np.uint8))) for count in (40, 3)] == [40, 3]
+    assert calls == [(calls[0][0], count) for count in (16, 16, 8, 3)]
+
+
 def test_missing_and_unknown_backbones_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="vgg16.onnx"):
         read_backbones(spark, str(tmp_path), ["vgg16"])

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lensgraft.operators.featurize import POOLINGS
+from lensgraft.operators.weights import LinearWeights
 from lensgraft.plans import features, reports, scoring
 from lensgraft.sources import storage
 from lensgraft.sources.model_store import read_saved_models
 from lensgraft.sources.run_table import read_runs
 from lensgraft.sources.tables import read_table
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 from tests.support.corpora import as_table, failing_once, two_classes
 
 
@@ -48,11 +49,33 @@ def test_scoring_goes_on_after_a_stop_and_after_lost_tasks(spark, model, tmp_pat
     assert scoring.score_remaining(spark, failing_once(files, "path"), model, results) == 30 - n_stored
     assert scoring.score_remaining(spark, files, model, results) == 0
     stored = scoring.read_results(spark, results)
-    assert stored.where("attempt = 2").count() == 30 - n_stored
+    assert scoring.read_results(spark, results, keep_invalid=True).where("attempt = 2").count() == 30 - n_stored
     columns = ("path", "probability1", "prediction")
     assert_same_rows(stored.select(*columns), model.predict(files).select(*columns).collect())
 
 
+def test_a_retrained_model_inherits_no_results(spark, model, tmp_path):
+    files, retrained = as_table(spark, two_classes(2)).coalesce(1), replace(model, classifier=LinearWeights([0] * 12, 1))
+    assert [scoring.score_remaining(spark, files, each, str(tmp_path)) for each in (model, retrained, model)] == [6, 6, 0]
+    assert_same_rows(scoring.read_results(spark, str(tmp_path), retrained).select("probability1"), [(1.0,)] * 4)
+
+
+def test_files_of_one_time_with_long_lists_of_gaps_are_scored_in_ranges_without_a_shuffle(spark, model, tmp_path, monkeypatch):
+    files, results = as_table(spark, two_classes(5)).withColumn("modified_at", F.now()).coalesce(1), str(tmp_path)
+    scoring.score_remaining(spark, files.where("path rlike '[024].png'"), model, results)
+    append, plans = storage.append_table, []
+
+    def watch(rows, path):
+        plans.append(plan_of(rows))
+        append(rows, path)
+
+    monkeypatch.setattr(storage, "append_table", watch)
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_BYTES", 150)
+    assert scoring.score_remaining(spark, files, model, results) == 6
+    assert len(plans) > 1 and not any(") Exchange" in plan for plan in plans)
+    assert_same_rows(scoring.read_results(spark, results, keep_invalid=True).select("path"), zip(two_classes(5)))
+
+
 def test_a_refresh_featurizes_only_what_changed(spark, awkward, tmp_path):
     files, uploads = (read_table(spark, awkward.folder, name) for name in ("image_files", "image_uploads"))
     table = features.live_features(spark, str(tmp_path))

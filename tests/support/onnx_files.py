@@ -1,18 +1,22 @@
-"""A one-node ONNX model, written as protocol buffer fields so that no further package is needed."""
+"""Tiny ONNX models, written as protocol buffer fields so that no further package is needed."""
 
 
 def channel_means(input_shape, spatial_axes):
     """A model that averages each channel. A side of ``input_shape`` is a number, or a name if it is free."""
+    return _model(input_shape, "ReduceMean", axes=spatial_axes)
+
+
+def block_means(size, block):
+    """A model that averages square blocks of each channel, and so gives 3 * (size // block) ** 2 features."""
+    return _model(["n", 3, size, size], "AveragePool", kernel_shape=[block, block], strides=[block, block])
+
+
+def _model(input_shape, operator, **attributes):
     sides = _message(*((1, _message((2 if isinstance(side, str) else 1, side))) for side in input_shape))
-    node = _message(
-        (1, "pixels"),
-        (2, "means"),
-        (4, "ReduceMean"),
-        (5, _message((1, "axes"), *((8, axis) for axis in spatial_axes), (20, 7))),
-    )
+    settings = ((5, _message((1, name), *((8, each) for each in values), (20, 7))) for name, values in attributes.items())
     graph = _message(
-        (1, node),
-        (2, "channel_means"),
+        (1, _message((1, "pixels"), (2, "means"), (4, operator), *settings)),
+        (2, operator),
         (11, _message((1, "pixels"), (2, _message((1, _message((1, 1), (2, sides))))))),
         (12, _message((1, "means"), (2, _message((1, _message((1, 1))))))),
     )

@@ -1,11 +1,11 @@
 """A folder of the standard tables, read without Spark."""
 
 from functools import cache, cached_property
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 
-from lensgraft.sources.tables import SCHEMAS
 from tests.support import plain, png_files
 
 
@@ -18,8 +18,8 @@ class Tables:
     def sql(self, query):
         """The result of a DuckDB query as an Arrow table."""
         with duckdb.connect() as connection:
-            for name in SCHEMAS:
-                connection.read_parquet(f"{self.folder}/{name}.parquet").create_view(name)
+            for path in Path(self.folder).glob("*.parquet"):
+                connection.read_parquet(str(path)).create_view(path.stem)
             return connection.sql(query).to_arrow_table()
 
     @cached_property
