@@ -40,7 +40,9 @@ MIN_MARGIN = 0.01
 MIN_MATCH_BY_LEVEL = {6: 6, 19: 3}
 CLEAR_MARGIN = 0.05
 
-# A text is compressed as a sentence among others. The zeros keep zstandard from storing a very short one verbatim.
+# A long text would soon become its own best dictionary, so it is compressed in parts and their sizes are added.
+_PART_BYTES = 4096
+# A part is compressed as a sentence among others. The zeros keep zstandard from storing a very short one verbatim.
 _FRAME = bytes(64) + b". %b "
 _VERDICT = "lang_pred string, score double, rejected boolean"
 
@@ -56,9 +58,9 @@ class LanguageModel:
         languages = list(self.dictionaries)
         if len(languages) < 2:
             return (languages[0], 1.0) if languages else (UNDETERMINED, 0.0)
-        framed = _FRAME % text
+        parts = [_FRAME % text[start : start + _PART_BYTES] for start in range(0, max(len(text), 1), _PART_BYTES)]
         for compressors in self._compressors:
-            sizes = [len(compressor.compress(framed)) for compressor in compressors]
+            sizes = [sum(map(len, map(compressor.compress, parts))) for compressor in compressors]
             best, second = sorted(sizes)[:2]
             if 1 - best / second >= CLEAR_MARGIN:
                 break
