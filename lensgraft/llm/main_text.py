@@ -1,6 +1,6 @@
 """Extracting the main text of web pages by scoring their trees.
 
-Page furniture that the markup names as such is set aside first. Every remaining block then earns points for its length and
+Page furniture and comments are set aside first. Every remaining block then earns points for its length and
 its commas, and passes them to its ancestors, less to the further ones. A container's score is discounted by the share of
 its text that is in links. The best container is kept, with those of its siblings that read like parts of the same text.
 
@@ -16,25 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lensgraft.llm.documents import TEXT_BYTES_PER_TASK
-from lensgraft.llm.page_outline import HEADINGS, PARAGRAPHS, Container, TextBlock, outline
+from lensgraft.llm.page_furniture import without_furniture
+from lensgraft.llm.page_outline import HEADINGS, PARAGRAPHS, Outline, TextBlock
 from lensgraft.operators.sizing import spread
 
-# Elements, and words of classes, ids and roles, by which pages commonly mark their furniture and their content.
-FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
-FURNITURE_NAMES = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies copyright dialog disclaimer discussion footer masthead menu modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo related replies reply responses share sharing sidebar signup social"
-    " sponsor sponsored subscribe toolbar widget".split()
-)
+# Elements, and words of classes, ids and roles, by which pages commonly mark their content.
 CONTENT_NAMES = {"article", "body", "content", "entry", "main", "post", "story", "text"}
 
 # The shares of a block's points that go to its container, and to the ancestors above that.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 8)
 # A container counts this many times if it is marked as content, and again if it holds the page's title.
 CONTENT_BONUS = 1.5
-# A sibling is kept if it has this share of the best score. Text with a greater share of links than the other is a menu.
-SIBLING_SHARE = 0.2
+# A sibling is kept if it has this share of the best score, and this many points.
+SIBLING_SHARE, SIBLING_POINTS = 0.2, 8
+# Text with a greater share of links is a menu.
 MAX_LINK_DENSITY = 0.5
 # A block needs this many characters for its full points, and a loose paragraph beside the best container this many.
 SENTENCE_CHARS, PARAGRAPH_CHARS = 25, 80
@@ -52,32 +47,16 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    tree, blocks = outline(html)
-    furniture = _inherited(tree, _furniture(tree, blocks))
-    blocks = [block for block in blocks if not furniture[block.container]]
-    n_chars = _totals(tree, blocks, lambda block: len(block.text))
-    n_link_chars = _totals(tree, blocks, lambda block: block.n_link_chars)
+    page = without_furniture(Outline.of(html))
+    n_chars, n_link_chars = page.totals(lambda block: len(block.text)), page.totals(lambda block: block.n_link_chars)
     density = [links / max(chars, 1) for links, chars in zip(n_link_chars, n_chars)]
-    n_titles = _totals(tree, blocks, lambda block: tree[block.container].tag == "h1")
+    scores = [points * (1 - links) for points, links in zip(_passed_points(page), density)]
 
-    scores = _passed_points(tree, blocks)
-    for number, container in enumerate(tree):
-        is_content = container.tag in CONTENT_NAMES or bool(container.names & CONTENT_NAMES)
-        scores[number] *= (1 - density[number]) * CONTENT_BONUS ** (is_content + (n_titles[number] > 0))
-    best = _whole_article(tree, scores.index(max(scores)), n_chars)
-
-    def belongs(number):
-        tag = tree[number].tag
-        if tag in PARAGRAPHS:
-            return tag in HEADINGS or n_chars[number] >= PARAGRAPH_CHARS and density[number] < MAX_LINK_DENSITY
-        is_alike = (tag, tree[number].names) == (tree[best].tag, tree[best].names) and (tag == "section" or tree[best].names)
-        return is_alike or scores[number] >= SIBLING_SHARE * max(scores) or n_titles[number] and not n_titles[best]
-
-    stands_alone = best == 0 or tree[best].tag in ("article", "main")
-    siblings = [] if stands_alone else [n for n, other in enumerate(tree) if n and other.parent == tree[best].parent]
-    kept = _inherited(tree, {best, *filter(belongs, siblings)})
-    menus = _inherited(tree, _menus(tree, density, kept) - {best})
-    return "\n".join(block.text for block in blocks if kept[block.container] and not menus[block.container])
+    best = _whole_article(page, scores.index(max(scores)), n_chars)
+    kept = page.inside({best, *_fitting_siblings(page, best, scores, n_chars, density)})
+    boxes = page.tagged("div", "ol", "section", "ul") - {best}
+    menus = {number for number in boxes if kept[number] and density[number] > MAX_LINK_DENSITY}
+    return "\n".join(block.text for block in page.without(menus).blocks if kept[block.container])
 
 
 def _points(block: TextBlock) -> float:
@@ -85,39 +64,23 @@ def _points(block: TextBlock) -> float:
     return (1 + n_commas + min(len(block.text) / 100, 3)) * min(len(block.text) / SENTENCE_CHARS, 1)
 
 
-def _passed_points(tree: list[Container], blocks: list[TextBlock]) -> list[float]:
-    scores = [0.0] * len(tree)
-    for block in blocks:
-        own, points = tree[block.container], _points(block)
+def _passed_points(page: Outline) -> list[float]:
+    scores = [0.0] * len(page.tree)
+    for block in page.blocks:
+        own, points = page.tree[block.container], _points(block)
         number = own.parent if own.tag in PARAGRAPHS else block.container
         for share in ANCESTOR_SHARES:
             scores[number] += share * points
             if number == 0:
                 break
-            number = tree[number].parent
-    return scores
-
-
-def _furniture(tree: list[Container], blocks: list[TextBlock]) -> set[int]:
-    """The containers marked as furniture. A name or a form does not count if it wraps the page's title and most of its text."""
-    n_chars = _totals(tree, blocks, lambda block: len(block.text) - block.n_link_chars)
-    in_main = _inherited(tree, {number for number, container in enumerate(tree) if container.tag == "main"})
-    in_article = _inherited(tree, {number for number, container in enumerate(tree) if container.tag == "article"})
-    n_main = _totals(tree, blocks, lambda block: in_main[block.container])
-    n_titles = _totals(tree, blocks, lambda block: tree[block.container].tag == "h1")
+            number = page.tree[number].parent
+    marks = (bool(({box.tag} | box.names) & CONTENT_NAMES) + bool(n) for box, n in zip(page.tree, page.titles()))
+    return [score * CONTENT_BONUS**n_marks for score, n_marks in zip(scores, marks)]
 
-    def is_furniture(number, container):
-        if container.tag in FURNITURE_TAGS or container.tag == "header" and not (in_article[number] or in_main[number]):
-            return True
-        wraps_page = n_main[number] and not in_main[number] or n_titles[number] and 2 * n_chars[number] > n_chars[0]
-        return (container.tag == "form" or container.names & FURNITURE_NAMES) and not wraps_page
 
-    return {number for number, container in enumerate(tree) if is_furniture(number, container)}
-
-
-def _whole_article(tree: list[Container], best: int, n_chars: list[int]) -> int:
+def _whole_article(page: Outline, best: int, n_chars: list[int]) -> int:
     """The article element around the best container, or else the outermost wrapper that adds no text to it."""
-    number = best
+    tree, number = page.tree, best
     while number and tree[number].tag != "article":
         number = tree[number].parent
     if number:
@@ -127,25 +90,18 @@ def _whole_article(tree: list[Container], best: int, n_chars: list[int]) -> int:
     return best
 
 
-def _menus(tree: list[Container], density: list[float], kept: list[bool]) -> set[int]:
-    """Lists and boxes inside the kept text that are mostly links."""
-    boxes = (number for number, container in enumerate(tree) if container.tag in ("div", "ol", "section", "ul"))
-    return {number for number in boxes if kept[number] and density[number] > MAX_LINK_DENSITY}
-
-
-def _inherited(tree: list[Container], marked: set[int]) -> list[bool]:
-    """For each container, whether it or an ancestor is marked."""
-    flags = [0 in marked]
-    for number, container in enumerate(tree[1:], 1):
-        flags.append(number in marked or flags[container.parent])
-    return flags
+def _fitting_siblings(page: Outline, best: int, scores: list[float], n_chars: list[int], density: list[float]) -> set[int]:
+    """The siblings that go on with the best container's text. Nothing comes before its title, or beside an article."""
+    own, n_titles, enough = page.tree[best], page.titles(), max(SIBLING_SHARE * max(scores), SIBLING_POINTS)
+    if best == 0 or own.tag in ("article", "main"):
+        return set()
 
+    def fits(number: int) -> bool:
+        box = page.tree[number]
+        if box.tag in PARAGRAPHS:
+            return box.tag in HEADINGS or n_chars[number] >= PARAGRAPH_CHARS and density[number] < MAX_LINK_DENSITY
+        is_alike = box == own and (box.tag == "section" or box.names)
+        return is_alike or scores[number] >= enough or n_titles[number] and not n_titles[best]
 
-def _totals(tree: list[Container], blocks: list[TextBlock], measure) -> list[int]:
-    """For each container, the sum of a measure over all the blocks inside it."""
-    totals = [0] * len(tree)
-    for block in blocks:
-        totals[block.container] += measure(block)
-    for number in range(len(tree) - 1, 0, -1):
-        totals[tree[number].parent] += totals[number]
-    return totals
+    candidates = range(best if n_titles[best] else 1, len(page.tree))
+    return {number for number in candidates if page.tree[number].parent == own.parent and fits(number)}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -42,14 +43,51 @@ class TextBlock:
     n_link_chars: int
 
 
-def outline(html: str) -> tuple[list[Container], list[TextBlock]]:
+@dataclass(frozen=True)
+class Outline:
     """The containers and the visible blocks of a page, both in page order."""
-    reader = _Reader()
-    # The parser rejects marked sections that it does not know, which browsers take as comments.
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
-    reader.end_block()
-    return reader.containers, reader.blocks
+
+    tree: list[Container]
+    blocks: list[TextBlock]
+
+    @classmethod
+    def of(cls, html: str) -> Outline:
+        """Read a page."""
+        reader = _Reader()
+        # The parser rejects marked sections that it does not know, which browsers take as comments.
+        reader.feed(html.replace("<![", "<! ["))
+        reader.close()
+        reader.end_block()
+        return cls(reader.containers, reader.blocks)
+
+    def tagged(self, *tags: str) -> set[int]:
+        """The numbers of the containers with one of the tags."""
+        return {number for number, container in enumerate(self.tree) if container.tag in tags}
+
+    def inside(self, marked: set[int]) -> list[bool]:
+        """For each container, whether it or an ancestor is marked."""
+        flags = [0 in marked]
+        for number, container in enumerate(self.tree[1:], 1):
+            flags.append(number in marked or flags[container.parent])
+        return flags
+
+    def without(self, marked: set[int]) -> Outline:
+        """The page less the blocks inside the marked containers."""
+        gone = self.inside(marked)
+        return Outline(self.tree, [block for block in self.blocks if not gone[block.container]])
+
+    def totals(self, measure: Callable[[TextBlock], int]) -> list[int]:
+        """For each container, the sum of a measure over all the blocks inside it."""
+        totals = [0] * len(self.tree)
+        for block in self.blocks:
+            totals[block.container] += measure(block)
+        for number in range(len(self.tree) - 1, 0, -1):
+            totals[self.tree[number].parent] += totals[number]
+        return totals
+
+    def titles(self) -> list[int]:
+        """For each container, the number of first-level headings inside it."""
+        return self.totals(lambda block: self.tree[block.container].tag == "h1")
 
 
 @dataclass(frozen=True)
