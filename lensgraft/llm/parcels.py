@@ -18,8 +18,9 @@ from lensgraft.llm.arrays import binary_column, radix_order, run_starts, utf8_by
 
 SCHEMA = "address long, n_records long, template binary, varying binary, payload binary"
 
-# An address gets about this many records, which bounds the memory of the task that receives them.
-RECORDS_PER_ADDRESS = 1 << 19
+# An address gets about this many records. That bounds the memory of the task that receives them, and keeps its arrays
+# small enough to be reused from one address to the next.
+RECORDS_PER_ADDRESS = 1 << 17
 
 
 def addresses_for(n_records: float) -> int:

@@ -1,6 +1,6 @@
 """A distributed suffix array by the difference cover modulo 3 (Kärkkäinen, Sanders and Burkhardt, 2006).
 
-The text lies in *blocks* of about a megabyte. On level k a symbol stands for 3**k bytes, and the symbol after the one
+The text lies in *blocks* of a bounded size. On level k a symbol stands for 3**k bytes, and the symbol after the one
 at position p is at p + 3**k. The level's *sample* are the positions whose ternary digit k is not 0. Each level
 
 1. sorts the triples of symbols at its sampled positions and names them by their order,
@@ -31,10 +31,12 @@ from lensgraft.llm.arrays import bucket_of, offsets_of, over_runs, radix_order,
 from lensgraft.llm.staging import Stage
 from lensgraft.llm.windows import fingerprints, merge_spans
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 # With these, the sample of one sort that is collected stays below 120 MB, and its range bounds below 8 MB.
 MAX_RANGES = 1 << 17
 SAMPLES_PER_RANGE = 16
+# The sample comes from one block in this many, as long as that leaves it several dozen blocks.
+_BLOCKS_PER_SAMPLED_BLOCK, _FEWEST_SAMPLED_BLOCKS = 8, 32
 
 # Suffixes that take no more symbols than this are sorted outright.
 _BASE_SYMBOLS = 4
@@ -114,13 +116,15 @@ class _SuffixSorter:
     ) -> DataFrame:
         """Sort the records of all blocks, and store what ``finish(order, number, records)`` makes of each range."""
         n_ranges = min(parcels.addresses_for(n_records), MAX_RANGES)
-        sample_rate = SAMPLES_PER_RANGE * n_ranges / max(n_records, 1)
+        one_in = min(max(self.n_bytes // (BLOCK_BYTES * _FEWEST_SAMPLED_BLOCKS), 1), _BLOCKS_PER_SAMPLED_BLOCK)
+        sampled = {name: rows.where(F.xxhash64("address") % one_in == 0) for name, rows in parts.items()}
+        sample_rate = one_in * SAMPLES_PER_RANGE * n_ranges / max(n_records, 1)
 
         def draw(number, block):
             records = records_of(number, block)
             return parcels.pack(records[np.random.default_rng(number).random(len(records)) < sample_rate], 0)
 
-        drawn = _per_block(parts, draw).toArrow() if n_ranges > 1 else []
+        drawn = _per_block(sampled, draw).toArrow() if n_ranges > 1 else []
         order = order_type(parcels.unpack(drawn) if len(drawn) else None, n_ranges)
 
         def deal(number, block):
