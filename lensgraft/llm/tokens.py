@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import os
-from array import array
-from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +12,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lensgraft.llm.arrays import offsets_of, ranges, utf8_bytes
+from lensgraft.llm.arrays import offsets_of, ranges
 from lensgraft.sources import storage
 
-# A worker forgets the words that it has encoded once they are this many.
-REMEMBERED_WORDS = 1 << 19
+# A worker forgets the words that it has encoded once they and their ids take this much memory.
+REMEMBERED_BYTES = 160 << 20
 
 _TEXTS_PER_CALL = 4096
 _PROBE = " It's 12,5  naïve\twords.\n\n(And)\r\nso\x0b on \x0c"
@@ -29,57 +28,63 @@ def read_tokenizer(spark: SparkSession, file_name: str, folder: str | None = Non
     return storage.read_bytes(spark, f"{folder}/{file_name}").decode()
 
 
-@dataclass
 class Encoder:
-    """Encodes without adding special tokens. Broadcast it, so that each worker loads the tokenizer once.
+    """Encodes without adding special tokens. Share it, so that each worker loads the tokenizer once.
 
     A tokenizer that drops white space gives a text the ids of its words in a row, so there each distinct word is encoded
     only once. Any other tokenizer is given the whole texts.
     """
 
-    definition: str
-    _known_words: dict[str, bytes] = field(default_factory=dict)
+    def __init__(self, definition: str) -> None:
+        self._definition = definition
+        self._forget_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts. A null is an empty text."""
         texts = pc.fill_null(texts, "")
         if not self._drops_white_space:
-            return _in_a_row(self._encode_each(texts.to_pylist()))
+            return self._encode_each(texts)
         words = pc.ascii_split_whitespace(texts)
         vocabulary = words.flatten().dictionary_encode()
-        ids, offsets = _in_a_row(self._encode_words(vocabulary.dictionary.to_pylist()))
-        chosen = vocabulary.indices.to_numpy()
-        lengths = np.diff(offsets)[chosen]
-        return ids[ranges(offsets[chosen], lengths)], offsets_of(lengths)[words.offsets.to_numpy()]
+        places, chosen = self._remember(vocabulary.dictionary), vocabulary.indices.to_numpy()
+        starts, lengths = self._offsets[places], (self._offsets[places + 1] - self._offsets[places])[chosen]
+        return self._ids[ranges(starts[chosen], lengths)], offsets_of(lengths)[words.offsets.to_numpy()]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
     def _drops_white_space(self) -> bool:
-        whole, *words = self._encode_each([_PROBE, *_PROBE.split()])
-        return whole == b"".join(words)
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[first : first + _TEXTS_PER_CALL] for first in range(0, len(texts), _TEXTS_PER_CALL))
-        batches = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
-        return [array("I", encoded.ids).tobytes() for batch in batches for encoded in batch]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        known = self._known_words
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = [word for word in words if word not in known]
-        known.update(zip(new, self._encode_each(new)))
-        return [known[word] for word in words]
-
-
-def _in_a_row(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = utf8_bytes(pa.array(encoded, pa.large_binary()))
-    return data.view(np.uint32), offsets // 4
+        return np.array_equal(*(self._encode_each(pa.array(texts))[0] for texts in ([_PROBE], _PROBE.split())))
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.zeros(0, np.uint32)], []
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32))
+            lengths += map(len, encodings)
+        return np.concatenate(ids), offsets_of(lengths)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Encode those of the distinct words that are new, and return where each is among the known ones."""
+        if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > REMEMBERED_BYTES:
+            self._forget_words()
+        places, asked_for = np.full(len(words), -1), pc.index_in(self._words, words)
+        places[asked_for.drop_null().to_numpy()] = pc.indices_nonzero(asked_for.is_valid()).to_numpy()
+
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        ids, offsets = self._encode_each(words.take(new))
+        self._words = pa.concat_arrays([self._words, words.take(new).cast(pa.string())])
+        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, len(self._ids) + offsets[1:])
+        return places
+
+    def _forget_words(self) -> None:
+        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
