@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ _SCHEMA = (
     "setting int, feature int, reg_param double, elastic_net double, n_images bigint, coefficient double,"
     " objective double"
 )
+# The corner of the hinge loss is rounded over about one part in this many of the margin.
+_SHARPNESS = 10_000.0
+# MLlib multiplies a bound by the feature's spread, which may be 0, so it has to be finite.
+_NO_BOUND = 1e30
 
 
 def _logistic_loss(agreement: Column) -> Column:
@@ -29,13 +34,29 @@ def _hinge_loss(agreement: Column) -> Column:
     return F.greatest(1 - agreement, F.lit(0.0))
 
 
-# Per family: its loss as a function of the margin towards the true class.
+def _fit_logistic(examples: DataFrame, width: int, **penalty: float) -> LinearWeights:
+    model = fit_classifier(examples, "LogisticRegression", max_iter=2000, tol=1e-7, **penalty)
+    return LinearWeights(model.coefficients.toArray(), model.intercept)
+
+
+def _fit_hinge(examples: DataFrame, width: int, reg_param: float) -> LinearWeights:
+    """A support vector classifier, fitted as the limit of a logistic regression.
+
+    MLlib's LinearSVC can stall in a corner of the hinge loss, many percent above the minimum. But for the true side t
+    and a large k, the logistic loss of k * (margin - t) is k times the hinge loss with its corner rounded. So -t
+    becomes one more feature, whose coefficient is held at k.
+    """
+    side = (1 - 2 * F.col("label")).cast("double")
+    extended = examples.withColumn("features", F.array_append(F.col("features").cast("array<double>"), side))
+    lower, upper = (Matrices.dense(1, width + 1, [*[bound] * width, _SHARPNESS]) for bound in (-_NO_BOUND, _NO_BOUND))
+    settings = {"lowerBoundsOnCoefficients": lower, "upperBoundsOnCoefficients": upper, "max_iter": 2000, "tol": 1e-7}
+    model = fit_classifier(extended, "LogisticRegression", reg_param=reg_param / _SHARPNESS, **settings)
+    return LinearWeights(model.coefficients.toArray()[:width] / _SHARPNESS, model.intercept / _SHARPNESS)
+
+
+# Per family: its loss as a function of the margin towards the true class, and what minimizes it.
 _LOSSES = {"LogisticRegression": _logistic_loss, "LinearSVC": _hinge_loss}
-# When each solver may stop. The hinge loss has corners, around which a tighter tolerance only adds passes.
-_CONVERGENCE = {
-    "LogisticRegression": {"max_iter": 2000, "tol": 1e-7},
-    "LinearSVC": {"max_iter": 1000, "tol": 1e-4},
-}
+_FITS = {"LogisticRegression": _fit_logistic, "LinearSVC": _fit_hinge}
 
 
 def regularization_path(
@@ -48,19 +69,16 @@ def regularization_path(
 
     The result has one row per penalty and feature, with feature -1 for the intercept. Coefficients are on the
     features' own scale. ``objective`` is the mean loss plus the penalty on the standardized coefficients.
-
-    With only about a hundred examples or fewer, MLlib's LinearSVC can stall in a corner of the hinge loss, more than
-    a percent above the minimum. With a thousand it comes within a tenth of a percent.
     """
     if family not in _LOSSES:
         raise ValueError(f"Only {list(_LOSSES)} have a regularization path, not {family!r}")
-    n_images, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    measures = (F.count("*"), F.max(F.size("features")), F.min("label"), F.max("label"))
+    n_images, width, lowest, highest = examples.agg(*measures).first()
     if (lowest, highest) != (0, 1):
         raise ValueError("A regularization path needs examples of both class 0 and class 1")
 
     def fit(penalty: Mapping[str, float]) -> LinearWeights:
-        model = fit_classifier(examples, family, **_CONVERGENCE[family], **penalty)
-        return LinearWeights(model.coefficients.toArray(), model.intercept)
+        return _FITS[family](examples, width, **penalty)
 
     planes = run_concurrently(examples.sparkSession, fit, penalties, parallelism)
     spreads, losses = _spreads_and_losses(examples, family, planes)

@@ -1,12 +1,15 @@
 """Queries that fit single classifiers, judged on held-out examples and by what each kind of model must satisfy."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from lensgraft.operators.regularization import regularization_path
 from lensgraft.queries import fitting
+from lensgraft.session import small_frame
 from tests.support import plain
 from tests.support.compare import assert_columns, rows_of
 
@@ -183,6 +186,17 @@ def test_linear_svc_regularization_path(spark, sample):
     assert checked_objectives(result, examples, hinge_loss, penalties) == pytest.approx(lowest, rel=0.002)
 
 
+@pytest.mark.parametrize("size, separable", [(30, False), (40, False), (90, False), (30, True)])
+def test_the_hinge_objective_is_reached_on_few_examples_too(spark, sample, size, separable):
+    chosen = random.Random(size).sample(sorted(sample.examples("edgenet").items()), size)
+    examples = {image: (label, [*vector, 7.0, float(label * separable)]) for image, (label, vector) in chosen}
+    records = ({"label": label, "features": vector} for label, vector in examples.values())
+    rows = small_frame(spark, records, "label int, features array<float>").coalesce(1)
+    result = regularization_path(rows, "LinearSVC", [{"reg_param": 0.01}]).drop("elastic_net")
+    lowest = lowest_hinge_objective(examples, 0.01)
+    assert checked_objectives(result, examples, hinge_loss, [(0.01, 0)]) == pytest.approx([lowest], rel=0.005)
+
+
 def test_learning_curve_by_cap(spark, sample):
     result = fitting.learning_curve_by_cap(spark, sample.folder)
     assert_columns(
