@@ -11,13 +11,13 @@ from lensgraft.session import materialize
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """Given two columns of linked ids, return ``id`` and ``root`` for each id that reaches a smaller one.
 
-    Minima are aggregated on the map side and joined back, so no task gathers the neighbours of a busy node.
+    Minima are aggregated on the map side, stored and joined back, so Spark can split the neighbours of a busy node.
     """
     ends = links.columns
     pointing_down = links.select(F.greatest(*ends).alias("id"), F.least(*ends).alias("root")).where("id > root")
     edges = materialize(pointing_down.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_stars(_large_stars(edges)))
+        edges = materialize(_small_stars(materialize(_large_stars(edges))))
     return edges
 
 
@@ -31,10 +31,10 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to the smallest node it knows."""
     lowest = edges.groupBy("id").agg(F.min("root")).toDF("root", "lowest")
-    return edges.join(lowest, "root", "left").select("id", F.coalesce("lowest", "root").alias("root"))
+    return edges.join(materialize(lowest), "root", "left").select("id", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Each node hands itself and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("id").agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, "id").selectExpr("if(root = lowest, id, root) as id", "lowest as root").distinct()
+    return edges.join(materialize(lowest), "id").selectExpr("if(root = lowest, id, root) as id", "lowest as root").distinct()

@@ -66,10 +66,11 @@ def _groups(documents: Documents, shingle_words: int, threshold: float) -> DataF
         sets = stage(_shingle_sets(join_lookup(documents.texts, may_link, ["id"], "left_semi"), shingle_words))
 
         classes = sets.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n_copies"))
-        copies = stage(sets.select("id", "digest").join(classes, "digest").drop("digest"))
+        # An aggregate is stored before it is joined back, which lets Spark split the join of a very large class.
+        copies = stage(sets.select("id", "digest").join(stage(classes), "digest").drop("digest"))
         distinct = join_lookup(sets, copies.where("id = first").drop("first"), ["id"])
         n_shingles = sizes.join(may_link, "id").agg(F.sum("n_shingles")).first()[0] or 0
-        led = join_lookup(distinct, neighbourhoods(distinct, n_shingles, ratio), ["id"])
+        led = join_lookup(distinct, neighbourhoods(distinct, n_shingles, ratio, stage), ["id"])
         links = stage(join_regions(led, ratio, stage))
 
         roots = smallest_reachable(links.select("id", "root")).toDF("first", "root")

@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +21,15 @@ from lensgraft.llm import parcels
 from lensgraft.llm.arrays import bucket_of, over_runs, run_starts, small_batches
 from lensgraft.llm.documents import Documents
 from lensgraft.llm.shingles import Sets
+from lensgraft.llm.staging import Stage
 
 # Shingles are ordered by how many documents hold them, and those that this many hold rank as equally common.
 COMMON = 255
 
 _BATCH_BYTES = 4 << 20
 _BYTES_PER_WORD = 6
+# The counts of this many addresses are added up before they are sent to their documents.
+_ADDRESSES_PER_BUNDLE = 8
 
 
 def census(documents: Documents, n_words: int) -> DataFrame:
@@ -33,19 +37,23 @@ def census(documents: Documents, n_words: int) -> DataFrame:
     n_shingles = documents.n_bytes // _BYTES_PER_WORD
     n_addresses = parcels.addresses_for(n_shingles)
 
-    def count(_, records):
-        per_shingle = np.column_stack([records[:, 1], np.ones(len(records), int), _frequencies(records) == 1])
-        totals = _sums_by_id(per_shingle)
+    def tally(records):
+        return _sums_by_id(np.column_stack([records[:, 1], np.ones(len(records), int), _frequencies(records) == 1]))
+
+    def count(bundle):
+        each = (bundle.filter(pc.equal(bundle["address"], address)) for address in pc.unique(bundle["address"]))
+        totals = _sums_by_id(np.concatenate([tally(parcels.unpack(own)) for own in each]))
         return parcels.pack(totals, bucket_of(totals[:, 0], n_addresses))
 
     def add_up(_, totals):
         return pa.table(list(_sums_by_id(totals).T), ["id", "n_shingles", "n_unshared"])
 
     by_shingle = _by_shingle(documents.texts, partial(Sets.of_texts, n_words=n_words), n_shingles, enough=2)
-    return parcels.deliver(parcels.deliver(by_shingle, count), add_up, "id long, n_shingles long, n_unshared long")
+    bundles = by_shingle.withColumn("bundle", F.floor(F.col("address") / _ADDRESSES_PER_BUNDLE)).groupBy("bundle")
+    return parcels.deliver(bundles.applyInArrow(count, parcels.SCHEMA), add_up, "id long, n_shingles long, n_unshared long")
 
 
-def neighbourhoods(sets: DataFrame, n_shingles: int, threshold: Fraction) -> DataFrame:
+def neighbourhoods(sets: DataFrame, n_shingles: int, threshold: Fraction, stage: Stage) -> DataFrame:
     """``id`` and a sorted list of ``leaders`` for sets (``id``, ``shingles``), such that linked sets share a leader.
 
     The leader of a shingle is the smallest id that has it in its prefix. Near copies share most of their prefixes, so
@@ -67,9 +75,9 @@ def neighbourhoods(sets: DataFrame, n_shingles: int, threshold: Fraction) -> Dat
         return pa.table({"id": ids[chosen], "token": tokens[chosen]})
 
     by_shingle = _by_shingle(sets.select("id", "shingles"), Sets.from_column, n_shingles, enough=common)
-    prefixes = parcels.deliver(parcels.deliver(by_shingle, count), shared_prefixes, "id long, token long")
+    prefixes = stage(parcels.deliver(parcels.deliver(by_shingle, count), shared_prefixes, "id long, token long"))
     leaders = prefixes.groupBy("token").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    led = prefixes.join(leaders, "token").select("id", "leader").distinct()
+    led = prefixes.join(stage(leaders), "token").select("id", "leader").distinct()
     return led.groupBy("id").agg(F.sort_array(F.collect_list("leader")).alias("leaders"))
 
 
