@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from lensgraft.functions.numeric import computed_once
 from lensgraft.llm.prefix_sums import with_sums_before
 from lensgraft.llm.reply_order import with_reply_positions
+from lensgraft.operators.sizing import join_lookup
 from lensgraft.session import materialize
 
 MESSAGES_PER_PART = 256
 
 _MARKS = r"^[ \t]*+(>[> \t]*+)?"
+_QUOTED_LINE = r"(?dm)^[ \t]*+>"
 # A quoted line, and with it a line such as "On Monday, Ana wrote:" directly above.
 _QUOTATION = r"(?dm)^(?:[^\n]*+(?<=wrote:|writes:)\n)?[ \t]*+>[^\n]*+\n?"
 
@@ -39,13 +41,15 @@ def link_replies(
     text = F.regexp_replace(F.coalesce(text_col, F.lit("")), r"\r\n?", "\n")
     # In a struct, a null id joins like any other.
     rows = messages.select(F.struct(F.col(id_col).alias("id")), turn_col, role_col, text)
-    distinct = materialize(rows.toDF("conversation", "turn", "role", "text").distinct())
-    named = distinct.withColumn("message", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+    named = rows.toDF("conversation", "turn", "role", "text").withColumn("message", _digest(F.struct("*")))
+    heads = materialize(named.withColumn("has_quotes", F.col("text").rlike(_QUOTED_LINE)).drop("text").distinct())
 
     order = [F.asc_nulls_last("turn"), "role", "message"]
-    numbered = with_sums_before(named.drop("text"), ["conversation"], order, {"number": F.lit(1)})
+    numbered = with_sums_before(heads, ["conversation"], order, {"number": F.lit(1)})
     numbered = materialize(numbered.select("message", "conversation", "number", "turn"))
-    quoted = _quoted_parents(_passages(named).join(numbered, "message"))
+    quoting = heads.where("has_quotes").select("conversation").distinct()
+    parsed = _passages(join_lookup(named, quoting, ["conversation"], "left_semi", salt_by="message"))
+    quoted = _quoted_parents(parsed.join(numbered, "message"))
 
     previous = F.when(F.col("number") > 0, F.col("number") - 1)
     linked = numbered.join(quoted, ["conversation", "number"], "left").withColumns(
@@ -53,7 +57,8 @@ def link_replies(
     )
     parents = numbered.select("conversation", "number", "turn").toDF("conversation", "parent", "parent_turn")
     placed = with_reply_positions(materialize(linked)).join(parents, ["conversation", "parent"], "left")
-    return named.join(placed.drop("conversation", "turn"), "message").select(
+    # The only shuffle of the texts, which serves both to drop repeats and to join.
+    return named.dropDuplicates(["message"]).join(placed.drop("conversation", "turn"), "message").select(
         F.col("conversation.id").alias("conv_id"),
         "position",
         "turn",
@@ -75,6 +80,10 @@ def gather_conversations(linked: DataFrame, messages_per_part: int = MESSAGES_PE
     return parts.agg(F.sort_array(F.collect_list(message))["message"].alias("messages"))
 
 
+def _digest(row: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(F.to_json(row), 256), 1, 32))
+
+
 def _level(line: Column) -> Column:
     return F.regexp_count(F.regexp_extract(line, _MARKS, 1), F.lit(">"))
 
@@ -86,7 +95,7 @@ def _normalised(line: Column) -> Column:
 def _without_quotes(text: Column) -> Column:
     """The message's own lines. The empty lines that set quotes apart shrink to one, or to none at either end."""
     own = F.btrim(F.regexp_replace(F.regexp_replace(text, _QUOTATION, ""), r"\n{3,}", "\n\n"), F.lit("\n"))
-    return F.when(text.rlike(_QUOTATION), own).otherwise(text)
+    return F.when(text.rlike(_QUOTED_LINE), own).otherwise(text)
 
 
 def _passages(messages: DataFrame) -> DataFrame:
