@@ -37,4 +37,5 @@ def _large_stars(edges: DataFrame) -> DataFrame:
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Each node hands itself and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("id").agg(F.min("root").alias("lowest"))
-    return edges.join(materialize(lowest), "id").selectExpr("if(root = lowest, id, root) as id", "lowest as root").distinct()
+    joined = edges.join(materialize(lowest), "id")
+    return joined.selectExpr("if(root = lowest, id, root) as id", "lowest as root").distinct()

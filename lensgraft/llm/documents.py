@@ -34,7 +34,8 @@ class Documents:
     def of(cls, docs: DataFrame, id_col: str, text_col: str) -> Documents:
         """Rows without an id are no documents. Rows that share an id are one, which has the greatest of their texts."""
         rows = docs.where(F.col(id_col).isNotNull())
-        has_repeats, n_bytes = rows.agg(F.count("*") > F.count_distinct(id_col), F.sum(F.octet_length(text_col))).first()
+        measures = (F.count("*") > F.count_distinct(id_col), F.sum(F.octet_length(text_col)))
+        has_repeats, n_bytes = rows.agg(*measures).first()
         if has_repeats:
             whole = F.struct("*")
             ranked = rows.select(F.col(id_col).alias("id"), whole.alias("row"), F.col(text_col).alias("text"))
@@ -49,7 +50,7 @@ class Documents:
         return spread(narrow, TEXT_BYTES_PER_TASK, "id")
 
     def with_facts(self, facts: DataFrame, how: str = "inner") -> tuple[DataFrame, Column]:
-        """Join the rows with at most one row of ``facts`` per ``id``; return them and the struct column that holds it."""
+        """The rows joined with at most one row of ``facts`` per ``id``, and the struct column that holds it."""
         key, name = unused_name(self.rows, "_id"), unused_name(self.rows, "_facts")
         keyed = self.rows.withColumn(key, F.col(self.id_col).cast("long"))
         lookup = facts.select(F.col("id").alias(key), F.struct("*").alias(name))

@@ -99,8 +99,9 @@ def learn_languages(
     draw = F.xxhash64("text")
     start = F.pmod(F.shiftright(draw, 32), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
     excerpt = F.struct(draw.alias("draw"), F.substring("text", start.cast("int"), excerpt_chars).alias("text"))
-    slots = examples.where("text != ''").select("lang", F.pmod(draw, F.lit(n_slots)).alias("slot"), excerpt.alias("excerpt"))
-    drawn = slots.groupBy("lang", "slot").agg(F.min("excerpt").alias("excerpt"), F.count("*").alias("n_texts"))
+    slots = examples.where("text != ''").select("lang", F.pmod(draw, F.lit(n_slots)), excerpt)
+    by_slot = slots.toDF("lang", "slot", "excerpt").groupBy("lang", "slot")
+    drawn = by_slot.agg(F.min("excerpt").alias("excerpt"), F.count("*").alias("n_texts"))
     content = F.array_join(F.sort_array(F.collect_list("excerpt"))["text"], "\n").cast("binary")
     languages = drawn.groupBy("lang").agg(F.sum("n_texts").alias("n_texts"), content.alias("content")).collect()
     ordered = sorted(languages, key=lambda row: (-row.n_texts, row.lang))
@@ -136,7 +137,8 @@ def _verdict(docs: DataFrame, model: LanguageModel, min_margin: float, text_col:
                 for text, readable in zip(texts, has_letters)
             ]
             margins = np.array([margin for _, margin in found], float)
-            fields = [pa.array([name for name, _ in found], pa.string()), margins, (margins == 0) | (margins < min_margin)]
+            rejected = (margins == 0) | (margins < min_margin)
+            fields = [pa.array([name for name, _ in found], pa.string()), margins, rejected]
             yield pa.StructArray.from_arrays(fields, ["lang_pred", "score", "rejected"])
 
     return judge(text_col)

@@ -1,12 +1,12 @@
 """Extracting the main text of web pages by scoring their trees.
 
-Page furniture and comments are set aside first. Every remaining block then earns points for its length and
-its commas, and passes them to its ancestors, less to the further ones. A container's score is discounted by the share of
-its text that is in links. The best container is kept, with those of its siblings that read like parts of the same text.
+Page furniture and comments are set aside first. Every remaining block then earns points for its length and its commas,
+and passes them to its ancestors, less to the further ones. A container's score is discounted by the share of its text
+that is in links. The best container is kept, with those of its siblings that read like parts of the same text.
 
-A null page, or one without such text, gives the empty text. Broken markup is read as far as it goes, and pages of any length
-or depth are read whole. Of equal containers the first wins. Each row is handled alone and without a shuffle, so repeated
-rows stay repeated. An empty table gives no rows.
+A null page, or one without such text, gives the empty text. Broken markup is read as far as it goes, and pages of any
+length or depth are read whole. Of equal containers the first wins. Each row is handled alone and without a shuffle, so
+repeated rows stay repeated. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -90,7 +90,9 @@ def _whole_article(page: Outline, best: int, n_chars: list[int]) -> int:
     return best
 
 
-def _fitting_siblings(page: Outline, best: int, scores: list[float], n_chars: list[int], density: list[float]) -> set[int]:
+def _fitting_siblings(
+    page: Outline, best: int, scores: list[float], n_chars: list[int], density: list[float]
+) -> set[int]:
     """The siblings that go on with the best container's text. Nothing comes before its title, or beside an article."""
     own, n_titles, enough = page.tree[best], page.titles(), max(SIBLING_SHARE * max(scores), SIBLING_POINTS)
     if best == 0 or own.tag in ("article", "main"):

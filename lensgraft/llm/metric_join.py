@@ -46,8 +46,8 @@ def join_regions(sets: DataFrame, threshold: Fraction, stage: Stage) -> DataFram
     """Link the ``sets`` (``id``, ``n_copies``, ``shingles``, ``leaders``) that share a leader and are similar enough.
 
     Each leader starts a region, and a pair is judged under the first leader that it shares. The result has a row for
-    each set and final region in which it has links: ``id``, an id that it reaches (``root``) and ``n_links``, the number
-    of copies of its partners there.
+    each set and final region in which it has links: ``id``, an id that it reaches (``root``) and ``n_links``, the
+    number of copies of its partners there.
     """
     placed = sets.select("*", F.posexplode("leaders").alias("place", "leader"))
     begun = {
@@ -84,7 +84,8 @@ def _into_cells(members: DataFrame, threshold: Fraction, division: int) -> DataF
     pivots = (
         members.groupBy("region", "load", F.pmod(draw, F.lit(N_PIVOTS)).alias("slot"))
         .agg(F.min_by("shingles", draw).alias("pivot"))
-        .select(F.col("region").alias("of"), F.explode(F.sequence(F.lit(0), n_stripes - 1)).alias("to"), "slot", "pivot")
+        .select("region", F.explode(F.sequence(F.lit(0), n_stripes - 1)), "slot", "pivot")
+        .toDF("of", "to", "slot", "pivot")
     )
 
     def assign(stripe, drawn):
@@ -106,7 +107,7 @@ def _worth_dividing(cells: DataFrame, large: DataFrame, gain: float) -> DataFram
 
 
 def _into_tiles(members: DataFrame) -> DataFrame:
-    """Cut regions into stripes of half a task. Each tile holds one stripe, or two whose sides do not meet themselves."""
+    """Cut regions into stripes of half a task. A tile joins one stripe with itself or with one other."""
     n_stripes = F.ceil(2 * F.col("load") / TASK_LOAD)
     own, other = F.pmod(F.xxhash64("id"), n_stripes), F.col("other")
     side = F.when(own < other, 1 << _MAX_DIVISIONS + 1).when(own > other, 1 << _MAX_DIVISIONS + 2).otherwise(0)
@@ -114,7 +115,8 @@ def _into_tiles(members: DataFrame) -> DataFrame:
         "region": F.concat_ws(":", "region", F.least(own, other), F.greatest(own, other)),
         "away": F.col("away").bitwiseOR(side),
     }
-    return members.withColumn("other", F.explode(F.sequence(F.lit(0), n_stripes - 1))).withColumns(tiled).select(_COLUMNS)
+    copies = members.withColumn("other", F.explode(F.sequence(F.lit(0), n_stripes - 1)))
+    return copies.withColumns(tiled).select(_COLUMNS)
 
 
 def _join_in_tasks(members: DataFrame, threshold: Fraction) -> DataFrame:

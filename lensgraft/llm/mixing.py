@@ -1,9 +1,10 @@
 """Mixing sources to target weights by systematic sampling (Madow, 1949).
 
-Sizes are in words, runs of characters other than ASCII white space. Each source gets a target, and each of its documents
-then expects ``target / source_size`` copies. The expectations are summed along the source, one random offset is added,
-and a document is emitted once for each whole number that its step crosses. So it gets its expectation rounded up or down.
-Documents are lined up from the largest to the smallest, which keeps a source's words within one document of its target.
+Sizes are in words, runs of characters other than ASCII white space. Each source gets a target, and each of its
+documents then expects ``target / source_size`` copies. The expectations are summed along the source, one random offset
+is added, and a document is emitted once for each whole number that its step crosses. So it gets its expectation rounded
+up or down. Documents are lined up from the largest to the smallest, which keeps a source's words within one document of
+its target.
 
 The null source is a source of its own, and comes last. A null text or one without words has size 0 and is never taken.
 Ties in size are ordered by a seeded hash of the id, so reruns agree under any partitioning. Rows without an id are left
@@ -33,9 +34,9 @@ _ONE_COPY = 1 << 24
 class Mixture:
     """What to take from each source.
 
-    ``weights`` maps sources to weights, 0 for any it does not name, or is a pattern that repeats over the sources in the
-    order of their names. The sources share ``budget`` times the words of the corpus by weight, but none gives more than
-    ``max_epochs`` times its own; what it cannot give is shared among the others.
+    ``weights`` maps sources to weights, 0 for any it does not name, or is a pattern that repeats over the sources in
+    the order of their names. The sources share ``budget`` times the words of the corpus by weight, but none gives more
+    than ``max_epochs`` times its own; what it cannot give is shared among the others.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -52,7 +53,7 @@ class Mixture:
 def plan_mix(
     docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
 ) -> DataFrame:
-    """Per document: its id, ``size``, its source's ``source_size`` and ``target``, and how many ``copies`` are taken."""
+    """Per document: its id, ``size``, its source's ``source_size`` and ``target``, and the ``copies`` taken."""
     return _plan(Documents.of(docs, id_col, text_col), mixture, source_col).withColumnRenamed("id", id_col)
 
 
@@ -61,7 +62,8 @@ def mix(
 ) -> DataFrame:
     """The rows of ``docs``, each as often as the mixture takes it."""
     documents = Documents.of(docs, id_col, text_col)
-    taken, facts = documents.with_facts(_plan(documents, mixture, source_col).where("copies > 0").select("id", "copies"))
+    plan = _plan(documents, mixture, source_col)
+    taken, facts = documents.with_facts(plan.where("copies > 0").select("id", "copies"))
     copy = unused_name(taken, "_copy")
     return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), facts["copies"]))).drop(copy, facts)
 
@@ -91,8 +93,8 @@ def _targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     weighted = numbered.withColumns({"weight": _weight(mixture.weights), "limit": limit})
     n_words, total_weight = weighted.agg(F.sum("source_size"), F.sum("weight")).first()
 
-    # Sources fill up in the order of limit per weight. If all before one of them are full, the others share what is left;
-    # every such share is at most the true level, and one of them reaches it.
+    # Sources fill up in the order of limit per weight. If all before one of them are full, the others share what is
+    # left; every such share is at most the true level, and one of them reaches it.
     filling = [F.try_divide("limit", "weight"), "source"]
     before = {"words_before": F.col("source_size"), "weight_before": F.col("weight")}
     summed = with_sums_before(weighted.where("weight > 0"), [], filling, before)

@@ -1,12 +1,13 @@
 """Approximate nearest neighbours by multi-index hashing (Norouzi, Punjani and Fleet, 2012).
 
-A vector's code is the signs of its centred components under a learned rotation (iterative quantization; Gong and Lazebnik,
-2011). Codes are split into substrings, and each shard indexes every substring in a table of its own. Two codes within a
-Hamming radius must nearly agree in one substring, so probing the tables around the query's substrings retrieves every code
-within the radius. Those candidates are ranked by their exact Euclidean distance. The radius is calibrated to a recall.
-
-Null and zero vectors and those with a null or non-finite component take no part. Missing components are zeros. Ties go to
-the smaller id. Rows without an id are left out, and rows that share one count once. An empty table gives no rows.
+A vector's code is the signs of its centred components under a learned rotation (iterative quantization; Gong and
+Lazebnik, 2011). Codes are split into substrings, and each shard indexes every substring in a table of its own. Two
+codes within a Hamming radius must nearly agree in one substring, so probing the tables around the query's substrings
+retrieves every code within the radius. Those candidates are ranked by their exact Euclidean distance. The radius is
+calibrated to a recall.
+
+Null and zero vectors and those with a null or non-finite component take no part. Missing components are zeros. Ties go
+to the smaller id. Rows without an id are left out, and rows that share one count once. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ class CodeSettings:
     """The shape of the codes, and the bounded samples on which they are fitted.
 
     A substring should have about as many values as a shard has rows. The rotation is learned on ``n_samples`` vectors.
-    The radius is the one that holds the share ``recall`` of the true neighbours, among all rows, of ``n_probes`` vectors.
+    The radius is the one that holds the share ``recall`` of the true neighbours, among all rows, of ``n_probes``
+    vectors.
     """
 
     n_substrings: int = 10
@@ -120,7 +122,7 @@ def nearest_neighbours(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and distance (``score``) of the ``k`` nearest found, other than the query's own id.
+    """``query_id``, ``rank``, ``vec_id`` and distance (``score``) of the ``k`` nearest found that have another id.
 
     A query with fewer than ``k`` codes within the radius is repeated with wider ones, at last with one that holds all.
     """
@@ -139,7 +141,12 @@ def nearest_neighbours(
 
 
 def measure_recall(
-    found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding"
+    found: DataFrame,
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
 ) -> float:
     """The share of the true ``k`` nearest neighbours, by brute force, that :func:`nearest_neighbours` has found."""
     usable = (_usable(rows, id_col, vector_col) for rows in (vectors, queries))

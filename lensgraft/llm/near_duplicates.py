@@ -91,6 +91,7 @@ def _groups(documents: Documents, shingle_words: int, threshold: float) -> DataF
 def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     def shingle(batches):
         for batch in small_batches(batches, "text", _BATCH_BYTES):
-            yield pa.record_batch({"id": batch["id"], "shingles": Sets.of_texts(batch["text"], shingle_words).to_column()})
+            sets = Sets.of_texts(batch["text"], shingle_words)
+            yield pa.record_batch({"id": batch["id"], "shingles": sets.to_column()})
 
     return texts.mapInArrow(shingle, "id long, shingles binary").withColumn("digest", F.unhex(F.sha2("shingles", 256)))

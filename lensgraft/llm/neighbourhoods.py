@@ -1,8 +1,9 @@
 """The regions in which the metric-space join starts: documents that share one of their rarest shingles.
 
-Unrelated texts all lie at a Jaccard distance of nearly 1, from any pivot too, so the triangle inequality cannot tell them
-apart. The prefix filter (Chaudhuri et al., 2006) does that first, and loses no link: if a set may lack ``slack`` of its
-shingles in any linked set, then under one order of all shingles two linked sets share one of their first ``slack + 1``.
+Unrelated texts all lie at a Jaccard distance of nearly 1, from any pivot too, so the triangle inequality cannot tell
+them apart. The prefix filter (Chaudhuri et al., 2006) does that first, and loses no link: if a set may lack ``slack``
+of its shingles in any linked set, then under one order of all shingles two linked sets share one of their first ``slack
++ 1``.
 """
 
 from __future__ import annotations
@@ -50,7 +51,8 @@ def census(documents: Documents, n_words: int) -> DataFrame:
 
     by_shingle = _by_shingle(documents.texts, partial(Sets.of_texts, n_words=n_words), n_shingles, enough=2)
     bundles = by_shingle.withColumn("bundle", F.floor(F.col("address") / _ADDRESSES_PER_BUNDLE)).groupBy("bundle")
-    return parcels.deliver(bundles.applyInArrow(count, parcels.SCHEMA), add_up, "id long, n_shingles long, n_unshared long")
+    by_document = bundles.applyInArrow(count, parcels.SCHEMA)
+    return parcels.deliver(by_document, add_up, "id long, n_shingles long, n_unshared long")
 
 
 def neighbourhoods(sets: DataFrame, n_shingles: int, threshold: Fraction, stage: Stage) -> DataFrame:
@@ -76,7 +78,8 @@ def neighbourhoods(sets: DataFrame, n_shingles: int, threshold: Fraction, stage:
 
     by_shingle = _by_shingle(sets.select("id", "shingles"), Sets.from_column, n_shingles, enough=common)
     prefixes = stage(parcels.deliver(parcels.deliver(by_shingle, count), shared_prefixes, "id long, token long"))
-    leaders = prefixes.groupBy("token").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
+    holders = prefixes.groupBy("token").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
+    leaders = holders.where("leader < last")
     led = prefixes.join(stage(leaders), "token").select("id", "leader").distinct()
     return led.groupBy("id").agg(F.sort_array(F.collect_list("leader")).alias("leaders"))
 

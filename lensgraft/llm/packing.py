@@ -1,11 +1,12 @@
 """Packing documents into training sequences of one length: concatenate, then cut.
 
-The first pass encodes each partition, ends every document with a separator id, and notes where in the partition it starts.
-Prefix sums over the partitions' totals turn that into offsets in one stream of all tokens. The second pass cuts the
-stream into fixed windows. No text or token is shuffled, and only the last sequence can be short.
+The first pass encodes each partition, ends every document with a separator id, and notes where in the partition it
+starts. Prefix sums over the partitions' totals turn that into offsets in one stream of all tokens. The second pass cuts
+the stream into fixed windows. No text or token is shuffled, and only the last sequence can be short.
 
-A null or empty text is just its separator, and a long one spans as many sequences as it needs. Every row is a document of
-its own, also if it is repeated or has no id. The stream follows the order of the input. An empty table gives no rows.
+A null or empty text is just its separator, and a long one spans as many sequences as it needs. Every row is a document
+of its own, also if it is repeated or has no id. The stream follows the order of the input. An empty table gives no
+rows.
 """
 
 from __future__ import annotations

@@ -14,7 +14,8 @@ FURNITURE_NAMES = set(
     " navigation newsletter notice pager pagination popup promo related replies reply responses share sharing sidebar"
     " signup social sponsor sponsored subscribe toolbar widget".split()
 )
-# Unmarked comments are told by their shape: at least so many like boxes, each led by a byline of at most so many letters.
+# Unmarked comments are told by their shape: at least so many like boxes, each led by a byline of at most so many
+# letters.
 MIN_POSTS, BYLINE_CHARS = 2, 60
 
 
@@ -47,10 +48,11 @@ def _threads(page: Outline) -> set[int]:
     runs, begun, follows_prose = defaultdict(list), {0}, False
     for block in page.blocks:
         number = block.container
-        is_byline = follows_prose and len(block.text) <= BYLINE_CHARS and page.tree[number].tag not in HEADINGS
+        is_label = len(block.text) <= BYLINE_CHARS and block.text[-1] not in ".!?"
+        is_byline = follows_prose and is_label and page.tree[number].tag not in HEADINGS
         while number not in begun:
             box = page.tree[number]
-            if is_byline and box.tag in ("div", "li", "article") and n_blocks[number] > 1 and block.text[-1] not in ".!?":
+            if is_byline and box.tag in ("div", "li", "article") and n_blocks[number] > 1:
                 runs[box].append(number)
             begun.add(number)
             number = box.parent

@@ -16,7 +16,9 @@ _CONTAINERS = PARAGRAPHS | set(
     " header hgroup legend li main menu nav ol section summary table td th tr ul".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # The elements that end an open one without an end tag, and the elements that shield it from them.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 _SHIELDS = {"dl", "menu", "ol", "table", "ul"}
@@ -112,7 +114,8 @@ class _Reader(HTMLParser):
         self._close_implied(tag)
 
         values, outer = {name: value or "" for name, value in attrs}, self._stack[-1]
-        hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(values.get("style", ""))
+        style = values.get("style", "")
+        hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(style)
         container = outer.container
         if tag in _CONTAINERS:
             words = _NAME_WORDS.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))

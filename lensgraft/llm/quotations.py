@@ -1,14 +1,14 @@
 """Linking messages by what they quote, and laying conversations out in reply order without the quotes.
 
-A line's quote level is the number of ``>`` that it starts with. Each quoted line, and each run of them on one level, is a
-passage; it is hashed in lower case and with plain spacing, so that wrapping it anew does no harm. Its original is the first
-earlier message of the conversation that has the passage as a line or paragraph of its own. A message replies to the
-original that it quotes on the shallowest level, then at the greatest length, then the latest. If it quotes no known
+A line's quote level is the number of ``>`` that it starts with. Each quoted line, and each run of them on one level, is
+a passage; it is hashed in lower case and with plain spacing, so that wrapping it anew does no harm. Its original is the
+first earlier message of the conversation that has the passage as a line or paragraph of its own. A message replies to
+the original that it quotes on the shallowest level, then at the greatest length, then the latest. If it quotes no known
 message it replies to the one before it. Only column expressions and joins are used, and no task holds a conversation.
 
-Messages are ordered by turn, null last; those with equal turns by role and text. Repeated rows count once. A null text is
-empty, and so is one that only quotes. Rows with a null id form one conversation. Quotes without an original are removed
-too. Other columns are ignored. An empty table gives no rows.
+Messages are ordered by turn, null last; those with equal turns by role and then by a hash. Repeated rows count once. A
+null text is empty, and so is one that only quotes. Rows with a null id form one conversation. Quotes without an
+original are removed too. Other columns are ignored. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -35,8 +35,9 @@ def link_replies(
 ) -> DataFrame:
     """One row per message: ``conv_id``, its ``position`` from 0 in reply order, ``turn``, ``role`` and ``text``.
 
-    In reply order a message is followed by its replies, earliest first, each with all that follows from it. Further columns
-    are the ``parent_turn``, whether a quote showed it (``by_quote``), and the deepest ``quote_level`` that was removed.
+    In reply order a message is followed by its replies, earliest first, each with all that follows from it. Further
+    columns are the ``parent_turn``, whether a quote showed it (``by_quote``), and the deepest ``quote_level`` that was
+    removed.
     """
     text = F.regexp_replace(F.coalesce(text_col, F.lit("")), r"\r\n?", "\n")
     # In a struct, a null id joins like any other.
@@ -114,14 +115,16 @@ def _passages(messages: DataFrame) -> DataFrame:
         return F.struct(some[0]["level"].alias("level"), words.alias("words"))
 
     def paragraph(start, number):
-        return joined(F.slice(lines, start, F.coalesce(F.get(starts, number + 1), F.size(lines) + 1) - start))
+        last = F.coalesce(F.get(starts, number + 1) - 1, F.size(lines))
+        return joined(F.transform(F.sequence(start, last), lambda place: F.get(lines, place - 1)))
 
     def whole_level(level):
         return joined(F.filter(lines, lambda line: line["level"] == level))
 
     parsed = messages.select("message", computed_once(F.transform(F.split("text", "\n"), parse)).alias("lines"))
     cut = parsed.withColumn("starts", computed_once(F.filter(F.sequence(F.lit(1), F.size(lines)), opens_paragraph)))
-    passages = F.concat(lines, F.transform(starts, paragraph), F.transform(F.array_distinct(lines["level"]), whole_level))
+    levels = F.array_distinct(lines["level"])
+    passages = F.concat(lines, F.transform(starts, paragraph), F.transform(levels, whole_level))
     spoken = cut.select("message", F.inline(passages)).where("words != ''")
     hashed = spoken.select("message", "level", F.length("words").alias("length"), F.xxhash64("words").alias("digest"))
     return hashed.distinct()

@@ -4,8 +4,8 @@ Texts are UTF-8 bytes. A byte is removed if it lies in a string of ``min_bytes``
 document with a smaller id, or further up in its own. Strings are judged on the input and never cross documents.
 
 A null text is empty, and a text shorter than ``min_bytes`` loses nothing. Of equal texts the one with the smallest id
-stays. Rows without an id are left out, and rows that share one count once (see :class:`Documents`). An empty table gives
-no rows.
+stays. Rows without an id are left out, and rows that share one count once (see :class:`Documents`). An empty table
+gives no rows.
 """
 
 from __future__ import annotations

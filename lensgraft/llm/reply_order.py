@@ -1,8 +1,9 @@
 """Depth-first positions in reply trees of any size and depth, by ranking their Euler tours (Tarjan and Vishkin, 1985).
 
-Consecutive messages that each reply to the one before form a *chain*, which stays together in reply order. So only the tree
-of chains is walked, and a conversation without branches needs no walk at all. The walk enters and leaves every chain. Each
-step knows the one before it, and pointer jumping adds up the messages passed in a logarithmic number of joins.
+Consecutive messages that each reply to the one before form a *chain*, which stays together in reply order. So only the
+tree of chains is walked, and a conversation without branches needs no walk at all. The walk enters and leaves every
+chain. Each step knows the one before it, and pointer jumping adds up the messages passed in a logarithmic number of
+joins.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from lensgraft.session import materialize
 
 
 def with_reply_positions(messages: DataFrame) -> DataFrame:
-    """Add ``position`` to rows of ``conversation``, ``number`` (gapless from 0) and an earlier ``parent`` (null for 0)."""
+    """Add ``position`` to rows of ``conversation``, ``number`` (gapless from 0) and an earlier ``parent``, if any."""
     branches_off = F.coalesce(F.col("parent") != F.col("number") - 1, F.lit(False))
     branching = materialize(messages.where(branches_off).select("conversation").distinct())
     if branching.isEmpty():
@@ -31,10 +32,11 @@ def with_reply_positions(messages: DataFrame) -> DataFrame:
     chains = materialize(chains)
 
     entered = _passed_before(_steps(chains, chained)).where("step % 2 = 0")
-    starts = entered.select("conversation", F.expr("step div 2").alias("chain"), "passed").join(chains, ["conversation", "chain"])
+    starts = entered.selectExpr("conversation", "step div 2 as chain", "passed").join(chains, ["conversation", "chain"])
     moved = chained.join(starts, ["conversation", "chain"])
-    moved = moved.select("conversation", "number", (F.col("passed") + F.col("number") - F.col("head")).alias("position"))
-    return messages.join(moved, ["conversation", "number"], "left").withColumn("position", F.coalesce("position", "number"))
+    moved = moved.selectExpr("conversation", "number", "passed + number - head as position")
+    placed = messages.join(moved, ["conversation", "number"], "left")
+    return placed.withColumn("position", F.coalesce("position", "number"))
 
 
 def _entering(chain: str) -> Column:
@@ -58,7 +60,8 @@ def _steps(chains: DataFrame, chained: DataFrame) -> DataFrame:
     first_gaps = chains.select("conversation", "chain", F.lit(0), _entering("chain"), "length")
     later_gaps = placed.select("conversation", "trunk", F.col("place") + 1, _leaving("chain"), F.lit(0))
     gaps = first_gaps.union(later_gaps).toDF(*gap, "before", "passed").join(placed, gap, "left")
-    return gaps.select("conversation", F.coalesce(_entering("chain"), _leaving("trunk")).alias("step"), "before", "passed")
+    step = F.coalesce(_entering("chain"), _leaving("trunk"))
+    return gaps.select("conversation", step.alias("step"), "before", "passed")
 
 
 def _passed_before(steps: DataFrame) -> DataFrame:

@@ -224,7 +224,8 @@ def _lay_out_blocks(batches: Iterator[pa.RecordBatch], depth: int, block_bytes:
         n_cuts = -(-counts // block_bytes)
         rows = np.repeat(pc.list_parent_indices(batch["spans"]).to_numpy(), n_cuts)
         skipped = ranges(np.zeros_like(n_cuts), n_cuts) * block_bytes
-        starts, counts = np.repeat(starts, n_cuts) + skipped, np.minimum(np.repeat(counts, n_cuts) - skipped, block_bytes)
+        starts = np.repeat(starts, n_cuts) + skipped
+        counts = np.minimum(np.repeat(counts, n_cuts) - skipped, block_bytes)
         spans = np.column_stack([batch["id"].to_numpy()[rows], starts, counts])
 
         lengths = counts + depth - 1

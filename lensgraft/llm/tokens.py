@@ -31,8 +31,8 @@ def read_tokenizer(spark: SparkSession, file_name: str, folder: str | None = Non
 class Encoder:
     """Encodes without adding special tokens. Share it, so that each worker loads the tokenizer once.
 
-    A tokenizer that drops white space gives a text the ids of its words in a row, so there each distinct word is encoded
-    only once. Any other tokenizer is given the whole texts.
+    A tokenizer that drops white space gives a text the ids of its words in a row, so there each distinct word is
+    encoded only once. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str) -> None:

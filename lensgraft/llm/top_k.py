@@ -1,8 +1,8 @@
 """Exact top-k search by integer inner product, exhaustively and one term at a time.
 
-Each position of a vector is a term, and each shard lists per term the *postings*: the rows with a weight other than zero.
-For every non-zero term of a query, the weighted postings are scattered into a dense array of the shard's scores. The best
-are picked from it by partitioning, and the lists of all shards are merged. Zeros cost nothing on either side.
+Each position of a vector is a term, and each shard lists per term the *postings*: the rows with a weight other than
+zero. For every non-zero term of a query, the weighted postings are scattered into a dense array of the shard's scores.
+The best are picked from it by partitioning, and the lists of all shards are merged. Zeros cost nothing on either side.
 
 Null vectors and those with a null or non-finite component take no part, nor do vectors so long that the product with
 themselves would overflow 64 bits. Missing components are zeros, so an empty vector scores 0. Ties go to the smaller id.
@@ -32,7 +32,7 @@ def top_inner_products(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best vectors, other than that with its own id.
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best vectors that have another id.
 
     A component x has the weight ``floor(scale * x)``.
     """

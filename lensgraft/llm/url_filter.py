@@ -1,17 +1,20 @@
 """Filtering URLs by association rules (Liu, Hsu and Ma, 1998). No Python runs on the executors.
 
 A URL is a set of tokens: its top-level domain, and the runs of letters in its host, path and query. FP-growth finds the
-token combinations that are frequent among labelled URLs. Those that predict a verdict with enough support and confidence,
-and better than any part of them does, become rules. An inverted index from tokens to rules then matches them with URLs.
-
-A list of rules, where one fits, overrules the mined ones. A URL that nothing matches gets the default verdict; so does a
-null or malformed one, which has no tokens. Of several mined rules the most confident wins, then the best supported, then
-one that blocks. Every row is judged, also repeated ones. Without labels nothing is mined; an empty table gives no rows.
+token combinations that are frequent among labelled URLs. Those that predict a verdict with enough support and
+confidence, and better than any part of them does, become rules. An inverted index from tokens to rules then matches
+them with URLs.
+
+A list of rules, where one fits, overrules the mined ones. A URL that nothing matches gets the default verdict; so does
+a null or malformed one, which has no tokens. Of several mined rules the most confident wins, then the best supported,
+then one that blocks. Every row is judged, also repeated ones. Without labels nothing is mined; an empty table gives no
+rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -29,10 +32,10 @@ _VERDICT_ITEM = "verdict:"
 class Mining:
     """When a token combination is a rule.
 
-    It must occur with its verdict in the share ``min_support`` of the distinct labelled URLs and in ``min_count`` of them,
-    and be right for the share ``min_confidence`` of those that hold it. FP-growth is given the ``max_tokens`` most telling
-    frequent tokens of each URL, so it finds at most 2 ** (max_tokens + 1) / min_support combinations however long the URLs
-    are. Supports and confidences are then counted on all tokens.
+    It must occur with its verdict in the share ``min_support`` of the distinct labelled URLs and in ``min_count`` of
+    them, and be right for the share ``min_confidence`` of those that hold it. FP-growth is given the ``max_tokens``
+    most telling frequent tokens of each URL, so it finds at most 2 ** (max_tokens + 1) / min_support combinations
+    however long the URLs are. Supports and confidences are then counted on all tokens.
     """
 
     min_support: float = 0.005
@@ -118,7 +121,8 @@ def _frequent_combinations(occurrences: DataFrame, frequent: DataFrame, enough:
     telling = F.struct((F.col("n_agreeing") / F.col("n_urls")).alias("purity"), "n_urls", "token")
     chosen = F.slice(F.sort_array(F.collect_list(telling), asc=False), 1, max_tokens)["token"]
     items = F.array_append(chosen, F.concat(F.lit(_VERDICT_ITEM), "verdict")).alias("items")
-    baskets = materialize(join_lookup(occurrences, frequent, ["token"]).groupBy("url", "verdict").agg(items).select("items"))
+    by_url = join_lookup(occurrences, frequent, ["token"]).groupBy("url", "verdict")
+    baskets = materialize(by_url.agg(items).select("items"))
 
     # Half a basket less keeps rounding from asking for one more.
     share = min(1.0, max(enough - 0.5, 0.5) / max(baskets.count(), 1))
@@ -134,7 +138,8 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose ``tokens`` are among its ``url_tokens``. A rule is indexed by its rarest token."""
     index = rules.groupBy(F.col("tokens")[0].alias("token")).agg(F.collect_list(F.struct("*")).alias("postings"))
     probed = join_lookup(rows.withColumn("token", F.explode("url_tokens")), index, ["token"])
-    held = F.filter("postings", lambda rule: F.forall(rule["tokens"], lambda token: F.array_contains("url_tokens", token)))
+    is_present = partial(F.array_contains, "url_tokens")
+    held = F.filter("postings", lambda rule: F.forall(rule["tokens"], is_present))
     return probed.select(*rows.columns, F.inline(held))
 
 
@@ -144,4 +149,4 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     outdone = _matches(longer, rules).where(
         "size(tokens) < size(url_tokens) and verdict = longer.verdict and confidence >= longer.confidence"
     )
-    return rules.join(outdone.select(F.col("url_tokens").alias("tokens"), "verdict"), ["tokens", "verdict"], "left_anti")
+    return rules.join(outdone.selectExpr("url_tokens as tokens", "verdict"), ["tokens", "verdict"], "left_anti")

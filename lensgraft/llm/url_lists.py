@@ -1,7 +1,7 @@
 """Splitting URLs, and judging them by a list of allowed and blocked places. Only column expressions and joins.
 
-The host is what follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A to Z in lower case. The path goes on
-from there up to ``?``, ``#`` or the end. Both are empty for a null URL or one without ``://``.
+The host is what follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A to Z in lower case. The path
+goes on from there up to ``?``, ``#`` or the end. Both are empty for a null URL or one without ``://``.
 """
 
 from __future__ import annotations
@@ -31,9 +31,10 @@ def path_of(url: Column) -> Column:
 
 
 def url_list(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
-    """A short list as a table of ``rule``, a host and the start of a path such as ``example.org/es/``, and ``verdict``."""
+    """A short list as a table of ``rule`` and ``verdict``. A rule is a host and a path's start: ``example.org/es/``."""
     entries = [{"rule": rule, "verdict": verdict} for rule, verdict in verdicts.items()]
-    return spark.range(1, numPartitions=1).select(F.inline(constant_array(entries, "struct<rule string, verdict string>")))
+    rules = constant_array(entries, "struct<rule string, verdict string>")
+    return spark.range(1, numPartitions=1).select(F.inline(rules))
 
 
 def listed_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lensgraft.functions.numeric import is_finite
 
@@ -64,7 +66,7 @@ def measure(vectors: DataFrame) -> tuple[int, int]:
 def best_in_blocks(
     vectors: DataFrame, queries: DataFrame, score: Scorer, k: int, score_type: str, highest: bool, min_width: int = 1
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the best ``k`` that ``score`` offers, without the query's own id.
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the best ``k`` with another id that ``score`` offers.
 
     Ties go to the smaller id.
     """
@@ -73,7 +75,8 @@ def best_in_blocks(
     (n_vectors, vector_width), (n_queries, query_width) = measure(vectors), measure(queries)
     width = max(vector_width, query_width, min_width)
     n_shards, n_blocks = (max(1, math.ceil(count * width / BLOCK_VALUES)) for count in (n_vectors, n_queries))
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": {"long": "int64"}.get(score_type, "double")})
+    fields = StructType.fromDDL(f"query_id long, vec_id long, score {score_type}")
+    schema = to_arrow_schema(fields)
 
     def search(shard_rows, block_rows):
         if not len(shard_rows) or not len(block_rows):
@@ -89,7 +92,7 @@ def best_in_blocks(
     shards = vectors.select(_dealt(n_shards), _each(n_blocks), "*").toDF("shard", "block", "id", "vector")
     blocks = queries.select(_each(n_shards), _dealt(n_blocks), "*").toDF("shard", "block", "id", "vector")
     paired = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
-    lists = paired.applyInArrow(search, f"query_id long, vec_id long, score {score_type}")
+    lists = paired.applyInArrow(search, fields)
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score") if highest else F.asc("score"), "vec_id")
     ranked = lists.select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

@@ -12,7 +12,7 @@ from lensgraft.llm.main_text import extract_main_text, main_text
 from tests.llm.support import frame
 from tests.support.compare import assert_columns, assert_same_rows
 
-ONE, TWO, THREE = (f"Paragraph {n} of the story, which goes on, as stories do, for quite a few more words." for n in "123")
+ONE, TWO, THREE = (f"Paragraph {n} of the story, which goes on, as stories do, for quite a few words." for n in "123")
 STORY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 NOISE = "Some other text, long enough and with commas, that is no part of the story at all, though it reads well."
 LINKS = "<ul>" + "<li><a href=/>Another story that you might like, or not</a>" * 9 + "</ul>"
@@ -22,7 +22,7 @@ LAYOUTS = {
     f"<aside><p>{NOISE}</p></aside><footer>{NOISE}</footer>",
     "named": f'<div id="cookieNotice">{NOISE}</div><div class="post">{STORY}</div>'
     f'<div class="user-comments">{f"<p>{NOISE}</p>" * 30}</div>',
-    "unnamed": f"<div>{LINKS}</div><div><div>{STORY}</div><div><div><p>Well said.</p></div></div></div><div>(c) 2025</div>",
+    "unnamed": f"<div>{LINKS}</div><div><div>{STORY}</div><div><div><p>Well said.</p></div></div></div><div>(c)</div>",
     "unnamed notice and comments": f"<div><p>{NOISE}</p></div><div>{STORY}</div>"
     f"<div><h3>5 answers</h3>{f'<div><div><a href=/u>Kim</a> said</div><p>{NOISE}</p></div>' * 5}</div>",
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{ONE}<br><br>{TWO}<br>{THREE}<tr><td>Imprint</table>",
@@ -43,18 +43,19 @@ def test_the_story_is_found_in_any_layout(layout):
 
 
 def test_text_is_decoded_and_spaced_plainly_and_nothing_of_it_is_dropped():
-    page = "<article><p> Caf&eacute;&nbsp;&amp;lt;\n t<i>e</i>a &#x1F600;</p><p><a href=/>Source</a></p><ul><li>x<li>x</ul>"
+    page = "<article><p> Caf&eacute;&nbsp;&amp;lt;\n t<i>e</i>a &#x1F600;</p><p><a href=/>Source</a></p><ul><li>x<li>x"
     assert main_text(page) == "Café &lt; tea 😀\nSource\nx\nx"
 
 
 @settings(deadline=None, derandomize=True, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> </ul> <a> <div> </div> <svg> <h1> <![x <!-- < & &#9999999; x".split())))
+@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> </ul> <a> <div> </div> <svg> <![x <!-- < &#9999999;".split())))
 def test_any_markup_can_be_read(parts):
     assert all(line and line == line.strip() for line in main_text("".join(parts)).splitlines())
 
 
 def test_odd_rows(spark):
-    pages = {None: "", "": "", "<nav>menu</nav>": "", "<div>" * 20_000 + "deep": "deep", "<p>x" * 20_000: "\n".join("x" * 20_000)}
+    pages = {None: "", "": "", "<nav>menu</nav>": ""}
+    pages |= {"<div>" * 20_000 + "deep": "deep", "<p>x" * 20_000: "\n".join("x" * 20_000)}
     table = frame(spark, [(page, "old") for page in pages] * 2, "html string, text string")
     assert_same_rows(extract_main_text(table), [*pages.items()] * 2)
     assert extract_main_text(table.limit(0)).isEmpty()

@@ -75,7 +75,7 @@ def test_pieces_of_the_sample(spark, sample, sample_texts, definition):
     ids = {number: np.array([*ids_of(tokenizer, text), 2], "<u4") for number, text in sample_texts.items()}
     for piece in result.collect():
         own = ids[piece.doc_id]
-        assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own[piece.start : piece.start + piece.length]), len(own))
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start :][: piece.length]) and piece.doc_tokens == len(own)
         by_document[piece.doc_id].append((piece.start, piece.length))
         by_sequence[piece.sequence_id].append((piece.offset, piece.length))
 

@@ -43,7 +43,8 @@ def test_only_texts_without_a_clear_language_go(outputs):
 
 
 def test_one_of_each_group_stays(outputs):
-    firsts = [number for number, _, first, _ in jaccard_groups(texts_of(outputs["language_id"]), 5, 0.8) if number == first]
+    groups = jaccard_groups(texts_of(outputs["language_id"]), 5, 0.8)
+    firsts = [number for number, _, first, _ in groups if number == first]
     assert sorted(row.doc_id for row in outputs["near_duplicates"]) == sorted(firsts)
     assert [number for number in firsts if number >= 10_000] == [10_002]
 
@@ -51,7 +52,7 @@ def test_one_of_each_group_stays(outputs):
 def test_repeated_passages_are_cut(outputs):
     given, cut = texts_of(outputs["near_duplicates"]), texts_of(outputs["repeated_passages"])
     left = {number: kept_parts(given[number], runs) for number, runs in removed_runs(given, 100).items()}
-    assert cut == {n: "".join(part.decode(errors="ignore") for part in parts) for n, parts in left.items() if any(parts)}
+    assert cut == {n: "".join(part.decode(errors="ignore") for part in left[n]) for n in left if any(left[n])}
     assert len(cut[10_002]) <= 901 and all(row.n_chars == len(row.text) for row in outputs["repeated_passages"])
 
 
@@ -60,7 +61,8 @@ def test_every_copy_that_the_mix_takes_is_packed(spark, folder, outputs):
     assert set(outputs["mixing"]) <= set(outputs["repeated_passages"]) and set(copies.values()) == {1, 2}
     for pieces in (outputs["packing"], corpus_pipeline.run(spark, folder).collect()):
         assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == copies
-        assert sum(len(piece.ids) for piece in pieces) == 4 * sum(piece.doc_tokens for piece in pieces if piece.start == 0)
+        n_tokens = sum(piece.doc_tokens for piece in pieces if piece.start == 0)
+        assert sum(len(piece.ids) for piece in pieces) == 4 * n_tokens
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):

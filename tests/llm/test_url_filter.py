@@ -47,8 +47,9 @@ def test_mined_rules_equal_those_from_counting_all_combinations(spark):
     rows = [*LABELLED, *LABELLED[:3] * 50, ("http://news.test/books/9", "block"), ("http://free.test/bets/9", "allow")]
     labelled = frame(spark, rows, "url string, verdict string")
     examples = labelled.distinct().select(F.sort_array(url_tokens(F.col("url"))), "verdict").collect()
-    counts = Counter((some, verdict) for tokens, verdict in examples for n in (1, 2, 3) for some in combinations(tokens, n))
-    confidence = {rule: n / (counts[rule[0], "allow"] + counts[rule[0], "block"]) for rule, n in counts.items() if n >= 5}
+    counts = Counter((some, label) for tokens, label in examples for n in (1, 2, 3) for some in combinations(tokens, n))
+    frequent = [rule for rule in counts if counts[rule] >= 5]
+    confidence = {rule: counts[rule] / (counts[rule[0], "allow"] + counts[rule[0], "block"]) for rule in frequent}
     expected = [
         (list(tokens), verdict, counts[tokens, verdict] / len(examples), share)
         for (tokens, verdict), share in confidence.items()
@@ -78,7 +79,8 @@ def test_verdicts_of_the_sample(spark, sample):
     for page in sample.rows("pages"):
         host, path = next(iter(re.findall("://([^/?#]*)([^?#]*)", page["url"] or "")), ("", ""))
         parts = {rule: rule.split("/", 1) for rule in queries.URL_RULES}
-        fitting = [rule for rule, (end, start) in parts.items() if f".{host}".endswith(f".{end}") and path.startswith(f"/{start}")]
+        on_host = [rule for rule in parts if f".{host}".endswith(f".{parts[rule][0]}")]
+        fitting = [rule for rule in on_host if path.startswith(f"/{parts[rule][1]}")]
         rule, row = max(fitting, key=len, default=None), found[page["page_id"]]
         assert (row.host, row.path, row.rule) == (host, path, rule)
         assert row.verdict == queries.URL_RULES[rule] if rule else row.verdict == "allow" or row.confidence >= 0.9
