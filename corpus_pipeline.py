@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on ``docs`` alone. All but the last return the columns that they were
-given. Null and empty texts go in the first stage; later stages accept them too, as their operators describe. The two
-deduplicating stages and the mix leave out rows without an id and count rows that share one once. The mix repeats the rows
-that it takes twice, and packing takes every row. An empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)`` and works on ``docs`` alone. All but the last return the columns that they
+were given. Null and empty texts go in the first stage; later stages accept them too, as their operators describe. The
+two deduplicating stages and the mix leave out rows without an id and count rows that share one once. The mix repeats
+the rows that it takes twice, and packing takes every row. An empty table stays empty.
 """
 
 from __future__ import annotations
