@@ -125,7 +125,8 @@ def score(spark: SparkSession, args: Namespace) -> Summary:
     """Classify a slice of each class with a saved model, export it as CSV and archive it."""
     model = _model(spark, args) if args.tables else args.model
     files, outputs = _corpus(spark, args), ScoringOutputs.under(args.output)
-    result = score_holdout(spark, files, model, args.offset, args.count, outputs, not args.include_used, _inference(args))
+    skip_used = not args.include_used
+    result = score_holdout(spark, files, model, args.offset, args.count, outputs, skip_used, _inference(args))
     return {"model": result.model_name, "n_scored": result.predictions.count(), "seconds": result.elapsed_seconds}
 
 
@@ -167,7 +168,8 @@ def import_model(spark: SparkSession, args: Namespace) -> Summary:
 
 def import_classifiers(spark: SparkSession, args: Namespace) -> Summary:
     """Complete every bare MLlib classifier of a folder with its network, and score a corpus with each."""
-    networks, files = NetworkTable(read_table(spark, args.tables, "networks")), read_corpus(spark, args.corpus, args.layout)
+    networks = NetworkTable(read_table(spark, args.tables, "networks"))
+    files = read_corpus(spark, args.corpus, args.layout)
     outputs = adoption.AdoptionOutputs.under(args.output)
     scored = adoption.import_classifiers(spark, args.source, networks, files, outputs, args.class_names)
     return dict(scored.groupBy("model_name").count().collect())

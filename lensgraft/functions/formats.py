@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from lensgraft.session import shared_folder
 from lensgraft.sources import storage
 
-# How the files of each format begin, as patterns over hexadecimal bytes. ImageIO reads the last two only with a plug-in.
+# How the files of each format begin, as patterns over hexadecimal bytes. ImageIO reads the last two only with a
+# plug-in.
 SIGNATURES = {
     "jpeg": "FFD8FF",
     "png": "89504E470D0A1A0A",

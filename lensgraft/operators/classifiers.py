@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from lensgraft.operators.sampling import DEFAULT_SEED
 from lensgraft.session import materialize
 
-# A fit runs a job per solver step, so smaller partitions than the first of these numbers of feature values cost more than
-# they give. Once there are enough partitions to keep a cluster busy, they grow to the second.
+# A fit runs a job per solver step, so smaller partitions than the first of these numbers of feature values cost more
+# than they give. Once there are enough partitions to keep a cluster busy, they grow to the second.
 FEWEST_VALUES, MOST_VALUES = 1 << 20, 1 << 24
 ENOUGH_PARTITIONS = 256
 

@@ -117,7 +117,8 @@ def _per_batch(
             for place, model in enumerate(models):
                 numbers = {"model": len(records), "batch": batch, "place": place}
                 names = {"model_name": model.name, "family": model.family, "class_names": model.class_names}
-                records.append({**numbers, **names, "network": model.network, "place_in_network": per_network[model.network]})
+                own = {"network": model.network, "place_in_network": per_network[model.network]}
+                records.append(numbers | names | own)
                 per_network[model.network] += 1
             yield decide(rows, models).select(*kept, F.lit(batch).alias("batch"), "decisions")
         if not records:

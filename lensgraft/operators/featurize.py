@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lensgraft.functions.matrices import to_lists
 from lensgraft.functions.network_input import InputSpec
-from lensgraft.operators.images import PixelFunction, map_pictures
+from lensgraft.operators.images import map_pictures
 from lensgraft.operators.sizing import spread
 from lensgraft.session import share, shared_folder
 from lensgraft.sources import storage

@@ -41,7 +41,8 @@ class Model:
     @property
     def fingerprint(self) -> str:
         """What tells this model from another of the same name, such as a retrained one. Saving does not change it."""
-        parts = [repr((self.name, self.class_names, self.featurizer)).encode(), getattr(self.featurizer, "model_file", b"")]
+        description = repr((self.name, self.class_names, self.featurizer))
+        parts = [description.encode(), getattr(self.featurizer, "model_file", b"")]
         if isinstance(self.classifier, Weights):
             parts += [np.asarray(values).tobytes() for values in vars(self.classifier).values()]
         else:

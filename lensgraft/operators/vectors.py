@@ -27,7 +27,8 @@ def sound_vectors(vectors: DataFrame, widths: Mapping[str, int]) -> DataFrame:
 def sound_under(vectors: DataFrame, networks: DataFrame) -> DataFrame:
     """As :func:`sound_vectors`, for all the networks of a table."""
     widths = networks.select("network", F.size("biases").alias("_width"))
-    return join_lookup(vectors, widths, ["network"]).where(is_sound_vector(F.col("features"), F.col("_width"))).drop("_width")
+    joined = join_lookup(vectors, widths, ["network"])
+    return joined.where(is_sound_vector(F.col("features"), F.col("_width"))).drop("_width")
 
 
 def distinct_vectors(vectors: DataFrame, networks: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ Weights = LinearWeights | TreeWeights
 
 
 def decisions(spark: SparkSession, network: Column, features: Column, weights: Sequence[tuple[str, Weights]]) -> Column:
-    """An array with the decisions on a sound vector of those ``(network, weights)`` that are of its network, in order."""
+    """The decisions on a sound vector of those ``(network, weights)`` that are of its network, as an array."""
     by_network = defaultdict(list)
     for name, classifier in weights:
         by_network[name].append(classifier)

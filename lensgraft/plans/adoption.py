@@ -18,7 +18,10 @@ from lensgraft.sources.corpus import read_corpus
 from lensgraft.sources.model_store import adopt_classifier, is_complete_classifier, save_model
 from lensgraft.sources.predictions import write_predictions
 
-_SCHEMA = "label string, prediction double, path string, probability1 double, model_name string, network string, family string"
+_SCHEMA = (
+    "label string, prediction double, path string, probability1 double,"
+    " model_name string, network string, family string"
+)
 
 
 class AdoptionOutputs(NamedTuple):
@@ -42,11 +45,11 @@ def import_classifiers(
     outputs: AdoptionOutputs,
     class_names: Sequence[str] = ("0", "1"),
 ) -> DataFrame:
-    """Save each classifier ``<folder>/<network>_<family>`` with its network, and export what it predicts for the corpus.
+    """Save each classifier ``<folder>/<network>_<family>`` with its network, and export its predictions for a corpus.
 
-    Returns the exports as read back, with ``model_name``, ``network`` and ``family``. A folder that is named otherwise, was
-    not saved in full or needs an unknown network is listed with the reason and stops nothing. Nothing is refitted, the
-    folders stay as they are, and the pictures go through each network once.
+    Returns the exports as read back, with ``model_name``, ``network`` and ``family``. A folder that is named otherwise,
+    was not saved in full or needs an unknown network is listed with the reason and stops nothing. Nothing is refitted,
+    the folders stay as they are, and the pictures go through each network once.
     """
     storage.require_apart(spark, folder, *outputs)
     files = read_corpus(spark, corpus)
@@ -67,9 +70,10 @@ def import_classifiers(
         name = f"{featurizer.name}_{family}"
         model = adopt_classifier(spark, f"{folder}/{name}", featurizer, class_names)
         save_model(spark, model, outputs.models)
-        scored = model.classify(vectors).select(F.col("class_name").alias("label"), "prediction", "path", "probability1")
+        scored = model.classify(vectors).selectExpr("class_name as label", "prediction", "path", "probability1")
         exported = write_predictions(scored, f"{outputs.predictions}/{storage.escape_segment(name)}")
-        return exported.withColumns({"model_name": F.lit(name), "network": F.lit(model.network), "family": F.lit(model.family)})
+        origin = {"model_name": name, "network": model.network, "family": model.family}
+        return exported.withColumns({column: F.lit(value) for column, value in origin.items()})
 
     exports = [small_frame(spark, [], _SCHEMA)]
     for network, own in families.items():

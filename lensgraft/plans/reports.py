@@ -53,8 +53,8 @@ def import_run_logs(lines: DataFrame, records_path: str, rejects_path: str) -> D
 def import_log_files(spark: SparkSession, pattern: str, output: str) -> DataFrame:
     """Import real log files of any length into ``<output>/records`` and ``<output>/rejected``, and return the first.
 
-    A record may wrap over ``n_lines`` lines. Its ``log_id`` is the number that its file is named by, as in ``17.csv``, or
-    else a hash of the file's path.
+    A record may wrap over ``n_lines`` lines. Its ``log_id`` is the number that its file is named by, as in ``17.csv``,
+    or else a hash of the file's path.
     """
     headed = materialize(run_logs.with_header(materialize(run_logs.join_wrapped(read_lines(spark, pattern, "log_id")))))
     number = F.regexp_extract("file_name", r"\A(-?\d+)\.csv\z", 1).try_cast("bigint")

@@ -49,7 +49,9 @@ def featurize_pretrained_backbones(
     return _stored_feature_summary(spark, data_dir, [read_backbones(spark, model_folder, inference=inference)])
 
 
-def _stored_feature_summary(spark: SparkSession, data_dir: str, batches: Iterable[Sequence[featurize.Network]]) -> DataFrame:
+def _stored_feature_summary(
+    spark: SparkSession, data_dir: str, batches: Iterable[Sequence[featurize.Network]]
+) -> DataFrame:
     """Build a feature table with the given networks, and give each vector's length, maximum and checksums."""
     files = read_table(spark, data_dir, "image_files")
     stored = features.build_feature_table(files, batches, scratch_folder(spark, "features"))

@@ -45,7 +45,7 @@ def train_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_with_pretrained_backbones(
     spark: SparkSession, data_dir: str, model_folder: str, inference: Inference = Inference()
 ) -> DataFrame:
-    """The training job over a linear and a tree family, and the five backbones whose ONNX files lie in ``model_folder``."""
+    """The training job over a linear and a tree family and the five backbones, as ONNX files in ``model_folder``."""
     backbones = read_backbones(spark, model_folder, inference=inference)
     settings = TrainingSettings({"LogisticRegression": QUICK_LINEAR, "RandomForest": {"num_trees": 10}}, folds=2)
     return _training_summary(read_table(spark, data_dir, "image_files"), backbones, settings)

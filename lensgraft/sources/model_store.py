@@ -99,7 +99,8 @@ def saved_model_batches(saved_models: DataFrame, networks: DataFrame | None = No
     size = 8 * n_values.cast("bigint")
     if networks is not None:
         files = networks.select("network", F.octet_length("model_file").alias("file_bytes"))
-        saved_models, size = saved_models.join(files, "network", "left"), size + F.greatest("file_bytes", F.lit(SESSION_BYTES))
+        saved_models = saved_models.join(files, "network", "left")
+        size += F.greatest("file_bytes", F.lit(SESSION_BYTES))
     return (_models(rows, networks) for rows in row_batches(saved_models, "model_name", size))
 
 

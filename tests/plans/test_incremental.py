@@ -55,12 +55,13 @@ def test_scoring_goes_on_after_a_stop_and_after_lost_tasks(spark, model, tmp_pat
 
 
 def test_a_retrained_model_inherits_no_results(spark, model, tmp_path):
-    files, retrained = as_table(spark, two_classes(2)).coalesce(1), replace(model, classifier=LinearWeights([0] * 12, 1))
-    assert [scoring.score_remaining(spark, files, each, str(tmp_path)) for each in (model, retrained, model)] == [6, 6, 0]
+    files, results = as_table(spark, two_classes(2)).coalesce(1), str(tmp_path)
+    retrained = replace(model, classifier=LinearWeights([0] * 12, 1))
+    assert [scoring.score_remaining(spark, files, each, results) for each in (model, retrained, model)] == [6, 6, 0]
     assert_same_rows(scoring.read_results(spark, str(tmp_path), retrained).select("probability1"), [(1.0,)] * 4)
 
 
-def test_files_of_one_time_with_long_lists_of_gaps_are_scored_in_ranges_without_a_shuffle(spark, model, tmp_path, monkeypatch):
+def test_files_of_one_time_with_many_gaps_are_scored_in_ranges_without_a_shuffle(spark, model, tmp_path, monkeypatch):
     files, results = as_table(spark, two_classes(5)).withColumn("modified_at", F.now()).coalesce(1), str(tmp_path)
     scoring.score_remaining(spark, files.where("path rlike '[024].png'"), model, results)
     append, plans = storage.append_table, []

@@ -30,7 +30,7 @@ def folder_of(sample, tmp_path):
 def test_winners_and_families_of_past_searches(spark, folder_of):
     # One negative and two positives per fold: an area of 1, 0.5 or 0 with two, one or none of them ahead.
     ahead = {(0, 0): 2, (0, 1): 0, (1, 0): 2, (1, 1): 1, (2, 0): 1, (2, 1): 2, (3, 0): 2}
-    scores = [(1, *fit, n, min(n, 1), 0 if n == 0 else 1 if n <= k else -1) for fit, k in ahead.items() for n in range(3)]
+    scores = [(1, *fit, n, min(n, 1), n if n <= k else -1) for fit, k in ahead.items() for n in range(3)]
     settings = {"featurizer_names": "vgg16", "classifier_names": "decision_tree random_forest"}
     run = {"run_id": 1, **settings, "forest_num_trees": {"min": 10, "max": 30, "num": 3}}
     folder = folder_of(fold_predictions=scores, experiments=[run])
@@ -48,13 +48,15 @@ def test_leaderboard_and_training_times(spark, folder_of):
     folder = folder_of(run_log_lines=[(9, number, line) for number, line in enumerate(lines, 1)])
 
     places = [(5, 1, 9, 3, 0.9, 10.0), (5, 2, 9, 5, 0.7, 100.0), (5, 3, 9, 4, 0.5, 20.0), (5, 4, 9, 2, 0.5, 30.0)]
-    assert_same_rows(history.run_leaderboard(spark, folder), [(*row, "a", None) for row in [*places, (0, 1, 9, 7, 0.1, 7.0)]])
+    places.append((0, 1, 9, 7, 0.1, 7.0))
+    assert_same_rows(history.run_leaderboard(spark, folder), [(*row, "a", None) for row in places])
     times = [(5, 2, 1, 4, 40.0, 25.0, 100.0, 0.65), (0, 2, 1, 1, 7.0, 7.0, 7.0, 0.1)]
     assert_same_rows(history.training_time_by_size(spark, folder), times)
 
 
 def test_recovered_accuracy(spark, folder_of):
-    files = {1: ["label,prediction", "a,1.0", "a,1.0", "a,0.0", "b,0.0", "b,"], 2: ["a,0.0", "B,0.0"], 3: ["a,0.0", "b,2.0"]}
+    files = {1: ["label,prediction", "a,1.0", "a,1.0", "a,0.0", "b,0.0", "b,"]}
+    files |= {2: ["a,0.0", "B,0.0"], 3: ["a,0.0", "b,2.0"]}
     lines = [(export, "name", number, line) for export in files for number, line in enumerate(files[export], 1)]
     expected = [(1, "b", "a", 4, 3, 0.75), (2, "B", "a", 2, 1, 0.5)]
     assert_same_rows(history.recover_export_accuracy(spark, folder_of(export_lines=lines)), expected)
@@ -67,7 +69,7 @@ def test_disagreements_and_scaling_stats(spark, folder_of):
     folder = folder_of(
         feature_vectors=vectors,
         networks=[{"network": "p", "biases": [0, 0]}, {"network": "q", "biases": [0]}],
-        saved_models=[(f"{network}_{family}", network, family, ["a", "b"], *plane) for network, family, *plane in planes],
+        saved_models=[(f"{name}_{family}", name, family, ["a", "b"], *plane) for name, family, *plane in planes],
     )
     pairs = [
         ("p_LinearSVC", "p_LogisticRegression", 3, 2, 1, 0),
@@ -76,7 +78,8 @@ def test_disagreements_and_scaling_stats(spark, folder_of):
     ]
     assert_same_rows(scoring.model_disagreement(spark, folder), pairs)
     assert scoring.predict_tree_models(spark, folder).isEmpty()
-    stats = [("p", 0, 3, 2, 2.0, 2.0, 0.0, 4.0), ("p", 1, 3, 3, 5.0, 0.0, 5.0, 5.0), ("q", 0, 1, 1, -1.0, 0.0, -1.0, -1.0)]
+    stats = [("p", 0, 3, 2, 2.0, 2.0, 0.0, 4.0), ("p", 1, 3, 3, 5.0, 0.0, 5.0, 5.0)]
+    stats.append(("q", 0, 1, 1, -1.0, 0.0, -1.0, -1.0))
     assert_same_rows(features.feature_scaling_stats(spark, folder), stats)
 
 
@@ -85,7 +88,8 @@ def copies_of_edgenet(sample, folder_of, count):
     return folder_of(
         networks=[sample.networks["edgenet"] | {"network": name} for name in names],
         saved_models=[
-            sample.models[f"edgenet_{family}"] | {"network": name, "model_name": f"{name}_{family}", "class_names": ["dark", "x"]}
+            sample.models[f"edgenet_{family}"]
+            | {"network": name, "model_name": f"{name}_{family}", "class_names": ["dark", "x"]}
             for name in names
             for family in families
         ],

@@ -5,7 +5,6 @@ import hashlib
 import io
 import re
 import shutil
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -77,7 +76,8 @@ def test_training_and_scoring_lose_no_photo(spark, sample, photos, root):
     rows = folders.train_and_score_photos(spark, sample.folder, root).collect()
     formats = [(path, format_of(content)) for path, content in photos.items() if format_of(content) != "undecodable"]
     assert sorted((row.path, row.format) for row in rows) == sorted(formats)
-    assert {row.side for row in rows} == {"train", "test"} and all(row.prediction == (row.probability1 > 0.5) for row in rows)
+    assert {row.side for row in rows} == {"train", "test"}
+    assert all(row.prediction == (row.probability1 > 0.5) for row in rows)
     assert sum(row.predicted_class == row.label for row in rows) >= 0.75 * len(rows)
 
 
@@ -88,13 +88,15 @@ def weights_of(name, files):
     model = {"family": name.split("_")[1], "coefficients": None, "nodes": None}
     if model["family"] == "LogisticRegression":
         (row,) = rows
-        return model | {"coefficients": row["coefficientMatrix"]["values"], "intercept": row["interceptVector"]["values"][0]}
+        (intercept,) = row["interceptVector"]["values"]
+        return model | {"coefficients": row["coefficientMatrix"]["values"], "intercept": intercept}
     if model["family"] == "LinearSVC":
         return model | {"coefficients": rows[0]["coefficients"]["values"], "intercept": rows[0]["intercept"]}
 
     def node(tree, data):
         split = (data["split"]["featureIndex"], *data["split"]["leftCategoriesOrThreshold"])
-        values = (tree, data["id"], *(split if data["leftChild"] >= 0 else (None, None)), data["leftChild"], data["rightChild"])
+        children = (data["leftChild"], data["rightChild"])
+        values = (tree, data["id"], *(split if children[0] >= 0 else (None, None)), *children)
         names = ("tree", "node", "feature", "threshold", "left_child", "right_child", "count0", "count1")
         return dict(zip(names, (*values, *data["impurityStats"])))
 
@@ -103,13 +105,13 @@ def weights_of(name, files):
 
 def test_bare_classifiers_score_as_their_weights_say(spark, sample, tmp_path):
     files = contents_of(sample, "classifier_files")
-    result = folders.import_saved_classifiers(spark, sample.folder, as_folders(tmp_path / "edgenet_LinearSVC [old]", files))
+    result = folders.import_saved_classifiers(spark, sample.folder, as_folders(tmp_path / "x_LinearSVC [old]", files))
     expected = []
     for name in {path.split("/")[0] for path in files if "/data/part-" in path}:
         (network, family), model = name.split("_"), weights_of(name, files)
         for path, vector in sample.features(network).items() if network in sample.networks else ():
             outcome = plain.apply_model(model, vector)
-            expected.append((name, path, network, family, plain.class_of(path), outcome.probability1, outcome.prediction))
+            expected.append((name, path, network, family, plain.class_of(path), *outcome[1:]))
     assert len({row[3] for row in expected}) == 4
     assert_same_rows(result, expected, tolerance=1e-3)
 
@@ -138,7 +140,8 @@ def test_log_files_give_the_same_records_wherever_they_are_divided(spark, sample
             elif cells and len(cells) == len(header):
                 named = dict(zip(header, cells))
                 ranges = " ".join(named[name] for name in header[13:] if not name.startswith("best_"))
-                expected.append((number, line_no, n_lines, named.get("best_classifier"), len(re.findall(r"\d[^\s\]]*", ranges))))
+                n_values = len(re.findall(r"\d[^\s\]]*", ranges))
+                expected.append((number, line_no, n_lines, named.get("best_classifier"), n_values))
             line_no += n_lines
 
     session = spark.newSession()
@@ -154,4 +157,4 @@ def test_wrapped_and_broken_entries(spark, tmp_path, any_size):
     records = reports.import_log_files(spark, as_folders(tmp_path / "logs", {"7.csv": content}), str(tmp_path / "out"))
     columns = ("log_id", "line_no", "n_lines")
     assert_same_rows(records.select(*columns, "svc_max_iter", "best_featurizer"), [(7, 4, 2, [1, 2, 3], "a\rb")])
-    assert_same_rows(spark.read.parquet(str(Path(tmp_path, "out", "rejected"))).select(*columns), [(7, 1, 1), (7, 6, 2)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "rejected")).select(*columns), [(7, 1, 1), (7, 6, 2)])

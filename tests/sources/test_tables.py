@@ -66,7 +66,8 @@ def test_a_table_compacts_itself_and_ignores_an_unfinished_base(spark, tmp_path,
 
 def test_a_read_scans_the_base_once_and_compaction_rewrites_only_touched_buckets(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 400)
-    table, rows = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"]), [(f"k{n}", 1, False, "old") for n in range(60)]
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"])
+    rows = [(f"k{n}", 1, False, "old") for n in range(60)]
     table.replace(frame(spark, rows))
     monkeypatch.undo()
     table.merge(frame(spark, [("k0", 2, False, "new"), ("k0", 0, False, "stale")]))

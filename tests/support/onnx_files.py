@@ -13,7 +13,7 @@ def block_means(size, block):
 
 def _model(input_shape, operator, **attributes):
     sides = _message(*((1, _message((2 if isinstance(side, str) else 1, side))) for side in input_shape))
-    settings = ((5, _message((1, name), *((8, each) for each in values), (20, 7))) for name, values in attributes.items())
+    settings = ((5, _message((1, name), *((8, each) for each in attributes[name]), (20, 7))) for name in attributes)
     graph = _message(
         (1, _message((1, "pixels"), (2, "means"), (4, operator), *settings)),
         (2, operator),
