@@ -14,7 +14,7 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def scramble(words: np.ndarray) -> np.ndarray:
-    """One round of hashing 64-bit words. Different words stay different."""
+    """One step of hashing 64-bit words. Different words stay different."""
     mixed = words.view(np.uint64) + _GOLDEN
     mixed *= _GOLDEN
     mixed ^= mixed >> 32

@@ -24,6 +24,7 @@ _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"
 _SHIELDS = {"dl", "menu", "ol", "table", "ul"}
 
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,}")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -56,8 +57,8 @@ class Outline:
     def of(cls, html: str) -> Outline:
         """Read a page."""
         reader = _Reader()
-        # The parser rejects marked sections that it does not know, which browsers take as comments.
-        reader.feed(html.replace("<![", "<! ["))
+        # The parser fails on two things that browsers take as a comment and as an invalid character.
+        reader.feed(_ENDLESS_REFERENCE.sub("&#0", html.replace("<![", "<! [")))
         reader.close()
         reader.end_block()
         return cls(reader.containers, reader.blocks)

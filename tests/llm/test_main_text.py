@@ -54,7 +54,7 @@ def test_any_markup_can_be_read(parts):
 
 
 def test_odd_rows(spark):
-    pages = {None: "", "": "", "<nav>menu</nav>": ""}
+    pages = {None: "", "": "", "<nav>menu</nav>": "", f"a&#{'9' * 5000};<![b]>": "a\ufffd"}
     pages |= {"<div>" * 20_000 + "deep": "deep", "<p>x" * 20_000: "\n".join("x" * 20_000)}
     table = frame(spark, [(page, "old") for page in pages] * 2, "html string, text string")
     assert_same_rows(extract_main_text(table), [*pages.items()] * 2)
