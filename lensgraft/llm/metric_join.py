@@ -5,9 +5,10 @@ inequality it can have a partner at home in another cell only if that pivot is a
 is copied as a *visitor* into the lower-numbered cells within that window. Each cell then joins its documents with each
 other, except visitors with visitors, so every pair is judged exactly once.
 
-Cells are divided again: by Spark jobs while they exceed a task, and then inside the task. A region so dense that pivots
-do not divide it, such as one group of near copies, is compared in tiles that each fit a task. No task emits pairs, only
-one row per document.
+Cells are divided again: by Spark jobs while they exceed a task, and then inside the task. Pivots cannot divide one
+dense group of near copies. But its *core*, the documents within half the radius of its centre, are all linked by the
+triangle inequality and need no comparing. The rest meet them and each other in tiles that each fit a task. No task
+emits pairs, only one row per document.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ WORTHWHILE = 0.8
 _MAX_DIVISIONS = 60
 # The last cell has no pivot. It counts as this far from everything, and so takes the documents that no pivot is near.
 _OUTER_DISTANCE = 0.5
+# Bounds on distances are moved this far to the safe side.
+_ROUNDING = 1e-9
 _MEMBERS = "region string, id long, n_copies long, shingles binary, earlier array<long>, away long"
 _COLUMNS = [field.split()[0] for field in _MEMBERS.split(", ")]
 
@@ -55,22 +58,23 @@ def join_regions(sets: DataFrame, threshold: Fraction, stage: Stage) -> DataFram
         "earlier": F.slice("leaders", 1, F.col("place")),
         "away": F.lit(0).cast("long"),
     }
-    members, ready = stage(placed.withColumns(begun).select(_COLUMNS)), []
+    members, ready, certain = stage(placed.withColumns(begun).select(_COLUMNS)), [], []
     for division in range(_MAX_DIVISIONS + 1):
         large = stage(members.groupBy("region").agg(F.sum(_load()).alias("load")).where(F.col("load") > TASK_LOAD))
         if large.isEmpty():
             ready.append(members)
             break
         sized = join_lookup(members, large, ["region"], "left", salt_by="id")
-        crowded = sized.where("load is not null")
-        cells = stage(_into_cells(crowded, threshold, division))
+        cells = stage(_into_cells(sized.where("load is not null"), threshold, division))
         gain = WORTHWHILE if division < _MAX_DIVISIONS else 0
         divided = stage(_worth_dividing(cells, large, gain))
-        dense = join_lookup(crowded, divided, ["region"], "left_anti", salt_by="id")
-        ready += [sized.where("load is null").select(_COLUMNS), _into_tiles(dense)]
+        at_home = cells.where(F.getbit("away", F.lit(division)) == 0)
+        tiles, core_links = _into_tiles(join_lookup(at_home, divided, ["region"], "left_anti", salt_by="id"))
+        ready += [sized.where("load is null").select(_COLUMNS), tiles]
+        certain.append(core_links)
         kept = join_lookup(cells, divided, ["region"], "left_semi", salt_by="id")
         members = kept.withColumn("region", F.concat_ws("/", "region", "cell")).select(_COLUMNS)
-    return _join_in_tasks(reduce(DataFrame.union, ready), threshold)
+    return reduce(DataFrame.union, certain, _join_in_tasks(reduce(DataFrame.union, ready), threshold))
 
 
 def _load() -> Column:
@@ -78,7 +82,7 @@ def _load() -> Column:
 
 
 def _into_cells(members: DataFrame, threshold: Fraction, division: int) -> DataFrame:
-    """The members of large regions, once for each ``cell`` that they belong in."""
+    """The members of large regions, once for each ``cell`` that they belong in, and whether they are ``in_core``."""
     draw = F.xxhash64("id", F.lit(division))
     n_stripes = F.ceil(F.col("load") / TASK_LOAD)
     pivots = (
@@ -89,15 +93,20 @@ def _into_cells(members: DataFrame, threshold: Fraction, division: int) -> DataF
     )
 
     def assign(stripe, drawn):
-        centres = Sets.from_column(drawn.sort_by("slot")["pivot"].combine_chunks())
-        home, present = _voronoi(Sets.from_column(stripe["shingles"].combine_chunks()), centres, threshold)
+        sets = Sets.from_column(stripe["shingles"].combine_chunks())
+        candidates = Sets.from_column(drawn.sort_by("slot")["pivot"].combine_chunks())
+        home, present = _voronoi(sets, candidates, threshold)
         rows, cells = np.nonzero(present)
-        away = stripe["away"].to_numpy()[rows] | (cells != home[rows]).astype(np.int64) << division
-        return stripe.select(_COLUMNS[:-1]).take(rows).append_column("away", [away]).append_column("cell", [cells])
+        added = {
+            "away": stripe["away"].to_numpy()[rows] | (cells != home[rows]).astype(np.int64) << division,
+            "cell": cells,
+            "in_core": 2 * _distances(sets, candidates.majority())[rows, 0] <= float(1 - threshold) - _ROUNDING,
+        }
+        return pa.table({name: stripe[name].take(rows) for name in _COLUMNS} | added)
 
     stripes = members.select(*_COLUMNS, F.pmod(F.xxhash64("id"), n_stripes).alias("stripe"))
     paired = stripes.groupBy("region", "stripe").cogroup(pivots.groupBy("of", "to"))
-    return paired.applyInArrow(assign, f"{_MEMBERS}, cell long")
+    return paired.applyInArrow(assign, f"{_MEMBERS}, cell long, in_core boolean")
 
 
 def _worth_dividing(cells: DataFrame, large: DataFrame, gain: float) -> DataFrame:
@@ -106,17 +115,38 @@ def _worth_dividing(cells: DataFrame, large: DataFrame, gain: float) -> DataFram
     return left.join(large, "region").where(F.col("pairs_left") <= gain * F.col("load") ** 2).select("region")
 
 
-def _into_tiles(members: DataFrame) -> DataFrame:
-    """Cut regions into stripes of half a task. A tile joins one stripe with itself or with one other."""
-    n_stripes = F.ceil(2 * F.col("load") / TASK_LOAD)
-    own, other = F.pmod(F.xxhash64("id"), n_stripes), F.col("other")
+def _into_tiles(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tiles of dense regions, each of which joins two stripes of half a task; and the links inside their cores.
+
+    Documents with the same *bond* need not be compared: they have met before, or are visitors, or are the core. The
+    stripes of a region's most common bond are therefore not joined with each other.
+    """
+    bond = (
+        F.when(F.size("earlier") > 0, F.concat(F.lit("led by "), F.col("earlier")[0]))
+        .when(F.col("away") != 0, F.concat(F.lit("away "), "away"))
+        .when(F.col("in_core"), "core")
+    )
+    bonds = members.groupBy("region", bond.alias("bond")).agg(
+        F.sum(_load()).alias("load"), F.min("id").alias("root"), F.sum("n_copies").alias("n_copies")
+    )
+    heaviest = F.max(F.when(F.col("bond").isNotNull(), F.struct("load", "bond", "root", "n_copies")))
+    regions = bonds.groupBy("region").agg(F.sum("load").alias("load"), heaviest.alias("common"))
+    rows = join_lookup(members, regions, ["region"], salt_by="id")
+    is_bound, bound_load = bond == F.col("common.bond"), F.coalesce("common.load", F.lit(0))
+    core = rows.where(is_bound & (bond == "core"))
+
+    n_free, n_bound = (F.ceil(2 * load / TASK_LOAD) for load in (F.col("load") - bound_load, bound_load))
+    draw, other = F.xxhash64("id"), F.col("other")
+    own = F.when(is_bound, n_free + F.pmod(draw, n_bound)).otherwise(F.pmod(draw, n_free))
+    n_others = F.when(is_bound, n_free).otherwise(n_free + n_bound)
     side = F.when(own < other, 1 << _MAX_DIVISIONS + 1).when(own > other, 1 << _MAX_DIVISIONS + 2).otherwise(0)
     tiled = {
         "region": F.concat_ws(":", "region", F.least(own, other), F.greatest(own, other)),
         "away": F.col("away").bitwiseOR(side),
     }
-    copies = members.withColumn("other", F.explode(F.sequence(F.lit(0), n_stripes - 1)))
-    return copies.withColumns(tiled).select(_COLUMNS)
+    copies = rows.where(n_others > 0).withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
+    links = core.selectExpr("id", "common.root", "common.n_copies - n_copies as n_links")
+    return copies.withColumns(tiled).select(_COLUMNS), links.where("n_links > 0")
 
 
 def _join_in_tasks(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -159,7 +189,7 @@ def _links(sets: Sets, due: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 def _voronoi(sets: Sets, candidates: Sets, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """Each set's home cell, and a matrix of the cells in which it must be present."""
-    window = 2 * float(1 - threshold) + 1e-9
+    window = 2 * float(1 - threshold) + _ROUNDING
     # A pivot within the window of an earlier one would have all its documents copied there.
     pivots = candidates.take(np.flatnonzero(~np.tril(_distances(candidates, candidates) <= window, -1).any(axis=1)))
     distances = np.column_stack([_distances(sets, pivots), np.full(len(sets), _OUTER_DISTANCE)])

@@ -75,7 +75,7 @@ def _groups(documents: Documents, shingle_words: int, threshold: float) -> DataF
 
         roots = smallest_reachable(links.select("id", "root")).toDF("first", "root")
         degrees = links.groupBy(F.col("id").alias("first")).agg(F.sum("n_links").alias("n_others"))
-        related = copies.join(degrees.join(roots, "first", "left"), "first", "left")
+        related = copies.join(stage(degrees.join(roots, "first", "left")), "first", "left")
         return store(
             sizes.join(related, "id", "left")
             .join(documents.texts.select("id"), "id", "right")

@@ -72,6 +72,12 @@ class Sets:
         sizes = self.sizes[rows]
         return Sets(self.values[ranges(self.offsets[rows], sizes)], offsets_of(sizes))
 
+    def majority(self) -> Sets:
+        """The one set of the shingles that more than half of the sets hold."""
+        values, counts = np.unique(self.values, return_counts=True)
+        held = values[2 * counts > len(self)]
+        return Sets(held, np.array([0, len(held)]))
+
     def overlaps(self, other: Sets) -> np.ndarray:
         """The size of the intersection of each set with each of the other sets."""
         shingles = np.unique(other.values, return_counts=True)[0]

@@ -5,8 +5,7 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
-from lensgraft.llm import queries
-from lensgraft.llm.metric_join import join_regions
+from lensgraft.llm import metric_join, queries
 from lensgraft.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from lensgraft.llm.shingles import Sets
 from lensgraft.llm.staging import workspace
@@ -55,10 +54,24 @@ def test_voronoi_cells_alone_judge_every_pair_once(spark, request, divided_by_jo
     rows = [(number, 1, each, [0]) for number, each in zip(texts, shingles)]
     sets = frame(spark, rows, "id long, n_copies long, shingles binary, leaders array<long>")
     with workspace(spark, "regions") as stage:
-        degrees = join_regions(sets, Fraction(17, 20), stage).groupBy("id").sum("n_links")
+        degrees = metric_join.join_regions(sets, Fraction(17, 20), stage).groupBy("id").sum("n_links")
         assert_same_rows(degrees, [(number, n) for number, _, _, n in jaccard_groups(texts, 3, 0.85) if n])
 
 
+@pytest.mark.parametrize("n_outside", [0, 15])
+def test_the_core_of_a_large_group_is_linked_without_comparing_its_pairs(spark, in_small_parts, monkeypatch, n_outside):
+    texts = {n: edited(prose(300, "base"), 4 + n % 3 if n >= 150 else 1, n % 140) for n in range(150 + n_outside)}
+    join, compared = metric_join._join_in_tasks, []
+
+    def watch(members, threshold):
+        compared.append(members.count())
+        return join(members, threshold)
+
+    monkeypatch.setattr(metric_join, "_join_in_tasks", watch)
+    assert_same_rows(group_near_duplicates(documents(spark, texts.items())), jaccard_groups(texts, 5, 0.8))
+    assert n_outside or compared[0] < len(texts)
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark, as_if_large):
     docs = documents(spark, [(*entry, "web", "own id") for entry in TEXTS.items()])
     kept = drop_near_duplicates(docs, shingle_words=2, threshold=0.5)
