@@ -27,7 +27,7 @@ from lensgraft.llm.staging import Stage
 # Shingles are ordered by how many documents hold them, and those that this many hold rank as equally common.
 COMMON = 255
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 _BYTES_PER_WORD = 6
 # The counts of this many addresses are added up before they are sent to their documents.
 _ADDRESSES_PER_BUNDLE = 8

@@ -19,13 +19,15 @@ _WIDE_ROWS = {
     "parquet.enable.dictionary": False,
 }
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A batch is held outside the heap and again in Python, and neither gives that memory back soon.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def store(rows: DataFrame, path: str | None = None, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` to a new table and return it as read back. The shuffle files behind it are freed at once."""
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "table")
-    with overridden(spark, _FREE_SHUFFLE_FILES, True):
+    with overridden(spark, _FREE_SHUFFLE_FILES, True), overridden(spark, _ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES):
         rows.write.options(**_WIDE_ROWS).parquet(path, compression=compression)
     return storage.read_parquet(spark, path, rows.schema)
 

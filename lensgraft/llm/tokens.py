@@ -16,7 +16,7 @@ from lensgraft.llm.arrays import offsets_of, ranges
 from lensgraft.sources import storage
 
 # A worker forgets the words that it has encoded once they and their ids take this much memory.
-REMEMBERED_BYTES = 160 << 20
+REMEMBERED_BYTES = 96 << 20
 
 _TEXTS_PER_CALL = 4096
 _PROBE = " It's 12,5  naïve\twords.\n\n(And)\r\nso\x0b on \x0c"
@@ -84,6 +84,8 @@ class Encoder:
         ids, offsets = self._encode_each(words.take(new))
         self._words = pa.concat_arrays([self._words, words.take(new).cast(pa.string())])
         self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, len(self._ids) + offsets[1:])
+        # Arrow would keep the memory of all the shorter arrays of words.
+        pa.default_memory_pool().release_unused()
         return places
 
     def _forget_words(self) -> None:
