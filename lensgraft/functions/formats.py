@@ -11,6 +11,7 @@ import io
 import zipfile
 from importlib import resources
 from threading import Lock
+from weakref import WeakSet
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ SIGNATURES = {
 
 _READER, _FUNCTION = "PictureReader", "lensgraft_read_picture"
 _PIXELS = "height int, width int, nchannels int, data binary"
-_registering = Lock()
+_registering, _registered = Lock(), WeakSet()
 
 
 def format_of(content: Column) -> Column:
@@ -53,8 +54,9 @@ def read_picture(spark: SparkSession, content: Column) -> Column:
     A picture that cannot be read for its format or its size fails the job, so that it is never lost unnoticed.
     """
     with _registering:
-        if not spark.catalog.functionExists(_FUNCTION):
+        if spark not in _registered:
             _register_reader(spark)
+            _registered.add(spark)
     return F.call_udf(_FUNCTION, content, format_of(content))
 
 

@@ -10,7 +10,7 @@ import numpy as np
 RESIZE_METHODS = ("nearest", "bilinear")
 CHANNEL_ORDERS = ("RGB", "BGR")
 
-# Interpolation passes over its values several times, so it takes only as many at once as a core's cache holds.
+# Interpolating and scaling pass over their values several times, so they take only as many as a core's cache holds.
 _CACHED_VALUES = 1 << 16
 
 
@@ -50,13 +50,21 @@ class InputSpec:
 
     def scaled(self, resized: np.ndarray, dtype: type = np.float32) -> np.ndarray:
         """The values that the network reads."""
-        values = resized.astype(dtype)
-        if any(self.pixel_mean):
-            values -= np.array(self.pixel_mean, dtype)[:, None, None]
-        if self.pixel_scale != 1:
-            values *= dtype(self.pixel_scale)
+        values = np.empty(resized.shape, dtype)
+        self.scale_into(values, resized)
         return values
 
+    def scale_into(self, target: np.ndarray, resized: np.ndarray) -> None:
+        """As :meth:`scaled`, into an array that can be used again."""
+        step, mean = max(1, _CACHED_VALUES // self.n_values), np.array(self.pixel_mean, target.dtype)[:, None, None]
+        for start in range(0, len(resized), step):
+            values = target[start : start + step]
+            values[:] = resized[start : start + step]
+            if any(self.pixel_mean):
+                values -= mean
+            if self.pixel_scale != 1:
+                values *= target.dtype.type(self.pixel_scale)
+
 
 def _nearest(target: np.ndarray, planes: np.ndarray) -> None:
     """Give each target pixel the value of the source pixel under its centre."""

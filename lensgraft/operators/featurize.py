@@ -86,10 +86,12 @@ class _Runner:
         # Exported models differ in where they want the channels, and some take only one picture at a time.
         axes = (0, 2, 3, 1) if entry.shape[1] != 3 and entry.shape[3] == 3 else (0, 1, 2, 3)
         step = 1 if entry.shape[0] == 1 else self.inference.batch_size
+        values = np.empty(resized[:step].transpose(axes).shape, np.float32)
 
         def infer(batch: np.ndarray) -> np.ndarray:
-            values = np.ascontiguousarray(self.spec.scaled(batch).transpose(axes))
-            return self._session.run([output.name], {entry.name: values})[0].reshape(len(batch), -1)
+            filled = values[: len(batch)]
+            self.spec.scale_into(filled.transpose(np.argsort(axes)), batch)
+            return self._session.run([output.name], {entry.name: filled})[0].reshape(len(batch), -1)
 
         return np.concatenate([infer(resized[i : i + step]) for i in range(0, len(resized), step)])
 
