@@ -150,8 +150,9 @@ def _into_tiles(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _join_in_tasks(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Join within each region. Most hold two or three documents, so many of them share one call."""
-    n_bundles = int(2 * (members.agg(F.sum(_load())).first()[0] or 0) // TASK_LOAD) + 1
+    """Join within each region. A tile fills a call; the others mostly hold two or three documents, and share theirs."""
+    is_tile, draw = F.col("region").contains(":"), F.xxhash64("region")
+    n_bundles = int((members.where(~is_tile).agg(F.sum(_load())).first()[0] or 0) // TASK_LOAD) + 1
 
     def join_bundle(bundle):
         bundle = bundle.sort_by([("region", "ascending"), ("id", "ascending")]).combine_chunks()
@@ -166,8 +167,8 @@ def _join_in_tasks(members: DataFrame, threshold: Fraction) -> DataFrame:
             roots[rows], n_links[rows] = ids[rows][_first_reachable(linked)], linked @ n_copies[rows]
         return pa.table({"id": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
-    bundles = members.withColumn("bundle", F.pmod(F.xxhash64("region"), F.lit(n_bundles))).groupBy("bundle")
-    return bundles.applyInArrow(join_bundle, "id long, root long, n_links long")
+    bundles = members.withColumn("bundle", F.when(is_tile, draw).otherwise(F.pmod(draw, F.lit(n_bundles))))
+    return bundles.groupBy("bundle").applyInArrow(join_bundle, "id long, root long, n_links long")
 
 
 def _links(sets: Sets, due: np.ndarray, threshold: Fraction) -> np.ndarray:
