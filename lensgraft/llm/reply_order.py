@@ -8,6 +8,8 @@ joins.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,12 +67,14 @@ def _steps(chains: DataFrame, chained: DataFrame) -> DataFrame:
 
 
 def _passed_before(steps: DataFrame) -> DataFrame:
-    """Let every step look twice as far back, until all of them see step 0, which enters the first chain."""
-    steps = materialize(steps)
-    while not steps.where("before != 0").isEmpty():
-        earlier = steps.toDF("conversation", "before", "further", "more")
-        jumped = steps.join(earlier, ["conversation", "before"], "left").selectExpr(
-            "conversation", "step", "coalesce(further, 0) as before", "passed + coalesce(more, 0) as passed"
+    """Let every step look twice as far back until it sees step 0. A conversation that is done takes no further part."""
+    lengths = steps.groupBy("conversation").agg(F.count("*").alias("n_steps"))
+    steps, reach, finished = materialize(steps.join(materialize(lengths), "conversation")), 1, []
+    while not (pending := steps.where(F.col("n_steps") > reach)).isEmpty():
+        finished.append(steps.where(F.col("n_steps") <= reach))
+        earlier = pending.selectExpr("conversation", "step as before", "before as further", "passed as more")
+        jumped = pending.join(earlier, ["conversation", "before"], "left").selectExpr(
+            "conversation", "step", "coalesce(further, 0) as before", "passed + coalesce(more, 0) as passed", "n_steps"
         )
-        steps = materialize(jumped)
-    return steps
+        steps, reach = materialize(jumped), 2 * reach
+    return reduce(DataFrame.union, finished, steps).drop("n_steps")
