@@ -2,7 +2,8 @@
 
 Page furniture and comments are set aside first. Every remaining block then earns points for its length and its commas,
 and passes them to its ancestors, less to the further ones. A container's score is discounted by the share of its text
-that is in links. The best container is kept, with those of its siblings that read like parts of the same text.
+that is in links. The best container is kept, with those of its siblings that read like parts of the same text. Where a
+page has an article with its title, or a main element, only the containers in there compete.
 
 A null page, or one without such text, gives the empty text. Broken markup is read as far as it goes, and pages of any
 length or depth are read whole. Of equal containers the first wins. Each row is handled alone and without a shuffle, so
@@ -50,7 +51,8 @@ def main_text(html: str) -> str:
     page = without_furniture(Outline.of(html))
     n_chars, n_link_chars = page.totals(lambda block: len(block.text)), page.totals(lambda block: block.n_link_chars)
     density = [links / max(chars, 1) for links, chars in zip(n_link_chars, n_chars)]
-    scores = [points * (1 - links) for points, links in zip(_passed_points(page), density)]
+    entries = zip(_passed_points(page), density, _competing(page))
+    scores = [points * (1 - links) if competes else 0.0 for points, links, competes in entries]
 
     best = _whole_article(page, scores.index(max(scores)), n_chars)
     kept = page.inside({best, *_fitting_siblings(page, best, scores, n_chars, density)})
@@ -59,6 +61,12 @@ def main_text(html: str) -> str:
     return "\n".join(block.text for block in page.without(menus).blocks if kept[block.container])
 
 
+def _competing(page: Outline) -> list[bool]:
+    n_blocks, n_titles = page.totals(lambda block: 1), page.titles()
+    articles = {number for number in page.tagged("article") if 0 < n_titles[number] < n_blocks[number]}
+    return page.inside(articles or {number for number in page.tagged("main") if n_blocks[number]} or {0})
+
+
 def _points(block: TextBlock) -> float:
     n_commas = sum(map(block.text.count, ",，、،"))
     return (1 + n_commas + min(len(block.text) / 100, 3)) * min(len(block.text) / SENTENCE_CHARS, 1)
@@ -67,24 +75,19 @@ def _points(block: TextBlock) -> float:
 def _passed_points(page: Outline) -> list[float]:
     scores = [0.0] * len(page.tree)
     for block in page.blocks:
-        own, points = page.tree[block.container], _points(block)
-        number = own.parent if own.tag in PARAGRAPHS else block.container
-        for share in ANCESTOR_SHARES:
+        points = _points(block)
+        for share, number in zip(ANCESTOR_SHARES, page.lineage(page.holder(block))):
             scores[number] += share * points
-            if number == 0:
-                break
-            number = page.tree[number].parent
-    marks = (bool(({box.tag} | box.names) & CONTENT_NAMES) + bool(n) for box, n in zip(page.tree, page.titles()))
+    marks = (box.is_called(CONTENT_NAMES) + bool(n_titles) for box, n_titles in zip(page.tree, page.titles()))
     return [score * CONTENT_BONUS**n_marks for score, n_marks in zip(scores, marks)]
 
 
 def _whole_article(page: Outline, best: int, n_chars: list[int]) -> int:
     """The article element around the best container, or else the outermost wrapper that adds no text to it."""
-    tree, number = page.tree, best
-    while number and tree[number].tag != "article":
-        number = tree[number].parent
-    if number:
-        return number
+    tree = page.tree
+    for number in page.lineage(best):
+        if tree[number].tag == "article":
+            return number
     while best and tree[best].tag != "main" and n_chars[tree[best].parent] == n_chars[best]:
         best = tree[best].parent
     return best

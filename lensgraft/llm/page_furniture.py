@@ -4,59 +4,99 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from lensgraft.llm.page_outline import HEADINGS, Container, Outline
+from lensgraft.llm.page_outline import HEADINGS, Container, Outline, TextBlock
 
 # Elements, and words of classes, ids and roles, by which pages commonly mark their furniture.
 FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 FURNITURE_NAMES = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies copyright dialog disclaimer discussion footer masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo related replies reply responses share sharing sidebar"
-    " signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist comments"
+    " complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion footer gdpr masthead menu"
+    " menubar modal nav navbar navigation newsletter notice pager pagination popup promo promotion recommended related"
+    " replies reply respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar"
+    " topnav trending widget widgets".split()
 )
+# The element and the words by which pages commonly mark a story.
+STORY_NAMES = {"article", "entry", "post", "story"}
 # Unmarked comments are told by their shape: at least so many like boxes, each led by a byline of at most so many
 # letters.
 MIN_POSTS, BYLINE_CHARS = 2, 60
 
 
 def without_furniture(page: Outline) -> Outline:
-    """The page less the blocks of its marked furniture and of its threads of comments."""
-    unmarked = page.without(_marked(page))
+    """The page less the blocks of its marked furniture and of its threads of comments.
+
+    If that leaves neither a title nor prose, the names around the story's headline are taken to describe its layout or
+    its topic, as in ``has-sidebar`` or ``category-social``.
+    """
+    body = page.without(page.tagged(*FURNITURE_TAGS))
+    suspects = _suspects(page)
+    unmarked = body.without(suspects)
+    if not any(map(_is_prose, unmarked.blocks)) and not unmarked.titles()[0]:
+        unmarked = body.without(suspects - _around_headline(body))
     return unmarked.without(_threads(unmarked))
 
 
-def _marked(page: Outline) -> set[int]:
-    """A name or a form does not count if it wraps the main element, or the page's title and most of its text."""
+def _is_prose(block: TextBlock) -> bool:
+    return len(block.text) - block.n_link_chars > BYLINE_CHARS
+
+
+def _suspects(page: Outline) -> set[int]:
+    """Forms, site headers and named furniture, unless they wrap the main element, or the title and most of the text."""
     n_chars = page.totals(lambda block: len(block.text) - block.n_link_chars)
     in_main, in_article = (page.inside(page.tagged(tag)) for tag in ("main", "article"))
     n_main, n_titles = page.totals(lambda block: in_main[block.container]), page.titles()
+    headers = _site_headers(page)
 
-    def is_furniture(number: int, box: Container) -> bool:
-        if box.tag in FURNITURE_TAGS or box.tag == "header" and not (in_article[number] or in_main[number]):
-            return True
-        is_suspect = box.tag == "form" or box.tag == "article" and in_article[box.parent] or box.names & FURNITURE_NAMES
+    def is_suspect(number: int, box: Container) -> bool:
+        is_nested = box.tag == "article" and in_article[box.parent]
+        is_marked = box.tag == "form" or is_nested or number in headers or box.names & FURNITURE_NAMES
         wraps_page = n_main[number] and not in_main[number] or n_titles[number] and 2 * n_chars[number] > n_chars[0]
-        return is_suspect and not wraps_page
+        return is_marked and (box.tag == "header" or not wraps_page)
+
+    return {number for number, box in enumerate(page.tree) if is_suspect(number, box)}
+
 
-    return {number for number, box in enumerate(page.tree) if is_furniture(number, box)}
+def _site_headers(page: Outline) -> set[int]:
+    """The headers that belong to no story: they lie in none, and do not stand among paragraphs of prose either."""
+    stories = {number for number, box in enumerate(page.tree) if box.is_called(STORY_NAMES)}
+    in_story = page.inside(stories | page.tagged("main"))
+    with_prose = {page.holder(block) for block in page.blocks if _is_prose(block)} - {0}
+    headers = (number for number, box in enumerate(page.tree) if box.is_called({"header"}))
+    return {number for number in headers if not in_story[number] and page.tree[number].parent not in with_prose}
+
+
+def _around_headline(page: Outline) -> set[int]:
+    """The containers around the first headline of a story. In a story named like furniture only a title counts."""
+    stories = {number for number, box in enumerate(page.tree) if box.is_called(STORY_NAMES)}
+    plain = {number for number in stories if not page.tree[number].names & FURNITURE_NAMES}
+    counts_in = {"h1": page.inside(stories), "h2": page.inside(plain)}
+    for block in page.blocks:
+        tag = page.tree[block.container].tag
+        if tag in counts_in and counts_in[tag][block.container]:
+            return set(page.lineage(block.container))
+    return set()
 
 
 def _threads(page: Outline) -> set[int]:
-    """Runs of posts that follow some prose, each with the wrappers that hold no other prose."""
+    """Runs of posts that follow the end of some prose, each with the wrappers that hold no other prose."""
     n_prose = page.totals(lambda block: len(block.text) > BYLINE_CHARS)
     n_blocks = page.totals(lambda block: 1)
-    runs, begun, follows_prose = defaultdict(list), {0}, False
-    for block in page.blocks:
+    last_prose = {page.holder(block): place for place, block in enumerate(page.blocks) if _is_prose(block)}
+    runs, begun, prose_end = defaultdict(list), {0}, None
+    for place, block in enumerate(page.blocks):
         number = block.container
         is_label = len(block.text) <= BYLINE_CHARS and block.text[-1] not in ".!?"
-        is_byline = follows_prose and is_label and page.tree[number].tag not in HEADINGS
+        is_byline = prose_end is not None and prose_end < place and is_label and page.tree[number].tag not in HEADINGS
         while number not in begun:
             box = page.tree[number]
             if is_byline and box.tag in ("div", "li", "article") and n_blocks[number] > 1:
                 runs[box].append(number)
             begun.add(number)
             number = box.parent
-        follows_prose |= len(block.text) - block.n_link_chars > BYLINE_CHARS
+        if _is_prose(block):
+            # Loose prose on the page itself may be anything, and is not taken to go on further down.
+            holder = page.holder(block)
+            prose_end = max(prose_end or 0, last_prose[holder] if holder else place)
 
     found = set()
     for box, posts in runs.items():

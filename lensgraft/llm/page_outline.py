@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -36,6 +36,10 @@ class Container:
     parent: int
     names: frozenset[str]
 
+    def is_called(self, words: set[str]) -> bool:
+        """Whether its tag or one of its names is among the words."""
+        return self.tag in words or not self.names.isdisjoint(words)
+
 
 @dataclass(frozen=True)
 class TextBlock:
@@ -67,6 +71,18 @@ class Outline:
         """The numbers of the containers with one of the tags."""
         return {number for number, container in enumerate(self.tree) if container.tag in tags}
 
+    def holder(self, block: TextBlock) -> int:
+        """The container in whose running text a block stands: its own, or the one around its paragraph."""
+        own = self.tree[block.container]
+        return own.parent if own.tag in PARAGRAPHS else block.container
+
+    def lineage(self, number: int) -> Iterator[int]:
+        """A container and its ancestors, up to the page itself."""
+        yield number
+        while number:
+            number = self.tree[number].parent
+            yield number
+
     def inside(self, marked: set[int]) -> list[bool]:
         """For each container, whether it or an ancestor is marked."""
         flags = [0 in marked]

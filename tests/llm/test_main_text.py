@@ -34,6 +34,16 @@ LAYOUTS = {
     "wrapped": f'<form><div class="with-sidebar"><div>{STORY}</div><div class="sidebar">{NOISE}</div></div></form>',
     "bare": f'<title>No</title><style>p {{}}</style><script>w("</p><p>{NOISE}")</script><!-- <p>{NOISE} -->{STORY}',
     "unclosed": f"<div class=ad>{NOISE}</div><article><h1>Title</h1><p><b>{ONE}<br><p>{TWO}</span><p>{THREE}",
+    "site name as the first heading": f'<div id="header"><h1>Site</h1></div><div>{STORY.replace("h1", "h2")}</div>',
+    "header of a post": f'<div class="post"><header><h1>Title</h1></header><p>{ONE}<p>{TWO}<p>{THREE}</div>',
+    "named header of a post": f'<div><div class="entry-header"><h1>Title</h1></div><p>{ONE}<p>{TWO}<p>{THREE}</div>',
+    "header among paragraphs": f'<div><div class="header"><h1>Title</h1></div><p>{ONE}<p>{TWO}<p>{THREE}</div>',
+    "filed under a topic": f'<article class="post category-social">{STORY}</article>'
+    f'<div id="comments">{f"<p>{NOISE}</p>" * 30}</div>',
+    "wrapped without a first heading": f'<form><div class="has-sidebar"><article>{STORY.replace("h1", "h2")}</article>'
+    f'<div class="sidebar">{NOISE}</div></div></form>',
+    "names written as one word": f'<div>{STORY}<div class="advertising">{NOISE}</div></div>'
+    f'<ol class="commentlist">{f"<li>{NOISE}" * 9}</ol>',
 }
 
 
@@ -42,6 +52,22 @@ def test_the_story_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == f"Title\n{ONE}\n{TWO}\n{THREE}"
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_brief_story_is_not_outweighed_by_unnamed_prose_beside_it(tag):
+    page = f"<div>{f'<p>{NOISE}</p>' * 4}</div><{tag}><h1>Title</h1><p>That is all.</p></{tag}>"
+    assert main_text(page) == "Title\nThat is all."
+
+
+def test_labelled_steps_inside_a_story_are_no_comments():
+    page = f"<div><p>{ONE}</p><ol><li>First<p>{TWO}</p><li>Second<p>{TWO}</p></ol><p>{THREE}</p></div>"
+    assert main_text(page) == f"{ONE}\nFirst\n{TWO}\nSecond\n{TWO}\n{THREE}"
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    top = f'<div class="masthead"><h1>Site</h1></div><nav>{LINKS}</nav>'
+    assert main_text(f'{top}<div class="post-comments"><h2>Comments</h2><p>{NOISE}</p></div>') == ""
+
+
 def test_text_is_decoded_and_spaced_plainly_and_nothing_of_it_is_dropped():
     page = "<article><p> Caf&eacute;&nbsp;&amp;lt;\n t<i>e</i>a &#x1F600;</p><p><a href=/>Source</a></p><ul><li>x<li>x"
     assert main_text(page) == "Café &lt; tea 😀\nSource\nx\nx"
