@@ -19,7 +19,8 @@ from lensgraft.sources import storage
 REMEMBERED_BYTES = 96 << 20
 
 _TEXTS_PER_CALL = 4096
-_PROBE = " It's 12,5  naïve\twords.\n\n(And)\r\nso\x0b on \x0c"
+# Each kind of ASCII white space also stands alone between two words here, since some tokenizers just delete a few.
+_PROBE = " It's 12,5  naïve\twords.\n\n(And)\r\nso\x0bon\x0cand\rso\nforth \x0c"
 
 
 def read_tokenizer(spark: SparkSession, file_name: str, folder: str | None = None) -> str:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from lensgraft.llm import packing, queries
 from lensgraft.llm.tokens import Encoder, read_tokenizer
@@ -43,6 +43,14 @@ def test_encoding_equals_that_of_whole_texts(tokenizers, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_words_stay_joined_where_a_tokenizer_deletes_the_control_character_between_them():
+    # A made-up vocabulary.
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "some": 1, "thing": 2, "something": 3}, unk_token="?"))
+    tokenizer.normalizer, tokenizer.pre_tokenizer = normalizers.BertNormalizer(), pre_tokenizers.Whitespace()
+    ids, _ = Encoder(tokenizer.to_str()).encode(pa.array(["some\x0cthing some thing"]))
+    assert ids.tolist() == [3, 1, 2]
+
+
 def test_sequences_give_every_row_back_although_tasks_fail(spark, definition):
     rows = [(1, None), (2, ""), (3, prose(900, 3)), (None, "no id"), *[(4, prose(9, 4))] * 3, (5, "a " * 14)]
     pieces = packing.cut_into_pieces(failing_once(documents(spark, rows), "doc_id"), definition, 2, sequence_length=15)
