@@ -42,15 +42,21 @@ def listed_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest rule wins; of equally
     long ones that with the longer host, and then one that blocks.
+
+    A URL is looked up under each of its domains, cut to each length that the paths listed there have. So a host may
+    have any number of rules, and none is compared with a URL that it does not fit.
     """
     as_url = F.concat(F.lit("://"), "rule")
-    entry = F.struct(F.length("rule"), F.length(host_of(as_url)), "verdict", "rule", path_of(as_url).alias("path"))
-    by_host = rules.dropna().groupBy(host_of(as_url).alias("domain")).agg(F.collect_set(entry).alias("entries"))
-    most_labels = by_host.agg(F.max(F.regexp_count("domain", F.lit(r"\.")) + 1)).first()[0] or 1
+    entry = F.struct(F.length("rule").alias("length"), F.length("domain").alias("host_length"), "verdict", "rule")
+    places = rules.select("rule", "verdict", host_of(as_url).alias("domain"), path_of(as_url).alias("start")).dropna()
+    by_place = places.groupBy("domain", "start").agg(F.max(entry).alias("entry"))
+    by_host = places.groupBy("domain").agg(F.collect_set(F.length("start")).alias("lengths"))
+    most_labels = places.agg(F.max(F.regexp_count("domain", F.lit(r"\.")) + 1)).first()[0] or 1
 
     split = urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
-    candidates = join_lookup(split.withColumn("domain", F.explode(domains)), by_host, ["domain"])
-    fitting = F.filter("entries", lambda rule: F.col("path").startswith(rule["path"]))
-    best = candidates.groupBy("url").agg(F.max(F.array_max(fitting)).alias("best"))
-    return best.where("best is not null").select("url", "best.rule", "best.verdict")
+    hosted = join_lookup(split.withColumn("domain", F.explode(domains)), by_host, ["domain"], salt_by="url")
+    cut = hosted.withColumn("length", F.explode("lengths")).where(F.col("length") <= F.length("path"))
+    starts = cut.select("url", "domain", F.left("path", F.col("length")).alias("start"))
+    fitting = join_lookup(starts, by_place, ["domain", "start"], salt_by="url")
+    return fitting.groupBy("url").agg(F.max("entry").alias("best")).select("url", "best.rule", "best.verdict")

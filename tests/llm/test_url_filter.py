@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lensgraft.llm import queries
 from lensgraft.llm.url_filter import Mining, judge_urls, mine_rules, url_tokens
-from lensgraft.llm.url_lists import url_list
+from lensgraft.llm.url_lists import listed_verdicts, url_list
 from tests.llm.support import frame, prose
 from tests.support.compare import assert_same_rows, plan_of
 
@@ -85,3 +85,16 @@ def test_verdicts_of_the_sample(spark, sample):
         assert (row.host, row.path, row.rule) == (host, path, rule)
         assert row.verdict == queries.URL_RULES[rule] if rule else row.verdict == "allow" or row.confidence >= 0.9
     assert any(row.verdict == "block" and not row.rule for row in found.values())
+
+
+def test_a_host_with_thousands_of_rules_is_judged_as_by_brute_force(spark, any_size):
+    verdicts = {f"blogs.example/{number}": ("allow", "block")[number % 2] for number in range(0, 9000, 3)}
+    paths = [f"/{number}" for number in range(0, 30_000, 97)] + ["", "/", "/x"]
+    expected = []
+    for path in paths:
+        if rule := max((rule for rule in verdicts if f"blogs.example{path}".startswith(rule)), key=len, default=None):
+            expected.append((f"http://www.blogs.example{path}", rule, verdicts[rule]))
+
+    urls = frame(spark, [(f"http://www.blogs.example{path}",) for path in paths], "url string")
+    rules = frame(spark, list(verdicts.items()), "rule string, verdict string")
+    assert_same_rows(listed_verdicts(urls, rules), expected)
