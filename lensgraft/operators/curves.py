@@ -75,18 +75,18 @@ def approximate_curve_areas(pairs: DataFrame, by: Sequence[str], key: str) -> Da
     A large group's scores are binned at quantiles of its *positive* scores, each quantile having a bin to itself.
     Counts per bin are exact, and only the order within the gaps is lost. A gap holds about a thousandth of the
     positives, which bounds the error of both areas even with heavy ties or rare positives. Small groups are
-    exact. ``key`` tells the rows of a group apart.
+    exact. One pass sketches the groups and one counts. ``key`` tells the rows of a group apart.
     """
     score, positive = F.col("score"), F.col("target") > 0.5
     pairs = pairs.where(_is_usable()).select(*by, key, "score", "target")
 
     fractions = constant_array([cut / (APPROXIMATE_CUTS - 1) for cut in range(APPROXIMATE_CUTS)], "double")
     quantiles = F.percentile_approx(F.when(positive, score), fractions, 5 * APPROXIMATE_CUTS)
-    large = pairs.groupBy(*by).count().where(F.col("count") > MAX_THRESHOLDS).select(*by)
     cuts = (
-        join_lookup(pairs, large, by, "left_semi", salt_by=key)
-        .groupBy(*by)
-        .agg(F.coalesce(quantiles, F.array(F.max(score))).alias("_cuts"))
+        pairs.groupBy(*by)
+        .agg(F.count("*").alias("_size"), F.coalesce(quantiles, F.array(F.max(score))).alias("_cuts"))
+        .where(F.col("_size") > MAX_THRESHOLDS)
+        .drop("_size")
     )
 
     with_cuts = join_lookup(pairs, cuts, by, "left", salt_by=key)
