@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,20 +29,24 @@ class Documents:
     rows: DataFrame
     id_col: str
     text_col: str
-    n_bytes: int
+    given: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, id_col: str, text_col: str) -> Documents:
         """Rows without an id are no documents. Rows that share an id are one, which has the greatest of their texts."""
         rows = docs.where(F.col(id_col).isNotNull())
-        measures = (F.count("*") > F.count_distinct(id_col), F.sum(F.octet_length(text_col)))
-        has_repeats, n_bytes = rows.agg(*measures).first()
+        has_repeats = rows.agg(F.count("*") > F.count_distinct(id_col)).first()[0]
         if has_repeats:
             whole = F.struct("*")
             ranked = rows.select(F.col(id_col).alias("id"), whole.alias("row"), F.col(text_col).alias("text"))
             chosen = F.max_by("row", F.struct("text", F.to_json("row")))
             rows = ranked.groupBy("id").agg(chosen.alias("row")).select("row.*")
-        return cls(rows, id_col, text_col, n_bytes or 0)
+        return cls(rows, id_col, text_col, docs)
+
+    @cached_property
+    def n_bytes(self) -> int:
+        """The size of all texts that were given. Measuring it takes a pass over them."""
+        return self.given.agg(F.sum(F.octet_length(self.text_col))).first()[0] or 0
 
     @property
     def texts(self) -> DataFrame:
