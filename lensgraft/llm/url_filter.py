@@ -5,6 +5,9 @@ token combinations that are frequent among labelled URLs. Those that predict a v
 confidence, and better than any part of them does, become rules. An inverted index from tokens to rules then matches
 them with URLs.
 
+Every token takes part, however long its URL. Tokens that occur in exactly the same URLs are mined as one. If URLs still
+hold many frequent tokens, the combinations are grown a token at a time instead, which gives the same rules.
+
 A list of rules, where one fits, overrules the mined ones. A URL that nothing matches gets the default verdict; so does
 a null or malformed one, which has no tokens. Of several mined rules the most confident wins, then the best supported,
 then one that blocks. Every row is judged, also repeated ones. Without labels nothing is mined; an empty table gives no
@@ -14,17 +17,21 @@ rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lensgraft.llm.documents import unused_name
+from lensgraft.llm.staging import workspace
 from lensgraft.llm.url_lists import ALLOW, host_of, listed_verdicts, path_of
 from lensgraft.operators.sizing import join_lookup
 from lensgraft.session import materialize
 
+# FP-growth lists all 2 ** n parts of n tokens that often occur together, so longer baskets are searched with pruning.
+FP_GROWTH_WIDTH = 10
+
 _VERDICT_ITEM = "verdict:"
 
 
@@ -33,15 +40,12 @@ class Mining:
     """When a token combination is a rule.
 
     It must occur with its verdict in the share ``min_support`` of the distinct labelled URLs and in ``min_count`` of
-    them, and be right for the share ``min_confidence`` of those that hold it. FP-growth is given the ``max_tokens``
-    most telling frequent tokens of each URL, so it finds at most 2 ** (max_tokens + 1) / min_support combinations
-    however long the URLs are. Supports and confidences are then counted on all tokens.
+    them, and be right for the share ``min_confidence`` of those that hold it.
     """
 
     min_support: float = 0.005
     min_count: int = 3
     min_confidence: float = 0.9
-    max_tokens: int = 10
 
 
 def url_tokens(url: Column) -> Column:
@@ -71,15 +75,19 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     enough = max(mining.min_count, mining.min_support * n_examples)
 
     occurrences = examples.select("url", "verdict", F.explode("url_tokens").alias("token"))
-    by_verdict = occurrences.groupBy("token", "verdict").count()
-    counted = by_verdict.groupBy("token").agg(F.max("count").alias("n_agreeing"), F.sum("count").alias("n_urls"))
-    frequent = materialize(counted.where(F.col("n_agreeing") >= enough))
-    candidates = _frequent_combinations(occurrences, frequent, enough, mining.max_tokens)
+    frequent = materialize(_frequent_tokens(occurrences, enough))
+    by_url = join_lookup(occurrences, frequent.drop("twins"), ["token"]).groupBy("url", "verdict")
+    baskets = materialize(by_url.agg(_rarest_first()).drop("url").toDF("label", "url_tokens"))
+    tallied = materialize(baskets.groupBy("label", "url_tokens").count())
+    if tallied.where(F.size("url_tokens") > FP_GROWTH_WIDTH).isEmpty():
+        counted = _counted(_matches(tallied, _frequent_combinations(baskets, frequent, enough)), enough)
+    else:
+        counted = _grown_combinations(tallied, enough)
 
-    hits = _matches(examples.withColumnRenamed("verdict", "label"), candidates).groupBy("tokens", "verdict")
-    n_right = F.count_if(F.col("label") == F.col("verdict"))
-    measured = hits.agg((n_right / n_examples).alias("support"), (n_right / F.count("*")).alias("confidence"))
-    return _without_redundant(materialize(measured.where(F.col("confidence") >= mining.min_confidence)))
+    shares = {"support": F.col("n_right") / n_examples, "confidence": F.expr("n_right / (n_right + n_wrong)")}
+    measured = counted.withColumns(shares).drop("n_right", "n_wrong")
+    rules = _without_redundant(materialize(measured.where(F.col("confidence") >= mining.min_confidence)))
+    return _with_twins(rules, frequent)
 
 
 def judge_urls(
@@ -116,22 +124,68 @@ def judge_urls(
     return keyed.join(materialize(known), key, "left").withColumns(judged).drop(key, facts)
 
 
-def _frequent_combinations(occurrences: DataFrame, frequent: DataFrame, enough: float, max_tokens: int) -> DataFrame:
+def _frequent_tokens(occurrences: DataFrame, enough: float) -> DataFrame:
+    """One ``token`` for each set of ``twins``: frequent tokens of the same ``n_urls`` URLs, told by a 128-bit digest.
+
+    Twins can stand in for each other in any rule, and a rule with two of them is redundant.
+    """
+    halves = ("low", "high")
+    digest = (F.bit_xor(F.xxhash64(F.lit(half), "url", "verdict")).alias(half) for half in halves)
+    by_verdict = occurrences.groupBy("token", "verdict").agg(F.count("*").alias("count"), *digest)
+    totals = F.max("count").alias("n_agreeing"), F.sum("count").alias("n_urls")
+    counted = by_verdict.groupBy("token").agg(*totals, *(F.bit_xor(half).alias(half) for half in halves))
+    alike = counted.where(F.col("n_agreeing") >= enough).groupBy("n_urls", *halves)
+    twins = F.collect_list(F.struct("n_urls", "token"))
+    return alike.agg(F.min("token").alias("token"), twins.alias("twins")).drop(*halves)
+
+
+def _rarest_first() -> Column:
+    return F.sort_array(F.collect_list(F.struct("n_urls", "token")))["token"]
+
+
+def _frequent_combinations(baskets: DataFrame, frequent: DataFrame, enough: float) -> DataFrame:
     """The ``tokens`` that FP-growth finds with a ``verdict`` in ``enough`` URLs."""
-    telling = F.struct((F.col("n_agreeing") / F.col("n_urls")).alias("purity"), "n_urls", "token")
-    chosen = F.slice(F.sort_array(F.collect_list(telling), asc=False), 1, max_tokens)["token"]
-    items = F.array_append(chosen, F.concat(F.lit(_VERDICT_ITEM), "verdict")).alias("items")
-    by_url = join_lookup(occurrences, frequent, ["token"]).groupBy("url", "verdict")
-    baskets = materialize(by_url.agg(items).select("items"))
+    items = baskets.select(F.array_append("url_tokens", F.concat(F.lit(_VERDICT_ITEM), "label")).alias("items"))
 
     # Half a basket less keeps rounding from asking for one more.
     share = min(1.0, max(enough - 0.5, 0.5) / max(baskets.count(), 1))
-    itemsets = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets.where(F.col("freq") >= enough)
+    itemsets = FPGrowth(itemsCol="items", minSupport=share).fit(items).freqItemsets.where(F.col("freq") >= enough)
     label = F.get(F.filter("items", lambda item: item.startswith(_VERDICT_ITEM)), 0)
     labelled = itemsets.select("items", F.substr(label, F.lit(len(_VERDICT_ITEM) + 1)).alias("verdict")).dropna()
     members = join_lookup(labelled.withColumn("token", F.explode("items")), frequent, ["token"])
-    rarest_first = F.sort_array(F.collect_list(F.struct("n_urls", "token")))["token"]
-    return members.groupBy("items", "verdict").agg(rarest_first.alias("tokens")).drop("items")
+    return members.groupBy("items", "verdict").agg(_rarest_first().alias("tokens")).drop("items")
+
+
+def _grown_combinations(tallied: DataFrame, enough: float) -> DataFrame:
+    """The counted frequent tokens, and their frequent combinations in which each token keeps out some wrong URL.
+
+    A token that keeps out none can be left out without losing confidence, there and in every longer combination. So
+    all of those are redundant and need not be grown.
+    """
+    seen = tallied.select(F.explode("url_tokens").alias("token"), "label").distinct()
+    singles = seen.selectExpr("array(token) as tokens", "label as verdict")
+    last_place = F.array_position("url_tokens", F.element_at("tokens", -1))
+    later = F.filter("url_tokens", lambda _, place: place >= last_place)
+    extensions = F.transform(later, lambda token: F.array_append("tokens", token))
+    parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+
+    with workspace(tallied.sparkSession, "combinations") as stage:
+        levels = [stage(_counted(_matches(tallied, singles), enough))]
+        while not (fallible := levels[-1].where("n_wrong > 0")).isEmpty():
+            hits = _matches(tallied, fallible.select("tokens", "verdict")).withColumn("tokens", F.explode(extensions))
+            longer = _counted(hits, enough)
+            shorter = fallible.selectExpr("tokens as part", "verdict", "n_wrong as n_wrong_before")
+            compared = longer.withColumn("part", F.explode(parts)).join(shorter, ["part", "verdict"])
+            gains = compared.where("n_wrong < n_wrong_before").groupBy(longer.columns).count()
+            levels.append(stage(gains.where(F.col("count") == F.size("tokens")).drop("count")))
+        return materialize(reduce(DataFrame.union, levels))
+
+
+def _counted(hits: DataFrame, enough: float) -> DataFrame:
+    """For how many URLs ``tokens`` give the right and the wrong ``verdict``, if they are right for ``enough``."""
+    n_right = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count")))
+    counts = n_right.alias("n_right"), (F.sum("count") - n_right).alias("n_wrong")
+    return hits.groupBy("tokens", "verdict").agg(*counts).where(F.col("n_right") >= enough)
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -150,3 +204,16 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
         "size(tokens) < size(url_tokens) and verdict = longer.verdict and confidence >= longer.confidence"
     )
     return rules.join(outdone.selectExpr("url_tokens as tokens", "verdict"), ["tokens", "verdict"], "left_anti")
+
+
+def _with_twins(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each rule once for every way to choose among the twins of its tokens."""
+
+    def extended(choices, twins):
+        return F.flatten(F.transform(choices, lambda some: F.transform(twins, lambda one: F.array_append(some, one))))
+
+    members = join_lookup(rules.withColumn("token", F.explode("tokens")), frequent, ["token"])
+    grouped = members.groupBy(rules.columns).agg(F.collect_list("twins").alias("twins"))
+    nothing = F.array(F.array().cast(frequent.schema["twins"].dataType.simpleString()))
+    chosen = grouped.withColumn("chosen", F.explode(F.aggregate("twins", nothing, extended)))
+    return chosen.withColumn("tokens", F.sort_array("chosen")["token"]).select(rules.columns)

@@ -1,12 +1,14 @@
 """URL lists and mined rules, against plain versions. All URLs but the samples are made up."""
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
-from lensgraft.llm import queries
+from lensgraft.llm import queries, url_filter
 from lensgraft.llm.url_filter import Mining, judge_urls, mine_rules, url_tokens
 from lensgraft.llm.url_lists import listed_verdicts, url_list
 from tests.llm.support import frame, prose
@@ -19,6 +21,7 @@ LABELLED = [
     for topic in ("bets", "books")
     for number in range(5)
 ]
+TRACKING = "?utm_source=feed&utm_medium=email&utm_campaign=spring&ref=home"
 
 
 def test_the_list_decides_first_and_mined_rules_then(spark):
@@ -63,8 +66,54 @@ def test_mined_rules_equal_those_from_counting_all_combinations(spark):
 
 def test_many_urls_with_one_long_path_do_not_blow_the_mining_up(spark):
     rows = [(f"http://spam.test/{prose(60, 0)}/{number}", "block") for number in range(20)]
-    rules = mine_rules(frame(spark, rows + LABELLED, "url string, verdict string"), Mining(max_tokens=6))
-    assert rules.where("verdict = 'block' and support = 0.4").count() == 6
+    rules = mine_rules(frame(spark, rows + LABELLED, "url string, verdict string"))
+    assert rules.where("verdict = 'block' and support = 0.4").count() == len({"spam", *prose(60, 0).split()})
+
+
+def test_tracking_parameters_do_not_hide_a_rule(spark):
+    labelled = frame(spark, [(url + TRACKING, verdict) for url, verdict in LABELLED], "url string, verdict string")
+    blocking = mine_rules(labelled).where("verdict = 'block'")
+    assert_same_rows(blocking, [(["host:free", "path:bets"], "block", 5 / 30, 1.0)])
+
+
+@pytest.mark.parametrize("width", [0, 99], ids=["grown", "fp-growth"])
+def test_rules_of_long_urls_equal_those_from_counting_all_combinations(spark, monkeypatch, width):
+    monkeypatch.setattr(url_filter, "FP_GROWTH_WIDTH", width)
+    generator, rows = random.Random(0), []
+    for number in range(80):
+        path = [part for part in ("a/b", "c/d/e", *"fghijk") if generator.random() < 0.8]
+        is_bad = ({"a/b", "c/d/e", "f"} <= set(path)) != (generator.random() < 0.1)
+        rows.append((f"http://site.test/{'/'.join(path)}/{number}", "block" if is_bad else "allow"))
+    labelled = frame(spark, rows, "url string, verdict string")
+    examples = labelled.select(F.sort_array(url_tokens(F.col("url"))), "verdict").collect()
+
+    def parts(tokens):
+        return [part for n in range(1, len(tokens) + 1) for part in combinations(tokens, n)]
+
+    counts = Counter((part, label) for tokens, label in examples for part in parts(tokens))
+    confidence = {rule: counts[rule] / (counts[rule[0], "allow"] + counts[rule[0], "block"]) for rule in counts}
+    n_urls = Counter(token for tokens, _ in examples for token in tokens)
+    expected = [
+        (sorted(tokens, key=n_urls.get), verdict, counts[tokens, verdict] / len(rows), share)
+        for (tokens, verdict), share in confidence.items()
+        if counts[tokens, verdict] >= 3
+        and share >= 0.9
+        and all(confidence[part, verdict] < share for part in parts(tokens)[:-1])
+    ]
+    assert max(len(tokens) for tokens, _ in examples) == 13 and max(len(rule[0]) for rule in expected) > 3
+    assert_same_rows(mine_rules(labelled), expected)
+
+
+def test_nested_paths_with_mixed_verdicts_do_not_blow_the_mining_up(spark, any_size):
+    folders = prose(40, 1).split()
+    rows = [(f"{url}/{'/'.join(folders[:depth])}", verdict) for url, verdict in LABELLED for depth in range(41)]
+    expected = [
+        (["host:free", "path:bets"], "block", 1 / 6, 1.0),
+        (["host:news"], "allow", 1 / 3, 1.0),
+        (["host:shop"], "allow", 1 / 3, 1.0),
+        (["path:books"], "allow", 1 / 2, 1.0),
+    ]
+    assert_same_rows(mine_rules(frame(spark, rows, "url string, verdict string")), expected)
 
 
 def test_no_pages_and_no_list(spark):
