@@ -4,9 +4,9 @@ Each position of a vector is a term, and each shard lists per term the *postings
 zero. For every non-zero term of a query, the weighted postings are scattered into a dense array of the shard's scores.
 The best are picked from it by partitioning, and the lists of all shards are merged. Zeros cost nothing on either side.
 
-Null vectors and those with a null or non-finite component take no part, nor do vectors so long that the product with
-themselves would overflow 64 bits. Missing components are zeros, so an empty vector scores 0. Ties go to the smaller id.
-Rows without an id are left out, and rows that share one count once. An empty table gives no rows.
+Null vectors and those with a null or non-finite component take no part. Every other vector does, however long it is;
+a score that does not fit 64 bits is an error. Missing components are zeros, so an empty vector scores 0. Ties go to the
+smaller id. Rows without an id are left out, and rows that share one count once. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lensgraft.functions.numeric import array_sum
 from lensgraft.llm.vector_blocks import Vectors, best_in_blocks, finite_vectors
 
-# By the Cauchy-Schwarz inequality no score, nor any part of one, exceeds the greater squared length of its two vectors.
-_MAX_SQUARED_LENGTH = 9.2e18
+# By the Cauchy-Schwarz inequality no score, nor any part of one, exceeds the product of its two vectors' lengths.
+_SAFE_PRODUCT = 9.2e18
+# From here on every double is a whole number.
+_WHOLE = 2.0**52
 
 
 def top_inner_products(
@@ -41,17 +42,43 @@ def top_inner_products(
 
 
 def _weights(vectors: DataFrame, scale: float) -> DataFrame:
-    squared_length = array_sum(F.transform("vector", lambda value: F.pow(F.abs(value * scale) + 1, 2)))
-    fitting = vectors.where(squared_length < _MAX_SQUARED_LENGTH)
-    return fitting.withColumn("vector", F.transform("vector", lambda value: F.floor(value * scale)))
+    """The weights as whole doubles, since one that is beyond 64 bits does no harm while it meets only zeros."""
+
+    def weight(value):
+        scaled = value * scale
+        return F.when(F.abs(scaled) < _WHOLE, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return vectors.withColumn("vector", F.transform("vector", weight))
 
 
 def _accumulate(shard: Vectors, queries: Vectors) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    postings = [(rows := np.flatnonzero(term), term[rows]) for term in shard.values.T]
+    (shard_weights, lengths), (query_weights, query_lengths) = _as_longs(shard), _as_longs(queries)
+    postings = [(rows := np.flatnonzero(term), term[rows]) for term in shard_weights.T]
     all_rows = np.arange(len(shard.ids))
-    for query in queries.values:
+    for place, query in enumerate(query_weights):
         scores = np.zeros(len(all_rows), np.int64)
         for term in np.flatnonzero(query):
             rows, weights = postings[term]
             np.add.at(scores, rows, query[term] * weights)
+        for row in np.flatnonzero(lengths * query_lengths[place] >= _SAFE_PRODUCT):
+            if shard.ids[row] != queries.ids[place]:
+                scores[row] = _exact_score(queries, place, shard, row)
         yield all_rows, scores
+
+
+def _as_longs(vectors: Vectors) -> tuple[np.ndarray, np.ndarray]:
+    """The weights in 64 bits, and the vectors' lengths. A clipped weight makes its vector unsafe with all but zeros."""
+    largest = np.nextafter(2.0**63, 0)
+    clipped = vectors.values.clip(-largest, largest)
+    return clipped.astype(np.int64), np.linalg.norm(clipped, axis=1)
+
+
+def _exact_score(queries: Vectors, place: int, shard: Vectors, row: int) -> int:
+    """The score of a pair that might overflow, summed in integers of any size."""
+    pair = np.stack([queries.values[place], shard.values[row]], axis=1)
+    shared = pair[pair.all(axis=1)]
+    if np.isfinite(shared).all():
+        score = sum(int(one) * int(two) for one, two in shared.tolist())
+        if -(2**63) <= score < 2**63:
+            return score
+    raise OverflowError(f"The score of query {queries.ids[place]} and vector {shard.ids[row]} does not fit 64 bits")

@@ -77,6 +77,8 @@ def best_in_blocks(
     n_shards, n_blocks = (max(1, math.ceil(count * width / BLOCK_VALUES)) for count in (n_vectors, n_queries))
     fields = StructType.fromDDL(f"query_id long, vec_id long, score {score_type}")
     schema = to_arrow_schema(fields)
+    # The smallest long is its own negative, whereas the complement reverses the order of all longs.
+    reverse = np.invert if score_type == "long" else np.negative
 
     def search(shard_rows, block_rows):
         if not len(shard_rows) or not len(block_rows):
@@ -84,7 +86,7 @@ def best_in_blocks(
         shard, block = Vectors.of(shard_rows, width), Vectors.of(block_rows, width)
         found = []
         for query_id, (rows, scores) in zip(block.ids, score(shard, block)):
-            best = _lowest(-scores if highest else scores, k + 1)
+            best = _lowest(reverse(scores) if highest else scores, k + 1)
             best = best[shard.ids[rows[best]] != query_id][:k]
             found.append((np.full(len(best), query_id), shard.ids[rows[best]], scores[best]))
         return pa.table([np.concatenate(column) for column in zip(*found)], schema=schema)
