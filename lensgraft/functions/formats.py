@@ -42,12 +42,6 @@ def format_of(content: Column) -> Column:
     return F.coalesce(*(F.when(opening.rlike(f"^({pattern})"), name) for name, pattern in SIGNATURES.items()))
 
 
-def is_plain_png(content: Column) -> Column:
-    """True for an 8-bit gray, RGB or RGBA PNG file without interlacing, which :mod:`png` decodes in batches."""
-    kinds = (bytes([8, colour, 0, 0, 0]) for colour in (0, 2, 6))
-    return (F.substring(content, 1, 8) == bytes.fromhex(SIGNATURES["png"])) & F.substring(content, 25, 5).isin(*kinds)
-
-
 def read_picture(spark: SparkSession, content: Column) -> Column:
     """A struct of ``height``, ``width``, ``nchannels`` and ``data``; null for a damaged file or one that is no picture.
 
@@ -75,4 +69,6 @@ def _register_reader(spark: SparkSession) -> None:
 
     reader = compiler.getClassLoader().loadClass(_READER).newInstance()
     result_type = getattr(spark._jvm, "org.apache.spark.sql.types.DataType").fromDDL(_PIXELS)
-    spark._jsparkSession.udf().register(_FUNCTION, reader, result_type)
+    function = getattr(spark._jvm, "org.apache.spark.sql.functions").udf(reader, result_type)
+    # The result is repeatable; the mark only keeps the optimizer from copying this costly call into filters.
+    spark._jsparkSession.udf().register(_FUNCTION, function.asNondeterministic())

@@ -9,13 +9,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from lensgraft.functions import png
-
-# A task works on about this many bytes of pixels at a time, however well its batch was compressed.
+# A task works on about this many bytes of pixels at a time, however large its batch is.
 CHUNK_BYTES = 32 << 20
 
-# A picture's shape, its bytes, and whether those are still the filtered rows of a PNG file.
-_Entry = tuple[png.Shape, bytes, bool] | None
+# A picture's height, width and channels, and its bytes.
+_Entry = tuple[tuple[int, int, int], bytes] | None
 
 
 class Chunk(NamedTuple):
@@ -30,15 +28,14 @@ class Chunk(NamedTuple):
     order: pa.Array
 
 
-def picture_chunks(*columns: pa.Array, working_bytes: int = 0) -> Iterator[Chunk]:
-    """Cut a batch into chunks of bounded memory. Each row's picture is in at most one of the ``columns``.
+def picture_chunks(images: pa.StructArray, working_bytes: int = 0) -> Iterator[Chunk]:
+    """Cut a batch of structs of height, width, channels and data into chunks of bounded memory.
 
-    A column holds PNG contents, or structs of height, width, channels and data. ``working_bytes`` is what the caller
-    will need per picture on top of its pixels.
+    ``working_bytes`` is what the caller will need per picture on top of its pixels.
     """
     entries, held = [], 0
-    for offered in zip(*(_unpack(each) if pa.types.is_struct(each.type) else _inflate(each) for each in columns)):
-        entries.append(entry := next(filter(None, offered), None))
+    for entry in _unpack(images):
+        entries.append(entry)
         if entry:
             held += len(entry[1]) + working_bytes
         if held >= CHUNK_BYTES:
@@ -48,29 +45,25 @@ def picture_chunks(*columns: pa.Array, working_bytes: int = 0) -> Iterator[Chunk
         yield _stack_by_shape(entries)
 
 
-def _inflate(contents: pa.Array) -> Iterator[_Entry]:
-    return (inflated and (*inflated, True) for inflated in map(png.inflate, contents.to_numpy(zero_copy_only=False)))
-
-
 def _unpack(images: pa.StructArray) -> Iterator[_Entry]:
     *sizes, contents = images.flatten()
     shapes = zip(*(size.fill_null(0).to_numpy().tolist() for size in sizes))
     for shape, data in zip(shapes, contents.to_numpy(zero_copy_only=False)):
-        yield (shape, data, False) if data else None
+        yield (shape, data) if data else None
 
 
 def _stack_by_shape(entries: list[_Entry]) -> Chunk:
-    rows_by_kind = defaultdict(list)
+    rows_by_shape = defaultdict(list)
     for row, entry in enumerate(entries):
         if entry:
-            rows_by_kind[entry[0], entry[2]].append(row)
+            rows_by_shape[entry[0]].append(row)
 
     stacks = []
     order = np.full(len(entries), -1)
     placed = 0
-    for (shape, filtered), rows in rows_by_kind.items():
+    for shape, rows in rows_by_shape.items():
         data = b"".join([entries[row][1] for row in rows])
-        stacks.append(png.unfilter(data, shape) if filtered else np.frombuffer(data, np.uint8).reshape(-1, *shape))
+        stacks.append(np.frombuffer(data, np.uint8).reshape(-1, *shape))
         order[rows] = np.arange(placed, placed + len(rows))
         placed += len(rows)
     return Chunk(stacks, pa.array(order, mask=order < 0))

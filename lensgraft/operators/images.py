@@ -10,12 +10,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lensgraft.functions import formats, paths, png
+from lensgraft.functions import formats, paths
 from lensgraft.functions.network_input import InputSpec
 from lensgraft.functions.pixels import picture_chunks
 
@@ -50,25 +49,23 @@ def map_pictures(rows: DataFrame, compute: PixelFunction, result: pa.Field, work
     """
 
     @F.arrow_udf(from_arrow_type(result.type))
-    def from_pixels(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for columns in batches:
-            for stacks, order in picture_chunks(*columns, working_bytes=working_bytes):
+    def from_pixels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for images in batches:
+            for stacks, order in picture_chunks(images, working_bytes):
                 yield compute(stacks).take(order) if stacks else pa.nulls(len(order), result.type)
 
     # The result is repeatable; the mark only keeps the optimizer from copying this costly call into filters.
-    computed = from_pixels.asNondeterministic()(*_plain_png_or_pixels(rows))
+    computed = from_pixels.asNondeterministic()(_pixels(rows))
     return rows.withColumn(result.name, computed).drop(picture_column(rows))
 
 
-def _plain_png_or_pixels(rows: DataFrame) -> tuple[Column, Column]:
-    """Each picture either as a plain PNG file, which the task decodes with others of its shape, or as its pixels."""
+def _pixels(rows: DataFrame) -> Column:
+    """A struct of ``height``, ``width``, ``nchannels`` and ``data``, null where the row holds no whole picture."""
     if picture_column(rows) == "image":
         image = F.col("image")
         fields = (image[name].alias(name) for name in ("height", "width", "nchannels", "data"))
-        return F.lit(None).cast("binary"), F.when(is_sound_image(image), F.struct(*fields))
-    content = F.col("content")
-    is_plain = formats.is_plain_png(content)
-    return F.when(is_plain, content), F.when(~is_plain, formats.read_picture(rows.sparkSession, content))
+        return F.when(is_sound_image(image), F.struct(*fields))
+    return formats.read_picture(rows.sparkSession, F.col("content"))
 
 
 def picture_shape(rows: DataFrame) -> Column:
@@ -77,13 +74,8 @@ def picture_shape(rows: DataFrame) -> Column:
         image = F.col("image")
         return F.when(is_sound_image(image), F.struct(*(image[name].alias(name) for name, _ in _SHAPE)))
 
-    @F.arrow_udf(from_arrow_type(pa.struct(_SHAPE)))
-    def checked_shape(contents: pa.Array, decoded: pa.Array) -> pa.Array:
-        entries = map(png.inflate, contents.to_numpy(zero_copy_only=False))
-        inflated = pa.array([entry and entry[0] for entry in entries], pa.struct(_SHAPE))
-        return pc.coalesce(inflated, decoded.cast(inflated.type))
-
-    return checked_shape.asNondeterministic()(*_plain_png_or_pixels(rows))
+    # As an array's element the picture is decoded once, and not again for each field that is kept.
+    return F.transform(F.array(_pixels(rows)), lambda picture: picture.dropFields("data"))[0]
 
 
 def keep_pictures(rows: DataFrame, on_invalid: str = "drop", key: str = "path") -> DataFrame:

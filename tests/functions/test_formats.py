@@ -1,15 +1,18 @@
 """Decoding every format from a column. All damaged files here are made up for the tests."""
 
+import struct
+import zlib
+
 import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from lensgraft.functions import png
 from lensgraft.operators.images import decode_images, keep_pictures
+from tests.support.compare import plan_of
 from tests.support.corpora import as_table
 from tests.support.photo_files import converted, unusual_pngs
-from tests.support.png_files import encode, noise
+from tests.support.png_files import SIGNATURE, chunk, encode, noise
 
 SMOOTH = (np.add.outer(np.arange(24), np.arange(32))[..., None] + [20, 90, 160]).astype(np.uint8)
 
@@ -44,7 +47,17 @@ def test_a_known_format_without_a_reader_is_an_error(spark):
         keep_pictures(as_table(spark, {"a": b"RIFF\0\0\0\0WEBPVP8 "})).collect()
 
 
-def test_a_picture_too_large_for_a_row_is_an_error(monkeypatch):
-    monkeypatch.setattr(png, "_MAX_BYTES", 10)
-    with pytest.raises(OverflowError, match="too large"):
-        png.inflate(encode(noise(3, 3, 3)))
+def test_a_picture_too_large_for_a_row_is_an_error(spark):
+    height, width, packer = 1 << 14, 1 << 15, zlib.compressobj(wbits=-15)
+    row = packer.compress(bytes(1 + 4 * width)) + packer.flush(zlib.Z_FULL_FLUSH)
+    stream = b"\x78\x9c" + row * height + packer.flush() + struct.pack(">HH", height * (1 + 4 * width) % 65521, 1)
+    header = chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 6, 0, 0, 0))
+    files = as_table(spark, {"a": SIGNATURE + header + chunk(b"IDAT", stream) + chunk(b"IEND", b"")})
+    with pytest.raises((PySparkException, Py4JJavaError), match="too large"):
+        keep_pictures(files).collect()
+
+
+def test_checking_a_picture_takes_one_call_of_the_reader_and_no_python(spark):
+    kept = keep_pictures(as_table(spark, {"a": encode(noise(3, 2, 4))}).coalesce(1))
+    assert "Python" not in plan_of(kept) and plan_of(kept).count("read_picture") == 1
+    assert kept.select("height", "width", "nchannels").collect() == [(3, 2, 4)]
