@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from py4j.java_gateway import JavaMember
 
 from lensgraft.operators import ordering, sampling, search, sizing, slices
 from lensgraft.session import build_session
@@ -28,6 +29,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def untyped_overload_first(spark, monkeypatch):
+    """A new session, as if its JVM listed ``functions.udf(Object, DataType)`` before the overloads that fit as well."""
+    call = JavaMember.__call__
+
+    def untyped_first(member, *arguments):
+        if member.name == "udf" and member.target_id.endswith("org.apache.spark.sql.functions"):
+            arguments = (spark._jvm.java.lang.Object(), *arguments[1:])
+        return call(member, *arguments)
+
+    monkeypatch.setattr(JavaMember, "__call__", untyped_first)
+    return spark.newSession()
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The sample tables, on which models can be learned. TEST_TABLES may name another folder of them."""

@@ -28,6 +28,10 @@ def test_lossless_formats_give_their_stored_samples(spark):
     assert {name: found[name].tolist() for name in cases} == {name: case[1].tolist() for name, case in cases.items()}
 
 
+def test_pictures_decode_whichever_overload_the_jvm_lists_first(untyped_overload_first):
+    assert decoded(untyped_overload_first, {"a": encode(SMOOTH)})["a"].tolist() == SMOOTH.tolist()
+
+
 @pytest.mark.parametrize("pixels", [SMOOTH, SMOOTH[..., :1]], ids=["colour", "gray"])
 def test_jpeg_comes_close_without_any_colour_correction(spark, pixels):
     found = decoded(spark, {"a.png": converted(spark, pixels, "jpeg")})["a.png"]
