@@ -8,16 +8,17 @@ import onnxruntime
 import pytest
 from pyspark import cloudpickle
 
+from lensgraft.functions.network_input import InputSpec
 from lensgraft.operators import featurize
 from lensgraft.operators.backbones import BACKBONES
-from lensgraft.operators.featurize import POOLINGS, Inference, featurize_images, featurize_with_each
+from lensgraft.operators.featurize import POOLINGS, Inference, Network, featurize_images, featurize_with_each
 from lensgraft.operators.images import decode_images
 from lensgraft.sources.networks import read_backbones, read_networks
 from lensgraft.sources.tables import read_table
 from tests.support import plain
 from tests.support.compare import plan_of
 from tests.support.corpora import as_table
-from tests.support.onnx_files import channel_means
+from tests.support.onnx_files import block_means, channel_means
 from tests.support.png_files import encode, noise
 
 
@@ -85,6 +86,27 @@ def test_a_model_is_opened_once_and_given_whole_batches(spark, networks, monkeyp
     assert calls == [(calls[0][0], count) for count in (16, 16, 8, 3)]
 
 
+def test_networks_with_the_same_input_share_its_scaling(spark):
+    n_scaled = spark.sparkContext.accumulator(0)
+
+    class Counted(InputSpec):
+        def scale_into(self, target, resized):
+            n_scaled.add(len(resized))
+            InputSpec.scale_into(self, target, resized)
+
+    spec = Counted(8, pixel_mean=(1.0, 2.0, 3.0), pixel_scale=0.5)
+    alike = [Network(str(block), spec, block_means(8, block), Inference(batch_size=2)) for block in (2, 4, 8)]
+    pictures = {str(seed): noise(5, 6, 3, seed) for seed in range(5)}
+    files = as_table(spark, {path: encode(picture) for path, picture in pictures.items()}).coalesce(1)
+
+    rows = featurize_with_each(files, alike).collect()
+    assert (len(rows), n_scaled.value) == (15, 5)
+    for row in rows:
+        values = (plain.resize(pictures[row.path], 8, "bilinear", "RGB") - np.reshape(spec.pixel_mean, (3, 1, 1))) / 2
+        block = int(row.network)
+        assert row.features == values.reshape(3, 8 // block, block, -1, block).mean(axis=(2, 4)).ravel().tolist()
+
+
 def test_missing_and_unknown_backbones_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="vgg16.onnx"):
         read_backbones(spark, str(tmp_path), ["vgg16"])
