@@ -7,9 +7,10 @@ import numpy as np
 import onnxruntime
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from lensgraft.functions.network_input import InputSpec
-from lensgraft.operators import featurize
+from lensgraft.operators import featurize, sizing
 from lensgraft.operators.backbones import BACKBONES
 from lensgraft.operators.featurize import POOLINGS, Inference, Network, featurize_images, featurize_with_each
 from lensgraft.operators.images import decode_images
@@ -107,6 +108,17 @@ def test_networks_with_the_same_input_share_its_scaling(spark):
         assert row.features == values.reshape(3, 8 // block, block, -1, block).mean(axis=(2, 4)).ravel().tolist()
 
 
+def test_uneven_splits_become_even_tasks_for_a_backbone(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "estimated_bytes", lambda rows: cores * sizing.SMALLEST_SPLIT_BYTES)
+    splits = spark.range(8 * cores, numPartitions=1).union(spark.range(1, numPartitions=1))
+    files = splits.select(F.lit(encode(noise(4, 4, 3))).alias("content"))
+    backbone = Network(*BACKBONES["vgg16"], block_means(224, 112))
+
+    tasks = [row[0] for row in featurize_images(files, backbone).select(F.spark_partition_id()).collect()]
+    assert sorted(map(tasks.count, set(tasks))) == [4] * (2 * cores - 1) + [5]
+
+
 def test_missing_and_unknown_backbones_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="vgg16.onnx"):
         read_backbones(spark, str(tmp_path), ["vgg16"])

@@ -39,3 +39,11 @@ def test_only_small_costly_tables_are_spread(spark):
     assert sizing.spread(small, bytes_per_task=1).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert sizing.spread(small, bytes_per_task=1 << 20) is small
     assert sizing.spread(huge, bytes_per_task=1) is huge
+
+
+def test_only_long_tasks_on_few_splits_are_balanced(spark):
+    cores = spark.sparkContext.defaultParallelism
+    few_splits, huge = spark.range(cores * 2 * 10**7), spark.range(10**13)
+    assert f"RoundRobinPartitioning({cores * sizing.TASKS_PER_CORE})" in plan_of(sizing.balance(few_splits, 1000))
+    assert sizing.balance(few_splits, bytes_per_task=1 << 20) is few_splits
+    assert sizing.balance(huge, bytes_per_task=1000) is huge
